@@ -1,0 +1,127 @@
+"""Graph computations over edge tables with the columns ``source`` and ``target``."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rainfare.operators.joins import lookup_join
+from rainfare.sources.scratch import materialize
+
+MAX_RANKED_NODES = 100_000
+_MAX_WALK_STEPS = 1_000
+_EXTRAPOLATED_STEPS = 30
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` that is linked to another with a ``component``, one of its members.
+
+    Every node merges into its neighbour with the lowest random ticket, and the smaller graph is
+    treated the same way until no edge is left. A fixed share of the nodes goes each time, so
+    even a long chain takes logarithmically many passes, and a hub is only ever aggregated or
+    looked up. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+    """
+    merges = []
+    edges = materialize(_simplify(edges))
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        edges = materialize(_simplify(_relabel(edges, merges[-1], "source", "target")))
+
+    labels = merges.pop()
+    while merges:
+        labels = materialize(_relabel(merges.pop(), labels, "component"))
+    return labels
+
+
+def _simplify(edges: DataFrame) -> DataFrame:
+    """Drop loops, direction and repeats."""
+    ends = ("source", "target")
+    links = edges.filter(F.col("source") != F.col("target"))
+    return links.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    tickets = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("ticket"), F.col(end).alias("holder"))
+        for end in ("source", "target")
+    ]
+    return (
+        edges.select(F.explode(F.array("source", "target")), F.least(*tickets))
+        .toDF("node", "lowest")
+        .groupBy("node")
+        .agg(F.min("lowest")["holder"].alias("component"))
+    )
+
+
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their labels, where they have one."""
+    for column in columns:
+        rows = lookup_join(rows, labels.toDF(column, "_label"), [column])
+        rows = rows.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows
+
+
+def walk_rank(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Score each node by its long-run probability under a random walk.
+
+    With probability ``follow`` the walk takes an outgoing edge, chosen by ``weight``; otherwise,
+    or if there is none, it jumps to any node. Returns ``node``, ``weight_out``, ``weight_in``
+    and ``score``. The scores' errors sum to at most ``tolerance``.
+
+    The edges may be many and stay on the executors. The nodes must be numbered below
+    ``MAX_RANKED_NODES``, as each step sends the vector of scores to the tasks.
+    """
+    edges = materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    nodes = materialize(
+        edges.select(F.expr("stack(2, source, weight, 0L, target, 0L, weight)"))
+        .toDF("node", "leaving", "arriving")
+        .groupBy("node")
+        .agg(F.sum("leaving").alias("weight_out"), F.sum("arriving").alias("weight_in"))
+    )
+    listed = nodes.limit(MAX_RANKED_NODES + 1).toArrow()
+    ids, weight_out = listed["node"].to_numpy(), listed["weight_out"].to_numpy()
+    if ids.min(initial=0) < 0 or ids.max(initial=0) >= MAX_RANKED_NODES:
+        raise ValueError(f"nodes must be numbered from 0 to {MAX_RANKED_NODES - 1}")
+
+    def by_node(values: np.ndarray, node: str):
+        dense = np.zeros(ids.max(initial=0) + 1)
+        dense[ids] = values
+        return F.get(F.from_json(F.lit(json.dumps(dense.tolist())), "array<double>"), node)
+
+    def step(scores: np.ndarray) -> np.ndarray:
+        carried = F.col("weight") * by_node(follow * scores / np.maximum(weight_out, 1), "source")
+        arrivals = dict(edges.groupBy("target").agg(F.sum(carried)).collect())
+        followed = np.array([arrivals.get(node, 0.0) for node in ids.tolist()])
+        return followed + (1 - followed.sum()) / len(ids)
+
+    scores = np.full(len(ids), 1 / max(len(ids), 1))
+    if len(ids):
+        scores = _fixed_point(step, scores, tolerance * (1 - follow))
+    return nodes.withColumn("score", by_node(scores, "node"))
+
+
+def _fixed_point(
+    step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Apply ``step`` until it moves the vector by less than ``tolerance`` in all.
+
+    Each try is the mix of recent results whose moves best cancel out (Anderson acceleration),
+    which needs several times fewer steps, and so Spark jobs, than plain repetition.
+    """
+    results, moves, guess = [], [], start
+    for _ in range(_MAX_WALK_STEPS):
+        result = step(guess)
+        move = result - guess
+        if np.abs(move).sum() < tolerance:
+            return result
+        results = [*results[-_EXTRAPOLATED_STEPS:], result]
+        moves = [*moves[-_EXTRAPOLATED_STEPS:], move]
+        changes = np.diff(moves, axis=0).T
+        lengths = np.maximum(np.linalg.norm(changes, axis=0), np.finfo(float).tiny)
+        mix = np.linalg.lstsq(changes / lengths, move, rcond=None)[0] / lengths
+        guess = result - mix @ np.diff(results, axis=0)
+    raise ArithmeticError(f"the walk did not settle in {_MAX_WALK_STEPS} steps")
