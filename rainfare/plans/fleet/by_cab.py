@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.operators.joins import lookup_join
 from rainfare.operators.sorting import sort_into_files
 from rainfare.sources.named_files import part_number, write_named_files
+from rainfare.sources.tables import SCHEMAS
 from rainfare.sources.task_io import Parquet
 
 
-def write_trips_by_cab(trips: DataFrame, folder: str, files: int) -> DataFrame:
+def write_trips_by_cab(trips: DataFrame, folder: str, files: int) -> None:
     """Write Parquet files in which each cab's trips are unbroken and in pickup order.
 
     Trips without a medallion form one group, and those without a pickup come first in theirs.
-    Returns the trips as written, with their ``file_no`` and ``place_in_group``.
     """
     in_order = sort_into_files(trips, "medallion", ["pickup_datetime", "trip_id"], files)
     write_named_files(in_order, folder, Parquet)
 
-    written = trips.sparkSession.read.schema(trips.schema).parquet(folder)
+
+def read_trips_by_cab(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips as written, each with its ``place_in_group`` from 1 and ``file_no`` from 0."""
+    written = spark.read.schema(SCHEMAS["trips"]).parquet(folder)
     placed = written.select(
         "*",
         # Wrapped in a struct, a null medallion joins like any other.
@@ -30,4 +33,4 @@ def write_trips_by_cab(trips: DataFrame, folder: str, files: int) -> DataFrame:
     )
     starts = placed.groupBy("cab").agg(F.min("index").alias("start"))
     place = (F.col("index") - F.col("start") + 1).alias("place_in_group")
-    return lookup_join(placed, starts, ["cab"]).select(*trips.columns, place, "file_no")
+    return lookup_join(placed, starts, ["cab"]).select(*written.columns, place, "file_no")

@@ -32,8 +32,9 @@ def upsert_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secondary_sort_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trips with each cab's rows together and in pickup order, and say where each is."""
-    trips = load_table(spark, data_dir, "trips")
-    written = by_cab.write_trips_by_cab(trips, f"{work_folder(spark)}/by_cab", task_count(trips))
+    trips, folder = load_table(spark, data_dir, "trips"), f"{work_folder(spark)}/by_cab"
+    by_cab.write_trips_by_cab(trips, folder, task_count(trips))
+    written = by_cab.read_trips_by_cab(spark, folder)
     return written.select("trip_id", "medallion", "pickup_datetime", "place_in_group", "file_no")
 
 
