@@ -68,9 +68,10 @@ def minute_ms(time: Column | str, zone: str = UTC) -> Column:
 
     A time that a clock change repeats or skips takes the offset in force before the change.
     """
-    if zone != UTC:
-        time = F.convert_timezone(F.lit(zone), F.lit(UTC), time)
-    return epoch_minute(time) * MINUTE_MS
+    as_written = epoch_minute(time) * MINUTE_MS
+    if zone == UTC:
+        return as_written
+    return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(as_written), zone))
 
 
 def text_key(time: Column | str) -> Column:

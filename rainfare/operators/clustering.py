@@ -37,17 +37,13 @@ def k_means(
 
 
 def _cluster_means(points: DataFrame, centres: Sequence[Point], x_scale: float) -> DataFrame:
-    distances = {
-        f"distance_{number}": ((F.col("x") - x) * x_scale) ** 2 + (F.col("y") - y) ** 2
-        for number, (x, y) in enumerate(centres)
-    }
-    nearest = F.coalesce(
-        *(F.when(F.col(name) == F.col("shortest"), number) for number, name in enumerate(distances))
+    squares = ", ".join(
+        f"pow((x - {x!r}D) * {x_scale!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres
     )
+    nearest = F.array_position("squares", F.array_min("squares")) - 1
     return (
-        points.withColumns(distances)
-        .withColumn("shortest", F.least(F.lit(float("inf")), *distances))
-        .groupBy(nearest.alias("cluster_id"))
+        points.withColumn("squares", F.expr(f"array({squares})"))
+        .groupBy(nearest.cast("int").alias("cluster_id"))
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n_points"))
     )
 

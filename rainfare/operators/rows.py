@@ -15,6 +15,11 @@ def small_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFr
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so it drops the work that depends on it."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
@@ -28,17 +33,17 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
-    """Keep the row of each key that is last by ``order``, in which nulls come first.
+    """Keep the row of each key that is last by ``order``, whose first column is never null.
 
     The whole row is kept, nulls included. ``totals`` are aggregates over all rows of the key;
     one named like a column takes its place. Each task first reduces its own rows, so a key
     costs the shuffle one row per task however hot it is.
     """
-    others = [name for name in rows.columns if name not in (*keys, *totals)]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    grouped = rows.groupBy(*keys).agg(last, *(total.alias(name) for name, total in totals.items()))
-    names = dict.fromkeys([*rows.columns, *totals])
-    return grouped.select(*(f"_last.{name}" if name in others else name for name in names))
+    # Without structs, unused columns are pruned and fixed-width rows are hashed rather than sorted.
+    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    aggregates = {name: F.max_by(name, rank) for name in rows.columns if name not in keys} | totals
+    grouped = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return grouped.select(*dict.fromkeys([*rows.columns, *totals]))
 
 
 def tagged_union(inputs: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:

@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Terms count as dependent if their correlation matrix has an eigenvalue below this.
-_SINGULAR = 1e-12
-
 
 def exact_median(
     rows: DataFrame, groups: Sequence[str], value: str, sums: Sequence[str] = ()
@@ -46,39 +40,3 @@ def pearson(x: str, y: str) -> Column:
     """The correlation of two non-null columns, as an aggregate; null if either is constant."""
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-
-
-@dataclass(frozen=True)
-class LinearFit:
-    """``coefficients`` are the intercept's and then the terms'; none if they are not unique."""
-
-    n_rows: int
-    coefficients: list[float] | None
-
-
-def least_squares(rows: DataFrame, target: str, terms: Sequence[str]) -> LinearFit:
-    """Fit ``target`` to an intercept and a few ``terms`` in one pass, without any penalty.
-
-    Spark computes the means and covariances, which stay accurate however large the sums grow.
-    Unlike MLlib, this says so when the terms are dependent instead of picking some solution.
-    """
-    columns = [*terms, target]
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    n_rows, varying, means, covariances = rows.agg(
-        F.count("*"),
-        F.array(*(F.min(term) < F.max(term) for term in terms)),
-        F.array(*map(F.avg, columns)),
-        F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in pairs)),
-    ).first()
-    if not all(varying):
-        return LinearFit(n_rows, None)
-
-    moments = np.empty((len(columns), len(columns)))
-    for (i, j), covariance in zip(pairs, covariances):
-        moments[i, j] = moments[j, i] = covariance
-    spreads = np.sqrt(np.diag(moments)[:-1])
-    correlations = moments[:-1, :-1] / np.outer(spreads, spreads)
-    if np.linalg.eigvalsh(correlations)[0] < _SINGULAR:
-        return LinearFit(n_rows, None)
-    slopes = np.linalg.solve(correlations, moments[:-1, -1] / spreads) / spreads
-    return LinearFit(n_rows, [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.operators.joins import lookup_join
-from rainfare.operators.rows import last_per_key
+from rainfare.operators.rows import empty_table, last_per_key
 from rainfare.sizing import fits_broadcast
 from rainfare.sources import filesystem
 
@@ -39,15 +39,15 @@ class KeyedTable:
     committed. So its cost follows the change and not the table, a stopped upsert leaves the
     table as it was, and a DataFrame read earlier keeps its content.
 
-    Of a key's rows the last by ``order`` is current, and among equals the last written.
-    ``totals`` are columns aggregated over all of a key's rows instead.
+    Of a key's rows the last written is current or, if ``order`` names a column that is never
+    null, the highest by that. ``totals`` are columns aggregated over all of a key's rows instead.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    order: Sequence[str] = ()
+    order: str = _VERSION
     totals: Mapping[str, Column] = field(default_factory=dict)
     max_folders: int = 16
 
@@ -65,21 +65,30 @@ class KeyedTable:
         return rows.drop(_VERSION)
 
     def upsert(self, rows: DataFrame, name: str) -> None:
-        """Add or replace rows as the change ``name``. A change already made is not made again."""
+        """Add or replace rows as the change ``name``. A change already made is not made again.
+
+        Unless the table has an ``order`` to choose by, ``rows`` must not repeat a key.
+        """
         if not re.fullmatch(_CHANGE_NAME, name):
             raise ValueError(f"{name!r} cannot be part of a folder name")
-        if any(change.name == name and self._is_committed(change) for change in self._folders()):
+        if self.has_change(name):
             return
         live = self._live_changes()
         version = live[-1].last + 1 if live else 0
         absorbed = self._changes_to_absorb(live)
         first = absorbed[0].first if absorbed else version
         stored = self._scan(absorbed)
-        versioned = rows.withColumn(_VERSION, F.lit(version)).select(*stored.columns)
+        rows = rows.withColumn(_VERSION, F.lit(version).cast("long")).select(*stored.columns)
+        if absorbed or self.order != _VERSION:
+            rows = self._merge(rows.unionByName(stored))
         folder = f"{self.path}/{version:08d}-{first:08d}-{uuid.uuid4().hex[:8]}-{name}"
-        self._merge(versioned.unionByName(stored)).write.parquet(folder)
+        rows.write.parquet(folder)
         filesystem.touch(self.spark, f"{folder}/{_COMMITTED}")
 
+    def has_change(self, name: str) -> bool:
+        """Whether the change ``name`` has been made."""
+        return any(change.name == name and self._is_committed(change) for change in self._folders())
+
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer use. Removing them is left to the table's owner."""
         live = self._live_changes()
@@ -87,7 +96,7 @@ class KeyedTable:
         return [change.path for change in settled if change not in live]
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, [*self.order, _VERSION], **self.totals)
+        return last_per_key(rows, self.keys, [self.order], **self.totals)
 
     def _merge_all(self, changes: Sequence[_Change]) -> DataFrame:
         """Merge folders. If only the oldest is large, its untouched rows skip the shuffle."""
@@ -110,9 +119,10 @@ class KeyedTable:
         return live[start:]
 
     def _scan(self, changes: Sequence[_Change]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint")
-        rows = reader.parquet(*(change.path for change in changes))
-        return rows if changes else rows.limit(0)
+        schema = f"{self.schema}, {_VERSION} bigint"
+        if not changes:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(change.path for change in changes))
 
     def _live_changes(self) -> list[_Change]:
         """The committed folders that no later one has absorbed, oldest first."""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from rainfare.operators.joins import join_on_minute, last_per_minute
 from rainfare.operators.rows import last_per_key
 from rainfare.plans.enrichment import audits, revisions, runs
 from rainfare.plans.enrichment.matching import rain_x10, reading_minutes
+from rainfare.session import concurrently
 from rainfare.sources.scratch import temporary_folder, work_folder
 from rainfare.sources.tables import load_table, load_trips_and_readings
 from rainfare.sources.text_files import export_lines
@@ -27,9 +29,10 @@ ON_TIME_DAYS = 1
 @contextmanager
 def _archived_feeds(spark: SparkSession, data_dir: str) -> Iterator[runs.Feeds]:
     with temporary_folder(spark) as folder:
-        for name in ("trip_lines", "weather_lines"):
-            export_lines(load_table(spark, data_dir, name), f"{folder}/{name}")
-        yield runs.Feeds.scan(spark, f"{folder}/trip_lines", f"{folder}/weather_lines")
+        paths = {name: f"{folder}/{name}" for name in ("trip_lines", "weather_lines")}
+        tables = {path: load_table(spark, data_dir, name) for name, path in paths.items()}
+        concurrently(spark, *(partial(export_lines, lines, path) for path, lines in tables.items()))
+        yield runs.Feeds.scan(spark, *paths.values())
 
 
 def enrich_trips_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +70,11 @@ def compare_enrichment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich once in UTC and once in local time, and count per day the trips that change."""
     root = work_folder(spark)
     with _archived_feeds(spark, data_dir) as feeds:
-        utc = runs.enrich_by_wall_clock(feeds, root, run_id="utc")
-        local = runs.enrich_by_wall_clock(feeds, root, LOCAL_ZONE, run_id="local")
+        utc, local = concurrently(
+            spark,
+            partial(runs.enrich_by_wall_clock, feeds, root, run_id="utc"),
+            partial(runs.enrich_by_wall_clock, feeds, root, LOCAL_ZONE, run_id="local"),
+        )
     comparison = runs.compare_runs(spark, utc, local)
     return comparison.withColumnsRenamed({"wet_first": "wet_utc", "wet_second": "wet_local"})
 

@@ -15,7 +15,7 @@ def enriched_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = (
         "minute bigint, trip_id bigint, reading_id bigint, first_rain_x10 double, rain_x10 double"
     )
-    return KeyedTable(spark, path, schema, keys=["minute", "trip_id"], order=["reading_id"])
+    return KeyedTable(spark, path, schema, keys=["minute", "trip_id"])
 
 
 def first_versions(trips: DataFrame, per_minute: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from rainfare.plans.enrichment.matching import gauge_minutes, with_rain_x10
 from rainfare.plans.feeds.quarantine import judge_lines
 from rainfare.plans.feeds.trips import check_trip_lines
 from rainfare.plans.feeds.weather import MONTH_FIRST
+from rainfare.session import concurrently
 from rainfare.sizing import task_count
 from rainfare.sources import filesystem
 from rainfare.sources.text_files import INPUT_ORDER, scan_lines, scan_numbered_lines
@@ -76,8 +78,8 @@ def enrich_last_per_minute(feeds: Feeds, root: str, run_id: str | None = None) -
 def _write_run(
     feeds: Feeds, enriched: DataFrame, key: Column, root: str, run_id: str | None
 ) -> str:
-    folder = f"{root}/{run_id or time.time_ns() // 1_000_000}"
-    filesystem.require_new(enriched.sparkSession, folder)
+    spark, folder = enriched.sparkSession, f"{root}/{run_id or time.time_ns() // 1_000_000}"
+    filesystem.require_new(spark, folder)
     lines = enriched.select(
         key.alias("key"),
         # Lets a crowded minute, or a flood of copies of one line, span several tasks.
@@ -85,10 +87,14 @@ def _write_run(
         F.concat_ws(SEPARATOR, "trip_line", "rain_x10").alias("line"),
     )
     ranges = lines.repartitionByRange(task_count(feeds.trips), "key", "tie")
-    ranges.sortWithinPartitions("key").select("line").write.text(folder)
-
+    in_order = ranges.sortWithinPartitions("key").select("line")
     rejects = rejected(judge_lines(feeds.trips, feeds.weather, feeds.date_order))
-    rejects.select(*_REJECT_COLUMNS).write.json(f"{folder}/{_REJECTS}")
+    concurrently(
+        spark,
+        # The folder is new, but the other write may be the one to create it.
+        partial(in_order.write.mode("append").text, folder),
+        partial(rejects.select(*_REJECT_COLUMNS).write.json, f"{folder}/{_REJECTS}"),
+    )
     return folder
 
 

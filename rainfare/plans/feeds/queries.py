@@ -12,13 +12,13 @@ from rainfare.plans.feeds.weather import audit_date_order, check_weather_lines
 from rainfare.sizing import spread
 from rainfare.sources.scratch import temporary_folder, work_folder
 from rainfare.sources.tables import TRIP_FIELDS, load_table
-from rainfare.sources.text_files import restore_line_files, scan_numbered_lines
+from rainfare.sources.text_files import scan_numbered_lines, write_line_files
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the delivered trip files and read them as lines, each with its file and place."""
     with temporary_folder(spark) as folder:
-        restore_line_files(load_table(spark, data_dir, "trip_lines"), f"{folder}/trips")
+        write_line_files(load_table(spark, data_dir, "trip_lines"), f"{folder}/trips")
         return scan_numbered_lines(spark, f"{folder}/trips").drop("row_no")
 
 

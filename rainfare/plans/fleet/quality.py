@@ -54,8 +54,9 @@ class CurrentTrips:
             spark,
             f"{path}/current",
             f"{SCHEMAS['trips']}, first_trip_id bigint",
-            keys=IDENTITY,
-            order=["trip_id"],
+            # Led by the time, the keys are quick to sort even where one cab dominates.
+            keys=IDENTITY[::-1],
+            order="trip_id",
             totals={"first_trip_id": F.min("first_trip_id")},
         )
         self.set_aside = KeyedTable(spark, f"{path}/set_aside", SCHEMAS["trips"], keys=["trip_id"])

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.trips import MAX_SECONDS, is_usable
+from rainfare.operators.regression import LinearFit, least_squares
 from rainfare.operators.rows import small_table
-from rainfare.operators.statistics import least_squares
 from rainfare.plans.rain.nearby import with_latest_reading
 from rainfare.plans.rain.series import with_hour_rain, with_wet
 
@@ -23,7 +19,7 @@ _AIRPORT_RATE_CODE = 2
 # Beyond this amount a reading is more likely a gauge fault than a downpour.
 _HEAVIEST_RAIN = 2.0
 # Just enough to keep the fit unique when a feature never varies, as in a dry season.
-_RIDGE = 1e-3
+_RIDGE = 1e-4
 
 
 def duration_quantiles(trips: DataFrame, readings: DataFrame) -> DataFrame:
@@ -54,49 +50,47 @@ def rain_effect(trips: DataFrame, readings: DataFrame) -> DataFrame:
         trips.sparkSession,
         "term string, coefficient double, n_trips bigint",
         term=names,
-        coefficient=fit.coefficients or [None] * len(names),
+        coefficient=[fit.intercept, *map(fit.slopes.get, terms)],
         n_trips=[fit.n_rows] * len(names),
     )
 
 
-def fit_duration_model(trips: DataFrame, readings: DataFrame) -> LinearRegressionModel | None:
-    """Fit the logarithm of the usable trips' durations; there is no model without such trips.
+def fit_duration_model(trips: DataFrame, readings: DataFrame) -> LinearFit:
+    """Fit the logarithm of the usable trips' durations, with a level for each hour of the day.
 
     In logarithms the effects multiply, and a prediction is a median rather than a mean, which
     keeps the absolute error low.
     """
-    usable = trips.filter(is_usable())
-    if usable.isEmpty():
-        return None
-    examples = _with_features(usable, readings).withColumn("label", F.log("trip_time_in_secs"))
-    regression = LinearRegression(solver="normal", regParam=_RIDGE)
-    return regression.fit(examples.select("features", "label"))
+    examples = _with_features(trips.filter(is_usable()), readings)
+    labelled = examples.withColumn("log_secs", F.log("trip_time_in_secs"))
+    return least_squares(labelled, "log_secs", list(_features()), "hour_of_day", _RIDGE)
 
 
-def predict_durations(
-    model: LinearRegressionModel | None, trips: DataFrame, readings: DataFrame
-) -> DataFrame:
-    """Add ``predicted_secs`` to trips that have a pickup and a positive distance."""
-    if model is None:
-        return trips.withColumn("predicted_secs", F.lit(None).cast("double"))
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(MAX_SECONDS)))
-    scored = model.transform(_with_features(trips, readings))
-    return scored.select(*trips.columns, F.exp(bounded).alias("predicted_secs"))
+def predict_durations(model: LinearFit, trips: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add ``predicted_secs`` to trips that have a pickup and a positive distance.
 
+    It is null only if the model was fitted to no trips.
+    """
+    raw = F.col("raw_secs")
+    bounded = F.when(raw < 1, 1.0).when(raw > MAX_SECONDS, MAX_SECONDS).otherwise(raw)
+    scored = _with_features(trips, readings).withColumn("raw_secs", F.exp(model.prediction()))
+    return scored.select(*trips.columns, bounded.alias("predicted_secs"))
 
-def _with_features(trips: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add ``features``, from the distance and from what is known at the time of the pickup."""
+
+def _features() -> dict[str, Column]:
+    """Terms from the distance and from what is known at the time of the pickup."""
     miles = F.col("trip_distance")
-    amount = F.least(F.greatest("latest.rain", F.lit(0.0)), F.lit(_HEAVIEST_RAIN))
-    flags = [
-        amount > 0,
-        F.col("rate_code").eqNullSafe(_AIRPORT_RATE_CODE),
-        F.weekday("pickup_datetime") >= 5,
-        *(F.col("hour_of_day") == hour for hour in range(1, 24)),
-    ]
-    values = [F.log(miles), F.log1p(miles), F.log1p(amount), *(f.cast("double") for f in flags)]
-    return (
-        with_latest_reading(trips, readings)
-        .withColumn("hour_of_day", F.hour("pickup_datetime"))
-        .withColumn("features", array_to_vector(F.array(*values)))
-    )
+    rain = F.least(F.greatest("latest.rain", F.lit(0.0)), F.lit(_HEAVIEST_RAIN))
+    return {
+        "log_miles": F.log(miles),
+        "log_miles_plus_one": F.log1p(miles),
+        "log_rain_plus_one": F.log1p(rain),
+        "is_wet": (rain > 0).cast("double"),
+        "is_weekend": (F.weekday("pickup_datetime") >= 5).cast("double"),
+        "is_airport_fare": F.col("rate_code").eqNullSafe(_AIRPORT_RATE_CODE).cast("double"),
+    }
+
+
+def _with_features(trips: DataFrame, readings: DataFrame) -> DataFrame:
+    columns = _features() | {"hour_of_day": F.hour("pickup_datetime")}
+    return with_latest_reading(trips, readings).withColumns(columns)

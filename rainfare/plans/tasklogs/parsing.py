@@ -9,10 +9,10 @@ from rainfare.functions.text import parse_count
 from rainfare.operators.rows import with_computed
 from rainfare.sources.text_files import scan_numbered_lines
 
-# The log's syntax: NAME="value" attributes, and name:value counters inside one of them. A match
-# can only begin where the last one ended or after a separator; saying so keeps junk linear.
-_ATTRIBUTE = r'(?:\G|(?<==))([^=]++)="([^"]*+)" *+'
-_COUNTER = r"(?:\G|(?<=:))([^:]++):([^,]*+),?"
+# The log's syntax: NAME="value" attributes, and name:value counters inside one of them. The
+# second alternatives swallow junk, which would otherwise be searched again from every character.
+_ATTRIBUTE = r'([^=]++="[^"]*+)" *+|[^=]++'
+_COUNTER = r"([^:]++:[^,]*+),?|[^:]++"
 
 MAP, REDUCE = "map", "reduce"
 _ATTEMPT_KINDS = {"MapAttempt": MAP, "ReduceAttempt": REDUCE}
@@ -36,25 +36,34 @@ def parse_lines(log: DataFrame, *events: str) -> DataFrame:
     wanted = log.filter(line.contains(" "))
     if events:
         wanted = wanted.filter(event.isin(*events))
-    split = wanted.withColumns({"event": event, "_rest": F.get(F.split(line, " ", 2), 1)})
-    return _with_pairs(split, "_rest", _ATTRIBUTE).drop("line_text")
+    pairs = F.regexp_extract_all(F.get(F.split(line, " ", 2), 1), F.lit(_ATTRIBUTE), 1)
+    # One text with a line per attribute is much cheaper to build and search than a map.
+    listed = F.concat_ws("\n", F.lit(""), pairs)
+    return with_computed(wanted.withColumn("event", event), _attributes=listed).drop("line_text")
 
 
-def attribute(name: str) -> Column:
+def attribute(name: Column | str) -> Column:
     """A parsed line's last value for an attribute; null if it has none."""
-    return F.get("_values", (F.array_position("_names", name) - 1).cast("int"))
+    listed, opening = F.col("_attributes"), F.concat(F.lit("\n"), F.lit(name), F.lit('="'))
+    from_value = F.call_function("substring_index", listed, opening, F.lit(-1))
+    return F.when(listed.contains(opening), F.substring_index(from_value, "\n", 1))
 
 
-def attribute_seconds(name: str) -> Column:
-    """An attribute that holds epoch milliseconds, in whole seconds; null if malformed."""
-    return F.call_function("div", parse_count(attribute(name)), F.lit(1000))
+def logged_seconds(milliseconds: Column) -> Column:
+    """The text of a logged time in whole epoch seconds; null if it is malformed."""
+    return F.call_function("div", parse_count(milliseconds), F.lit(1000))
 
 
 def attribute_rows(log: DataFrame) -> DataFrame:
     """One row per line and attribute, with ``event``, ``attr_name`` and ``attr_value``."""
-    pairs = _explode_pairs(parse_lines(log), "attr_name", "attr_value")
-    is_last = F.array_position("_names", F.col("attr_name")) == F.col("from_end") + 1
-    return pairs.filter(is_last).select("line_id", "job_id", "event", "attr_name", "attr_value")
+    pair = F.explode(F.array_distinct(F.array_remove(F.split("_attributes", "\n"), "")))
+    name, value = F.substring_index("pair", "=", 1), F.substring_index("pair", '"', -1)
+    return (
+        parse_lines(log)
+        .withColumn("pair", pair)
+        .filter(value == attribute(name))
+        .select("line_id", "job_id", "event", name.alias("attr_name"), value.alias("attr_value"))
+    )
 
 
 def attempt_lines(log: DataFrame) -> DataFrame:
@@ -63,62 +72,65 @@ def attempt_lines(log: DataFrame) -> DataFrame:
     A line with a start time, even a malformed one, logs nothing else. Otherwise a line with a
     finish time logs that and, for a reduce, the ends of its shuffle and sort.
     """
-    kind = F.coalesce(*(F.when(F.col("event") == e, kind) for e, kind in _ATTEMPT_KINDS.items()))
-    finishes = attribute("START_TIME").isNull() & attribute("FINISH_TIME").isNotNull()
-    finishes_reduce = finishes & (kind == REDUCE)
-    timed = with_computed(
+    event = F.col("event")
+    found = with_computed(
         parse_lines(log, *_ATTEMPT_KINDS),
-        start_s=attribute_seconds("START_TIME"),
-        shuffle_s=F.when(finishes_reduce, attribute_seconds("SHUFFLE_FINISHED")),
-        sort_s=F.when(finishes_reduce, attribute_seconds("SORT_FINISHED")),
-        finish_s=F.when(finishes, attribute_seconds("FINISH_TIME")),
+        task_id=attribute("TASKID"),
+        kind=F.coalesce(*(F.when(event == name, kind) for name, kind in _ATTEMPT_KINDS.items())),
+        start=attribute("START_TIME"),
+        finish=attribute("FINISH_TIME"),
     )
-    times = [f"{stage}_s" for stage in STAGES]
-    lines = timed.select(
+    finishes = F.isnull("start") & F.isnotnull("finish")
+    finishes_reduce = finishes & (F.col("kind") == REDUCE)
+    offered = {
+        "shuffle": F.when(finishes_reduce, attribute("SHUFFLE_FINISHED")),
+        "sort": F.when(finishes_reduce, attribute("SORT_FINISHED")),
+        "finish": F.when(finishes, F.col("finish")),
+    }
+    times = {f"{stage}_s": logged_seconds(F.col(stage)) for stage in STAGES}
+    timed = with_computed(found.dropna(subset="task_id").withColumns(offered), **times)
+    return timed.dropna(how="all", subset=list(times)).select(
         "line_id",
         "job_id",
-        attribute("TASKID").alias("task_id"),
-        kind.alias("kind"),
+        "task_id",
+        "kind",
         attribute("TASK_ATTEMPT_ID").alias("attempt_id"),
         attribute("TASK_STATUS").alias("status"),
         attribute("HOSTNAME").alias("host"),
         *times,
     )
-    return lines.dropna(subset="task_id").dropna(how="all", subset=times)
 
 
 def logged_times(log: DataFrame) -> DataFrame:
     """One row per attempt line and time that it logs, as ``field`` and ``time_s``."""
     times = [F.col(f"{stage}_s").alias(stage) for stage in STAGES]
-    rows = attempt_lines(log).unpivot(["line_id", "job_id", "task_id", "kind"], times, "field", "time_s")
-    return rows.dropna(subset="time_s")
+    line = ["line_id", "job_id", "task_id", "kind"]
+    return attempt_lines(log).unpivot(line, times, "field", "time_s").dropna(subset="time_s")
 
 
 def task_counters(log: DataFrame) -> DataFrame:
     """Per job, ``task_type``, ``task_id`` and ``counter_name``, the last well-formed ``value``."""
-    reports = parse_lines(log, "Task").select(
-        "line_id",
-        "job_id",
-        attribute("TASK_TYPE").alias("task_type"),
-        attribute("TASKID").alias("task_id"),
-        attribute("COUNTERS").alias("counters"),
+    reports = with_computed(
+        parse_lines(mentioning(log, "COUNTERS"), "Task"),
+        task_type=attribute("TASK_TYPE"),
+        task_id=attribute("TASKID"),
+        counters=attribute("COUNTERS"),
     )
-    counters = _with_pairs(reports.dropna(), "counters", _COUNTER)
+    pairs = F.posexplode(F.regexp_extract_all("counters", F.lit(_COUNTER), 1))
+    split = reports.dropna().select("*", pairs.alias("place", "pair"))
+    split = split.withColumn("pair", F.split("pair", ":", 2))
+    # One number orders by line and then by place, which keeps the aggregation free of sorting.
+    order = F.col("line_id").cast("decimal(19,0)") * 2**31 + F.col("place")
     return (
-        _explode_pairs(counters, "counter_name", "text")
-        .withColumn("value", parse_count(F.col("text")))
+        with_computed(split, value=parse_count(F.get("pair", 1)))
         .dropna(subset="value")
-        .groupBy("job_id", "task_type", "task_id", "counter_name")
-        .agg(F.max_by("value", F.struct("line_id", -F.col("from_end"))).alias("value"))
+        .groupBy("job_id", "task_type", "task_id", F.get("pair", 0).alias("counter_name"))
+        .agg(F.max_by("value", order).alias("value"))
     )
 
 
-def _with_pairs(rows: DataFrame, text: str, pattern: str) -> DataFrame:
-    """Replace ``text`` by its ``_names`` and ``_values``, last first so a search finds the last."""
-    names, values = (F.reverse(F.regexp_extract_all(text, F.lit(pattern), i)) for i in (1, 2))
-    return with_computed(rows, _names=names, _values=values).drop(text)
-
-
-def _explode_pairs(rows: DataFrame, name: str, value: str) -> DataFrame:
-    pairs = rows.select("*", F.posexplode("_names").alias("from_end", name))
-    return pairs.withColumn(value, F.get("_values", "from_end"))
+def mentioning(log: DataFrame, *texts: str) -> DataFrame:
+    """The lines that contain all ``texts``: a cheap way to spare the others from being parsed."""
+    for text in texts:
+        log = log.filter(F.col("line_text").contains(text))
+    return log

@@ -1,8 +1,4 @@
-"""Space-separated text reports, one folder ``job_id=<id>`` per job.
-
-A report's part files, concatenated by name, give its header and then its rows in order. A large
-job's report has several parts, so that no single task has to write it.
-"""
+"""Space-separated text reports with a header, one file ``job-<id>.txt`` per job."""
 
 from __future__ import annotations
 
@@ -13,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rainfare.plans.tasklogs.tasks import lifecycles, reduce_summary
 from rainfare.plans.tasklogs.timelines import COUNT_COLUMNS, phase_counts
-from rainfare.sizing import shuffle_partitions
 from rainfare.sources.scratch import materialize
+from rainfare.sources.text_files import write_line_files
 
 # Each report's headings and the columns shown under them. Rows are ordered by the first.
 _REDUCE_REPORT = {
@@ -41,12 +37,10 @@ def _write_reports(rows: DataFrame, layout: Mapping[str, str], folder: str) -> D
     rows = materialize(rows)
     columns = list(layout.values())
     cells = [F.coalesce(F.col(name).cast("string"), F.lit(_MISSING)) for name in columns]
-    body = rows.select("job_id", F.concat_ws(" ", *cells).alias("line"), columns[0])
-    headers = rows.select("job_id").distinct().withColumn("line", F.lit(" ".join(layout)))
+    body = rows.select("job_id", F.concat_ws(" ", *cells).alias("line_text"), columns[0])
+    headers = rows.select("job_id").distinct().withColumn("line_text", F.lit(" ".join(layout)))
     # A header has no value to sort by, which puts it first.
     lines = body.unionByName(headers, allowMissingColumns=True)
-    order = ["job_id", columns[0]]
-    tasks = shuffle_partitions(rows.sparkSession)
-    in_order = lines.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    in_order.select("job_id", "line").write.partitionBy("job_id").text(folder)
+    name = F.concat(F.lit("job-"), "job_id", F.lit(".txt"))
+    write_line_files(lines.withColumn("file_name", name), folder, order=columns[0])
     return rows

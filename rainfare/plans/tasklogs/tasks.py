@@ -12,7 +12,9 @@ from rainfare.plans.tasklogs.parsing import (
     REDUCE,
     STAGES,
     attempt_lines,
-    attribute_seconds,
+    attribute,
+    logged_seconds,
+    mentioning,
     parse_lines,
     task_counters,
 )
@@ -53,7 +55,7 @@ def attempts(log: DataFrame) -> DataFrame:
 
 def submissions(log: DataFrame) -> DataFrame:
     """Each job's last logged submission time as ``submit_s``."""
-    lines = parse_lines(log, "Job").withColumn("submit_s", attribute_seconds("SUBMIT_TIME"))
+    lines = parse_lines(log, "Job").withColumn("submit_s", logged_seconds(attribute("SUBMIT_TIME")))
     return lines.groupBy("job_id").agg(_at_last("submit_s", "submit_s").alias("submit_s"))
 
 
@@ -71,7 +73,7 @@ def job_bounds(tasks: DataFrame) -> DataFrame:
 def reduce_outputs(log: DataFrame) -> DataFrame:
     """The ``output_bytes`` that each reduce task last reported."""
     wanted = (F.col("task_type") == "REDUCE") & (F.col("counter_name") == OUTPUT_BYTES_COUNTER)
-    sizes = task_counters(log).filter(wanted)
+    sizes = task_counters(mentioning(log, "REDUCE", OUTPUT_BYTES_COUNTER)).filter(wanted)
     return sizes.select("job_id", "task_id", F.col("value").alias("output_bytes"))
 
 

@@ -1,12 +1,17 @@
-"""Creating a Spark session for the jobs, and adjusting its settings for a moment."""
+"""Creating a Spark session for the jobs, and working with one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # No result depends on these, so the library also runs in a session made elsewhere.
 _RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,6 +54,13 @@ def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
         yield
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, so that one's last tasks do not leave cores idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run as threads of the application itself rather than on executors."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark pads part file numbers to five digits; beyond that, names no longer sort in order.
 MAX_TASKS = 100_000
-_SMALLEST_TASK_BYTES = 512 * 1024
-_SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
+SMALLEST_TASK_BYTES = 512 * 1024
+# Spark makes no scan task smaller than this.
+_SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,7 +32,7 @@ def task_count(rows: DataFrame) -> int:
     configured = shuffle_partitions(rows.sparkSession)
     if rows.isStreaming:
         return configured
-    return min(configured, 1 + estimated_bytes(rows) // _SMALLEST_TASK_BYTES)
+    return min(configured, 1 + estimated_bytes(rows) // SMALLEST_TASK_BYTES)
 
 
 def spread(rows: DataFrame) -> DataFrame:

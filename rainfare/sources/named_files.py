@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.sizing import task_count
 from rainfare.sources import filesystem
-from rainfare.sources.task_io import FileFormat, PieceStore, open_folder
+from rainfare.sources.task_io import FileFormat, PieceWriter
 
 
 def part_name(number: Column) -> Column:
@@ -33,37 +31,20 @@ def write_named_files(rows: DataFrame, folder: str, file_format: FileFormat) ->
     spark = rows.sparkSession
     filesystem.require_new(spark, folder)
     with filesystem.OwnedFolder(spark, folder, "_pieces") as staging:
-        store = PieceStore(filesystem.to_uri(spark, staging), file_format)
-        written = rows.mapInArrow(store.write_pieces, "file_name string, task long, piece string")
-        pieces = defaultdict(list)
-        for name, _, piece in sorted(written.collect()):
-            pieces[_checked(name)].append(piece)
-
-        system, target = open_folder(filesystem.to_uri(spark, folder))
-        for name, piece in _one_piece_per_file(spark, store, pieces).items():
-            system.move(piece, f"{target}/{name}")
+        places = (filesystem.to_uri(spark, path) for path in (staging, folder))
+        writer = PieceWriter(*places, file_format)
+        files = (
+            rows.mapInArrow(writer.write_pieces, "file_name string, task long, piece string")
+            .repartition(task_count(rows), "file_name")
+            .groupBy("file_name")
+            .agg(F.sort_array(F.collect_list(F.struct("task", "piece")))["piece"].alias("pieces"))
+        )
+        files.mapInArrow(writer.finish_files, "file_name string").collect()
     filesystem.touch(spark, f"{folder}/_SUCCESS")
 
 
-def restore_files(rows: DataFrame, order: str, folder: str, file_format: FileFormat) -> None:
-    """Write unsorted rows back to the files they came from, by ``order`` and without it."""
-    arranged = rows.repartitionByRange("file_name", order).sortWithinPartitions("file_name", order)
+def write_sorted_files(rows: DataFrame, order: str, folder: str, file_format: FileFormat) -> None:
+    """Like :func:`write_named_files` for unsorted rows. The column ``order`` is not written."""
+    keys = ("file_name", order)
+    arranged = rows.repartitionByRange(task_count(rows), *keys).sortWithinPartitions(*keys)
     write_named_files(arranged.drop(order), folder, file_format)
-
-
-def _one_piece_per_file(
-    spark: SparkSession, store: PieceStore, pieces: dict[str, list[str]]
-) -> dict[str, str]:
-    whole = {name: parts[0] for name, parts in pieces.items() if len(parts) == 1}
-    divided = {name: parts for name, parts in pieces.items() if len(parts) > 1}
-    if divided:
-        work = pa.table({"file_name": list(divided), "pieces": list(divided.values())})
-        schema = "file_name string, piece string"
-        whole.update(spark.createDataFrame(work).mapInArrow(store.join_pieces, schema).collect())
-    return whole
-
-
-def _checked(name: str) -> str:
-    if not name or "/" in name or name.startswith(("_", ".")):
-        raise ValueError(f"{name!r} is not the name of a plain, visible file")
-    return name

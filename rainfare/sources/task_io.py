@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_HIDDEN = ("_", ".")
 _BUFFER_BYTES = 8 * 1024 * 1024
 _ROW_GROUP_BYTES = 64 * 1024 * 1024
 
@@ -76,34 +77,48 @@ FileFormat = type[RawBytes] | type[Parquet]
 
 
 @dataclass(frozen=True)
-class PieceStore:
-    """A folder of file pieces. Each attempt at a task writes under new names."""
+class PieceWriter:
+    """Builds files in ``target`` from pieces in ``staging``, both given as URIs.
 
-    uri: str
+    Each attempt at a task writes under new names, and a file appears by a single move, so tasks
+    can be lost and repeated at any point.
+    """
+
+    staging: str
+    target: str
     file_format: FileFormat
 
     def write_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write each run of rows with one ``file_name`` as a piece, and describe the pieces."""
-        task = TaskContext.get().partitionId()
+        system, staging = open_folder(self.staging)
+        task, written = TaskContext.get().partitionId(), []
         for name, runs in groupby(_runs_by_file(batches), key=lambda run: run[0]):
-            piece = self._write(batch for _, batch in runs)
-            yield pa.record_batch({"file_name": [name], "task": [task], "piece": [piece]})
-
-    def join_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Copy each row's list of ``pieces`` into one new piece, a buffer at a time."""
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            piece = self._write(self._read(row["pieces"]))
-            yield pa.record_batch({"file_name": [row["file_name"]], "piece": [piece]})
-
-    def _write(self, batches: Iterable[pa.RecordBatch]) -> str:
-        system, folder = open_folder(self.uri)
+            if not name or "/" in name or name.startswith(_HIDDEN):
+                raise ValueError(f"{name!r} is not the name of a plain, visible file")
+            piece = self._write(system, staging, (batch for _, batch in runs))
+            written.append({"file_name": name, "task": task, "piece": piece})
+        if written:
+            yield pa.RecordBatch.from_pylist(written)
+
+    def finish_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put each ``file_name`` in place, copying its ``pieces`` end to end if it has several."""
+        (system, staging), (_, target) = open_folder(self.staging), open_folder(self.target)
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            path, pieces = f"{target}/{file['file_name']}", file["pieces"]
+            if system.get_file_info(path).is_file:
+                continue
+            if len(pieces) > 1:
+                pieces = [self._write(system, staging, self._read(system, pieces))]
+            system.move(pieces[0], path)
+        return iter(())
+
+    def _write(self, system: fs.FileSystem, folder: str, batches: Iterable[pa.RecordBatch]) -> str:
         piece = f"{folder}/{uuid.uuid4().hex}"
         with system.open_output_stream(piece) as output:
             self.file_format.write(batches, output)
         return piece
 
-    def _read(self, pieces: Sequence[str]) -> Iterator[pa.RecordBatch]:
-        system, _ = open_folder(self.uri)
+    def _read(self, system: fs.FileSystem, pieces: Sequence[str]) -> Iterator[pa.RecordBatch]:
         for piece in pieces:
             with system.open_input_file(piece) as source:
                 yield from self.file_format.read(source)
@@ -187,7 +202,7 @@ class FixedWidthReader(DataSourceReader):
         files = [system.get_file_info(path)]
         if not files[0].is_file:
             listed = system.get_file_info(fs.FileSelector(path))
-            files = [f for f in listed if f.is_file and not f.base_name.startswith(("_", "."))]
+            files = [f for f in listed if f.is_file and not f.base_name.startswith(_HIDDEN)]
         for file in sorted(files, key=lambda file: file.path):
             if file.size % self.width:
                 raise ValueError(f"{file.path} does not hold whole {self.width}-byte records")

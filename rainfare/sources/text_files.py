@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rainfare.sources.named_files import restore_files
+from rainfare.sources.named_files import write_sorted_files
 from rainfare.sources.scratch import materialize, measured
 from rainfare.sizing import task_count
 from rainfare.sources.task_io import RawBytes
@@ -35,9 +35,14 @@ def input_order(lines: DataFrame) -> tuple[str, ...]:
 
 def line_columns() -> list[Column]:
     """``file_name`` and ``line_text`` of a batch or streaming text source."""
+    return [_file_name("_metadata.file_path"), F.col("value").alias("line_text")]
+
+
+def _file_name(uri: str) -> Column:
+    name = F.substring_index(uri, "/", -1)
     # Spark percent-encodes the name but leaves plus signs, which url_decode takes for spaces.
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return [F.url_decode(encoded).alias("file_name"), F.col("value").alias("line_text")]
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,10 +53,10 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     windows see one row per block, and the lines are not sorted.
     """
     # A second scan might divide the files differently, if the cluster changed size in between.
-    lines = materialize(scan_lines(spark, path))
+    lines = materialize(scan_lines(spark, path).drop("file_name"))
     block = ["file_path", "block_start"]
 
-    def shift(window) -> Column:
+    def shift(window: WindowSpec) -> Column:
         return F.sum("n").over(window) - F.col("n") - F.col("first_seq") + 1
 
     shifts = (
@@ -59,6 +64,7 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("line_seq").alias("first_seq"))
         .select(
             *block,
+            _file_name("file_path"),
             shift(Window.partitionBy("file_path").orderBy("block_start")).alias("in_file"),
             shift(Window.orderBy(*block)).alias("overall"),
         )
@@ -71,14 +77,14 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def restore_line_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines back to their ``file_name``, in ``line_id`` order."""
+def write_line_files(lines: DataFrame, folder: str, order: str = "line_id") -> None:
+    """Write each ``line_text`` to its ``file_name`` in the new ``folder``, sorted by ``order``."""
     content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
-    restore_files(lines.select("file_name", "line_id", content), "line_id", folder, RawBytes)
+    write_sorted_files(lines.select("file_name", order, content), order, folder, RawBytes)
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
     """Write archived lines as evenly sized part files that, by name, are in ``line_id`` order."""
     lines = lines.select("line_id", "line_text")
-    in_order = lines.repartitionByRange(task_count(lines), "line_id").sortWithinPartitions("line_id")
-    in_order.select("line_text").write.text(folder)
+    ranges = lines.repartitionByRange(task_count(lines), "line_id")
+    ranges.sortWithinPartitions("line_id").select("line_text").write.text(folder)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.functions.text import trim
 from rainfare.functions.times import minute_ms
 from rainfare.operators.rejects import STATUS, accepted, rejected, split_stored, with_status
 from rainfare.operators.upsert import KeyedTable
@@ -45,7 +49,15 @@ def distinct_lines(trip_lines: DataFrame, folder: str) -> StreamJob:
 
     Every line ever seen must be remembered, so the state holds SHA-256 digests instead of texts.
     """
-    lines = accepted(check_trip_lines(trip_lines)).select("trip_line", "pickup_datetime")
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A stream's dropDuplicates does not pre-aggregate, so a flood would all go to one task.
+        for batch in batches:
+            yield pa.record_batch([batch.column(0).unique()], schema=batch.schema)
+
+    texts = trip_lines.select(trim(F.col("line_text")).alias("line_text"))
+    checked = check_trip_lines(texts.mapInArrow(without_local_copies, texts.schema))
+    lines = accepted(checked).select("trip_line", "pickup_datetime")
     digested = lines.withColumn("digest", F.unhex(F.sha2("trip_line", 256)))
     return append_to_folder(digested.dropDuplicates(["digest"]).drop("digest"), folder)
 
@@ -54,7 +66,7 @@ def latest_readings(weather_lines: DataFrame, folder: str) -> StreamJob:
     """Keep each minute's amount from its highest ``line_id``; unreadable lines go to ``rejects``."""
     spark = weather_lines.sparkSession
     schema = "observed_at timestamp_ntz, line_id bigint, rain double"
-    table = KeyedTable(spark, f"{folder}/table", schema, ["observed_at"], order=["line_id"])
+    table = KeyedTable(spark, f"{folder}/table", schema, ["observed_at"], order="line_id")
     rejects_schema = f"{SCHEMAS['weather_lines']}, reason string"
     rejects = KeyedTable(spark, f"{folder}/rejects", rejects_schema, ["line_id"])
 

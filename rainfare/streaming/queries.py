@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,82 +12,90 @@ from rainfare.session import overridden
 from rainfare.sizing import task_count
 from rainfare.sources.scratch import temporary_folder, work_folder
 from rainfare.sources.tables import load_table
-from rainfare.sources.text_files import export_lines, restore_line_files, scan_lines
+from rainfare.sources.text_files import write_line_files
 from rainfare.streaming import counts, feeds, trips
-from rainfare.streaming.runtime import StreamJob, line_stream, replay
+from rainfare.streaming.runtime import line_stream, replay
 
 
-def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[..., StreamJob],
-    streamed: Sequence[str],
-    static: Sequence[str] = (),
-) -> DataFrame:
-    tables = {name: load_table(spark, data_dir, name) for name in (*streamed, *static)}
+@contextmanager
+def _replayed(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Iterator[DataFrame]:
+    """An archive table, or some of its columns, as a stream for the ``with`` block."""
+    table = load_table(spark, data_dir, name).select(*columns or "*")
     # Every state partition costs files in every batch, so small inputs get few.
-    sizing = {"spark.sql.shuffle.partitions": str(task_count(tables[streamed[0]]))}
-    with temporary_folder(spark) as inbox, overridden(spark, sizing):
-        streams = {name: replay(tables[name], f"{inbox}/{name}") for name in streamed}
-        return job(*(tables | streams).values(), work_folder(spark)).catch_up()
+    sizing = {"spark.sql.shuffle.partitions": str(task_count(table))}
+    with temporary_folder(spark) as folder, overridden(spark, sizing):
+        yield replay(table, f"{folder}/inbox")
 
 
 def incremental_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the trip files in two lots, enriching after each only the files that are new."""
     lines, table = load_table(spark, data_dir, "trip_lines"), work_folder(spark)
+    weather = load_table(spark, data_dir, "weather_lines")
     newest = F.lit(lines.agg(F.max("file_name")).first()[0])
     deliveries = {"backlog": F.col("file_name") < newest, "newest": F.col("file_name") == newest}
-    with temporary_folder(spark) as folder:
-        export_lines(load_table(spark, data_dir, "weather_lines"), f"{folder}/weather")
-        weather = scan_lines(spark, f"{folder}/weather")
+    with temporary_folder(spark) as inbox:
         for name, belongs in deliveries.items():
-            restore_line_files(lines.filter(belongs), f"{folder}/inbox/{name}")
-            arrivals = line_stream(spark, f"{folder}/inbox")
-            enriched = feeds.enrich_lines(arrivals, weather, table, by_date=True).catch_up()
+            write_line_files(lines.filter(belongs), f"{inbox}/{name}")
+            job = feeds.enrich_lines(line_stream(spark, inbox), weather, table, by_date=True)
+            enriched = job.catch_up()
     return enriched.select("file_name", "trip_line", "pickup_date", "rain_x10")
 
 
 def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich trip lines as they arrive, against the stored weather."""
-    enriched = _replayed(spark, data_dir, feeds.enrich_lines, ["trip_lines"], ["weather_lines"])
+    weather = load_table(spark, data_dir, "weather_lines")
+    with _replayed(spark, data_dir, "trip_lines") as lines:
+        enriched = feeds.enrich_lines(lines, weather, work_folder(spark)).catch_up()
     return enriched.select("line_id", "trip_line", "minute_ms", "rain_x10")
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each trip line on once, although the feed delivers some again days later."""
-    return _replayed(spark, data_dir, feeds.distinct_lines, ["trip_lines"])
+    with _replayed(spark, data_dir, "trip_lines", "line_text") as lines:
+        return feeds.distinct_lines(lines, work_folder(spark)).catch_up()
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current rain amount per minute from gauge lines with corrections."""
-    return _replayed(spark, data_dir, feeds.latest_readings, ["weather_lines"])
+    with _replayed(spark, data_dir, "weather_lines") as lines:
+        return feeds.latest_readings(lines, work_folder(spark)).catch_up()
 
 
 def stream_join_trips_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join trips to readings by minute, revising trips whose reading is late or corrected."""
-    return _replayed(spark, data_dir, trips.join_with_readings, ["trips", "rain_readings"])
+    with (
+        _replayed(spark, data_dir, "rain_readings") as readings,
+        _replayed(spark, data_dir, "trips", "trip_id", "pickup_datetime") as pickups,
+    ):
+        return trips.join_with_readings(pickups, readings, work_folder(spark)).catch_up()
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the past hour's pickups every 15 minutes, beside the rain in the same window."""
-    return _replayed(spark, data_dir, trips.sliding_demand, ["trips"], ["rain_readings"])
+    readings = load_table(spark, data_dir, "rain_readings")
+    with _replayed(spark, data_dir, "trips", "pickup_datetime", "passenger_count") as pickups:
+        return trips.sliding_demand(pickups, readings, work_folder(spark)).catch_up()
 
 
 def stream_cab_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each cab's spells in service, joining two when a late trip bridges them."""
-    return _replayed(spark, data_dir, trips.cab_sessions, ["trips"])
+    with _replayed(spark, data_dir, "trips", "medallion", "pickup_datetime") as pickups:
+        return trips.cab_sessions(pickups, work_folder(spark)).catch_up()
 
 
 def stream_job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the progress of running jobs from their history log lines."""
-    return _replayed(spark, data_dir, counts.job_progress, ["task_log"])
+    with _replayed(spark, data_dir, "task_log") as log:
+        return counts.job_progress(log, work_folder(spark)).catch_up()
 
 
 def stream_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily view counts per URL current."""
-    return _replayed(spark, data_dir, counts.page_views, ["page_hits"])
+    with _replayed(spark, data_dir, "page_hits", "url", "hit_at") as hits:
+        return counts.page_views(hits, work_folder(spark)).catch_up()
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running word counts per language."""
-    return _replayed(spark, data_dir, counts.word_counts, ["documents"])
+    with _replayed(spark, data_dir, "documents", "lang", "text") as documents:
+        return counts.word_counts(documents, work_folder(spark)).catch_up()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from rainfare.session import defaulted
+from rainfare.sizing import task_count
 from rainfare.sources import filesystem
 from rainfare.sources.text_files import line_columns
 
@@ -20,6 +21,7 @@ _ENGINE = "org.apache.spark.sql.execution.streaming"
 _STATE_ON_DISK = {
     f"{_STREAMING}.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted folder the default manager starts several shell commands per file.
 _MOUNTED_CHECKPOINTS = {
@@ -29,7 +31,6 @@ _MOUNTED_CHECKPOINTS = {
 }
 # By default Spark skips a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
-_MAX_ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def line_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
 
 def replay(rows: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
     """Deliver a table to the new folder ``inbox`` and stream it from there in ``batches``."""
-    per_file = min(max(1, math.ceil(rows.count() / batches)), _MAX_ROWS_PER_FILE)
+    per_file = max(1, math.ceil(rows.count() / (batches * task_count(rows))))
     rows.write.option("maxRecordsPerFile", per_file).parquet(inbox)
     files = len(rows.sparkSession.read.schema(rows.schema).parquet(inbox).inputFiles())
     return parquet_stream(rows.sparkSession, inbox, rows.schema, max(1, math.ceil(files / batches)))

@@ -23,24 +23,34 @@ def apply_batches(
     apply: Callable[[DataFrame, str], None],
     result: Callable[[], DataFrame],
 ) -> StreamJob:
-    """Call ``apply`` with each batch's new or changed rows and a name for its upserts.
+    """Call ``apply`` with each batch of a stateless stream and a name for the batch's upserts.
 
     A repeated batch has the same name, so the upserts that it had finished are skipped.
     """
 
-    def apply_once(batch: DataFrame, number: int) -> None:
-        # Computed up front, because Spark saves the batch's state only as the batch is read.
-        batch.persist().count()
+    def apply_cached(batch: DataFrame, number: int) -> None:
         try:
-            apply(batch, f"batch-{number}")
+            apply(batch.persist(), _change_name(number))
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
-    return StreamJob(rows.sparkSession, folder, writer, result)
+    return StreamJob(rows.sparkSession, folder, rows.writeStream.foreachBatch(apply_cached), result)
 
 
 def upsert_to_table(rows: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
     """Keep a streaming aggregation in the table ``<folder>/table``, writing only changed rows."""
     table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema.toDDL(), keys)
-    return apply_batches(rows, folder, table.upsert, table.read)
+
+    def store(changed: DataFrame, number: int) -> None:
+        if table.has_change(_change_name(number)):
+            # Spark rebuilds a repeated batch's state only as the batch is read.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, _change_name(number))
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(rows.sparkSession, folder, writer, table.read)
+
+
+def _change_name(batch_number: int) -> str:
+    return f"batch-{batch_number}"

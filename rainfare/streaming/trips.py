@@ -26,7 +26,7 @@ def join_with_readings(trips: DataFrame, readings: DataFrame, folder: str) -> St
     """
     spark = trips.sparkSession
     schema = "minute bigint, reading_id bigint, rain double"
-    known = KeyedTable(spark, f"{folder}/readings", schema, ["minute"], order=["reading_id"])
+    known = KeyedTable(spark, f"{folder}/readings", schema, ["minute"], order="reading_id")
     table = revisions.enriched_table(spark, f"{folder}/table")
 
     def apply(batch: DataFrame, name: str) -> None:
