@@ -24,9 +24,8 @@ def rain_x10(amount: str = "rain") -> Column:
 def gauge_minutes(lines: DataFrame, zone: str = UTC, date_order: str = MONTH_FIRST) -> DataFrame:
     """From gauge lines, the ``rain`` of the last readable one for each ``minute`` in ``zone``."""
     order = input_order(lines)
-    readings = accepted(check_weather_lines(lines, date_order))
-    last = last_per_minute(readings.select("observed_at", "rain", *order), "observed_at", order, zone)
-    return last.select("minute", "rain")
+    readable = accepted(check_weather_lines(lines, date_order))
+    return last_per_minute(readable, "observed_at", order, zone).select("minute", "rain")
 
 
 def reading_minutes(readings: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ READING_INTERVAL = 60
 
 def _timeline(trips: DataFrame, readings: DataFrame) -> OrderedRows:
     """Every minute with a reading or a pickup. ``rain`` is null if it has no reading."""
-    minutes = rain_series(readings).drop("reading_id").join(trips_per_minute(trips), "minute", "full")
+    rain = rain_series(readings).select("minute", "rain")
+    minutes = rain.join(trips_per_minute(trips), "minute", "full")
     return OrderedRows.by_minute(materialize(minutes.fillna(0, "n_trips")))
 
 

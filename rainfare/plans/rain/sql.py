@@ -68,7 +68,7 @@ GROUP BY ALL
 
 RAIN_EPISODES = f"""
 WITH linked AS (SELECT *, lag(rain) OVER w > 0
-                          AND date_diff('minute', lag(observed_at) OVER w, observed_at) <= 60 AS link
+                          AND observed_at <= lag(observed_at) OVER w + INTERVAL 1 HOUR AS link
                 FROM ({RAIN_SERIES}) WINDOW w AS (ORDER BY observed_at)),
 numbered AS (SELECT *, count(*) FILTER (link IS NOT TRUE) OVER (ORDER BY observed_at) AS episode
              FROM linked WHERE rain > 0),

@@ -3,7 +3,7 @@
 # DuckDB has no CRC-32, so this divides by the reflected IEEE 802.3 polynomial bit by bit.
 _CRC32 = """
 xor(4294967295, list_reduce(
-    list_transform(range(800), lambda i: get_bit((rec_key || rec_value)::BIT, xor(i, 7)::INT)::BIGINT),
+    [get_bit((rec_key || rec_value)::BIT, xor(i, 7)::INT)::BIGINT FOR i IN range(800)],
     lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384),
     4294967295))
 """

@@ -128,13 +128,15 @@ def stragglers(tasks: DataFrame, factor: float = 2) -> DataFrame:
     duration = (F.col("finish_s") - F.col("start_s")).alias("duration_s")
     timed = materialize(tasks.select(*peers, "task_id", duration).filter(F.col("duration_s") >= 0))
     medians = exact_median(timed, peers, "duration_s").select(*peers, "median")
-    slow = lookup_join(timed, medians, peers, "inner", F.col("duration_s") > factor * F.col("median"))
+    is_slow = F.col("duration_s") > factor * F.col("median")
+    slow = lookup_join(timed, medians, peers, "inner", where=is_slow)
     return slow.withColumnRenamed("median", "median_s")
 
 
 def host_failures(log: DataFrame) -> DataFrame:
     """Per host, the finished attempts, those that failed or were killed, and the seconds lost."""
     seconds = F.greatest(F.col("finish_s") - F.col("start_s"), F.lit(0))
+    wasted = F.when(F.col("failed") | F.col("killed"), seconds).otherwise(0)
     return (
         attempts(log)
         .dropna(subset="host")
@@ -144,7 +146,7 @@ def host_failures(log: DataFrame) -> DataFrame:
             F.count_if("failed").alias("n_failed"),
             F.count_if("killed").alias("n_killed"),
             (F.count_if("failed") / F.count("*")).alias("failure_rate"),
-            F.sum(F.when(F.col("failed") | F.col("killed"), seconds).otherwise(0)).alias("wasted_s"),
+            F.sum(wasted).alias("wasted_s"),
         )
     )
 

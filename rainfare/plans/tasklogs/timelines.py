@@ -27,7 +27,9 @@ def phase_intervals(tasks: DataFrame) -> DataFrame:
     phases = [
         F.when(
             F.col("kind") == kind,
-            F.struct(F.lit(phase).alias("phase"), F.col(start).alias("start"), F.col(end).alias("end")),
+            F.struct(
+                F.lit(phase).alias("phase"), F.col(start).alias("start"), F.col(end).alias("end")
+            ),
         )
         for phase, (kind, start, end, _) in PHASES.items()
     ]
@@ -89,7 +91,8 @@ def hourly_load(tasks: DataFrame) -> DataFrame:
             F.max("active").alias("peak_tasks"),
         )
     )
-    jobs = cut_into_blocks(runs, HOUR).groupBy("block").agg(F.count_distinct("job_id").alias("n_jobs"))
+    pieces = cut_into_blocks(runs, HOUR)
+    jobs = pieces.groupBy("block").agg(F.count_distinct("job_id").alias("n_jobs"))
     return load.join(jobs, "block").select(
         from_epoch_hour("block").alias("hour_start"), "task_seconds", "peak_tasks", "n_jobs"
     )

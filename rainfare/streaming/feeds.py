@@ -63,7 +63,7 @@ def distinct_lines(trip_lines: DataFrame, folder: str) -> StreamJob:
 
 
 def latest_readings(weather_lines: DataFrame, folder: str) -> StreamJob:
-    """Keep each minute's amount from its highest ``line_id``; unreadable lines go to ``rejects``."""
+    """Keep each minute's amount from its last line; unreadable lines go to ``rejects``."""
     spark = weather_lines.sparkSession
     schema = "observed_at timestamp_ntz, line_id bigint, rain double"
     table = KeyedTable(spark, f"{folder}/table", schema, ["observed_at"], order="line_id")

@@ -86,7 +86,9 @@ def cab_sessions(trips: DataFrame, folder: str, gap: int = HOUR) -> StreamJob:
 
     def apply(pickups: DataFrame, name: str) -> None:
         spans = pickups.groupBy("medallion", slot(F.col("second"), gap).alias("slot")).agg(
-            F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("n_trips")
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.count("*").alias("n_trips"),
         )
         stored = table.read(matching=pickups.select("medallion")).filter(alive)
         candidates = tagged_union({"new": spans.drop("slot"), "stored": stored})

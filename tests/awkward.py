@@ -10,20 +10,11 @@ from collections.abc import Mapping
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rainfare.sources.tables import SCHEMAS
+from tests.support import arrow_table
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
 _FILE_NAMES = ["a.csv", "b c.csv", "b+c.csv", "100%.csv", "Z"]
 _PICKUPS = [
     *(f"2023-11-05 0{hour}:30:{second}" for hour in "156" for second in ("00", "59")),
@@ -34,11 +25,11 @@ _PICKUPS = [
 _BAD_PICKUPS = [
     *("0000-01-01 00:00:00", "2023-02-29 10:00:00", "2023-11-05 24:00:00", "2023-11-05 01:30:60"),
     *("2023-11-05T01:30:00", "2023-11-05 01:30:00.5", " 2023-11-05 01:30:00", "2023-11-5 1:30:00"),
-    *("２０２３-11-05 01:30:00", "2023-11-05 01:30:00 ", "2023-13-01 00:00:00", ""),
+    *("２０２３-11-05 01:30:00", "2023-11-05 01:30:00\u2028", "2023-13-01 00:00:00", ""),
 ]
 _NUMBERS = [
     *("1", "-0", "+7", "007", " 12\t", ".70", "5.", "-73.98", "2147483647", "2147483648"),
-    *("", " ", ".", "-", "NaN", "1e3", "1.2.3", "0x10", "1d", "٣", "1 ", "\x001"),
+    *("", " ", ".", "-", "NaN", "1e3", "1.2.3", "0x10", "1d", "٣", "1\xa0", "\x001"),
 ]
 _GAUGE_TIMES = [
     *("11-5-2023 5:30 GMT", "11-05-2023 06:30 UTC", "11-5-2023 1:30 EDT", "11-5-2023 1:30 EST"),
@@ -61,7 +52,9 @@ def tables(seed: int, start: datetime.datetime | None = None) -> dict[str, list[
     return {
         "trip_lines": _numbered(random, [_trip_line(random) for _ in range(300)]),
         "weather_lines": _numbered(random, [_weather_line(random) for _ in range(200)]),
-        "trips": _numbered(random, _with_copies(random, [_trip(random, start) for _ in range(400)])),
+        "trips": _numbered(
+            random, _with_copies(random, [_trip(random, start) for _ in range(400)])
+        ),
         "rain_readings": _numbered(random, [_reading(random, start) for _ in range(120)]),
         "task_log": _numbered(random, [_log_line(random) for _ in range(600)]),
         "sort_records": _with_copies(random, [_record(random) for _ in range(150)]),
@@ -76,11 +69,8 @@ def tables(seed: int, start: datetime.datetime | None = None) -> dict[str, list[
 
 def write_archive(folder: Path, rows: Mapping[str, list[tuple]]) -> str:
     """Write an archive whose tables are empty unless they are in ``rows``."""
-    for name, columns in SCHEMAS.items():
-        fields = (column.split() for column in columns.split(", "))
-        schema = pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in fields])
-        records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -105,7 +95,7 @@ def _trip_line(random: Random) -> tuple:
     fields = (fields + random.choices(_NUMBERS, k=9))[: random.choice([0, 5, 6, 7, 14, 14, 16])]
     if random.random() < 0.2:
         fields = ["M", "H", "V", "1", "N", _PICKUPS[0]]
-    before, after = random.choices(["", "", "", " ", "\t\x00", " ", "\t,0.5"], k=2)
+    before, after = random.choices(["", "", "", " ", "\t\x00", "\xa0", "\t,0.5"], k=2)
     return random.choice(_FILE_NAMES), before + ",".join(fields) + after
 
 
@@ -121,7 +111,8 @@ def _moment(random: Random, start: datetime.datetime, offsets: list[float]) -> d
 def _trip(random: Random, start: datetime.datetime) -> tuple:
     pickup = _moment(random, start, [0, 0, 0, 1, -1, 59, 60, 61, 700])
     seconds = random.choice([-60, 0, 1, 59, 60, 600, 1800, 1801, 7200, 86_400, 86_401, 90_000_000])
-    longitudes, latitudes = [-75.0, -73.0, -73.99, -73.985, -73.99, 0.0], [40.0, 42.0, 40.75, 40.755]
+    longitudes = [-75.0, -73.0, -73.99, -73.985, -73.99, 0.0]
+    latitudes = [40.0, 42.0, 40.75, 40.755]
     fields = [
         random.choice(["HOT"] * 6 + ["hot", "", "D1", *"ABCDEFG"]),
         random.choice(["D1"] * 9 + [f"D{number}" for number in range(20)]),
@@ -151,10 +142,12 @@ def _log_line(random: Random) -> tuple:
         return random.choice([str(typical)] * 8 + ["", "-5", "12.5", " 7", "9" * 19, "٣"])
 
     def time() -> str:
-        return count(1_700_002_790_000 + random.randrange(20_000) + random.choice([0] * 9 + [7_300_000]))
+        clock_jump = random.choice([0] * 9 + [7_300_000])
+        return count(1_700_002_790_000 + random.randrange(20_000) + clock_jump)
 
     names = ["File Systems.HDFS bytes written"] * 3 + ["Records", "records", " Records", "a,b", ""]
-    counters = [f"{random.choice(names)}:{count(random.choice([0, 5, 10**18 - 1]))}" for _ in range(3)]
+    sizes = random.choices([0, 5, 10**18 - 1], k=3)
+    counters = [f"{random.choice(names)}:{count(size)}" for size in sizes]
     attributes = [
         (0.95, "TASKID", random.choice(["t1", "t2", "t10", "T1", "", "é", "x y=z", "t3", "t4"])),
         (0.05, "TASKID", "t2"),
@@ -182,14 +175,14 @@ def _record(random: Random) -> tuple[bytes, bytes]:
 
 
 def _hit(random: Random, start: datetime.datetime) -> tuple:
-    urls = ["/", "/", "/", "", "/ ", "/A", "/a", "/é", "/é", "/\U0001f695", "/￿", "/'"]
+    urls = ["/", "/", "/", "", "/ ", "/A", "/a", "/é", "/e\u0301", "/\U0001f695", "/\uff5e", "/'"]
     url = random.choice([*urls, "/" + "long" * 10_000, f"/{random.randrange(60)}"])
     hit_at = _moment(random, start, [0, -0.000001])
     return _sometimes(random, url), random.choice([None, "", "-"]), _sometimes(random, hit_at)
 
 
 def _document(random: Random) -> tuple:
-    pieces = ["rain", "Rain", "é", "é", "\U0001f695", ".", *" \t\n\r\f\v   "]
+    pieces = ["rain", "Rain", "é", "e\u0301", "\U0001f695", ".", *" \t\n\r\f\v\xa0\u2028"]
     text = "".join(random.choices(pieces, k=random.randrange(30)))
     return _sometimes(random, text), random.choice(["en", "EN", "", None])
 

@@ -5,15 +5,32 @@ from __future__ import annotations
 import datetime
 import math
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from importlib import import_module
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.catalog import Query
+from rainfare.sources import filesystem
 from rainfare.sources.tables import SCHEMAS
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def archive(name: str) -> str:
     """The folder of one of the shared test archives."""
@@ -24,6 +41,43 @@ def at(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text)
 
 
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """A table from tuples, or from dicts in which missing columns are null."""
+    fields = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    records = [row if isinstance(row, dict) else dict(zip(fields, row)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(fields))
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A DataFrame with the given schema, or with that of the archive table so named."""
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def visible_files(folder: Path | str) -> list[Path]:
+    return sorted(path for path in Path(folder).iterdir() if not path.name.startswith(("_", ".")))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just ``after``, its ``number``-th commit."""
+    touch, commits = filesystem.touch, count(1)
+
+    def stop(spark: SparkSession, path: str) -> None:
+        is_last = next(commits) == number
+        if after or not is_last:
+            touch(spark, path)
+        if is_last:
+            raise OSError("stopped by the test")
+
+    with patch.object(filesystem, "touch", stop), pytest.raises(Exception, match="stopped by"):
+        yield
+
+
 def stated_sql(query: Query) -> str | None:
     """The SQL that stands beside a query under the same name, if any."""
     module = import_module(query.__module__.replace(".queries", ".sql"))
