@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.operators.rows import last_per_key, small_table
+from rainfare.operators.rows import cached, last_per_key, small_table
 
 Point = tuple[float, float]
 
@@ -24,14 +24,11 @@ def k_means(
     points = points.select("x", "y")
     if not centres:
         return _without_points(points, centres)
-    points.persist()
-    try:
+    with cached(points):
         for _ in range(iterations - 1):
             means = _cluster_means(points, centres, x_scale).collect()
             moved = {row.cluster_id: (row.x, row.y) for row in means}
             centres = [moved.get(number, centre) for number, centre in enumerate(centres)]
-    finally:
-        points.unpersist()
     final = _without_points(points, centres).unionByName(_cluster_means(points, centres, x_scale))
     return last_per_key(final, ["cluster_id"], ["n_points"])
 

@@ -77,9 +77,10 @@ def count_overlaps(
     edges = intervals.filter(F.col("end") > F.col("start")).select(group, identity, _edges())
     opens = F.col("_sign") > 0
     # At one point ends sort before starts, so intervals that only touch do not overlap.
-    counted = OrderedRows.by_sampling(
-        edges, [group], ["_point", "_sign", identity], blocks
-    ).with_running_sums({"_begun": opens.cast("int"), "_ended": (~opens).cast("int")})
+    in_order = OrderedRows.by_sampling(edges, group, ["_point", "_sign", identity], blocks)
+    counted = in_order.with_running_sums(
+        {"_begun": opens.cast("int"), "_ended": (~opens).cast("int")}
+    )
     share = F.when(opens, -F.col("_ended")).otherwise(F.col("_begun") - 1)
     return counted.groupBy(identity, group).agg(F.sum(share).alias("n_overlaps"))
 

@@ -1,12 +1,13 @@
 """Row numbers, running sums and neighbours within groups of any size.
 
-A plain window sends a whole group to one task. Here the order is cut into blocks: a window runs
-inside each block, and a second one, over a single summary row per block, works out what each
-block inherits from the others.
+A plain window sends a whole group to one task. Here large groups are cut into blocks along their
+order: a window runs inside each block, and a second one, over a single summary row per block,
+works out what each block inherits from the others.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rainfare.operators.ranges import sample_splits, with_range
-from rainfare.sizing import MAX_TASKS, task_count
+from rainfare.sizing import task_count
 
 _BLOCK = "_block"
-# Blocks are dealt to tasks by hash, which evens out only if there are several per task.
-_BLOCKS_PER_TASK = 4
+# Blocks are dealt to tasks by hash, which evens out only if there are many per task.
+_BLOCKS_PER_TASK = 16
+_MAX_SAMPLED_BLOCKS = 50_000
 # About 45 days. The years 1 to 9999 make fewer than 81,000 such blocks.
 _MINUTES_PER_BLOCK = 65_536
 
@@ -27,29 +29,39 @@ _MINUTES_PER_BLOCK = 65_536
 class OrderedRows:
     """Rows in groups, with an order that is unique in each group, cut into bounded blocks.
 
-    The group columns must not be null. The rows are read more than once, so materialize them
-    first if they are costly to compute.
+    ``is_cut`` holds for the rows of the groups that have several blocks, and is ``None`` if no
+    group does. Those rows are read twice, so materialize them first if they are costly.
     """
 
     rows: DataFrame
     groups: Sequence[str]
     order: Sequence[str]
+    is_cut: Column | None
 
     @classmethod
     def by_sampling(
-        cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str], blocks: int | None = None
+        cls, rows: DataFrame, group: str | None, order: Sequence[str], blocks: int | None = None
     ) -> OrderedRows:
-        """Cut at sampled keys, which gives even blocks whatever the skew."""
+        """Cut the groups that a sample shows to fill more than one of ``blocks`` equal shares.
+
+        The column ``group`` must not be null. Without one, all rows form a single group.
+        """
         if blocks is None:
-            blocks = min(MAX_TASKS, 1 + _BLOCKS_PER_TASK * (task_count(rows) - 1))
-        keys = [*groups, *order]
-        return cls(with_range(rows, keys, sample_splits(rows, keys, blocks), _BLOCK), groups, order)
+            blocks = min(_MAX_SAMPLED_BLOCKS, 1 + _BLOCKS_PER_TASK * (task_count(rows) - 1))
+        groups = [group] if group else []
+        splits, is_cut = sample_splits(rows, [*groups, *order], blocks), F.lit(True)
+        if group:
+            shares = Counter(split[0] for split in splits)
+            splits = [split for split in splits if shares[split[0]] > 1]
+            is_cut = F.col(group).isin([name for name, share in shares.items() if share > 1])
+        blocked = with_range(rows, [*groups, *order], splits, _BLOCK, where=is_cut)
+        return cls(blocked, groups, order, is_cut if splits else None)
 
     @classmethod
     def by_minute(cls, series: DataFrame) -> OrderedRows:
         """Cut a series with at most one row per ``minute`` by the calendar, without sampling."""
         block = F.floor(F.col("minute") / _MINUTES_PER_BLOCK)
-        return cls(series.withColumn(_BLOCK, block), [], ["minute"])
+        return cls(series.withColumn(_BLOCK, block), [], ["minute"], F.lit(True))
 
     def with_row_number(self, name: str) -> DataFrame:
         """Add each row's place in its group, from 1."""
@@ -58,14 +70,14 @@ class OrderedRows:
     def with_running_sums(self, values: Mapping[str, Column]) -> DataFrame:
         """Add the sum of each value, which must not be null, up to and including the row."""
         so_far = self._inside_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        earlier = _before(self._across_blocks())
-        rows = self._with_inherited(
-            local={name: F.sum(value).over(so_far) for name, value in values.items()},
-            summaries={name: F.sum(value) for name, value in values.items()},
-            inherited={name: F.sum(name).over(earlier) for name in values},
-        )
-        totals = {name: F.col(name) + F.coalesce(_inherited(name), F.lit(0)) for name in values}
-        return rows.withColumns(totals).drop(*map(_inherited, values))
+        rows = self.rows.withColumns({name: F.sum(v).over(so_far) for name, v in values.items()})
+        if self.is_cut is not None:
+            earlier = _before(self._across_blocks())
+            summaries = {name: F.sum(value) for name, value in values.items()}
+            inherited = {name: F.sum(name).over(earlier) for name in values}
+            totals = {name: F.col(name) + F.coalesce(_inherited(name), F.lit(0)) for name in values}
+            rows = self._with_inherited(rows, summaries, inherited).withColumns(totals)
+        return self._without_helpers(rows, values)
 
     def with_neighbours(
         self,
@@ -85,26 +97,27 @@ class OrderedRows:
                 local[name] = F.last(value, ignorenulls=True).over(inside)
                 summaries[name] = outermost(value, F.when(value.isNotNull(), F.struct(*self.order)))
                 inherited[name] = F.last(name, ignorenulls=True).over(across)
-        rows = self._with_inherited(local, summaries, inherited)
-        nearest = {name: F.coalesce(name, _inherited(name)) for name in local}
-        return rows.withColumns(nearest).drop(*map(_inherited, local))
+        rows = self.rows.withColumns(local)
+        if self.is_cut is not None:
+            nearest = {name: F.coalesce(name, _inherited(name)) for name in local}
+            rows = self._with_inherited(rows, summaries, inherited).withColumns(nearest)
+        return self._without_helpers(rows, local)
 
     def _with_inherited(
-        self,
-        local: dict[str, Column],
-        summaries: dict[str, Column],
-        inherited: dict[str, Column],
+        self, rows: DataFrame, summaries: Mapping[str, Column], inherited: Mapping[str, Column]
     ) -> DataFrame:
-        # The join's keys are the window's, so the rows are shuffled and sorted only once.
         keys = [*self.groups, _BLOCK]
-        blocks = self.rows.groupBy(*keys).agg(
-            *(summary.alias(name) for name, summary in summaries.items())
-        )
-        blocks = blocks.select(
-            *keys, *(value.alias(_inherited(name)) for name, value in inherited.items())
+        blocks = (
+            self.rows.filter(self.is_cut)
+            .groupBy(*keys)
+            .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .select(*keys, *(value.alias(_inherited(name)) for name, value in inherited.items()))
         )
-        joined = self.rows.withColumns(local).join(blocks, keys, "left")
-        return joined.select(*self.rows.drop(_BLOCK).columns, *local, *map(_inherited, local))
+        # Either way of cutting makes fewer than 100,000 blocks, however many rows there are.
+        return rows.join(F.broadcast(blocks), keys, "left")
+
+    def _without_helpers(self, rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+        return rows.select(*(name for name in self.rows.columns if name != _BLOCK), *added)
 
     def _inside_block(self, backwards: bool = False) -> WindowSpec:
         direction = F.desc if backwards else F.asc

@@ -6,21 +6,20 @@ row's range is thus the same in every branch of a plan and every time a lost tas
 
 from __future__ import annotations
 
-import base64
-import datetime
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rainfare.functions.literals import array_literal
+
 Split = tuple
 """The values of the key columns at which a range begins."""
 
-_SAMPLE_ROWS_PER_RANGE = 100
+SAMPLE_ROWS_PER_RANGE = 100
+SAMPLE_SEED = 17
 _MAX_SAMPLE_ROWS = 1_000_000
-_SAMPLE_SEED = 17
 
 
 def sample_splits(
@@ -39,9 +38,9 @@ def sample_splits(
     """
     if ranges < 2:
         return []
-    wanted = min(sample_rows or ranges * _SAMPLE_ROWS_PER_RANGE, _MAX_SAMPLE_ROWS)
+    wanted = min(sample_rows or ranges * SAMPLE_ROWS_PER_RANGE, _MAX_SAMPLE_ROWS)
     total = rows.count() if row_count is None else row_count
-    sample = rows.select(*keys).sample(wanted / max(total, wanted), _SAMPLE_SEED).toArrow()
+    sample = rows.select(*keys).sample(wanted / max(total, wanted), SAMPLE_SEED).toArrow()
     if not sample.num_rows:
         return []
     sample = sample.sort_by([(key, "ascending") for key in keys], null_placement="at_start")
@@ -56,24 +55,23 @@ def even_splits(ranges: int, key_length: int) -> list[Split]:
 
 
 def with_range(
-    rows: DataFrame, keys: Sequence[str], splits: Sequence[Split], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    splits: Sequence[Split],
+    name: str,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add the column ``name``: how many of the sorted ``splits`` are at or below the row's key.
 
     This is a binary search with one projection per step, so it runs as generated code and ten
-    thousand ranges cost fourteen comparisons a row. Nulls sort first and bytes are unsigned.
+    thousand ranges cost fourteen comparisons a row. Nulls sort first and bytes are unsigned. Rows
+    that fail ``where`` are not searched for and get 0.
     """
     splits_type = ArrayType(rows.select(*keys).schema)
-    rows = rows.withColumns({"_range_key": F.struct(*keys), name: F.lit(0)})
+    key = F.struct(*keys) if where is None else F.when(where, F.struct(*keys))
+    rows = rows.withColumns({"_range_key": key, name: F.lit(0)})
     for level in reversed(range(len(splits).bit_length())):
         pivots = [dict(zip(keys, split)) for split in splits[2**level - 1 :: 2 ** (level + 1)]]
-        literal = F.from_json(F.lit(json.dumps(pivots, default=_json_text)), splits_type)
-        reached = F.coalesce(F.get(literal, name) <= F.col("_range_key"), F.lit(False))
-        rows = rows.withColumn(name, F.col(name) * 2 + reached.cast("int"))
+        reached = F.col("_range_key") >= F.get(array_literal(pivots, splits_type), name)
+        rows = rows.withColumn(name, F.col(name) * 2 + F.when(reached, 1).otherwise(0))
     return rows.drop("_range_key")
-
-
-def _json_text(value: object) -> str:
-    if isinstance(value, bytes):
-        return base64.b64encode(value).decode("ascii")
-    return value.isoformat() if isinstance(value, datetime.date) else str(value)

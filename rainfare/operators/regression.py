@@ -14,7 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.session import defaulted
+
 MAX_LEVELS = 1_000
+# A covariance keeps four numbers, and beyond a hundred Spark would not compile the aggregation.
+_WIDE_AGGREGATES = {"spark.sql.codegen.maxFields": "400"}
 # Terms count as dependent if their correlation matrix has an eigenvalue below this.
 _SINGULAR = 1e-12
 
@@ -54,16 +58,14 @@ def least_squares(
     """
     columns = [*terms, target]
     upper = np.triu_indices(len(columns))
-    levels = (
-        rows.groupBy(category or F.lit(True))
-        .agg(
-            F.count("*"),
-            F.array(*(F.min(term) < F.max(term) for term in terms)),
-            F.array(*map(F.avg, columns)),
-            F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*upper))),
-        )
-        .take(MAX_LEVELS + 1)
+    summary = rows.groupBy(category or F.lit(True)).agg(
+        F.count("*"),
+        F.array(*(F.min(term) < F.max(term) for term in terms)),
+        F.array(*map(F.avg, columns)),
+        F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*upper))),
     )
+    with defaulted(rows.sparkSession, _WIDE_AGGREGATES):
+        levels = summary.take(MAX_LEVELS + 1)
     if len(levels) > MAX_LEVELS:
         raise ValueError(f"{category} has more than {MAX_LEVELS} levels")
     if not levels:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from itertools import groupby
@@ -10,13 +9,29 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.functions.literals import array_literal
 from rainfare.operators.ranges import Split, sample_splits, with_range
-from rainfare.sources.named_files import part_name
 from rainfare.sizing import task_count
+from rainfare.sources.named_files import part_name
+
+_TASK = "_task"
+# Sampled keys per task; those in between show how large the group at a split is.
+_MARKS_PER_TASK = 4
+
+
+def partition_by_splits(rows: DataFrame, keys: Sequence[str], splits: Sequence[Split]) -> DataFrame:
+    """Shuffle into one partition per range of ``splits``, in the order of the ranges."""
+    return with_range(rows, keys, splits, _TASK).repartitionById(len(splits) + 1, _TASK).drop(_TASK)
 
 
 def sort_into_files(
-    rows: DataFrame, group: str, order: Sequence[str], files: int, row_count: int | None = None
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    files: int,
+    *,
+    tasks: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Sort by ``group`` and ``order`` and add ``file_name``, ready for ``write_named_files``.
 
@@ -24,32 +39,29 @@ def sort_into_files(
     than ``files`` if a group fills several files' share. Tasks do not follow files: a hot group
     is sorted by as many tasks as its size calls for, provided ``order`` tells its rows apart.
     """
+    if files < 1:
+        raise ValueError(f"a sort needs at least one file, not {files}")
     keys = [group, *order]
-    tasks_per_file = math.ceil(task_count(rows) / files)
-    sampled = sample_splits(rows, keys, files * tasks_per_file, row_count=row_count)
-    splits, file_of_task = _align_with_groups(sampled, tasks_per_file)
-    file_no = F.get(F.from_json(F.lit(json.dumps(file_of_task)), "array<int>"), "_task")
-    return (
-        with_range(rows, keys, splits, "_task")
-        .repartitionById(len(file_of_task), "_task")
-        .sortWithinPartitions(*keys)
-        .select(*rows.columns, part_name(file_no).alias("file_name"))
-    )
+    tasks_per_file = math.ceil((tasks or task_count(rows)) / files)
+    marks = sample_splits(rows, keys, files * tasks_per_file * _MARKS_PER_TASK, row_count=row_count)
+    splits, file_of_task = _align_with_groups(marks, tasks_per_file)
+    file_no = F.get(array_literal(file_of_task, "array<int>"), F.spark_partition_id())
+    in_order = partition_by_splits(rows, keys, splits).sortWithinPartitions(*keys)
+    return in_order.withColumn("file_name", part_name(file_no))
 
 
 def _align_with_groups(
-    sampled: Sequence[Split], tasks_per_file: int
+    marks: Sequence[Split], tasks_per_file: int
 ) -> tuple[list[Split], list[int]]:
-    """Move each split that should begin a file back to the start of its group.
-
-    Returns the splits and the file of each resulting range.
-    """
+    """Choose splits so that each file begins with a group; also give each range's file."""
     splits, file_of_task = [], [0]
-    for group, numbered in groupby(enumerate(sampled, start=1), key=lambda item: item[1][0]):
-        numbers, inside = map(list, zip(*numbered))
-        begins_file = any(number % tasks_per_file == 0 for number in numbers)
+    for group, numbered in groupby(enumerate(marks, start=1), key=lambda item: item[1][0]):
+        own = dict(numbered)
+        inside = [mark for number, mark in own.items() if number % _MARKS_PER_TASK == 0]
+        begins_file = any(number % (_MARKS_PER_TASK * tasks_per_file) == 0 for number in own)
         if begins_file:
-            inside[0] = (group, *[None] * (len(inside[0]) - 1))
+            start = (group, *[None] * (len(inside[0]) - 1))
+            inside = [start, *inside] if len(own) > 1 else [start]
         splits += inside
         file_of_task += [file_of_task[-1] + begins_file] * len(inside)
     return splits, file_of_task

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.operators.joins import lookup_join
 from rainfare.operators.rows import empty_table, last_per_key
 from rainfare.sizing import fits_broadcast
 from rainfare.sources import filesystem
@@ -22,14 +21,18 @@ _CHANGE_NAME = r"[\w.-]+"
 _FOLDER_NAME = re.compile(rf"(\d+)-(\d+)-[0-9a-f]+-({_CHANGE_NAME})")
 
 
-class _Change(NamedTuple):
-    """A folder with the rows of versions ``first`` to ``last``."""
+class _Folder(NamedTuple):
+    """The rows of one upsert, or the compacted rows of the versions from ``first`` to ``last``."""
 
     last: int
     first: int
     name: str
     path: str
 
+    @property
+    def is_compacted(self) -> bool:
+        return self.first < self.last
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -37,108 +40,133 @@ class KeyedTable:
 
     An upsert writes only its own rows, into a new folder that counts once it is marked as
     committed. So its cost follows the change and not the table, a stopped upsert leaves the
-    table as it was, and a DataFrame read earlier keeps its content.
+    table as it was, and a DataFrame read earlier keeps its content. Replaced rows are left out
+    by :meth:`read`, and for good whenever ``max_folders`` have piled up or by :meth:`compact`.
 
     Of a key's rows the last written is current or, if ``order`` names a column that is never
-    null, the highest by that. ``totals`` are columns aggregated over all of a key's rows instead.
+    null, the highest by that. With an ``order``, ``totals`` may name columns that are aggregated
+    over all of a key's rows instead.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    order: str = _VERSION
+    order: str | None = None
     totals: Mapping[str, Column] = field(default_factory=dict)
     max_folders: int = 16
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``.
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or only those that the filter or semi-join ``narrow`` keeps.
 
-        ``matching`` holds some of the key columns. Other rows are dropped before any shuffle.
+        It runs at the scan, on replaced rows too, so it must keep a row if it keeps one that the
+        row replaced. Any test of columns that never change for a key does.
         """
-        changes = self._live_changes()
-        rows = self._scan(changes)
-        if matching is not None and changes:
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(changes) > 1:
-            rows = self._merge_all(changes) if matching is None else self._merge(rows)
-        return rows.drop(_VERSION)
-
-    def upsert(self, rows: DataFrame, name: str) -> None:
-        """Add or replace rows as the change ``name``. A change already made is not made again.
-
-        Unless the table has an ``order`` to choose by, ``rows`` must not repeat a key.
+        live = self._live_folders()
+        if narrow is None and self._is_mostly_settled(live):
+            return self._patched(live[0], live[1:]).drop(_VERSION)
+        rows = narrow(self._scan(live)) if narrow and live else self._scan(live)
+        return (self._current(rows) if self._may_repeat_keys(live) else rows).drop(_VERSION)
+
+    def upsert(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add or replace rows as the change ``name``, and return them as stored.
+
+        A change already made is not made again. Unless the table has an ``order`` to choose by,
+        ``rows`` must not repeat a key.
         """
         if not re.fullmatch(_CHANGE_NAME, name):
             raise ValueError(f"{name!r} cannot be part of a folder name")
-        if self.has_change(name):
-            return
-        live = self._live_changes()
-        version = live[-1].last + 1 if live else 0
-        absorbed = self._changes_to_absorb(live)
-        first = absorbed[0].first if absorbed else version
-        stored = self._scan(absorbed)
-        rows = rows.withColumn(_VERSION, F.lit(version).cast("long")).select(*stored.columns)
-        if absorbed or self.order != _VERSION:
-            rows = self._merge(rows.unionByName(stored))
-        folder = f"{self.path}/{version:08d}-{first:08d}-{uuid.uuid4().hex[:8]}-{name}"
-        rows.write.parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_COMMITTED}")
+        change = self._change(name)
+        if change is None:
+            live = self._live_folders()
+            if len(live) >= self.max_folders:
+                live = [self._compact(self._light_folders(live))]
+            version = live[-1].last + 1 if live else 0
+            versioned = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+            change = self._commit(versioned.select(self._scan([]).columns), version, version, name)
+        return self._scan([change]).drop(_VERSION)
 
     def has_change(self, name: str) -> bool:
         """Whether the change ``name`` has been made."""
-        return any(change.name == name and self._is_committed(change) for change in self._folders())
+        return self._change(name) is not None
+
+    def compact(self) -> None:
+        """Store just the current rows in one folder, which is then read without a shuffle."""
+        live = self._live_folders()
+        if self._may_repeat_keys(live):
+            self._compact(live)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer use. Removing them is left to the table's owner."""
-        live = self._live_changes()
-        settled = [change for change in self._folders() if live and change.last <= live[-1].last]
-        return [change.path for change in settled if change not in live]
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, [self.order], **self.totals)
-
-    def _merge_all(self, changes: Sequence[_Change]) -> DataFrame:
-        """Merge folders. If only the oldest is large, its untouched rows skip the shuffle."""
-        oldest, newer = self._scan(changes[:1]), self._scan(changes[1:])
-        touched = newer.select(F.struct(*self.keys).alias("_key"))
-        if fits_broadcast(oldest) or not fits_broadcast(touched):
-            return self._merge(self._scan(changes))
-        touched, same_key = F.broadcast(touched), F.struct(*self.keys) == F.col("_key")
-        merged = self._merge(oldest.join(touched, same_key, "left_semi").unionByName(newer))
-        return oldest.join(touched, same_key, "left_anti").unionByName(merged)
-
-    def _changes_to_absorb(self, live: list[_Change]) -> list[_Change]:
-        """Once folders pile up, rewrite the newest ones, stopping at one that outweighs them."""
-        if len(live) < self.max_folders:
-            return []
-        sizes = [filesystem.size_in_bytes(self.spark, change.path) for change in live]
-        start = len(live) // 2
+        live = self._live_folders()
+        settled = [folder for folder in self._folders() if live and folder.last <= live[-1].last]
+        return [folder.path for folder in settled if folder not in live]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, [self.order or _VERSION], **self.totals)
+
+    def _may_repeat_keys(self, folders: Sequence[_Folder]) -> bool:
+        return len(folders) > 1 or any(self.order and not f.is_compacted for f in folders)
+
+    def _is_mostly_settled(self, live: Sequence[_Folder]) -> bool:
+        """Whether the table is one large folder of distinct keys and a few small changes."""
+        if len(live) < 2 or self._may_repeat_keys(live[:1]):
+            return False
+        oldest, *newer = (filesystem.size_in_bytes(self.spark, folder.path) for folder in live)
+        return 10 * sum(newer) <= oldest and fits_broadcast(self._scan(live[1:]).select(*self.keys))
+
+    def _patched(self, oldest: _Folder, newer: Sequence[_Folder]) -> DataFrame:
+        """The current rows, found without shuffling those that no change has touched."""
+        settled, changed = self._scan([oldest]), self._scan(newer)
+        touched = F.broadcast(changed.select(*self.keys))
+        same_key = [settled[key].eqNullSafe(touched[key]) for key in self.keys]
+        if self.order:
+            changed = changed.unionByName(settled.join(touched, same_key, "left_semi"))
+        return settled.join(touched, same_key, "left_anti").unionByName(self._current(changed))
+
+    def _light_folders(self, live: list[_Folder]) -> list[_Folder]:
+        """The newer half of the folders, and older ones up to one that outweighs those after it."""
+        sizes = [filesystem.size_in_bytes(self.spark, folder.path) for folder in live]
+        start = (len(live) - 1) // 2
         while start and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
         return live[start:]
 
-    def _scan(self, changes: Sequence[_Change]) -> DataFrame:
+    def _compact(self, newest: Sequence[_Folder]) -> _Folder:
+        rows = self._current(self._scan(newest))
+        return self._commit(rows, newest[0].first, newest[-1].last + 1, "compacted")
+
+    def _commit(self, rows: DataFrame, first: int, last: int, name: str) -> _Folder:
+        path = f"{self.path}/{last:08d}-{first:08d}-{uuid.uuid4().hex[:8]}-{name}"
+        rows.write.parquet(path)
+        filesystem.touch(self.spark, f"{path}/{_COMMITTED}")
+        return _Folder(last, first, name, path)
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = f"{self.schema}, {_VERSION} bigint"
-        if not changes:
+        if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(change.path for change in changes))
-
-    def _live_changes(self) -> list[_Change]:
-        """The committed folders that no later one has absorbed, oldest first."""
-        live: list[_Change] = []
-        for change in reversed(self._folders()):
-            if (not live or change.last < live[0].first) and self._is_committed(change):
-                live.insert(0, change)
+        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+    def _change(self, name: str) -> _Folder | None:
+        named = (f for f in self._folders() if f.name == name and not f.is_compacted)
+        return next(filter(self._is_committed, named), None)
+
+    def _live_folders(self) -> list[_Folder]:
+        """The committed folders that have not been compacted into a later one, oldest first."""
+        live: list[_Folder] = []
+        for folder in reversed(self._folders()):
+            if (not live or folder.last < live[0].first) and self._is_committed(folder):
+                live.insert(0, folder)
         return live
 
-    def _folders(self) -> list[_Change]:
+    def _folders(self) -> list[_Folder]:
         matches = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
         return sorted(
-            _Change(int(match[1]), int(match[2]), match[3], f"{self.path}/{match[0]}")
+            _Folder(int(match[1]), int(match[2]), match[3], f"{self.path}/{match[0]}")
             for match in matches
             if match
         )
 
-    def _is_committed(self, change: _Change) -> bool:
-        return filesystem.exists(self.spark, f"{change.path}/{_COMMITTED}")
+    def _is_committed(self, folder: _Folder) -> bool:
+        return filesystem.exists(self.spark, f"{folder.path}/{_COMMITTED}")

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.plans.counts import pages, words
+from rainfare.sizing import spread
 from rainfare.sources.database import ROW_ID, scratch_database
 from rainfare.sources.scratch import work_folder, write_and_reread
 from rainfare.sources.tables import load_table
@@ -28,7 +29,7 @@ def page_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
     suffix = uuid.uuid4().hex[:12]
     hits_table, views_table = f"page_hits_{suffix}", f"page_views_{suffix}"
     with scratch_database(spark) as database:
-        database.write(load_table(spark, data_dir, "page_hits").select("url"), hits_table)
+        database.write(spread(load_table(spark, data_dir, "page_hits").select("url")), hits_table)
         return pages.count_views_in_database(database, hits_table, views_table, ROW_ID)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rainfare.functions.times import UTC
 from rainfare.operators.joins import join_on_minute, last_per_minute
 from rainfare.operators.rejects import accepted
-from rainfare.plans.feeds.weather import MONTH_FIRST, check_weather_lines
 from rainfare.sources.text_files import input_order
 
 # An enriched trip shows ten times the amount, or zero if there is none.
@@ -21,11 +20,10 @@ def rain_x10(amount: str = "rain") -> Column:
     return F.coalesce(F.col(amount) * RAIN_FACTOR, F.lit(NO_RAIN)).alias("rain_x10")
 
 
-def gauge_minutes(lines: DataFrame, zone: str = UTC, date_order: str = MONTH_FIRST) -> DataFrame:
-    """From gauge lines, the ``rain`` of the last readable one for each ``minute`` in ``zone``."""
-    order = input_order(lines)
-    readable = accepted(check_weather_lines(lines, date_order))
-    return last_per_minute(readable, "observed_at", order, zone).select("minute", "rain")
+def gauge_minutes(checked: DataFrame, zone: str = UTC) -> DataFrame:
+    """From checked gauge lines, the last readable ``rain`` for each ``minute`` in ``zone``."""
+    last = last_per_minute(accepted(checked), "observed_at", input_order(checked), zone)
+    return last.select("minute", "rain")
 
 
 def reading_minutes(readings: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainfare.functions.times import DAY, MINUTE
 from rainfare.operators.joins import lookup_join
+from rainfare.operators.pruning import near_any
 from rainfare.operators.upsert import KeyedTable
 from rainfare.plans.enrichment.matching import rain_x10, with_rain_x10
 
@@ -15,7 +17,7 @@ def enriched_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = (
         "minute bigint, trip_id bigint, reading_id bigint, first_rain_x10 double, rain_x10 double"
     )
-    return KeyedTable(spark, path, schema, keys=["minute", "trip_id"])
+    return KeyedTable(spark, path, schema, keys=["trip_id"])
 
 
 def first_versions(trips: DataFrame, per_minute: DataFrame) -> DataFrame:
@@ -28,11 +30,17 @@ def first_versions(trips: DataFrame, per_minute: DataFrame) -> DataFrame:
 def revised_versions(table: KeyedTable, per_minute: DataFrame) -> DataFrame:
     """New rows for just those stored trips whose reading is beaten by one of ``per_minute``.
 
-    Only a higher ``reading_id`` wins, so offering the same readings again revises nothing.
+    Only a higher ``reading_id`` wins, so offering the same readings again revises nothing. Trips
+    are stored roughly in time order, so the scan skips the files far from any offered minute.
     """
     offers = per_minute.select("minute", F.col("reading_id").alias("offered_id"), "rain")
+    minutes = offers.select("minute")
+
+    def in_offered_minutes(stored: DataFrame) -> DataFrame:
+        nearby = stored.filter(near_any(minutes, DAY // MINUTE, "minute", "minute"))
+        return lookup_join(nearby, minutes, ["minute"], "left_semi")
+
     beaten = F.col("reading_id").isNull() | (F.col("reading_id") < F.col("offered_id"))
-    affected = table.read(matching=offers.select("minute"))
-    return lookup_join(affected, offers, ["minute"], "inner", where=beaten).select(
+    return lookup_join(table.read(in_offered_minutes), offers, ["minute"], "inner", beaten).select(
         "minute", "trip_id", F.col("offered_id").alias("reading_id"), "first_rain_x10", rain_x10()
     )

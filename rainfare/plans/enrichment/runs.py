@@ -15,49 +15,71 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import UTC, epoch_minute, from_epoch_minute, text_key
+from rainfare.operators.ranges import SAMPLE_ROWS_PER_RANGE, SAMPLE_SEED, sample_splits
 from rainfare.operators.rejects import accepted, rejected
-from rainfare.operators.rows import last_per_key
+from rainfare.operators.rows import last_per_key, tagged_union
+from rainfare.operators.sorting import partition_by_splits
 from rainfare.plans.enrichment.matching import gauge_minutes, with_rain_x10
-from rainfare.plans.feeds.quarantine import judge_lines
+from rainfare.plans.feeds.quarantine import TRIP_TAG, WEATHER_TAG
 from rainfare.plans.feeds.trips import check_trip_lines
-from rainfare.plans.feeds.weather import MONTH_FIRST
+from rainfare.plans.feeds.weather import MONTH_FIRST, check_weather_lines
 from rainfare.session import concurrently
-from rainfare.sizing import task_count
+from rainfare.sizing import estimated_bytes, tasks_for
 from rainfare.sources import filesystem
+from rainfare.sources.scratch import materialize
 from rainfare.sources.text_files import INPUT_ORDER, scan_lines, scan_numbered_lines
 
 # An enriched line is the trip line, a tab, a comma and the value.
 SEPARATOR = "\t,"
 _REJECTS = "_rejects"
 _REJECT_COLUMNS = ("source", "file_name", "reason", "line_text")
+_TYPICAL_LINE_BYTES = 170
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """The scanned lines of a run's two inputs."""
+    """The checked lines of both inputs, ready for any number of runs.
+
+    ``excerpt`` holds all unreadable trip lines and a sample of the others, by which a run's
+    output is divided among ``tasks``. One scan finds both, and each run needs just one more.
+    """
 
     trips: DataFrame
     weather: DataFrame
-    date_order: str = MONTH_FIRST
+    excerpt: DataFrame
+    tasks: int
 
     @classmethod
     def scan(
         cls, spark: SparkSession, trips: str, weather: str, date_order: str = MONTH_FIRST
     ) -> Feeds:
         """Read both inputs, each a text file, a folder or a glob."""
-        return cls(scan_lines(spark, trips), scan_lines(spark, weather), date_order)
+        gauge_lines = check_weather_lines(scan_lines(spark, weather), date_order)
+        size = estimated_bytes(spark.read.text(trips))
+        tasks = tasks_for(spark, size)
+        share = tasks * SAMPLE_ROWS_PER_RANGE * _TYPICAL_LINE_BYTES / max(size, 1)
+        trip_lines = check_trip_lines(scan_lines(spark, trips))
+        excerpt = trip_lines.filter(F.isnotnull("reason") | (F.rand(SAMPLE_SEED) < share))
+        return cls(trip_lines, gauge_lines, materialize(excerpt.drop("trip_line")), tasks)
 
     def readable_trips(self) -> DataFrame:
-        return accepted(check_trip_lines(self.trips)).drop("line_text", "file_name")
+        """``trip_line``, ``pickup_datetime`` and the place in the input."""
+        return accepted(self.trips).drop("line_text", "file_name")
 
     def rain_by_minute(self, zone: str = UTC) -> DataFrame:
-        return gauge_minutes(self.weather, zone, self.date_order)
+        """The last readable amount for each minute on the clocks of ``zone``."""
+        return gauge_minutes(self.weather, zone)
+
+    def rejects(self) -> DataFrame:
+        """The unreadable lines of both inputs."""
+        lines = tagged_union({TRIP_TAG: self.excerpt, WEATHER_TAG: self.weather})
+        return rejected(lines).select(*_REJECT_COLUMNS)
 
 
 def enrich_by_instant(feeds: Feeds, root: str, run_id: str | None = None) -> str:
     """Write every trip, its pickup read as UTC, in minute order. Returns the run's folder."""
     enriched = with_rain_x10(feeds.readable_trips(), feeds.rain_by_minute())
-    return _write_run(feeds, enriched, F.col("minute"), root, run_id)
+    return _write_run(feeds, enriched, epoch_minute("pickup_datetime"), root, run_id)
 
 
 def enrich_by_wall_clock(
@@ -70,9 +92,10 @@ def enrich_by_wall_clock(
 
 def enrich_last_per_minute(feeds: Feeds, root: str, run_id: str | None = None) -> str:
     """Write only the last delivered trip of each UTC minute, in minute order."""
-    trips = feeds.readable_trips().withColumn("minute", epoch_minute("pickup_datetime"))
+    minute = epoch_minute("pickup_datetime")
+    trips = feeds.readable_trips().withColumn("minute", minute)
     enriched = with_rain_x10(last_per_key(trips, ["minute"], INPUT_ORDER), feeds.rain_by_minute())
-    return _write_run(feeds, enriched, F.col("minute"), root, run_id)
+    return _write_run(feeds, enriched, minute, root, run_id)
 
 
 def _write_run(
@@ -80,20 +103,17 @@ def _write_run(
 ) -> str:
     spark, folder = enriched.sparkSession, f"{root}/{run_id or time.time_ns() // 1_000_000}"
     filesystem.require_new(spark, folder)
-    lines = enriched.select(
-        key.alias("key"),
-        # Lets a crowded minute, or a flood of copies of one line, span several tasks.
-        F.hash("trip_line", "file_path", "block_start").alias("tie"),
-        F.concat_ws(SEPARATOR, "trip_line", "rain_x10").alias("line"),
-    )
-    ranges = lines.repartitionByRange(task_count(feeds.trips), "key", "tie")
+    # The tie lets a crowded minute, or a flood of copies of one line, span several tasks.
+    keys = {"key": key, "tie": F.hash("line_seq")}
+    splits = sample_splits(accepted(feeds.excerpt).withColumns(keys), list(keys), feeds.tasks)
+    line = F.concat_ws(SEPARATOR, "trip_line", "rain_x10").alias("line")
+    ranges = partition_by_splits(enriched.withColumns(keys).select(*keys, line), list(keys), splits)
     in_order = ranges.sortWithinPartitions("key").select("line")
-    rejects = rejected(judge_lines(feeds.trips, feeds.weather, feeds.date_order))
     concurrently(
         spark,
         # The folder is new, but the other write may be the one to create it.
         partial(in_order.write.mode("append").text, folder),
-        partial(rejects.select(*_REJECT_COLUMNS).write.json, f"{folder}/{_REJECTS}"),
+        partial(feeds.rejects().write.json, f"{folder}/{_REJECTS}"),
     )
     return folder
 

@@ -62,7 +62,7 @@ def idle_times(trips: DataFrame, readings: DataFrame) -> DataFrame:
     known = trips.dropna(subset=["medallion", "pickup_datetime"]).select(
         "trip_id", "medallion", "pickup_datetime", "dropoff_datetime"
     )
-    in_order = OrderedRows.by_sampling(known, ["medallion"], ["pickup_datetime", "trip_id"])
+    in_order = OrderedRows.by_sampling(known, "medallion", ["pickup_datetime", "trip_id"])
     paired = in_order.with_neighbours(before={"previous": F.struct("trip_id", "dropoff_datetime")})
     idle = epoch_seconds("pickup_datetime") - epoch_seconds("previous.dropoff_datetime")
     return with_wet(paired, readings).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.operators.graphs import connected_components
+from rainfare.operators.components import connected_components
 from rainfare.operators.joins import lookup_join
 from rainfare.sources.scratch import materialize
 

@@ -13,8 +13,8 @@ from rainfare.functions.geo import (
     position,
 )
 from rainfare.operators.clustering import k_means
-from rainfare.operators.graphs import walk_rank
 from rainfare.operators.statistics import exact_median
+from rainfare.operators.walks import walk_rank
 from rainfare.plans.rain.series import with_wet
 
 

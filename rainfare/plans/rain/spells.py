@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import from_epoch_minute
+from rainfare.operators.intervals import cut_into_blocks
 from rainfare.operators.ordered import OrderedRows
 from rainfare.plans.rain.series import rain_series, trips_per_minute
 from rainfare.sources.scratch import materialize
@@ -13,59 +14,64 @@ from rainfare.sources.scratch import materialize
 READING_INTERVAL = 60
 """The most minutes between two readings of a working gauge."""
 
-
-def _timeline(trips: DataFrame, readings: DataFrame) -> OrderedRows:
-    """Every minute with a reading or a pickup. ``rain`` is null if it has no reading."""
-    rain = rain_series(readings).select("minute", "rain")
-    minutes = rain.join(trips_per_minute(trips), "minute", "full")
-    return OrderedRows.by_minute(materialize(minutes.fillna(0, "n_trips")))
-
-
-def _steps(trips: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per reading, with the ``previous`` one and the trips begun between them and at it."""
-    is_reading = F.col("rain").isNotNull()
-    timeline = _timeline(trips, readings).with_neighbours(
-        before={"previous": F.when(is_reading, F.struct("minute", "rain"))}
-    )
-    steps = timeline.groupBy("previous").agg(
-        F.max(F.when(is_reading, F.col("minute"))).alias("minute"),
-        F.max("rain").alias("rain"),
-        F.sum(F.when(is_reading, 0).otherwise(F.col("n_trips"))).alias("trips_between"),
-        F.sum(F.when(is_reading, F.col("n_trips"))).alias("trips_at"),
-    )
-    gap = F.col("minute") - F.col("previous.minute")
-    return steps.dropna(subset="minute").withColumn("gap", gap)
+_BLOCK_MINUTES = 720
 
 
 def outages(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """The overlong gaps between readings, and how many trips began strictly inside each."""
-    gaps = _steps(trips, readings).filter(F.col("gap") > READING_INTERVAL)
-    return gaps.select(
-        from_epoch_minute("previous.minute").alias("gap_start"),
-        from_epoch_minute("minute").alias("gap_end"),
-        F.col("gap").alias("gap_minutes"),
-        F.col("trips_between").alias("n_trips"),
+    previous, minute = F.col("previous.minute"), F.col("minute")
+    gaps = _with_previous(readings).filter(minute - previous > READING_INTERVAL)
+    spans = gaps.select(
+        from_epoch_minute(previous).alias("gap_start"),
+        from_epoch_minute(minute).alias("gap_end"),
+        (minute - previous).alias("gap_minutes"),
+        (previous + 1).alias("start"),
+        minute.alias("end"),
     )
+    return _count_trips(spans, trips)
 
 
-def episodes(trips: DataFrame, readings: DataFrame) -> DataFrame:
-    """The runs of wet readings that no dry one or outage breaks, and the trips begun in each."""
-    continues = (F.col("previous.rain") > 0) & (F.col("gap") <= READING_INTERVAL)
-    wet = _steps(trips, readings).filter(F.col("rain") > 0)
-    wet = wet.select(
-        "minute",
-        "rain",
-        F.when(continues, None).otherwise(F.col("minute")).alias("opens"),
-        (F.col("trips_at") + F.when(continues, F.col("trips_between")).otherwise(0)).alias("trips"),
-    )
+def wet_spells(readings: DataFrame) -> DataFrame:
+    """The runs of wet readings that no dry one or outage breaks, as minutes ``[start, end)``."""
+    minute = F.col("minute")
+    is_near = minute - F.col("previous.minute") <= READING_INTERVAL
+    opens = F.when(is_near & (F.col("previous.rain") > 0), None).otherwise(minute).alias("opens")
+    wet = _with_previous(readings).filter(F.col("rain") > 0).select(minute, "rain", opens)
     return (
         OrderedRows.by_minute(materialize(wet))
         .with_neighbours(before={"opened": F.col("opens")})
-        .groupBy(from_epoch_minute(F.coalesce("opens", "opened")).alias("first_minute"))
+        .groupBy(F.coalesce("opens", "opened").alias("start"))
         .agg(
-            from_epoch_minute(F.max("minute")).alias("last_minute"),
+            (F.max(minute) + 1).alias("end"),
             F.count("*").alias("n_readings"),
             F.max("rain").alias("peak_rain"),
-            F.sum("trips").alias("n_trips"),
         )
     )
+
+
+def episodes(trips: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each wet spell with its first and last reading, its peak and the trips begun in it."""
+    spans = wet_spells(readings).select(
+        from_epoch_minute("start").alias("first_minute"),
+        from_epoch_minute(F.col("end") - 1).alias("last_minute"),
+        "*",
+    )
+    return _count_trips(spans, trips)
+
+
+def _with_previous(readings: DataFrame) -> DataFrame:
+    series = OrderedRows.by_minute(rain_series(readings).select("minute", "rain"))
+    return series.with_neighbours(before={"previous": F.struct("minute", "rain")})
+
+
+def _count_trips(spans: DataFrame, trips: DataFrame) -> DataFrame:
+    """Replace the minutes ``[start, end)`` of spans that do not overlap by their ``n_trips``."""
+    minute = F.col("minute")
+    same_block = F.floor(minute / _BLOCK_MINUTES) == F.col("block")
+    inside = same_block & (minute >= F.col("start")) & (minute < F.col("end"))
+    return (
+        cut_into_blocks(spans, _BLOCK_MINUTES)
+        .join(trips_per_minute(trips), inside, "left")
+        .groupBy(spans.drop("start", "end").columns)
+        .agg(F.coalesce(F.sum("n_trips"), F.lit(0)).alias("n_trips"))
+    )

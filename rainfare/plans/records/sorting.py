@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from rainfare.operators.sorting import sort_into_files
 from rainfare.plans.records.validation import checksum, summarize_folder
+from rainfare.sizing import tasks_for
 from rainfare.sources import filesystem
 from rainfare.sources.fixed_width import STANDARD, Layout, read_records, write_records
 
@@ -44,8 +45,16 @@ def sort_folder(
     """
     filesystem.require_new(spark, target)
     records = read_records(spark, source, "row_no", layout=layout)
-    count = filesystem.size_in_bytes(spark, source) // (layout.key_length + layout.value_length)
-    in_order = sort_into_files(records, "rec_key", ["rec_value", "row_no"], files, count)
+    size = filesystem.size_in_bytes(spark, source)
+    # The place in the input tells identical records apart, so a flood of them can be divided.
+    in_order = sort_into_files(
+        records,
+        "rec_key",
+        ["rec_value", "row_no"],
+        files,
+        tasks=tasks_for(spark, size),
+        row_count=size // (layout.key_length + layout.value_length),
+    )
     write_records(in_order, target, layout)
 
 

@@ -73,7 +73,7 @@ def write_validation_report(
 def file_manifest(shards: DataFrame) -> DataFrame:
     """From archived records, each file's size, place, key range, order errors and checksum."""
     slim = shards.select("file_name", "record_id", "rec_key", _crc().alias("crc"))
-    paired = OrderedRows.by_sampling(slim, ["file_name"], ["record_id"]).with_neighbours(
+    paired = OrderedRows.by_sampling(slim, "file_name", ["record_id"]).with_neighbours(
         before={"previous_key": F.col("rec_key")}
     )
     files = paired.groupBy("file_name").agg(
@@ -82,7 +82,7 @@ def file_manifest(shards: DataFrame) -> DataFrame:
         to_hex(F.max_by("rec_key", "record_id")).alias("last_key_hex"),
         F.count_if(F.col("rec_key") < F.col("previous_key")).alias("order_errors"),
     )
-    counted = OrderedRows.by_sampling(materialize(files), [], ["file_name"]).with_running_sums(
+    counted = OrderedRows.by_sampling(materialize(files), None, ["file_name"]).with_running_sums(
         {"last_row_no": F.col("n_records")}
     )
     return counted.select(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +14,18 @@ from rainfare.sources.text_files import scan_numbered_lines
 
 # The log's syntax: NAME="value" attributes, and name:value counters inside one of them. The
 # second alternatives swallow junk, which would otherwise be searched again from every character.
-_ATTRIBUTE = r'([^=]++="[^"]*+)" *+|[^=]++'
+_ATTRIBUTE = r'([^=]++)="([^"]*+)" *+|[^=]++'
 _COUNTER = r"([^:]++:[^,]*+),?|[^:]++"
 
 MAP, REDUCE = "map", "reduce"
 _ATTEMPT_KINDS = {"MapAttempt": MAP, "ReduceAttempt": REDUCE}
-STAGES = ("start", "shuffle", "sort", "finish")
-"""The times that a task logs; the columns that hold them are named ``<stage>_s``."""
+STAGES = {
+    "start": "START_TIME",
+    "shuffle": "SHUFFLE_FINISHED",
+    "sort": "SORT_FINISHED",
+    "finish": "FINISH_TIME",
+}
+"""The times that a task logs, with their attributes. Their columns are named ``<stage>_s``."""
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -26,79 +34,64 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("line_no", "file_name", "line_text").toDF("line_id", "job_id", "line_text")
 
 
-def parse_lines(log: DataFrame, *events: str) -> DataFrame:
-    """Give lines their ``event`` and make :func:`attribute` available on them.
+def attribute_rows(log: DataFrame) -> DataFrame:
+    """One row per line and ``attr_name``, with the line's ``event`` and the last ``attr_value``."""
+    halves = log.withColumn("halves", F.split("line_text", " ", 2))
 
-    If ``events`` are named, other lines are dropped before they are parsed.
-    """
-    line = F.col("line_text")
-    event = F.substring_index(line, " ", 1)
-    wanted = log.filter(line.contains(" "))
-    if events:
-        wanted = wanted.filter(event.isin(*events))
-    pairs = F.regexp_extract_all(F.get(F.split(line, " ", 2), 1), F.lit(_ATTRIBUTE), 1)
-    # One text with a line per attribute is much cheaper to build and search than a map.
-    listed = F.concat_ws("\n", F.lit(""), pairs)
-    return with_computed(wanted.withColumn("event", event), _attributes=listed).drop("line_text")
+    def last_first(group: int) -> Column:
+        return F.reverse(F.regexp_extract_all(F.get("halves", 1), F.lit(_ATTRIBUTE), group))
 
+    name = F.col("attr_name")
+    return (
+        with_computed(halves, event=F.get("halves", 0), names=last_first(1), texts=last_first(2))
+        .select("*", F.posexplode("names").alias("place", "attr_name"))
+        .filter((name != "") & (F.array_position("names", name) == F.col("place") + 1))
+        .select("line_id", "job_id", "event", name, F.get("texts", "place").alias("attr_value"))
+    )
 
-def attribute(name: Column | str) -> Column:
-    """A parsed line's last value for an attribute; null if it has none."""
-    listed, opening = F.col("_attributes"), F.concat(F.lit("\n"), F.lit(name), F.lit('="'))
-    from_value = F.call_function("substring_index", listed, opening, F.lit(-1))
-    return F.when(listed.contains(opening), F.substring_index(from_value, "\n", 1))
 
+def event_lines(log: DataFrame, events: Iterable[str], **attributes: str) -> DataFrame:
+    """The lines of some ``events``, with ``event`` and a column for each of ``attributes``.
 
-def logged_seconds(milliseconds: Column) -> Column:
-    """The text of a logged time in whole epoch seconds; null if it is malformed."""
-    return F.call_function("div", parse_count(milliseconds), F.lit(1000))
+    A column holds the attribute's last value on the line, or null if the line has none.
+    """
+    # One pattern walks the whole line, and each group keeps the last thing that it matched. A
+    # value keeps its opening quote for now, which tells an empty one from a missing one.
+    wanted = "".join(f'{re.escape(name)}=("[^"]*+)" *+|' for name in attributes.values())
+    line = rf'\A[^ ]*+ (?:{wanted}[^=]++(?:="[^"]*+" *+)?+|=)*+'
+    groups = "\n".join(f"${number}" for number in range(1, len(attributes) + 1))
+    quoted = F.split(F.regexp_replace("line_text", line, groups), "\n")
 
+    def value(place: int) -> Column:
+        return F.when(F.get("quoted", place) != "", F.substr(F.get("quoted", place), F.lit(2)))
 
-def attribute_rows(log: DataFrame) -> DataFrame:
-    """One row per line and attribute, with ``event``, ``attr_name`` and ``attr_value``."""
-    pair = F.explode(F.array_distinct(F.array_remove(F.split("_attributes", "\n"), "")))
-    name, value = F.substring_index("pair", "=", 1), F.substring_index("pair", '"', -1)
-    return (
-        parse_lines(log)
-        .withColumn("pair", pair)
-        .filter(value == attribute(name))
-        .select("line_id", "job_id", "event", name.alias("attr_name"), value.alias("attr_value"))
-    )
+    named = log.withColumn("event", F.substring_index("line_text", " ", 1))
+    chosen = named.filter(F.col("event").isin(*events) & F.col("line_text").contains(" "))
+    values = {column: value(place) for place, column in enumerate(attributes)}
+    return with_computed(chosen, quoted=quoted).withColumns(values).drop("line_text", "quoted")
+
+
+def logged_seconds(milliseconds: str) -> Column:
+    """The text of a logged time in whole epoch seconds; null if it is malformed."""
+    return F.call_function("div", parse_count(F.col(milliseconds)), F.lit(1000))
 
 
-def attempt_lines(log: DataFrame) -> DataFrame:
-    """The attempt lines that log a time, with their task, attempt, status and host.
+def attempt_lines(log: DataFrame, **attributes: str) -> DataFrame:
+    """The attempt lines that log a time, with their task, their times and any ``attributes``.
 
     A line with a start time, even a malformed one, logs nothing else. Otherwise a line with a
     finish time logs that and, for a reduce, the ends of its shuffle and sort.
     """
-    event = F.col("event")
-    found = with_computed(
-        parse_lines(log, *_ATTEMPT_KINDS),
-        task_id=attribute("TASKID"),
-        kind=F.coalesce(*(F.when(event == name, kind) for name, kind in _ATTEMPT_KINDS.items())),
-        start=attribute("START_TIME"),
-        finish=attribute("FINISH_TIME"),
-    )
-    finishes = F.isnull("start") & F.isnotnull("finish")
-    finishes_reduce = finishes & (F.col("kind") == REDUCE)
-    offered = {
-        "shuffle": F.when(finishes_reduce, attribute("SHUFFLE_FINISHED")),
-        "sort": F.when(finishes_reduce, attribute("SORT_FINISHED")),
-        "finish": F.when(finishes, F.col("finish")),
-    }
-    times = {f"{stage}_s": logged_seconds(F.col(stage)) for stage in STAGES}
-    timed = with_computed(found.dropna(subset="task_id").withColumns(offered), **times)
-    return timed.dropna(how="all", subset=list(times)).select(
-        "line_id",
-        "job_id",
-        "task_id",
-        "kind",
-        attribute("TASK_ATTEMPT_ID").alias("attempt_id"),
-        attribute("TASK_STATUS").alias("status"),
-        attribute("HOSTNAME").alias("host"),
-        *times,
-    )
+    lines = event_lines(log, _ATTEMPT_KINDS, task_id="TASKID", **STAGES, **attributes)
+    kinds = [F.when(F.col("event") == event, kind) for event, kind in _ATTEMPT_KINDS.items()]
+    lines = lines.dropna(subset="task_id").withColumn("kind", F.coalesce(*kinds))
+
+    starts = F.isnotnull("start")
+    ends_reduce = ~starts & F.isnotnull("finish") & (F.col("kind") == REDUCE)
+    logs = {"start": starts, "shuffle": ends_reduce, "sort": ends_reduce, "finish": ~starts}
+    times = {f"{stage}_s": F.when(logs[stage], logged_seconds(stage)) for stage in STAGES}
+    timed = with_computed(lines, **times).dropna(how="all", subset=list(times))
+    return timed.select("line_id", "job_id", "task_id", "kind", *attributes, *times)
 
 
 def logged_times(log: DataFrame) -> DataFrame:
@@ -110,14 +103,10 @@ def logged_times(log: DataFrame) -> DataFrame:
 
 def task_counters(log: DataFrame) -> DataFrame:
     """Per job, ``task_type``, ``task_id`` and ``counter_name``, the last well-formed ``value``."""
-    reports = with_computed(
-        parse_lines(mentioning(log, "COUNTERS"), "Task"),
-        task_type=attribute("TASK_TYPE"),
-        task_id=attribute("TASKID"),
-        counters=attribute("COUNTERS"),
-    )
+    attributes = {"task_type": "TASK_TYPE", "task_id": "TASKID", "counters": "COUNTERS"}
+    reports = event_lines(mentioning(log, "COUNTERS"), ["Task"], **attributes).dropna()
     pairs = F.posexplode(F.regexp_extract_all("counters", F.lit(_COUNTER), 1))
-    split = reports.dropna().select("*", pairs.alias("place", "pair"))
+    split = reports.select("*", pairs.alias("place", "pair"))
     split = split.withColumn("pair", F.split("pair", ":", 2))
     # One number orders by line and then by place, which keeps the aggregation free of sorting.
     order = F.col("line_id").cast("decimal(19,0)") * 2**31 + F.col("place")

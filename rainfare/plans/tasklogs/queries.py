@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.operators.ordered import OrderedRows
 from rainfare.plans.tasklogs import parsing, reports, tasks, timelines
 from rainfare.sizing import spread
 from rainfare.sources.scratch import work_folder
@@ -37,10 +36,7 @@ def job_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_task_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each reduce task's output bytes and when its shuffle and its work finished."""
-    rows = reports.write_reduce_reports(_log(spark, data_dir), f"{work_folder(spark)}/reduces")
-    numbered = OrderedRows.by_sampling(rows, ["job_id"], ["task_id"]).with_row_number("row_no")
-    figures = ("output_bytes", "shuffle_finish", "reduce_finish")
-    return numbered.select("job_id", "task_id", "row_no", *figures)
+    return reports.write_reduce_reports(_log(spark, data_dir), f"{work_folder(spark)}/reduces")
 
 
 def phase_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

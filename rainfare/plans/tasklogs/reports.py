@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.plans.tasklogs.tasks import lifecycles, reduce_summary
 from rainfare.plans.tasklogs.timelines import COUNT_COLUMNS, phase_counts
-from rainfare.sources.scratch import materialize
-from rainfare.sources.text_files import write_line_files
+from rainfare.sizing import shuffle_partitions
+from rainfare.sources.named_files import in_global_order
+from rainfare.sources.text_files import write_lines
 
-# Each report's headings and the columns shown under them. Rows are ordered by the first.
+# Each report's headings and the columns shown under them.
 _REDUCE_REPORT = {
     "Name": "task_id",
     "reduce-output-bytes": "output_bytes",
@@ -25,22 +26,26 @@ _MISSING = "-"
 
 def write_reduce_reports(log: DataFrame, folder: str) -> DataFrame:
     """Write each job's reduce tasks in the order of their ids, and return the rows."""
-    return _write_reports(reduce_summary(log), _REDUCE_REPORT, folder)
+    rows = reduce_summary(log)
+    _write_reports(rows, _REDUCE_REPORT, folder, place=F.col("row_no") - 1)
+    return rows
 
 
 def write_timeline_reports(log: DataFrame, folder: str) -> DataFrame:
     """Write each job's phase counts second by second, and return the rows."""
-    return _write_reports(phase_counts(lifecycles(log)), _TIMELINE_REPORT, folder)
-
-
-def _write_reports(rows: DataFrame, layout: Mapping[str, str], folder: str) -> DataFrame:
-    rows = materialize(rows)
-    columns = list(layout.values())
-    cells = [F.coalesce(F.col(name).cast("string"), F.lit(_MISSING)) for name in columns]
-    body = rows.select("job_id", F.concat_ws(" ", *cells).alias("line_text"), columns[0])
-    headers = rows.select("job_id").distinct().withColumn("line_text", F.lit(" ".join(layout)))
-    # A header has no value to sort by, which puts it first.
-    lines = body.unionByName(headers, allowMissingColumns=True)
-    name = F.concat(F.lit("job-"), "job_id", F.lit(".txt"))
-    write_line_files(lines.withColumn("file_name", name), folder, order=columns[0])
+    rows = phase_counts(lifecycles(log))
+    _write_reports(rows, _TIMELINE_REPORT, folder, place=F.col("time_s"))
     return rows
+
+
+def _write_reports(rows: DataFrame, layout: Mapping[str, str], folder: str, place: Column) -> None:
+    """Write rows that ``place`` numbers from 0 in each job."""
+    header = F.when(F.col("place") == 0, " ".join(layout))
+    cells = [F.coalesce(F.col(name).cast("string"), F.lit(_MISSING)) for name in layout.values()]
+    # A timeline has far more rows than the optimizer expects, so its estimate is of no use.
+    tasks = shuffle_partitions(rows.sparkSession)
+    lines = in_global_order(rows.withColumn("place", place), ["job_id", "place"], tasks).select(
+        F.concat(F.lit("job-"), "job_id", F.lit(".txt")).alias("file_name"),
+        F.concat_ws("\n", header, F.concat_ws(" ", *cells)).alias("line_text"),
+    )
+    write_lines(lines, folder)

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.operators.joins import lookup_join
+from rainfare.operators.ordered import OrderedRows
 from rainfare.operators.statistics import exact_median
 from rainfare.plans.tasklogs.parsing import (
     MAP,
     REDUCE,
     STAGES,
     attempt_lines,
-    attribute,
+    event_lines,
     logged_seconds,
     mentioning,
-    parse_lines,
     task_counters,
 )
 from rainfare.sources.scratch import materialize
@@ -40,7 +40,7 @@ def attempts(log: DataFrame) -> DataFrame:
     """One row per attempt: its last start and finish, and the host and outcome of that finish."""
     status = F.col("status")
     return (
-        attempt_lines(log)
+        attempt_lines(log, attempt_id="TASK_ATTEMPT_ID", status="TASK_STATUS", host="HOSTNAME")
         .dropna(subset="attempt_id")
         .groupBy("job_id", "attempt_id")
         .agg(
@@ -55,8 +55,9 @@ def attempts(log: DataFrame) -> DataFrame:
 
 def submissions(log: DataFrame) -> DataFrame:
     """Each job's last logged submission time as ``submit_s``."""
-    lines = parse_lines(log, "Job").withColumn("submit_s", logged_seconds(attribute("SUBMIT_TIME")))
-    return lines.groupBy("job_id").agg(_at_last("submit_s", "submit_s").alias("submit_s"))
+    lines = event_lines(log, ["Job"], submit="SUBMIT_TIME")
+    timed = lines.withColumn("submit_s", logged_seconds("submit"))
+    return timed.groupBy("job_id").agg(_at_last("submit_s", "submit_s").alias("submit_s"))
 
 
 def job_bounds(tasks: DataFrame) -> DataFrame:
@@ -78,13 +79,19 @@ def reduce_outputs(log: DataFrame) -> DataFrame:
 
 
 def reduce_summary(log: DataFrame) -> DataFrame:
-    """Each reduce task's output, and how long after its job's start its shuffle and work ended."""
+    """Each reduce task's output, and how long after its job's start its shuffle and work ended.
+
+    ``row_no`` is the task's place in its job, by id.
+    """
     tasks = materialize(lifecycles(log))
     job_starts = job_bounds(tasks).select("job_id", F.col("start_s").alias("job_start"))
     reduces = tasks.filter(F.col("kind") == REDUCE).join(reduce_outputs(log), ["job_id", "task_id"])
-    return lookup_join(reduces, job_starts, ["job_id"]).select(
+    timed = materialize(lookup_join(reduces, job_starts, ["job_id"]))
+    numbered = OrderedRows.by_sampling(timed, "job_id", ["task_id"]).with_row_number("row_no")
+    return numbered.select(
         "job_id",
         "task_id",
+        "row_no",
         "output_bytes",
         (F.col("shuffle_s") - F.col("job_start")).alias("shuffle_finish"),
         (F.col("finish_s") - F.col("job_start")).alias("reduce_finish"),

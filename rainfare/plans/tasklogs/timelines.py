@@ -59,7 +59,7 @@ def phase_counts(tasks: DataFrame) -> DataFrame:
     intervals = phases.unionByName(spans, allowMissingColumns=True).fillna(0, weights)
     stretches = count_active(intervals, ["job_id"], weights, HOUR).filter(F.col("in_job") > 0)
     time_s = (F.col("epoch_s") - F.col("job_start")).alias("time_s")
-    return expand_intervals(stretches, "epoch_s").select("job_id", time_s, *counts)
+    return expand_intervals(materialize(stretches), "epoch_s").select("job_id", time_s, *counts)
 
 
 def waste_counts(log: DataFrame) -> DataFrame:

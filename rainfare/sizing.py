@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark pads part file numbers to five digits; beyond that, names no longer sort in order.
 MAX_TASKS = 100_000
 SMALLEST_TASK_BYTES = 512 * 1024
+LARGEST_TASK_BYTES = 256 * 1024 * 1024
 # Spark makes no scan task smaller than this.
 _SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
+# What the optimizer assumes for a source that does not report its size.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which takes no credit for filters or aggregation."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return _size(_optimized_plan(rows))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -27,12 +31,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """The session's shuffle partition count, unless ``size`` bytes make its tasks tiny or huge."""
+    fewest, most = 1 + size // LARGEST_TASK_BYTES, 1 + size // SMALLEST_TASK_BYTES
+    return min(max(shuffle_partitions(spark), fewest), most, MAX_TASKS)
+
+
 def task_count(rows: DataFrame) -> int:
-    """The session's shuffle partition count, lowered if ``rows`` cannot fill so many tasks."""
-    configured = shuffle_partitions(rows.sparkSession)
-    if rows.isStreaming:
-        return configured
-    return min(configured, 1 + estimated_bytes(rows) // SMALLEST_TASK_BYTES)
+    """:func:`tasks_for` the size of ``rows``, taking a join to be no larger than its inputs."""
+    if not rows.isStreaming:
+        plan = _optimized_plan(rows)
+        inputs = plan.collectLeaves()
+        scanned = sum(_size(inputs.apply(place)) for place in range(inputs.size()))
+        if scanned < _UNKNOWN_BYTES:
+            return tasks_for(rows.sparkSession, min(scanned, _size(plan)))
+    return shuffle_partitions(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -41,7 +54,15 @@ def spread(rows: DataFrame) -> DataFrame:
     Larger inputs already scan in parallel and are returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _SPREAD_BYTES_PER_CORE:
+    if rows.isStreaming or 2 * estimated_bytes(rows) >= cores * _SPREAD_BYTES_PER_CORE:
         return rows
     tasks = min(cores, task_count(rows))
     return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _size(plan: JavaObject) -> int:
+    return int(plan.stats().sizeInBytes())

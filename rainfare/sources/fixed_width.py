@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.sources import filesystem
-from rainfare.sources.named_files import part_name, write_named_files, write_sorted_files
+from rainfare.sources.named_files import in_global_order, part_name, write_named_files
 from rainfare.sources.task_io import FixedWidthSource, RawBytes
 
 _COLUMN_TYPES = {
@@ -83,8 +83,7 @@ def write_records(records: DataFrame, folder: str, layout: Layout = STANDARD) ->
 
 def restore_record_files(shards: DataFrame, folder: str, layout: Layout = STANDARD) -> None:
     """Write archived records back to their ``file_name``, in ``record_id`` order."""
-    rows = shards.select("file_name", "record_id", _record_bytes(layout))
-    write_sorted_files(rows, "record_id", folder, RawBytes)
+    write_records(in_global_order(shards, ["file_name", "record_id"]), folder, layout)
 
 
 def _record_bytes(layout: Layout) -> Column:

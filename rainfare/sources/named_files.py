@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,6 @@ def write_named_files(rows: DataFrame, folder: str, file_format: FileFormat) ->
     filesystem.touch(spark, f"{folder}/_SUCCESS")
 
 
-def write_sorted_files(rows: DataFrame, order: str, folder: str, file_format: FileFormat) -> None:
-    """Like :func:`write_named_files` for unsorted rows. The column ``order`` is not written."""
-    keys = ("file_name", order)
-    arranged = rows.repartitionByRange(task_count(rows), *keys).sortWithinPartitions(*keys)
-    write_named_files(arranged.drop(order), folder, file_format)
+def in_global_order(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Sort by ``keys``, which are unique, into partitions of even size that follow each other."""
+    return rows.repartitionByRange(tasks or task_count(rows), *keys).sortWithinPartitions(*keys)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rainfare.sources.named_files import write_sorted_files
+from rainfare.sources.named_files import in_global_order, write_named_files
 from rainfare.sources.scratch import materialize, measured
-from rainfare.sizing import task_count
 from rainfare.sources.task_io import RawBytes
 
 INPUT_ORDER = ("file_path", "block_start", "line_seq")
 """The columns of :func:`scan_lines` that sort lines by file and then by place in the file."""
 
+# From this bit up, a monotonically increasing id holds the number of its task.
+_TASK_SHIFT = 33
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless text as ``file_name``, ``line_text`` and the ``INPUT_ORDER`` columns.
@@ -59,32 +61,39 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     def shift(window: WindowSpec) -> Column:
         return F.sum("n").over(window) - F.col("n") - F.col("first_seq") + 1
 
-    shifts = (
+    blocks = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("n"), F.min("line_seq").alias("first_seq"))
         .select(
-            *block,
+            "n",
+            "first_seq",
             _file_name("file_path"),
             shift(Window.partitionBy("file_path").orderBy("block_start")).alias("in_file"),
             shift(Window.orderBy(*block)).alias("overall"),
         )
     )
-    return lines.join(measured(shifts), block).select(
+    seq, first = F.col("line_seq"), F.col("first_seq")
+    same_task = F.shiftright(seq, _TASK_SHIFT) == F.shiftright(first, _TASK_SHIFT)
+    in_block = same_task & seq.between(first, first + F.col("n") - 1)
+    return lines.join(measured(blocks), in_block).select(
         "file_name",
-        (F.col("line_seq") + F.col("in_file")).alias("line_no"),
+        (seq + F.col("in_file")).alias("line_no"),
         "line_text",
-        (F.col("line_seq") + F.col("overall")).alias("row_no"),
+        (seq + F.col("overall")).alias("row_no"),
     )
 
 
-def write_line_files(lines: DataFrame, folder: str, order: str = "line_id") -> None:
-    """Write each ``line_text`` to its ``file_name`` in the new ``folder``, sorted by ``order``."""
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write each ``line_text``, in their present order, to its ``file_name`` in a new folder."""
     content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
-    write_sorted_files(lines.select("file_name", order, content), order, folder, RawBytes)
+    write_named_files(lines.select("file_name", content), folder, RawBytes)
+
+
+def write_line_files(lines: DataFrame, folder: str) -> None:
+    """Write archived lines back to their ``file_name``, in ``line_id`` order."""
+    write_lines(in_global_order(lines, ["file_name", "line_id"]), folder)
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
     """Write archived lines as evenly sized part files that, by name, are in ``line_id`` order."""
-    lines = lines.select("line_id", "line_text")
-    ranges = lines.repartitionByRange(task_count(lines), "line_id")
-    ranges.sortWithinPartitions("line_id").select("line_text").write.text(folder)
+    in_global_order(lines, ["line_id"]).select("line_text").write.text(folder)

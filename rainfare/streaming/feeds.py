@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rainfare.functions.text import trim
 from rainfare.functions.times import minute_ms
 from rainfare.operators.rejects import STATUS, accepted, rejected, split_stored, with_status
+from rainfare.operators.rows import last_per_key
 from rainfare.operators.upsert import KeyedTable
 from rainfare.plans.enrichment.matching import gauge_minutes, with_rain_x10
 from rainfare.plans.feeds.trips import check_trip_lines
@@ -29,7 +30,7 @@ def enrich_lines(
     Unreadable lines go to ``rows/status=rejected`` in the same commit. With ``by_date`` the others
     are stored by ``pickup_date``, and a late trip simply adds a file to its date.
     """
-    rain = materialize(gauge_minutes(weather_lines))
+    rain = materialize(gauge_minutes(check_weather_lines(weather_lines)))
     readable = F.isnull("reason")
     rows = with_rain_x10(check_trip_lines(trip_lines), rain).select(
         *trip_lines.drop("line_text").columns,
@@ -39,9 +40,12 @@ def enrich_lines(
         F.when(readable, F.col("rain_x10")).alias("rain_x10"),
         "reason",
     )
-    layout = [STATUS, "pickup_date"] if by_date else [STATUS]
-    job = append_to_folder(with_status(rows), folder, *layout)
-    return job.viewed_as(lambda stored: split_stored(stored)[0])
+    rows, layout = with_status(rows), [STATUS]
+    if by_date:
+        layout.append("pickup_date")
+        # Gathers a date's stragglers into one file, and lets Spark divide a crowded date.
+        rows = rows.hint("rebalance", *layout)
+    return append_to_folder(rows, folder, *layout).viewed_as(lambda stored: split_stored(stored)[0])
 
 
 def distinct_lines(trip_lines: DataFrame, folder: str) -> StreamJob:
@@ -72,6 +76,6 @@ def latest_readings(weather_lines: DataFrame, folder: str) -> StreamJob:
 
     def apply(checked: DataFrame, name: str) -> None:
         rejects.upsert(rejected(checked), name)
-        table.upsert(accepted(checked), name)
+        table.upsert(last_per_key(accepted(checked), ["observed_at"], ["line_id"]), name)
 
     return apply_batches(check_weather_lines(weather_lines), folder, apply, table.read)

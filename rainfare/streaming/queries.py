@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 from rainfare.session import overridden
 from rainfare.sizing import task_count
 from rainfare.sources.scratch import temporary_folder, work_folder
-from rainfare.sources.tables import load_table
+from rainfare.sources.tables import SCHEMAS, load_table, table_path
 from rainfare.sources.text_files import write_line_files
 from rainfare.streaming import counts, feeds, trips
-from rainfare.streaming.runtime import line_stream, replay
+from rainfare.streaming.runtime import REPLAY_BATCHES, line_stream, replay, replay_folder
 
 
 @contextmanager
 def _replayed(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Iterator[DataFrame]:
-    """An archive table, or some of its columns, as a stream for the ``with`` block."""
+    """An archive table, or some of its columns, as a stream for the ``with`` block.
+
+    A table is copied first only if it has too few files to make several batches.
+    """
     table = load_table(spark, data_dir, name).select(*columns or "*")
     # Every state partition costs files in every batch, so small inputs get few.
-    sizing = {"spark.sql.shuffle.partitions": str(task_count(table))}
-    with temporary_folder(spark) as folder, overridden(spark, sizing):
-        yield replay(table, f"{folder}/inbox")
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(task_count(table))}):
+        if len(table.inputFiles()) >= 2 * REPLAY_BATCHES:
+            stream = replay_folder(spark, table_path(data_dir, name), SCHEMAS[name])
+            yield stream.select(table.columns)
+        else:
+            with temporary_folder(spark) as folder:
+                yield replay(table, f"{folder}/inbox")
 
 
 def incremental_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

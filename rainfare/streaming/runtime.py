@@ -15,6 +15,8 @@ from rainfare.sizing import task_count
 from rainfare.sources import filesystem
 from rainfare.sources.text_files import line_columns
 
+REPLAY_BATCHES = 3
+
 _STREAMING = "spark.sql.streaming"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 # State that never expires has to live on disk rather than on the executors' heaps.
@@ -75,12 +77,20 @@ def line_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
     return _inbox_reader(spark, files_per_batch).text(inbox).select(*line_columns())
 
 
-def replay(rows: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
-    """Deliver a table to the new folder ``inbox`` and stream it from there in ``batches``."""
+def replay_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream a Parquet table from where it lies, its files shared among ``batches``."""
+    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    options = {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": max(1, math.ceil(files / batches))}
+    return spark.readStream.options(**options).schema(schema).parquet(folder)
+
+
+def replay(rows: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Deliver rows to the new folder ``inbox`` and stream them from there in ``batches``."""
     per_file = max(1, math.ceil(rows.count() / (batches * task_count(rows))))
     rows.write.option("maxRecordsPerFile", per_file).parquet(inbox)
-    files = len(rows.sparkSession.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return parquet_stream(rows.sparkSession, inbox, rows.schema, max(1, math.ceil(files / batches)))
+    return replay_folder(rows.sparkSession, inbox, rows.schema, batches)
 
 
 def _inbox_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from rainfare.operators.rows import cached
 from rainfare.operators.upsert import KeyedTable
 from rainfare.streaming.runtime import StreamJob
 
@@ -29,10 +30,8 @@ def apply_batches(
     """
 
     def apply_cached(batch: DataFrame, number: int) -> None:
-        try:
-            apply(batch.persist(), _change_name(number))
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            apply(batch, _change_name(number))
 
     return StreamJob(rows.sparkSession, folder, rows.writeStream.foreachBatch(apply_cached), result)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import HOUR, epoch_seconds, from_epoch_minute, from_epoch_seconds
+from rainfare.functions.times import DAY, HOUR, epoch_seconds, from_epoch_minute, from_epoch_seconds
 from rainfare.operators.joins import lookup_join
+from rainfare.operators.pruning import near_any
 from rainfare.operators.rows import tagged_union
 from rainfare.operators.sessions import slot, with_session_start
 from rainfare.operators.upsert import KeyedTable
@@ -31,8 +34,8 @@ def join_with_readings(trips: DataFrame, readings: DataFrame, folder: str) -> St
 
     def apply(batch: DataFrame, name: str) -> None:
         new_trips = batch.filter(F.col("source") == TRIP_TAG)
-        new_readings = reading_minutes(batch.filter(F.col("source") == WEATHER_TAG))
-        known.upsert(new_readings, name)
+        delivered = batch.filter(F.col("source") == WEATHER_TAG)
+        new_readings = known.upsert(reading_minutes(delivered), name)
         added = revisions.first_versions(new_trips, known.read())
         table.upsert(added.unionByName(revisions.revised_versions(table, new_readings)), name)
 
@@ -78,19 +81,23 @@ def cab_sessions(trips: DataFrame, folder: str, gap: int = HOUR) -> StreamJob:
     """Keep each cab's spells in service: runs of pickups at most ``gap`` seconds apart.
 
     A batch's trips are reduced to one span per cab and slot, then merged with the stored sessions
-    of those cabs. A session that is swallowed by another is overwritten with one of no trips.
+    near them in time. A session that is swallowed by another is overwritten with one of no trips.
     """
     schema = "medallion string, first bigint, last bigint, n_trips bigint"
     table = KeyedTable(trips.sparkSession, f"{folder}/table", schema, ["medallion", "first"])
     alive = F.col("n_trips") > 0
 
+    def within_reach(pickups: DataFrame, sessions: DataFrame) -> DataFrame:
+        # A session only ever grows, so if one of its versions is in reach, the later ones are.
+        return sessions.filter(near_any(pickups.select("second"), DAY, "first", "last", gap))
+
     def apply(pickups: DataFrame, name: str) -> None:
         spans = pickups.groupBy("medallion", slot(F.col("second"), gap).alias("slot")).agg(
             F.min("second").alias("first"),
             F.max("second").alias("last"),
             F.count("*").alias("n_trips"),
         )
-        stored = table.read(matching=pickups.select("medallion")).filter(alive)
+        stored = table.read(partial(within_reach, pickups)).filter(alive)
         candidates = tagged_union({"new": spans.drop("slot"), "stored": stored})
         table.upsert(_changed_sessions(with_session_start(candidates, "medallion", gap)), name)
 

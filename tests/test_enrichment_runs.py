@@ -74,8 +74,8 @@ def test_the_wall_clock_in_utc_matches_like_the_instant(spark, feeds, tmp_path):
     assert wet_trips(runs.enrich_by_wall_clock(feeds, root, "America/New_York")) == {"local": "0.5"}
 
 
-def test_a_day_first_feed_is_read_strictly(feeds, tmp_path):
-    day_first = runs.Feeds(feeds.trips, feeds.weather, "dmy")
+def test_a_day_first_feed_is_read_strictly(spark, feeds, tmp_path):
+    day_first = runs.Feeds.scan(spark, f"{tmp_path}/trips.csv", f"{tmp_path}/rain.csv", "dmy")
     run = runs.enrich_by_instant(day_first, f"{tmp_path}/runs")
     assert wet_trips(run) == {"late second": "0.5", "same minute": "0.5", "day first": "20.0"}
 

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from rainfare.operators.clustering import k_means
-from rainfare.operators.graphs import MAX_RANKED_NODES, connected_components, walk_rank
+from rainfare.operators.components import connected_components
 from rainfare.operators.regression import least_squares
+from rainfare.operators.walks import MAX_RANKED_NODES, walk_rank
 from rainfare.plans.places.queries import cell_flow_rank, pickup_hotspots
 from tests.support import archive, assert_same_rows, rows_of, run_sql, table
 

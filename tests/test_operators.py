@@ -96,7 +96,7 @@ class TestOrderedRows:
     GROUPS = [list(rows) for _, rows in groupby(sorted(skewed_rows()), key=lambda row: row[0])]
 
     def ordered(self, spark, blocks):
-        return OrderedRows.by_sampling(table(spark, SKEWED, skewed_rows()), ["key"], ["id"], blocks)
+        return OrderedRows.by_sampling(table(spark, SKEWED, skewed_rows()), "key", ["id"], blocks)
 
     def test_running_sums(self, spark, blocks):
         sums = self.ordered(spark, blocks).with_running_sums({"n": F.lit(1), "sum": F.col("value")})

@@ -1,29 +1,35 @@
 """Every named query against the SQL that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rainfare.catalog import named_queries
 from tests.support import archive, assert_matches_sql, stated_sql
 
-QUERIES = named_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if stated_sql(query)]
-
-
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), stated_sql(query), data_dir)
+QUERIES = {name: query for name, query in named_queries().items() if stated_sql(query)}
+# On small tables a query spends its time being planned, on one core, so several run at once.
+AT_ONCE = 6
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample_archive(spark, name):
-    check(spark, name, archive("sf0.001"))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark, awkward_archive, empty_archive):
+    """The running comparisons for one archive. The awkward one is divided among many tasks."""
+    archives = {"sample": archive("sf0.001"), "awkward": awkward_archive, "empty": empty_archive}
+    data_dir = archives[request.param]
 
+    def check(query):
+        assert_matches_sql(query(spark.newSession(), data_dir), stated_sql(query), data_dir)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows_in_many_tasks(spark, awkward_archive, many_tasks, name):
-    check(spark, name, awkward_archive)
+    calls = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = [call["name"] for call in calls if call["checks"] == request.param]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(AT_ONCE) as pool:
+        if request.param == "awkward":
+            patch.setattr("rainfare.sizing.SMALLEST_TASK_BYTES", 1)
+        yield {name: pool.submit(check, QUERIES[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_empty_tables(spark, empty_archive, name):
-    check(spark, name, empty_archive)
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_sql(checks, name):
+    checks[name].result()

@@ -28,7 +28,7 @@ def test_later_changes_win_and_earlier_reads_keep_their_content(spark, stored):
     snapshot = stored.read()
     stored.upsert(table(spark, SCHEMA, [(2, None), (None, 31), (3, 32)]), "b")
     assert rows_of(stored.read()) == [(None, 31), (1, 10), (2, None), (3, 32)]
-    assert rows_of(stored.read(matching=table(spark, "key bigint", [(2,), (2,)]))) == [(2, None)]
+    assert rows_of(stored.read(lambda rows: rows.filter("key = 2"))) == [(2, None)]
     assert rows_of(snapshot) == [(None, 30), (1, 10), (2, 20)]
 
 
