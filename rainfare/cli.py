@@ -21,6 +21,7 @@ from rainfare.functions.times import UTC
 from rainfare.operators.rejects import write_split
 from rainfare.plans.counts import pages, words
 from rainfare.plans.enrichment import runs
+from rainfare.plans.enrichment.revisions import EnrichedTrips
 from rainfare.plans.feeds.trips import type_trip_lines
 from rainfare.plans.feeds.weather import DATE_ORDERS, MONTH_FIRST, check_weather_lines
 from rainfare.plans.fleet.by_cab import write_trips_by_cab
@@ -30,15 +31,16 @@ from rainfare.plans.tasklogs import parsing, reports
 from rainfare.session import build_session
 from rainfare.sources.database import ROW_ID, Database
 from rainfare.sources.fixed_width import read_records, write_records
-from rainfare.sources.tables import SCHEMAS
+from rainfare.sources.tables import read_table
 from rainfare.sources.text_files import scan_lines, scan_numbered_lines
 from rainfare.streaming.feeds import enrich_lines
+from rainfare.streaming.jobs import JOBS
 from rainfare.streaming.runtime import line_stream
 
 Command = Callable[..., int | None]
 
 _COMMANDS: list[Command] = []
-_CHOICES = {"date_order": DATE_ORDERS, "query_name": sorted(named_queries())}
+_CHOICES = {"date_order": DATE_ORDERS, "job": list(JOBS), "query_name": sorted(named_queries())}
 
 
 def command(function: Command) -> Command:
@@ -111,13 +113,33 @@ def parse_weather(
 @command
 def upsert_trips(spark: SparkSession, trips: str, table: str, load_name: str) -> None:
     """Take a Parquet load into a table that keeps each trip's latest version."""
-    CurrentTrips(spark, table).load(_read_trips(spark, trips), load_name)
+    CurrentTrips(spark, table).load(read_table(spark, trips, "trips"), load_name)
+
+
+@command
+def compact_trips(spark: SparkSession, table: str) -> None:
+    """Rewrite a table of upserted trips without the replaced versions; list what can go."""
+    current = CurrentTrips(spark, table).current
+    current.compact()
+    _print({"obsolete_folders": current.obsolete_folders()})
+
+
+@command
+def load_enriched(
+    spark: SparkSession, table: str, load_name: str, *, trips: str = "", readings: str = ""
+) -> None:
+    """Add Parquet trips or readings to a table of enriched trips, revising those affected."""
+    EnrichedTrips(spark, table).load(
+        load_name,
+        trips=read_table(spark, trips, "trips") if trips else None,
+        readings=read_table(spark, readings, "rain_readings") if readings else None,
+    )
 
 
 @command
 def sort_trips(spark: SparkSession, trips: str, output: str, files: int) -> None:
     """Rewrite Parquet trips with each cab's rows together and in pickup order."""
-    write_trips_by_cab(_read_trips(spark, trips), output, files)
+    write_trips_by_cab(read_table(spark, trips, "trips"), output, files)
 
 
 @command
@@ -182,6 +204,12 @@ def sort_and_verify(spark: SparkSession, records: str, output: str, files: int)
     _print(asdict(sorting.sort_verified(spark, records, output, files)))
 
 
+@command
+def follow(spark: SparkSession, job: str, data_dir: str, folder: str, *, every: str = "") -> None:
+    """Stream an archive's new files into a stored result, once or at an interval ("1 minute")."""
+    JOBS[job].following(spark, data_dir, folder).start(every).awaitTermination()
+
+
 @command
 def query(spark: SparkSession, query_name: str, data_dir: str, output: str = "") -> None:
     """Run a named query on the archive; write the result as Parquet, or show its first rows."""
@@ -222,17 +250,14 @@ def _add_argument(
     details = {"type": kind, "choices": _CHOICES.get(name)}
     if parameter.kind is parameter.KEYWORD_ONLY:
         option = f"--{name.replace('_', '-')}"
-        parser.add_argument(option, default=default, help=f"default: {default}", **details)
+        hint = f"default: {default}" if default else None
+        parser.add_argument(option, default=default, help=hint, **details)
     elif default is parameter.empty:
         parser.add_argument(name, metavar=name, **details)
     else:
         parser.add_argument(name, nargs="?", default=default, **details)
 
 
-def _read_trips(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["trips"]).parquet(path)
-
-
 def _describe_run(spark: SparkSession, run: str) -> None:
     counts = runs.read_rejects(spark, run).groupBy("source", "reason").count().collect()
     _print({"run": run, "rejects": {f"{source} {why}": n for source, why, n in sorted(counts)}})

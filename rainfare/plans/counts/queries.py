@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.plans.counts import pages, words
@@ -26,10 +24,13 @@ def word_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hits into a database, count them per URL into a second table, and verify it."""
-    suffix = uuid.uuid4().hex[:12]
-    hits_table, views_table = f"page_hits_{suffix}", f"page_views_{suffix}"
-    with scratch_database(spark) as database:
-        database.write(spread(load_table(spark, data_dir, "page_hits").select("url")), hits_table)
+    hits = spread(load_table(spark, data_dir, "page_hits").select("url"))
+    with (
+        scratch_database(spark) as database,
+        database.temporary_table("page_hits") as hits_table,
+        database.temporary_table("page_views") as views_table,
+    ):
+        database.write(hits, hits_table, mode="overwrite")
         return pages.count_views_in_database(database, hits_table, views_table, ROW_ID)
 
 

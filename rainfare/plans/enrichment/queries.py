@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from rainfare.functions.times import MINUTE_MS, epoch_minute, from_epoch_minute, minute_ms, text_key
 from rainfare.operators.joins import join_on_minute, last_per_minute
 from rainfare.operators.rows import last_per_key
-from rainfare.plans.enrichment import audits, revisions, runs
-from rainfare.plans.enrichment.matching import rain_x10, reading_minutes
+from rainfare.plans.enrichment import audits, runs
+from rainfare.plans.enrichment.matching import rain_x10
+from rainfare.plans.enrichment.revisions import EnrichedTrips
 from rainfare.session import concurrently
 from rainfare.sources.scratch import temporary_folder, work_folder
 from rainfare.sources.tables import load_table, load_trips_and_readings
@@ -83,13 +84,11 @@ def late_readings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store trips enriched from the punctual readings, then merge the late readings in."""
     trips, readings = load_trips_and_readings(spark, data_dir)
     is_late = F.datediff("loaded_on", F.col("observed_at").cast("date")) > ON_TIME_DAYS
-    on_time, late = (reading_minutes(readings.filter(part)) for part in (~is_late, is_late))
-
-    table = revisions.enriched_table(spark, work_folder(spark))
-    table.upsert(revisions.first_versions(trips, on_time), "trips")
-    table.upsert(revisions.revised_versions(table, late), "late-readings")
-    revised = F.col("first_rain_x10") != F.col("rain_x10")
-    return table.read().select("trip_id", "first_rain_x10", "rain_x10", revised.alias("revised"))
+    table = EnrichedTrips(spark, work_folder(spark))
+    table.load("on-time", trips, readings.filter(~is_late))
+    table.load("late", readings=readings.filter(is_late))
+    revised = (F.col("first_rain_x10") != F.col("rain_x10")).alias("revised")
+    return table.trips.read().select("trip_id", "first_rain_x10", "rain_x10", revised)
 
 
 def join_events_on_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +131,8 @@ def text_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the join's zeros mean each day: no reading, an empty reading or a dry one."""
     return audits.match_coverage(*load_trips_and_readings(spark, data_dir))
+
+
+def crowded_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes with far more pickups than is usual that day, as when meter clocks are reset."""
+    return audits.crowded_minutes(load_table(spark, data_dir, "trips"))

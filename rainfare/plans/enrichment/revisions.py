@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,38 +11,53 @@ from rainfare.functions.times import DAY, MINUTE
 from rainfare.operators.joins import lookup_join
 from rainfare.operators.pruning import near_any
 from rainfare.operators.upsert import KeyedTable
-from rainfare.plans.enrichment.matching import rain_x10, with_rain_x10
-
-
-def enriched_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each trip's winning reading, its value, and the value it had when first stored."""
-    schema = (
-        "minute bigint, trip_id bigint, reading_id bigint, first_rain_x10 double, rain_x10 double"
-    )
-    return KeyedTable(spark, path, schema, keys=["trip_id"])
+from rainfare.plans.enrichment.matching import rain_x10, reading_minutes, with_rain_x10
 
+_READING = "minute bigint, reading_id bigint, rain double"
+_TRIP = "trip_id bigint, minute bigint, reading_id bigint, first_rain_x10 double, rain_x10 double"
 
-def first_versions(trips: DataFrame, per_minute: DataFrame) -> DataFrame:
-    """Rows for the table from the trips that have a pickup and the readings known so far."""
-    timed = trips.select("trip_id", "pickup_datetime").dropna()
-    enriched = with_rain_x10(timed, per_minute).drop("pickup_datetime")
-    return enriched.withColumn("first_rain_x10", F.col("rain_x10"))
 
+class EnrichedTrips:
+    """Trips matched to their minute's best reading, whichever of the two is loaded first.
 
-def revised_versions(table: KeyedTable, per_minute: DataFrame) -> DataFrame:
-    """New rows for just those stored trips whose reading is beaten by one of ``per_minute``.
-
-    Only a higher ``reading_id`` wins, so offering the same readings again revises nothing. Trips
-    are stored roughly in time order, so the scan skips the files far from any offered minute.
+    ``readings`` holds the highest ``reading_id`` of each minute so far. ``trips`` holds each
+    trip's reading, its ``rain_x10`` and the ``first_rain_x10`` that it was first stored with.
     """
-    offers = per_minute.select("minute", F.col("reading_id").alias("offered_id"), "rain")
-    minutes = offers.select("minute")
-
-    def in_offered_minutes(stored: DataFrame) -> DataFrame:
-        nearby = stored.filter(near_any(minutes, DAY // MINUTE, "minute", "minute"))
-        return lookup_join(nearby, minutes, ["minute"], "left_semi")
 
-    beaten = F.col("reading_id").isNull() | (F.col("reading_id") < F.col("offered_id"))
-    return lookup_join(table.read(in_offered_minutes), offers, ["minute"], "inner", beaten).select(
-        "minute", "trip_id", F.col("offered_id").alias("reading_id"), "first_rain_x10", rain_x10()
-    )
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.readings = KeyedTable(spark, f"{path}/readings", _READING, ["minute"], "reading_id")
+        self.trips = KeyedTable(spark, f"{path}/trips", _TRIP, ["trip_id"])
+
+    def load(
+        self, name: str, trips: DataFrame | None = None, readings: DataFrame | None = None
+    ) -> None:
+        """Add new trips, and revise just those stored ones whose reading a new one beats.
+
+        After a stop, call it again with the same arguments; finished steps are skipped.
+        """
+        changes = []
+        if readings is not None:
+            changes.append(self._revised(self.readings.upsert(reading_minutes(readings), name)))
+        if trips is not None:
+            changes.append(self._first_versions(trips))
+        if changes:
+            self.trips.upsert(reduce(DataFrame.unionByName, changes), name)
+
+    def _first_versions(self, trips: DataFrame) -> DataFrame:
+        timed = trips.select("trip_id", "pickup_datetime").dropna()
+        enriched = with_rain_x10(timed, self.readings.read()).drop("pickup_datetime")
+        return enriched.withColumn("first_rain_x10", F.col("rain_x10"))
+
+    def _revised(self, per_minute: DataFrame) -> DataFrame:
+        """Only a higher id wins, so offering the same readings again revises nothing."""
+        minutes = per_minute.select("minute")
+
+        def in_offered_minutes(stored: DataFrame) -> DataFrame:
+            # Trips are stored roughly in time order, so the filter skips most files.
+            nearby = stored.filter(near_any(minutes, DAY // MINUTE, "minute", "minute"))
+            return lookup_join(nearby, minutes, ["minute"], "left_semi")
+
+        affected = self.trips.read(in_offered_minutes).withColumnRenamed("reading_id", "held_id")
+        beaten = F.col("held_id").isNull() | (F.col("held_id") < F.col("reading_id"))
+        revised = lookup_join(affected, per_minute, ["minute"], "inner", where=beaten)
+        return revised.select("trip_id", "minute", "reading_id", "first_rain_x10", rain_x10())

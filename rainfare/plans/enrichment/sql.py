@@ -119,3 +119,10 @@ SELECT pickup_datetime::DATE AS pickup_date, count(*) AS n_trips,
 FROM trips LEFT JOIN ({READING_MINUTES}) ON observed_at = date_trunc('minute', pickup_datetime)
 WHERE pickup_datetime IS NOT NULL GROUP BY 1
 """
+
+CROWDED_PICKUP_MINUTES = """
+SELECT *, median(n_trips::DOUBLE) OVER (PARTITION BY minute_at::DATE) AS usual_trips
+FROM (SELECT date_trunc('minute', pickup_datetime) AS minute_at, count(*) AS n_trips
+      FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1)
+QUALIFY n_trips > 10 * usual_trips
+"""

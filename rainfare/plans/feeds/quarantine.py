@@ -1,8 +1,9 @@
-"""Judging the lines of both feeds together."""
+"""Which lines of the feeds cannot be read, and which deliveries they came in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainfare.operators.rows import tagged_union
 from rainfare.plans.feeds.trips import check_trip_lines
@@ -22,3 +23,20 @@ def judge_lines(
     return tagged_union(
         {TRIP_TAG: trips, WEATHER_TAG: weather.select(*weather_lines.columns, "reason")}
     )
+
+
+def trip_files(trip_lines: DataFrame) -> DataFrame:
+    """Per ``file_name``, its lines, its rejects by reason and the span of its pickups."""
+    reason = F.col("reason")
+    return (
+        check_trip_lines(trip_lines)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(reason == "too_few_fields").alias("too_few_fields"),
+            F.count_if(reason == "bad_time").alias("bad_time"),
+            (F.count(reason) / F.count("*")).alias("reject_rate"),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+        )
+    )

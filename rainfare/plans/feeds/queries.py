@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.times import minute_ms
 from rainfare.operators.rejects import write_split
-from rainfare.plans.feeds.quarantine import judge_lines
+from rainfare.plans.feeds.quarantine import judge_lines, trip_files
 from rainfare.plans.feeds.trips import type_trip_lines
 from rainfare.plans.feeds.weather import audit_date_order, check_weather_lines
 from rainfare.sizing import spread
@@ -50,3 +50,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _, rejects = write_split(judged, f"{work_folder(spark)}/lines")
     return rejects
+
+
+def trip_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered trip file's size, rejects and time span, to spot a broken delivery."""
+    return trip_files(load_table(spark, data_dir, "trip_lines"))

@@ -101,3 +101,11 @@ SELECT 'W', line_id, file_name, line_text,
        CASE WHEN observed_at IS NULL THEN 'bad_time' ELSE 'bad_amount' END
 FROM ({CHECKED_WEATHER_LINES}) WHERE observed_at IS NULL OR rain IS NULL
 """
+
+TRIP_FILE_REPORT = f"""
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (len(f) < 6) AS too_few_fields,
+       count(*) FILTER (len(f) >= 6 AND pickup_datetime IS NULL) AS bad_time,
+       (too_few_fields + bad_time) / n_lines AS reject_rate,
+       min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup
+FROM ({CHECKED_TRIP_LINES}) GROUP BY 1
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.functions.geo import straight_miles
 from rainfare.functions.times import (
     DAY,
     HOUR,
@@ -59,18 +60,44 @@ def shifts(trips: DataFrame, readings: DataFrame, gap: int = 4 * HOUR) -> DataFr
 
 def idle_times(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """For each trip, its cab's previous trip and the seconds since that one's drop-off."""
-    known = trips.dropna(subset=["medallion", "pickup_datetime"]).select(
-        "trip_id", "medallion", "pickup_datetime", "dropoff_datetime"
+    paired = with_wet(_with_previous_trip(trips, "trip_id"), readings)
+    previous_id = F.col("previous.trip_id").alias("previous_trip_id")
+    return paired.select("trip_id", previous_id, "idle_secs", "wet")
+
+
+def fare_searches(trips: DataFrame, readings: DataFrame, longest: int = HOUR) -> DataFrame:
+    """Per hour of day and weather, how long and how far cabs go empty to find their next fare.
+
+    A search lies between two trips of one cab with the same person at the wheel, lasts at most
+    ``longest`` seconds and stays in the service area. Its miles are as the crow flies.
+    """
+    dropoff = ("dropoff_longitude", "dropoff_latitude")
+    paired = _with_previous_trip(trips, "hack_license", *dropoff)
+    same_person = F.col("hack_license") == F.col("previous.hack_license")
+    searches = (
+        paired.filter(same_person & F.col("idle_secs").between(0, longest))
+        .withColumns({name: F.col(f"previous.{name}") for name in dropoff})
+        .select("pickup_datetime", "idle_secs", straight_miles().alias("miles"))
+        .dropna(subset="miles")
+    )
+    return (
+        with_wet(searches, readings)
+        .groupBy(F.hour("pickup_datetime").alias("hour_of_day"), "wet")
+        .agg(
+            F.count("*").alias("n_searches"),
+            F.avg("idle_secs").alias("mean_secs"),
+            F.avg("miles").alias("mean_miles"),
+        )
     )
+
+
+def _with_previous_trip(trips: DataFrame, *fields: str) -> DataFrame:
+    """Add ``fields`` of the cab's ``previous`` trip and the ``idle_secs`` since its drop-off."""
+    known = trips.dropna(subset=["medallion", "pickup_datetime"])
     in_order = OrderedRows.by_sampling(known, "medallion", ["pickup_datetime", "trip_id"])
-    paired = in_order.with_neighbours(before={"previous": F.struct("trip_id", "dropoff_datetime")})
+    paired = in_order.with_neighbours(before={"previous": F.struct("dropoff_datetime", *fields)})
     idle = epoch_seconds("pickup_datetime") - epoch_seconds("previous.dropoff_datetime")
-    return with_wet(paired, readings).select(
-        "trip_id",
-        F.col("previous.trip_id").alias("previous_trip_id"),
-        idle.alias("idle_secs"),
-        "wet",
-    )
+    return paired.withColumn("idle_secs", idle)
 
 
 def overlaps(trips: DataFrame) -> DataFrame:

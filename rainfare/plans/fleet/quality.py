@@ -1,8 +1,10 @@
-"""Faulty and repeated trip records, and a table that keeps one version of each trip."""
+"""Faulty, late and repeated trip records, and a table that keeps one version of each trip."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.geo import in_service_area
@@ -12,6 +14,8 @@ from rainfare.functions.trips import (
     has_plausible_passengers,
 )
 from rainfare.operators.upsert import KeyedTable
+from rainfare.plans.enrichment.pickups import count_pickups
+from rainfare.session import concurrently
 from rainfare.sources.tables import SCHEMAS, TRIP_FIELDS
 
 IDENTITY = ("medallion", "hack_license", "pickup_datetime")
@@ -42,6 +46,18 @@ def _fails(check: Column) -> Column:
     return ~check.eqNullSafe(True)
 
 
+def delays_by_vendor(trips: DataFrame) -> DataFrame:
+    """Count each meter maker's trips by the days from pickup to delivery.
+
+    ``share_delivered`` is the part of its trips that had arrived after so many days, which tells
+    how long a day's figures keep changing.
+    """
+    delay = F.datediff("loaded_on", F.col("pickup_datetime").cast("date")).alias("delay_days")
+    vendor = Window.partitionBy("vendor_id")
+    share = F.sum("n_trips").over(vendor.orderBy("delay_days")) / F.sum("n_trips").over(vendor)
+    return count_pickups(trips, "vendor_id", delay).withColumn("share_delivered", share)
+
+
 class CurrentTrips:
     """A stored table in which a trip sent again replaces its earlier version.
 
@@ -64,6 +80,9 @@ class CurrentTrips:
     def load(self, trips: DataFrame, name: str) -> None:
         """Take in the load ``name``. After a stop, call it again with the same arguments."""
         incomplete = F.array_contains(F.array(*map(F.isnull, IDENTITY)), True)
-        self.set_aside.upsert(trips.filter(incomplete), name)
-        identified = trips.dropna(subset=list(IDENTITY))
-        self.current.upsert(identified.withColumn("first_trip_id", F.col("trip_id")), name)
+        identified = trips.dropna(subset=IDENTITY).withColumn("first_trip_id", F.col("trip_id"))
+        concurrently(
+            trips.sparkSession,
+            partial(self.current.upsert, identified, name),
+            partial(self.set_aside.upsert, trips.filter(incomplete), name),
+        )

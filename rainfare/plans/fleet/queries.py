@@ -20,6 +20,11 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.faults_by_vendor(load_table(spark, data_dir, "trips"))
 
 
+def trip_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter maker, how many days trips take to arrive and what share is in by then."""
+    return quality.delays_by_vendor(load_table(spark, data_dir, "trips"))
+
+
 def upsert_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trips in two deliveries into a table that keeps each trip's latest version."""
     trips = load_table(spark, data_dir, "trips")
@@ -48,6 +53,11 @@ def cab_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.idle_times(*load_trips_and_readings(spark, data_dir))
 
 
+def fare_search_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how far cabs go empty between fares, by hour of day, wet and dry."""
+    return activity.fare_searches(*load_trips_and_readings(spark, data_dir))
+
+
 def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that one cab seems to drive at once: repeats, bad clocks or shared medallions."""
     return activity.overlaps(load_table(spark, data_dir, "trips"))

@@ -20,6 +20,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(TRIP_FIELDS)}) AS cop
 GROUP BY 1
 """
 
+TRIP_DELIVERY_DELAYS = """
+SELECT vendor_id, delay_days, count(*) AS n_trips, max(share) AS share_delivered
+FROM (SELECT vendor_id, (loaded_on - pickup_datetime::DATE)::INT AS delay_days,
+             cume_dist() OVER (PARTITION BY vendor_id ORDER BY delay_days) AS share
+      FROM trips WHERE pickup_datetime IS NOT NULL)
+GROUP BY 1, 2
+"""
+
 UPSERT_RESENT_TRIPS = """
 SELECT medallion, hack_license, pickup_datetime, trip_id,
        min(trip_id) OVER same_trip AS first_trip_id,
@@ -52,6 +60,19 @@ FROM ({TRIPS_WITH_RAIN}) WHERE medallion IS NOT NULL
 WINDOW cab AS (PARTITION BY medallion ORDER BY pickup_datetime, trip_id)
 """
 
+FARE_SEARCH_BY_HOUR = f"""
+SELECT hour(later.pickup_datetime)::INT AS hour_of_day, wet, count(*) AS n_searches,
+       avg(idle_secs) AS mean_secs,
+       avg(69 * sqrt((0.76 * (later.pickup_longitude - earlier.dropoff_longitude)) ** 2
+                     + (later.pickup_latitude - earlier.dropoff_latitude) ** 2)) AS mean_miles
+FROM ({CAB_IDLE_TIME}) JOIN trips later USING (trip_id)
+JOIN trips earlier ON earlier.trip_id = previous_trip_id
+WHERE later.hack_license = earlier.hack_license AND idle_secs BETWEEN 0 AND 3600
+  AND later.pickup_longitude BETWEEN -75 AND -73 AND later.pickup_latitude BETWEEN 40 AND 42
+  AND earlier.dropoff_longitude BETWEEN -75 AND -73 AND earlier.dropoff_latitude BETWEEN 40 AND 42
+GROUP BY 1, 2
+"""
+
 OVERLAPPING_TRIPS = """
 WITH rides AS (SELECT * FROM trips WHERE dropoff_datetime > pickup_datetime)
 SELECT a.trip_id, a.medallion, count(*) AS n_overlaps

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import from_epoch_hour
-from rainfare.plans.rain.series import hourly_rain, rain_band, trips_per_hour
+from rainfare.plans.enrichment.pickups import trips_per_hour
+from rainfare.plans.rain.series import hourly_rain, rain_band
 
 # Meters with a reset clock pile their pickups into one hour, so training levels off such spikes.
 _SPIKE_QUANTILE = 0.999

@@ -9,7 +9,8 @@ from rainfare.functions.times import HOUR, epoch_hour, from_epoch_hour
 from rainfare.functions.trips import is_usable
 from rainfare.operators.intervals import expand_intervals
 from rainfare.operators.statistics import exact_median, pearson
-from rainfare.plans.rain.series import hourly_rain, rain_band, trips_per_hour, with_hour_rain
+from rainfare.plans.enrichment.pickups import trips_per_hour
+from rainfare.plans.rain.series import hourly_rain, rain_band, with_hour_rain
 from rainfare.sources.scratch import materialize
 
 

@@ -33,6 +33,11 @@ def rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells.episodes(*load_trips_and_readings(spark, data_dir))
 
 
+def rain_onset_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast pickups rise, quarter hour by quarter hour, when a wet spell begins."""
+    return spells.onset_response(*load_trips_and_readings(spark, data_dir))
+
+
 def hourly_demand_and_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly series of trips and rain, empty hours included."""
     return demand.hourly_series(*load_trips_and_readings(spark, data_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import epoch_hour, epoch_minute
+from rainfare.functions.times import epoch_hour
 from rainfare.operators.joins import lookup_join
 from rainfare.plans.enrichment.matching import reading_minutes
 
@@ -43,17 +43,3 @@ def with_wet(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``wet``: whether any rain was recorded in the trip's pickup hour."""
     wet = F.coalesce(F.col("rain") > 0, F.lit(False))
     return with_hour_rain(trips, readings).withColumn("wet", wet).drop("rain")
-
-
-def trips_per_minute(trips: DataFrame) -> DataFrame:
-    """``n_trips`` for each ``minute`` with a pickup."""
-    return _count_pickups(trips, epoch_minute("pickup_datetime").alias("minute"))
-
-
-def trips_per_hour(trips: DataFrame) -> DataFrame:
-    """``n_trips`` for each ``hour`` with a pickup."""
-    return _count_pickups(trips, epoch_hour("pickup_datetime").alias("hour"))
-
-
-def _count_pickups(trips: DataFrame, period: Column) -> DataFrame:
-    return trips.dropna(subset="pickup_datetime").groupBy(period).agg(F.count("*").alias("n_trips"))

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import from_epoch_minute
+from rainfare.functions.times import epoch_minute, from_epoch_minute
 from rainfare.operators.intervals import cut_into_blocks
 from rainfare.operators.ordered import OrderedRows
-from rainfare.plans.rain.series import rain_series, trips_per_minute
+from rainfare.plans.enrichment.pickups import count_pickups, trips_per_minute
+from rainfare.plans.rain.series import rain_series
 from rainfare.sources.scratch import materialize
 
 READING_INTERVAL = 60
 """The most minutes between two readings of a working gauge."""
 
 _BLOCK_MINUTES = 720
+_QUARTER_MINUTES = 15
+_QUARTERS_PER_DAY = 96
 
 
 def outages(trips: DataFrame, readings: DataFrame) -> DataFrame:
@@ -59,6 +62,44 @@ def episodes(trips: DataFrame, readings: DataFrame) -> DataFrame:
     return _count_trips(spans, trips)
 
 
+def onset_response(
+    trips: DataFrame, readings: DataFrame, before: int = 4, after: int = 8
+) -> DataFrame:
+    """Pickups in the quarter hours around the start of a wet spell, against the usual number.
+
+    There is a row for each of ``before`` quarters up to the one in which spells begin and for
+    ``after`` quarters from it on. A quarter's usual number is the mean of that quarter of the
+    week. Days without any pickup are taken to be missing and count on neither side.
+    """
+    quarter = F.col("quarter")
+    pickup_quarter = F.floor(epoch_minute("pickup_datetime") / _QUARTER_MINUTES).alias("quarter")
+    counts = materialize(count_pickups(trips, pickup_quarter))
+    midnights = counts.select((quarter - F.pmod(quarter, _QUARTERS_PER_DAY)).alias("quarter"))
+    whole_days = F.explode(F.sequence(quarter, quarter + _QUARTERS_PER_DAY - 1)).alias("quarter")
+    same_time_of_week = Window.partitionBy(F.pmod(quarter, 7 * _QUARTERS_PER_DAY))
+    demand = (
+        midnights.distinct()
+        .select(whole_days)
+        .join(counts, "quarter", "left")
+        .fillna(0, "n_trips")
+        .withColumn("usual_trips", F.avg("n_trips").over(same_time_of_week))
+    )
+    offsets = F.explode(F.sequence(F.lit(-before), F.lit(after - 1))).alias("offset")
+    onset = F.floor(F.col("start") / _QUARTER_MINUTES)
+    return (
+        wet_spells(readings)
+        .select("start", offsets)
+        .join(demand, onset + F.col("offset") == quarter)
+        .groupBy((F.col("offset") * _QUARTER_MINUTES).alias("offset_minutes"))
+        .agg(
+            F.count("*").alias("n_spells"),
+            F.sum("n_trips").alias("n_trips"),
+            F.sum("usual_trips").alias("usual_trips"),
+        )
+        .withColumn("lift", F.try_divide("n_trips", "usual_trips"))
+    )
+
+
 def _with_previous(readings: DataFrame) -> DataFrame:
     series = OrderedRows.by_minute(rain_series(readings).select("minute", "rain"))
     return series.with_neighbours(before={"previous": F.struct("minute", "rain")})

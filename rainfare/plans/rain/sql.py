@@ -81,6 +81,24 @@ FROM episodes LEFT JOIN trips
 GROUP BY ALL
 """
 
+RAIN_ONSET_RESPONSE = f"""
+WITH quarters AS (
+    SELECT unnest(range(day, day + INTERVAL 1 DAY, INTERVAL 15 MINUTE)) AS began
+    FROM (SELECT DISTINCT pickup_datetime::DATE::TIMESTAMP AS day FROM trips)),
+demand AS (
+    SELECT began, count(trip_id) AS seen,
+           avg(count(trip_id)) OVER (PARTITION BY isodow(began), began::TIME) AS usual
+    FROM quarters LEFT JOIN trips ON began = time_bucket(INTERVAL 15 MINUTE, pickup_datetime)
+    GROUP BY began),
+around AS (
+    SELECT time_bucket(INTERVAL 15 MINUTE, first_minute) AS onset,
+           unnest(range(-60, 120, 15))::INT AS offset_minutes
+    FROM ({RAIN_EPISODES}))
+SELECT offset_minutes, count(*) AS n_spells, sum(seen)::BIGINT AS n_trips,
+       sum(usual) AS usual_trips, n_trips / nullif(usual_trips, 0) AS lift
+FROM around JOIN demand ON began = onset + to_minutes(offset_minutes) GROUP BY 1
+"""
+
 HOURLY_DEMAND_AND_RAIN = f"""
 WITH demand AS (SELECT date_trunc('hour', pickup_datetime) AS hour_start, count(*) AS n_trips,
                        count(DISTINCT medallion) AS n_cabs, sum(passenger_count) AS passengers,

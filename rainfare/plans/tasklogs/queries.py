@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.plans.tasklogs import parsing, reports, tasks, timelines
+from rainfare.plans.tasklogs import hosts, parsing, reports, tasks, timelines
 from rainfare.sizing import spread
 from rainfare.sources.scratch import work_folder
 from rainfare.sources.tables import load_table
@@ -34,6 +34,11 @@ def job_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.job_bounds(task_lifecycle(spark, data_dir))
 
 
+def job_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each job's time went: launch, maps, and the shuffles and reduces that outlast them."""
+    return tasks.time_breakdown(_log(spark, data_dir))
+
+
 def reduce_task_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each reduce task's output bytes and when its shuffle and its work finished."""
     return reports.write_reduce_reports(_log(spark, data_dir), f"{work_folder(spark)}/reduces")
@@ -76,4 +81,9 @@ def reduce_output_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines on which attempts fail most, and the time lost there."""
-    return tasks.host_failures(_log(spark, data_dir))
+    return hosts.failures(_log(spark, data_dir))
+
+
+def host_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer than usual the attempts take that succeed on each machine."""
+    return hosts.slowdowns(_log(spark, data_dir))

@@ -61,6 +61,7 @@ ATTEMPTS = f"""
 SELECT job_id, attrs['TASK_ATTEMPT_ID'] AS attempt_id,
        arg_max(time_s, line_id) FILTER (field = 'start') AS start_s,
        arg_max(time_s, line_id) FILTER (field = 'finish') AS finish_s,
+       arg_max(kind, line_id) FILTER (field = 'finish') AS kind,
        arg_max(attrs, line_id) FILTER (field = 'finish') AS ending
 FROM ({LOGGED_TIMES}) WHERE map_contains(attrs, 'TASK_ATTEMPT_ID') GROUP BY 1, 2
 """
@@ -161,3 +162,25 @@ SELECT host, count(*) AS n_attempts, count(*) FILTER (status = 'FAILED') AS n_fa
 FROM (SELECT *, ending['HOSTNAME'] AS host, ending['TASK_STATUS'] AS status FROM ({ATTEMPTS}))
 WHERE host IS NOT NULL GROUP BY 1
 """
+
+HOST_SLOWDOWNS = f"""
+SELECT host, count(*) AS n_attempts, count(*) FILTER (seconds > 2 * usual) AS n_stragglers,
+       sum(seconds)::BIGINT AS busy_s, sum(usual) AS usual_s,
+       busy_s / nullif(usual_s, 0) AS slowdown
+FROM (SELECT ending['HOSTNAME'] AS host, finish_s - start_s AS seconds,
+             median(seconds::DOUBLE) OVER (PARTITION BY job_id, kind) AS usual
+      FROM ({ATTEMPTS})
+      WHERE ending['TASK_STATUS'] = 'SUCCESS' AND host IS NOT NULL AND seconds >= 0)
+GROUP BY 1
+"""
+
+JOB_TIME_BREAKDOWN = f"""
+WITH submitted AS (SELECT job_id, arg_max({_seconds("SUBMIT_TIME")}, line_id) AS submit_s
+                   FROM ({PARSED_LINES}) WHERE event = 'Job' GROUP BY 1)
+SELECT job_id, min(start_s) - submit_s AS launch_s,
+       max(finish_s) FILTER (kind = 'map') - min(start_s) AS map_s,
+       max(shuffle_s) - max(finish_s) FILTER (kind = 'map') AS shuffle_tail_s,
+       max(finish_s) FILTER (kind = 'reduce') - max(shuffle_s) AS reduce_tail_s,
+       max(finish_s) - submit_s AS total_s
+FROM ({TASK_LIFECYCLE}) LEFT JOIN submitted USING (job_id) GROUP BY job_id, submit_s
+"""

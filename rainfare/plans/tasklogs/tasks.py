@@ -1,4 +1,4 @@
-"""Tasks and attempts as the log leaves them, and summaries of them per job or host."""
+"""Tasks and attempts as the log leaves them, and summaries of them per job."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from rainfare.sources.scratch import materialize
 
 # The counter in which a task reports the size of its output.
 OUTPUT_BYTES_COUNTER = "File Systems.HDFS bytes written"
+STRAGGLER_FACTOR = 2
 _EXACT_SUM = "decimal(38,0)"
 
 
@@ -46,7 +47,9 @@ def attempts(log: DataFrame) -> DataFrame:
         .agg(
             _at_last("start_s", "start_s").alias("start_s"),
             _at_last("finish_s", "finish_s").alias("finish_s"),
+            _at_last("finish_s", "kind").alias("kind"),
             _at_last("finish_s", "host").alias("host"),
+            _at_last("finish_s", status.eqNullSafe("SUCCESS")).alias("succeeded"),
             _at_last("finish_s", status.eqNullSafe("FAILED")).alias("failed"),
             _at_last("finish_s", status.eqNullSafe("KILLED")).alias("killed"),
         )
@@ -71,6 +74,35 @@ def job_bounds(tasks: DataFrame) -> DataFrame:
     )
 
 
+def time_breakdown(log: DataFrame) -> DataFrame:
+    """Divide each job's time from submission to its end by the step that it was waiting for.
+
+    The steps end with the first start, the last map, the last shuffle and the last reduce. A step
+    is null if one of its bounds was never logged, as in a job without reduces.
+    """
+
+    def last_finish(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("finish_s")))
+
+    first_start, last_shuffle = F.min("start_s"), F.max("shuffle_s")
+    by_job = lifecycles(log).groupBy("job_id")
+    jobs = by_job.agg(
+        first_start.alias("start_s"),
+        F.max("finish_s").alias("end_s"),
+        (last_finish(MAP) - first_start).alias("map_s"),
+        (last_shuffle - last_finish(MAP)).alias("shuffle_tail_s"),
+        (last_finish(REDUCE) - last_shuffle).alias("reduce_tail_s"),
+    )
+    return jobs.join(submissions(log), "job_id", "left").select(
+        "job_id",
+        (F.col("start_s") - F.col("submit_s")).alias("launch_s"),
+        "map_s",
+        "shuffle_tail_s",
+        "reduce_tail_s",
+        (F.col("end_s") - F.col("submit_s")).alias("total_s"),
+    )
+
+
 def reduce_outputs(log: DataFrame) -> DataFrame:
     """The ``output_bytes`` that each reduce task last reported."""
     wanted = (F.col("task_type") == "REDUCE") & (F.col("counter_name") == OUTPUT_BYTES_COUNTER)
@@ -129,33 +161,23 @@ def counter_totals(log: DataFrame) -> DataFrame:
     )
 
 
-def stragglers(tasks: DataFrame, factor: float = 2) -> DataFrame:
-    """From :func:`lifecycles`, tasks slower than ``factor`` times their job's median by kind."""
+def with_usual_duration(runs: DataFrame, *keep: str) -> DataFrame:
+    """Finished tasks or attempts with ``duration_s`` and the ``median_s`` of their job and kind."""
     peers = ["job_id", "kind"]
     duration = (F.col("finish_s") - F.col("start_s")).alias("duration_s")
-    timed = materialize(tasks.select(*peers, "task_id", duration).filter(F.col("duration_s") >= 0))
-    medians = exact_median(timed, peers, "duration_s").select(*peers, "median")
-    is_slow = F.col("duration_s") > factor * F.col("median")
-    slow = lookup_join(timed, medians, peers, "inner", where=is_slow)
-    return slow.withColumnRenamed("median", "median_s")
+    timed = materialize(runs.select(*peers, *keep, duration).filter(F.col("duration_s") >= 0))
+    medians = exact_median(timed, peers, "duration_s")
+    return lookup_join(timed, medians.select(*peers, F.col("median").alias("median_s")), peers)
 
 
-def host_failures(log: DataFrame) -> DataFrame:
-    """Per host, the finished attempts, those that failed or were killed, and the seconds lost."""
-    seconds = F.greatest(F.col("finish_s") - F.col("start_s"), F.lit(0))
-    wasted = F.when(F.col("failed") | F.col("killed"), seconds).otherwise(0)
-    return (
-        attempts(log)
-        .dropna(subset="host")
-        .groupBy("host")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if("failed").alias("n_failed"),
-            F.count_if("killed").alias("n_killed"),
-            (F.count_if("failed") / F.count("*")).alias("failure_rate"),
-            F.sum(wasted).alias("wasted_s"),
-        )
-    )
+def is_straggler() -> Column:
+    """For rows of :func:`with_usual_duration`: whether one took unusually long."""
+    return F.col("duration_s") > STRAGGLER_FACTOR * F.col("median_s")
+
+
+def stragglers(tasks: DataFrame) -> DataFrame:
+    """From :func:`lifecycles`, the tasks that took unusually long for their job and kind."""
+    return with_usual_duration(tasks, "task_id").filter(is_straggler())
 
 
 def progress(tasks: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +19,7 @@ SCRATCH_URL = "spark.rainfare.scratchDatabaseUrl"
 ROW_ID = "row_id"
 """The surrogate key that written tables get, so that they can be read back in parallel."""
 
+_WRITE_ATTEMPTS = 3
 # Derby reports that it has dropped a database by raising an error with this state.
 _DERBY_DROPPED = "08006"
 
@@ -34,17 +35,44 @@ class Database:
     def read(self, table: str, split_by: str = ROW_ID) -> DataFrame:
         """Read a table in parallel, by ranges of the whole-numbered column ``split_by``."""
         column = self._quoted(split_by)
-        extent = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) extent"
-        low, high = self.spark.read.jdbc(self.url, extent).first()
+        low, high = self._totals(table, f"MIN({column}) AS low, MAX({column}) AS high")
         if low is None:
             return self.spark.read.jdbc(self.url, table)
         return self.spark.read.jdbc(self.url, table, split_by, low, high + 1, self.connections)
 
     def write(self, rows: DataFrame, table: str, mode: str = "errorifexists") -> None:
-        """Write a table, each task in one transaction."""
+        """Write a new table, or with ``mode="overwrite"`` replace one. ``rows`` are read twice.
+
+        Each task is one transaction. If its executor is lost between the commit and the report of
+        it, the repeated task adds its rows a second time; the table is then written afresh.
+        """
+        if mode not in ("errorifexists", "overwrite"):
+            raise ValueError(f"a table cannot be written exactly once in mode {mode!r}")
         options = {"numPartitions": str(self.connections), "batchsize": "10000"}
-        keyed = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
-        keyed.write.jdbc(self.url, table, mode, options)
+        keyed, expected = rows.withColumn(ROW_ID, F.monotonically_increasing_id()), rows.count()
+        for attempt in range(_WRITE_ATTEMPTS):
+            keyed.write.jdbc(self.url, table, "overwrite" if attempt else mode, options)
+            if self._totals(table, "COUNT(*) AS n") == (expected,):
+                return
+        raise RuntimeError(f"{table} does not hold the {expected} rows written to it")
+
+    @contextmanager
+    def temporary_table(self, label: str) -> Iterator[str]:
+        """A new table name for the ``with`` block. The table is dropped when the block ends."""
+        table = f"{label}_{uuid.uuid4().hex[:12]}"
+        self._execute(f"CREATE TABLE {table} (unused INTEGER)")
+        try:
+            yield table
+        finally:
+            self._execute(f"DROP TABLE {table}")
+
+    def _totals(self, table: str, aggregates: str) -> tuple:
+        query = f"(SELECT {aggregates} FROM {table}) totals"
+        return tuple(self.spark.read.jdbc(self.url, query).first())
+
+    def _execute(self, statement: str) -> None:
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def _quoted(self, column: str) -> str:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects

@@ -46,9 +46,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files that have the schema of the archive table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an archive table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_table(spark, table_path(data_dir, name), name)
 
 
 def load_trips_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

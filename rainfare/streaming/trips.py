@@ -13,8 +13,7 @@ from rainfare.operators.pruning import near_any
 from rainfare.operators.rows import tagged_union
 from rainfare.operators.sessions import slot, with_session_start
 from rainfare.operators.upsert import KeyedTable
-from rainfare.plans.enrichment import revisions
-from rainfare.plans.enrichment.matching import reading_minutes
+from rainfare.plans.enrichment.revisions import EnrichedTrips
 from rainfare.plans.feeds.quarantine import TRIP_TAG, WEATHER_TAG
 from rainfare.plans.rain.series import rain_series
 from rainfare.streaming.runtime import StreamJob
@@ -27,21 +26,15 @@ def join_with_readings(trips: DataFrame, readings: DataFrame, folder: str) -> St
     Spark's own outer join of streams needs a watermark and cannot revise a row. So both sides are
     kept as tables: new trips look up the readings, and new readings revise the trips they affect.
     """
-    spark = trips.sparkSession
-    schema = "minute bigint, reading_id bigint, rain double"
-    known = KeyedTable(spark, f"{folder}/readings", schema, ["minute"], order="reading_id")
-    table = revisions.enriched_table(spark, f"{folder}/table")
+    table = EnrichedTrips(trips.sparkSession, folder)
 
     def apply(batch: DataFrame, name: str) -> None:
-        new_trips = batch.filter(F.col("source") == TRIP_TAG)
-        delivered = batch.filter(F.col("source") == WEATHER_TAG)
-        new_readings = known.upsert(reading_minutes(delivered), name)
-        added = revisions.first_versions(new_trips, known.read())
-        table.upsert(added.unionByName(revisions.revised_versions(table, new_readings)), name)
+        is_trip = F.col("source") == TRIP_TAG
+        table.load(name, batch.filter(is_trip), batch.filter(~is_trip))
 
     def result() -> DataFrame:
         minute = from_epoch_minute("minute").alias("pickup_minute")
-        return table.read().select("trip_id", minute, "reading_id", "rain_x10")
+        return table.trips.read().select("trip_id", minute, "reading_id", "rain_x10")
 
     both = tagged_union(
         {

@@ -21,6 +21,9 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # A zone with clock changes, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # Many tiny queries want quick planning and compiling rather than fast code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

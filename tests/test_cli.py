@@ -5,8 +5,11 @@ import json
 import pytest
 
 from rainfare.cli import main
+from rainfare.plans.enrichment.revisions import EnrichedTrips
 from rainfare.sources.database import scratch_database
-from tests.support import archive, rows_of, table, visible_files
+from rainfare.streaming.jobs import JOBS
+from rainfare.streaming.sql import STREAM_JOIN_TRIPS_READINGS
+from tests.support import archive, assert_matches_sql, rows_of, table, visible_files
 
 
 @pytest.fixture
@@ -102,6 +105,24 @@ def test_trip_tables(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/by_cab")) == rows_of(spark.read.parquet(trips))
     run("upsert-trips", trips, tmp_path / "table", "first")
     assert [path.name for path in visible_files(tmp_path / "table")] == ["current", "set_aside"]
+    assert len(run("compact-trips", tmp_path / "table")["obsolete_folders"]) == 1
+
+
+def test_readings_may_follow_their_trips(spark, run, tmp_path):
+    data_dir = archive("sf0.001")
+    run("load-enriched", tmp_path, "monday", "--trips", f"{data_dir}/trips.parquet")
+    run("load-enriched", tmp_path, "tuesday", "--readings", f"{data_dir}/rain_readings.parquet")
+    expected = f"SELECT trip_id, reading_id, rain_x10 FROM ({STREAM_JOIN_TRIPS_READINGS})"
+    assert_matches_sql(EnrichedTrips(spark, str(tmp_path)).trips.read(), expected, data_dir)
+
+
+def test_following_an_archive(spark, run, tmp_path):
+    for text in ("rain rain", "no rain"):
+        documents = table(spark, "documents", [(1, text, "en")])
+        documents.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+        run("follow", "word-counts", tmp_path, tmp_path / "job")
+    counts = JOBS["word-counts"].following(spark, str(tmp_path), f"{tmp_path}/job").result()
+    assert rows_of(counts) == [("en", "no", 1), ("en", "rain", 3)]
 
 
 def test_page_views(spark, run):

@@ -11,6 +11,7 @@ from rainfare.operators.components import connected_components
 from rainfare.operators.regression import least_squares
 from rainfare.operators.walks import MAX_RANKED_NODES, walk_rank
 from rainfare.plans.places.queries import cell_flow_rank, pickup_hotspots
+from rainfare.session import overridden
 from tests.support import archive, assert_same_rows, rows_of, run_sql, table
 
 WEIGHTED_EDGES = "source int, target int, weight int"
@@ -31,14 +32,19 @@ def assert_ranks_close(found, expected):
     assert sum(abs(a[-1] - b[-1]) for a, b in zip(found, expected)) < 1e-10
 
 
-def test_components_of_a_long_chain_a_hub_and_loops(spark):
-    chain = Random(1).sample(range(400), 400)
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_components_of_a_long_chain_a_hub_and_loops(spark, batch_rows):
+    chain = Random(1).sample(range(900), 900)
     hub = [(1000, spoke) for spoke in range(1001, 1200)]
     edges = [*zip(chain, chain[1:]), *hub, *hub, (2000, 2001), (2001, 2000), (3000, 3000)]
+    Random(2).shuffle(edges)
+    # With one row per batch, a task sees only a small part of the graph at once.
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        labels = rows_of(connected_components(table(spark, "source int, target int", edges)))
     members = defaultdict(list)
-    for node, label in rows_of(connected_components(table(spark, "source int, target int", edges))):
+    for node, label in labels:
         members[label].append(node)
-    assert sorted(members.values()) == [list(range(400)), list(range(1000, 1200)), [2000, 2001]]
+    assert sorted(members.values()) == [list(range(900)), list(range(1000, 1200)), [2000, 2001]]
     assert all(label in nodes for label, nodes in members.items())
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rainfare.operators.intervals import count_active, count_overlaps, expand_intervals
 from rainfare.operators.joins import lookup_join
 from rainfare.operators.ordered import OrderedRows
+from rainfare.operators.pruning import near_any
 from rainfare.operators.ranges import even_splits, sample_splits, with_range
 from rainfare.operators.rows import last_per_key
 from rainfare.operators.sampling import stratified_sample
@@ -19,6 +20,7 @@ from rainfare.operators.series import join_as_of, join_surrounding, summarize_be
 from rainfare.operators.sessions import with_session_start
 from rainfare.operators.sorting import sort_into_files
 from rainfare.operators.statistics import exact_median, pearson
+from rainfare.session import overridden
 from tests.support import assert_same_rows, physical_plan, rows_of, table
 
 
@@ -30,6 +32,7 @@ def skewed_rows(count=300):
 
 
 SKEWED = "key string, id bigint, value bigint"
+UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def largest_partition(rows):
@@ -70,6 +73,12 @@ class TestLookupJoin:
         assert "Broadcast" not in physical_plan(joined)
         assert_same_rows(rows_of(joined), self.expected(how))
 
+    def test_a_large_lookup_divides_the_facts_of_a_hot_key(self, spark, no_broadcast):
+        facts = spark.range(0, 8000, 1, 8).withColumn("key", F.col("id") * 0)
+        with overridden(spark, UNMERGED_TASKS):
+            joined = lookup_join(facts, spark.range(5).toDF("key"), ["key"])
+            assert largest_partition(joined) <= 3000
+
 
 class TestRanges:
     @pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 7, 8, 100])
@@ -120,6 +129,35 @@ class TestOrderedRows:
         ]
 
 
+def test_a_window_over_a_hot_group_is_shared_among_tasks(spark, many_tasks):
+    rows = spark.range(30_000).withColumn("key", F.expr("if(id % 2 = 0, -1, id % 1001)"))
+    with overridden(spark, UNMERGED_TASKS):
+        numbered = OrderedRows.by_sampling(rows, "key", ["id"]).with_row_number("place")
+        assert largest_partition(numbered.filter("place > 0")) < 7000
+
+
+def test_small_groups_get_a_plain_window(spark, many_tasks):
+    rows = spark.range(30_000).withColumn("key", F.col("id") % 1001)
+    numbered = OrderedRows.by_sampling(rows, "key", ["id"]).with_row_number("place")
+    assert physical_plan(numbered).count("Exchange") == 1
+
+
+class TestPruning:
+    def kept(self, spark, points):
+        spans = spark.range(-500, 20_000).selectExpr("id AS low", "id + 2 AS high")
+        given = table(spark, "at bigint", [(point,) for point in points])
+        return {low for low, _ in spans.filter(near_any(given, 10, "low", "high", 1)).collect()}
+
+    def test_stray_points_keep_only_their_surroundings(self, spark):
+        assert self.kept(spark, [-7, None, 5000]) == {*range(-10, -5), *range(4997, 5002)}
+        assert self.kept(spark, [None]) == set()
+
+    @pytest.mark.parametrize("points", [[n * n for n in range(100)], range(0, 200_000, 10)])
+    def test_nothing_in_reach_is_lost_however_many_the_points(self, spark, points):
+        needed = {low for point in points for low in range(point - 3, min(point + 2, 20_000))}
+        assert needed <= self.kept(spark, points)
+
+
 @pytest.mark.parametrize("files", [1, 3, 8, 20])
 def test_sorting_shares_a_hot_group_among_tasks_but_not_among_files(spark, many_tasks, files):
     arranged = sort_into_files(table(spark, SKEWED, skewed_rows()), "key", ["id"], files)

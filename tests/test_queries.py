@@ -5,26 +5,35 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rainfare.catalog import named_queries
-from tests.support import archive, assert_matches_sql, stated_sql
+from tests.support import archive, assert_matches_sql, physical_plan, stated_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if stated_sql(query)}
 # On small tables a query spends its time being planned, on one core, so several run at once.
 AT_ONCE = 6
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def checks(request, spark, awkward_archive, empty_archive):
-    """The running comparisons for one archive. The awkward one is divided among many tasks."""
+    """The running comparisons for one archive, by query.
+
+    The awkward archive is treated as a large one: divided among many tasks and never broadcast.
+    """
     archives = {"sample": archive("sf0.001"), "awkward": awkward_archive, "empty": empty_archive}
-    data_dir = archives[request.param]
+    data_dir, as_if_large = archives[request.param], request.param == "awkward"
 
     def check(query):
-        assert_matches_sql(query(spark.newSession(), data_dir), stated_sql(query), data_dir)
-
-    calls = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    selected = [call["name"] for call in calls if call["checks"] == request.param]
+        session = spark.newSession()
+        if as_if_large:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = query(session, data_dir)
+        assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+        assert_matches_sql(result, stated_sql(query), data_dir)
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [case["name"] for case in cases if case["checks"] == request.param]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(AT_ONCE) as pool:
-        if request.param == "awkward":
+        if as_if_large:
             patch.setattr("rainfare.sizing.SMALLEST_TASK_BYTES", 1)
         yield {name: pool.submit(check, QUERIES[name]) for name in selected}
         pool.shutdown(cancel_futures=True)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rainfare.plans.counts import pages
 from rainfare.session import overridden
@@ -141,6 +142,26 @@ class TestDatabase:
             with pytest.raises(pages.CountMismatch):
                 pages.count_views_in_database(db, "hits", "totals", database.ROW_ID)
 
+    def test_rows_of_a_repeated_task_are_not_kept_twice(self, spark, monkeypatch):
+        write, repeats = DataFrameWriter.jdbc, ["append"]
+
+        def write_and_repeat_once(writer, url, name, mode, options):
+            write(writer, url, name, mode, options)
+            while repeats:
+                write(writer, url, name, repeats.pop(), options)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_once)
+        with database.scratch_database(spark) as db:
+            db.write(table(spark, "url string", [("/",), ("/",)]), "hits")
+            assert rows_of(db.read("hits"), "url") == [("/",), ("/",)]
+
+    def test_a_temporary_table_is_dropped(self, spark):
+        with database.scratch_database(spark) as db:
+            with db.temporary_table("hits") as name:
+                db.write(table(spark, "url string", [("/",)]), name, mode="overwrite")
+            with pytest.raises(Exception, match="does not exist"):
+                db.read(name)
+
     def test_a_cluster_needs_a_shared_database(self, spark, monkeypatch):
         monkeypatch.setattr(database, "runs_in_one_process", lambda _: False)
         with pytest.raises(RuntimeError, match=database.SCRATCH_URL):

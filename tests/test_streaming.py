@@ -2,39 +2,40 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from rainfare.operators.rejects import split_stored
 from rainfare.sources.tables import SCHEMAS, load_table
-from rainfare.streaming import counts, feeds, sql, trips
+from rainfare.streaming import counts, feeds, queries, sql, trips
+from rainfare.streaming.jobs import JOBS
 from rainfare.streaming.runtime import line_stream, parquet_stream, replay
 from tests import awkward
 from tests.support import arrow_table, assert_matches_sql, at, rows_of, stopping_at_commit, table
 
-# Each job with the tables that it streams, those that it reads whole, and its expected result.
-JOBS = [
-    (feeds.enrich_lines, ["trip_lines"], ["weather_lines"], sql.STREAM_ENRICH_TRIPS),
-    (feeds.distinct_lines, ["trip_lines"], [], sql.STREAM_DISTINCT_TRIPS),
-    (feeds.latest_readings, ["weather_lines"], [], sql.STREAM_LATEST_READING),
-    (trips.join_with_readings, ["trips", "rain_readings"], [], sql.STREAM_JOIN_TRIPS_READINGS),
-    (trips.sliding_demand, ["trips"], ["rain_readings"], sql.STREAM_SLIDING_DEMAND),
-    (trips.cab_sessions, ["trips"], [], sql.STREAM_CAB_SESSIONS),
-    (counts.job_progress, ["task_log"], [], sql.STREAM_JOB_PROGRESS),
-    (counts.page_views, ["page_hits"], [], sql.STREAM_PAGE_VIEWS),
-    (counts.word_counts, ["documents"], [], sql.STREAM_WORD_COUNT),
-]
+EXPECTED = {
+    "enriched-lines": sql.STREAM_ENRICH_TRIPS,
+    "distinct-lines": sql.STREAM_DISTINCT_TRIPS,
+    "latest-readings": sql.STREAM_LATEST_READING,
+    "enriched-trips": sql.STREAM_JOIN_TRIPS_READINGS,
+    "sliding-demand": sql.STREAM_SLIDING_DEMAND,
+    "cab-sessions": sql.STREAM_CAB_SESSIONS,
+    "job-progress": sql.STREAM_JOB_PROGRESS,
+    "page-views": sql.STREAM_PAGE_VIEWS,
+    "word-counts": sql.STREAM_WORD_COUNT,
+}
 
 
 def deliver(inbox: Path, name: str, rows) -> None:
-    folder = inbox / name
+    folder = inbox / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
     pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{len(os.listdir(folder))}.parquet")
 
 
 def stream(spark, inbox: Path, name: str):
-    return parquet_stream(spark, f"{inbox}/{name}", SCHEMAS[name], files_per_batch=1)
+    return parquet_stream(spark, f"{inbox}/{name}.parquet", SCHEMAS[name], files_per_batch=1)
 
 
 def forget_last_commit(folder: Path) -> None:
@@ -45,22 +46,26 @@ def forget_last_commit(folder: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    ("build", "streamed", "static", "expected"), JOBS, ids=[job[0].__name__ for job in JOBS]
-)
-def test_unordered_deliveries_with_repeated_batches(
-    spark, awkward_archive, tmp_path, build, streamed, static, expected
-):
+@pytest.mark.parametrize("job", JOBS)
+def test_unordered_deliveries_with_repeated_batches(spark, awkward_archive, tmp_path, job):
     rows = awkward.tables(seed=1)
+    for name in JOBS[job].static:
+        deliver(tmp_path, name, rows[name])
     for delivery in range(3):
         if delivery == 2:
             forget_last_commit(tmp_path / "job")
-        for name in streamed:
+        for name in JOBS[job].streamed:
             deliver(tmp_path, name, rows[name][delivery::3])
-        inputs = [stream(spark, tmp_path, name) for name in streamed]
-        inputs += [load_table(spark, awkward_archive, name) for name in static]
-        result = build(*inputs, f"{tmp_path}/job").catch_up()
-    assert_matches_sql(result, expected, awkward_archive)
+        result = JOBS[job].following(spark, str(tmp_path), f"{tmp_path}/job", 1).catch_up()
+    assert_matches_sql(result, EXPECTED[job], awkward_archive)
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_archive, tmp_path):
+    for part in range(7):
+        deliver(tmp_path, "trips", awkward.tables(seed=1)["trips"][part::7])
+    with patch.object(queries, "replay", side_effect=AssertionError("the table was copied")):
+        sessions = queries.stream_cab_sessions(spark, str(tmp_path))
+    assert_matches_sql(sessions, sql.STREAM_CAB_SESSIONS, awkward_archive)
 
 
 @pytest.mark.parametrize("after", [False, True])

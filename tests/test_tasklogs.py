@@ -74,6 +74,16 @@ def test_attributes_are_those_of_the_plain_pattern(spark):
     assert_same_rows(rows_of(parsed, "line_id", "attr_name", "attr_value"), expected)
 
 
+def test_chosen_attributes_are_those_of_the_plain_pattern(spark):
+    random = Random(5)
+    pieces = ["A", "B", " ", '"', "=", '="', '" ', 'A="', 'B="', "$1"]
+    rests = ["".join(random.choices(pieces, k=12)) for _ in range(5000)]
+    pairs = [dict(re.findall(r'([^=]+)="([^"]*)" *', rest)) for rest in rests]
+    expected = [(number, found.get("A"), found.get("B")) for number, found in enumerate(pairs)]
+    log = log_of(spark, [*(f"E {rest}" for rest in rests), "E", 'Ex A="1"'])
+    assert rows_of(parsing.event_lines(log, ["E"], a="A", b="B"), "line_id", "a", "b") == expected
+
+
 def test_counters_are_those_of_the_plain_pattern(spark):
     random = Random(6)
     texts = ["".join(random.choices(["a", "1", "2", ":", ",", " "], k=10)) for _ in range(3000)]
@@ -92,3 +102,8 @@ def test_megabytes_of_junk_are_parsed_whole(spark):
     junk = "x" * 3_000_000
     parsed = parsing.attribute_rows(log_of(spark, [f'Job {junk}=USER="last" {junk}']))
     assert rows_of(parsed, "attr_name", "attr_value") == [("USER", "last")]
+
+
+def test_a_line_may_hold_any_number_of_attributes(spark):
+    line = "Job " + " ".join(f'N{number % 7}="{number}"' for number in range(200_000))
+    assert rows_of(parsing.event_lines(log_of(spark, [line]), ["Job"], n="N2"), "n") == [("199999",)]

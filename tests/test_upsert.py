@@ -1,5 +1,6 @@
 """Stored tables under repeats, stops and many changes."""
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -7,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainfare.operators.upsert import KeyedTable
-from rainfare.plans.enrichment import revisions
-from rainfare.plans.enrichment.matching import reading_minutes
+from rainfare.plans.enrichment.revisions import EnrichedTrips
 from rainfare.plans.fleet.quality import IDENTITY, CurrentTrips
 from rainfare.session import overridden
 from rainfare.sources.tables import load_table
@@ -58,17 +58,31 @@ def test_folders_are_folded_together_without_changing_the_content(spark, stored)
     assert len(list(Path(stored.path).iterdir())) - len(stored.obsolete_folders()) <= 3
 
 
-def test_a_small_change_does_not_shuffle_a_large_table(spark, stored):
-    large = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS value")
-    stored.upsert(large, "large")
-    stored.upsert(table(spark, SCHEMA, [(None, -1), (7, -7), (-2, -2)]).coalesce(1), "small")
+@pytest.mark.parametrize(("order", "seventh"), [(None, -7), ("value", 7)])
+def test_a_small_change_does_not_shuffle_a_large_table(spark, stored, order, seventh):
+    stored = replace(stored, order=order)
+    stored.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS value"), "large")
+    stored.compact()
+    stored.upsert(table(spark, SCHEMA, [(None, 1), (7, -7), (-2, -2)]).coalesce(1), "small")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
         current = stored.read()
     assert "LeftAnti, BuildRight" in physical_plan(current)
-    expected = {key: key for key in range(1, 20_000)} | {None: -1, 7: -7, -2: -2}
+    expected = {key: key for key in range(1, 20_000)} | {None: 1, 7: seventh, -2: -2}
     assert_same_rows(rows_of(current), list(expected.items()))
 
 
+def test_a_compacted_table_is_a_plain_folder_of_current_rows(spark, stored):
+    stored = replace(stored, order="value")
+    stored.upsert(table(spark, SCHEMA, [(1, 5), (1, 9), (2, 3), (1, 7)]), "a")
+    assert rows_of(stored.read()) == [(1, 9), (2, 3)]
+    with stopping_at_commit(1):
+        stored.compact()
+    stored.compact()
+    assert "Exchange" not in physical_plan(stored.read())
+    (kept,) = set(map(str, Path(stored.path).iterdir())) - set(stored.obsolete_folders())
+    assert rows_of(spark.read.parquet(kept), "key", "value") == [(1, 9), (2, 3)]
+
+
 def test_a_change_name_cannot_leave_the_folder(spark, stored):
     with pytest.raises(ValueError):
         stored.upsert(table(spark, SCHEMA, []), "../elsewhere")
@@ -93,14 +107,16 @@ def test_only_a_higher_reading_revises_a_trip(spark, tmp_path):
     minutes = [at(f"2024-01-01 10:0{minute}") for minute in range(4)]
     trips = table(spark, "trip_id bigint, pickup_datetime timestamp_ntz", enumerate(minutes))
     punctual = table(spark, "rain_readings", [(5, minutes[0], 0.5), (6, minutes[1], 0.5)])
-    late = [(1, minutes[0], 0.1), (7, minutes[1], None), (2, minutes[2], 0.2)]
-    offered = reading_minutes(table(spark, "rain_readings", late))
-
-    stored = revisions.enriched_table(spark, str(tmp_path))
-    stored.upsert(revisions.first_versions(trips, reading_minutes(punctual)), "trips")
-    revised = revisions.revised_versions(stored, offered)
-    assert rows_of(revised, "trip_id") == [(1,), (2,)]
-    stored.upsert(revised, "late")
-    values = rows_of(stored.read(), "trip_id", "first_rain_x10", "rain_x10")
+    offers = [(1, minutes[0], 0.1), (7, minutes[1], None), (2, minutes[2], 0.2)]
+    late = table(spark, "rain_readings", offers)
+
+    def written_by(load):
+        return rows_of(spark.read.parquet(str(next(tmp_path.glob(f"trips/*-{load}")))), "trip_id")
+
+    stored = EnrichedTrips(spark, str(tmp_path))
+    stored.load("first", trips, punctual)
+    stored.load("late", readings=late)
+    stored.load("again", readings=late)
+    assert (written_by("late"), written_by("again")) == ([(1,), (2,)], [])
+    values = rows_of(stored.trips.read(), "trip_id", "first_rain_x10", "rain_x10")
     assert values == [(0, 5.0, 5.0), (1, 5.0, 0.0), (2, 0.0, 2.0), (3, 0.0, 0.0)]
-    assert revisions.revised_versions(stored, offered).isEmpty()
