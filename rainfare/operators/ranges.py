@@ -6,7 +6,7 @@ row's range is thus the same in every branch of a plan and every time a lost tas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from rainfare.functions.literals import array_literal
 Split = tuple
 """The values of the key columns at which a range begins."""
 
+Draw = Callable[[int], DataFrame]
+"""Gives about so many rows of a table, chosen at random."""
+
 SAMPLE_ROWS_PER_RANGE = 100
 SAMPLE_SEED = 17
 _MAX_SAMPLE_ROWS = 1_000_000
@@ -28,19 +31,19 @@ def sample_splits(
     ranges: int,
     *,
     sample_rows: int | None = None,
-    row_count: int | None = None,
+    draw: Draw | None = None,
 ) -> list[Split]:
     """Choose ``ranges - 1`` non-decreasing keys of ``rows`` that cut them into even ranges.
 
     About ``sample_rows`` keys are fetched, and never much more than a million. A frequent key
-    may repeat as a split; empty input gives no splits. Pass ``row_count`` if it is known, to
-    save a pass.
+    may repeat as a split; empty input gives no splits. Sampling takes a count and a scan, unless
+    ``draw`` offers a cheaper way.
     """
     if ranges < 2:
         return []
     wanted = min(sample_rows or ranges * SAMPLE_ROWS_PER_RANGE, _MAX_SAMPLE_ROWS)
-    total = rows.count() if row_count is None else row_count
-    sample = rows.select(*keys).sample(wanted / max(total, wanted), SAMPLE_SEED).toArrow()
+    drawn = draw(wanted) if draw else rows.sample(wanted / max(rows.count(), wanted), SAMPLE_SEED)
+    sample = drawn.select(*keys).toArrow()
     if not sample.num_rows:
         return []
     sample = sample.sort_by([(key, "ascending") for key in keys], null_placement="at_start")

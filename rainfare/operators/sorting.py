@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.literals import array_literal
-from rainfare.operators.ranges import Split, sample_splits, with_range
+from rainfare.operators.ranges import Draw, Split, sample_splits, with_range
 from rainfare.sizing import task_count
-from rainfare.sources.named_files import part_name
+from rainfare.sources.task_io import part_name
 
 _TASK = "_task"
 # Sampled keys per task; those in between show how large the group at a split is.
@@ -31,7 +31,7 @@ def sort_into_files(
     files: int,
     *,
     tasks: int | None = None,
-    row_count: int | None = None,
+    draw: Draw | None = None,
 ) -> DataFrame:
     """Sort by ``group`` and ``order`` and add ``file_name``, ready for ``write_named_files``.
 
@@ -43,11 +43,11 @@ def sort_into_files(
         raise ValueError(f"a sort needs at least one file, not {files}")
     keys = [group, *order]
     tasks_per_file = math.ceil((tasks or task_count(rows)) / files)
-    marks = sample_splits(rows, keys, files * tasks_per_file * _MARKS_PER_TASK, row_count=row_count)
+    marks = sample_splits(rows, keys, files * tasks_per_file * _MARKS_PER_TASK, draw=draw)
     splits, file_of_task = _align_with_groups(marks, tasks_per_file)
-    file_no = F.get(array_literal(file_of_task, "array<int>"), F.spark_partition_id())
+    names = array_literal([part_name(number) for number in file_of_task], "array<string>")
     in_order = partition_by_splits(rows, keys, splits).sortWithinPartitions(*keys)
-    return in_order.withColumn("file_name", part_name(file_no))
+    return in_order.withColumn("file_name", F.get(names, F.spark_partition_id()))
 
 
 def _align_with_groups(

@@ -68,6 +68,10 @@ class KeyedTable:
         rows = narrow(self._scan(live)) if narrow and live else self._scan(live)
         return (self._current(rows) if self._may_repeat_keys(live) else rows).drop(_VERSION)
 
+    def versions(self) -> DataFrame:
+        """The stored rows as they are, among them replaced ones that are not yet compacted away."""
+        return self._scan(self._live_folders()).drop(_VERSION)
+
     def upsert(self, rows: DataFrame, name: str) -> DataFrame:
         """Add or replace rows as the change ``name``, and return them as stored.
 

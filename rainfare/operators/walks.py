@@ -36,26 +36,28 @@ def walk_rank(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
         .groupBy("node")
         .agg(F.sum("leaving").alias("weight_out"), F.sum("arriving").alias("weight_in"))
     )
-    listed = nodes.limit(MAX_RANKED_NODES + 1).toArrow()
+    listed = nodes.limit(MAX_RANKED_NODES + 1).toArrow().sort_by("node")
     ids, weight_out = listed["node"].to_numpy(), listed["weight_out"].to_numpy()
     if not len(ids):
         return nodes.withColumn("score", F.lit(0.0))
     if ids.min() < 0 or ids.max() >= MAX_RANKED_NODES:
         raise ValueError(f"nodes must be numbered from 0 to {MAX_RANKED_NODES - 1}")
 
-    def by_node(values: np.ndarray, node: str) -> Column:
-        dense = np.bincount(ids, values)
-        return F.get(array_literal(dense.tolist(), "array<double>"), node)
+    places = array_literal(np.searchsorted(ids, range(ids.max() + 1)).tolist(), "array<int>")
+
+    def by_place(values: np.ndarray, place: Column | str) -> Column:
+        return F.get(array_literal(values.tolist(), "array<double>"), place)
 
     def step(scores: np.ndarray) -> np.ndarray:
-        carried = F.col("weight") * by_node(follow * scores / np.maximum(weight_out, 1), "source")
+        carried = F.col("weight") * by_place(follow * scores / np.maximum(weight_out, 1), "place")
         arrivals = dict(by_target.groupBy("target").agg(F.sum(carried)).collect())
         followed = np.array([arrivals.get(node, 0.0) for node in ids.tolist()])
         return followed + (1 - followed.sum()) / len(ids)
 
-    with cached(edges.repartition(task_count(edges), "target")) as by_target:
+    placed = materialize(edges.select(F.get(places, "source").alias("place"), "target", "weight"))
+    with cached(placed.repartition(task_count(placed), "target")) as by_target:
         scores = _fixed_point(step, np.full(len(ids), 1 / len(ids)), tolerance * (1 - follow))
-    return nodes.withColumn("score", by_node(scores, "node"))
+    return nodes.withColumn("score", by_place(scores, F.get(places, "node")))
 
 
 def _fixed_point(

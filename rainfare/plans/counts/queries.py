@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.plans.counts import pages, words
-from rainfare.sizing import spread
 from rainfare.sources.database import ROW_ID, scratch_database
 from rainfare.sources.scratch import work_folder, write_and_reread
 from rainfare.sources.tables import load_table
@@ -24,7 +23,7 @@ def word_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hits into a database, count them per URL into a second table, and verify it."""
-    hits = spread(load_table(spark, data_dir, "page_hits").select("url"))
+    hits = load_table(spark, data_dir, "page_hits").select("url")
     with (
         scratch_database(spark) as database,
         database.temporary_table("page_hits") as hits_table,

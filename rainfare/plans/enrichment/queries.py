@@ -88,7 +88,7 @@ def late_readings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table.load("on-time", trips, readings.filter(~is_late))
     table.load("late", readings=readings.filter(is_late))
     revised = (F.col("first_rain_x10") != F.col("rain_x10")).alias("revised")
-    return table.trips.read().select("trip_id", "first_rain_x10", "rain_x10", revised)
+    return table.read().select("trip_id", "first_rain_x10", "rain_x10", revised)
 
 
 def join_events_on_minute(spark: SparkSession, data_dir: str) -> DataFrame:

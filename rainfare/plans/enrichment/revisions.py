@@ -12,9 +12,13 @@ from rainfare.operators.joins import lookup_join
 from rainfare.operators.pruning import near_any
 from rainfare.operators.upsert import KeyedTable
 from rainfare.plans.enrichment.matching import rain_x10, reading_minutes, with_rain_x10
+from rainfare.sources.scratch import measured
 
 _READING = "minute bigint, reading_id bigint, rain double"
-_TRIP = "trip_id bigint, minute bigint, reading_id bigint, first_rain_x10 double, rain_x10 double"
+_TRIP = (
+    "trip_id bigint, minute bigint, reading_id bigint, first_rain_x10 double, rain_x10 double, "
+    "is_revision boolean"
+)
 
 
 class EnrichedTrips:
@@ -31,7 +35,7 @@ class EnrichedTrips:
     def load(
         self, name: str, trips: DataFrame | None = None, readings: DataFrame | None = None
     ) -> None:
-        """Add new trips, and revise just those stored ones whose reading a new one beats.
+        """Add trips not loaded before, and revise the stored ones whose reading a new one beats.
 
         After a stop, call it again with the same arguments; finished steps are skipped.
         """
@@ -43,10 +47,18 @@ class EnrichedTrips:
         if changes:
             self.trips.upsert(reduce(DataFrame.unionByName, changes), name)
 
+    def read(self) -> DataFrame:
+        """The current row of each trip. Only the trips of revised minutes are shuffled."""
+        stored = self.trips.versions()
+        revised = measured(stored.filter("is_revision").select("minute").distinct())
+        latest = self.trips.read(lambda rows: lookup_join(rows, revised, ["minute"], "left_semi"))
+        return lookup_join(stored, revised, ["minute"], "left_anti").unionByName(latest)
+
     def _first_versions(self, trips: DataFrame) -> DataFrame:
         timed = trips.select("trip_id", "pickup_datetime").dropna()
         enriched = with_rain_x10(timed, self.readings.read()).drop("pickup_datetime")
-        return enriched.withColumn("first_rain_x10", F.col("rain_x10"))
+        first = {"first_rain_x10": F.col("rain_x10"), "is_revision": F.lit(False)}
+        return enriched.withColumns(first)
 
     def _revised(self, per_minute: DataFrame) -> DataFrame:
         """Only a higher id wins, so offering the same readings again revises nothing."""
@@ -60,4 +72,5 @@ class EnrichedTrips:
         affected = self.trips.read(in_offered_minutes).withColumnRenamed("reading_id", "held_id")
         beaten = F.col("held_id").isNull() | (F.col("held_id") < F.col("reading_id"))
         revised = lookup_join(affected, per_minute, ["minute"], "inner", where=beaten)
-        return revised.select("trip_id", "minute", "reading_id", "first_rain_x10", rain_x10())
+        changed = {"rain_x10": rain_x10(), "is_revision": F.lit(True)}
+        return revised.withColumns(changed).drop("held_id", "rain")

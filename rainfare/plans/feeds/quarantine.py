@@ -14,7 +14,7 @@ TRIP_TAG = "T"
 WEATHER_TAG = "W"
 
 
-def judge_lines(
+def check_both_feeds(
     trip_lines: DataFrame, weather_lines: DataFrame, date_order: str = MONTH_FIRST
 ) -> DataFrame:
     """Every line of both feeds, unchanged, with its ``source`` and reject ``reason``."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.times import minute_ms
 from rainfare.operators.rejects import write_split
-from rainfare.plans.feeds.quarantine import judge_lines, trip_files
+from rainfare.plans.feeds.quarantine import check_both_feeds, trip_files
 from rainfare.plans.feeds.trips import type_trip_lines
 from rainfare.plans.feeds.weather import audit_date_order, check_weather_lines
 from rainfare.sizing import spread
@@ -45,10 +45,10 @@ def weather_date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both feeds' readable lines and rejects apart, and list the rejects with reasons."""
-    judged = judge_lines(
+    checked = check_both_feeds(
         load_table(spark, data_dir, "trip_lines"), load_table(spark, data_dir, "weather_lines")
     )
-    _, rejects = write_split(judged, f"{work_folder(spark)}/lines")
+    _, rejects = write_split(checked, f"{work_folder(spark)}/lines")
     return rejects
 
 

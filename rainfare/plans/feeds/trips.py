@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.text import parse_decimal, parse_integer, parse_timestamp, trim
@@ -24,18 +24,20 @@ def check_trip_lines(lines: DataFrame) -> DataFrame:
 
     Only the pickup decides whether a line is readable, so the other fields are not split out.
     """
-    line = F.col("trip_line")
-    through_pickup = F.substring_index(line, ",", _FIELDS_BEFORE_PICKUP + 1)
-    pickup_text = F.when(_reaches_pickup(line), F.substring_index(through_pickup, ",", -1))
-    trimmed = lines.withColumn("trip_line", trim(F.col("line_text")))
-    parsed = with_computed(
-        trimmed.withColumn("_pickup", pickup_text),
-        pickup_datetime=parse_timestamp(F.col("_pickup")),
+    line, head = F.col("trip_line"), F.col("_head")
+    reaches_pickup = F.substring_index(line, ",", _FIELDS_BEFORE_PICKUP) != line
+    # Most lines go on after the pickup, which settles the matter without counting commas again.
+    pickup_text = F.when((head != line) | reaches_pickup, F.substring_index(head, ",", -1))
+    cut = (
+        lines.withColumn("trip_line", trim(F.col("line_text")))
+        .withColumn("_head", F.substring_index(line, ",", _FIELDS_BEFORE_PICKUP + 1))
+        .withColumn("_pickup", pickup_text)
     )
+    parsed = with_computed(cut, pickup_datetime=parse_timestamp(F.col("_pickup")))
     unreadable = F.col("pickup_datetime").isNull()
     return with_reason(
-        parsed.drop("_pickup"),
-        too_few_fields=unreadable & ~_reaches_pickup(line),
+        parsed.drop("_head", "_pickup"),
+        too_few_fields=unreadable & ~reaches_pickup,
         bad_time=unreadable,
     )
 
@@ -51,7 +53,3 @@ def type_trip_lines(lines: DataFrame) -> DataFrame:
         if name != "pickup_datetime"
     }
     return split.withColumns(fields).select(*lines.columns, *TRIP_FIELDS, "reason")
-
-
-def _reaches_pickup(line: Column) -> Column:
-    return F.substring_index(line, ",", _FIELDS_BEFORE_PICKUP) != line

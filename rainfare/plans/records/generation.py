@@ -18,10 +18,10 @@ def generate(spark: SparkSession, count: int, tasks: int, seed: int = DEFAULT_SE
     it unique, filled up with the digest's digits.
     """
     digest = F.md5(F.concat_ws(":", F.lit(seed), "id")).alias("digest")
-    label = F.lpad(F.hex("id"), _ROW_ID_DIGITS, "0")
+    label = F.lpad(F.hex("id").cast("binary"), _ROW_ID_DIGITS, F.lit(b"0"))
     digested = spark.range(0, count, 1, tasks).select("id", digest)
     return digested.select(
         F.col("id").alias("row_id"),
         F.unhex(F.substring("digest", 1, 2 * STANDARD.key_length)).alias("rec_key"),
-        F.rpad(label, STANDARD.value_length, F.col("digest")).cast("binary").alias("rec_value"),
+        F.rpad(label, STANDARD.value_length, F.col("digest").cast("binary")).alias("rec_value"),
     )

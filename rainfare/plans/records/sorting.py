@@ -6,6 +6,7 @@ import logging
 import time
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -44,16 +45,16 @@ def sort_folder(
     Equal keys share a file. ``target`` must not exist, so the input can never be overwritten.
     """
     filesystem.require_new(spark, target)
-    records = read_records(spark, source, "row_no", layout=layout)
     size = filesystem.size_in_bytes(spark, source)
     # The place in the input tells identical records apart, so a flood of them can be divided.
+    read = partial(read_records, spark, source, "row_no", layout=layout)
     in_order = sort_into_files(
-        records,
+        read(),
         "rec_key",
         ["rec_value", "row_no"],
         files,
         tasks=tasks_for(spark, size),
-        row_count=size // (layout.key_length + layout.value_length),
+        draw=lambda count: read(share=count / max(count, size // layout.width)),
     )
     write_records(in_order, target, layout)
 

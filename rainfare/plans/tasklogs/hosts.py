@@ -1,4 +1,4 @@
-"""The machines that fail or slow down task attempts, judged across all jobs."""
+"""The machines that fail or slow down task attempts, across all jobs."""
 
 from __future__ import annotations
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark pads part file numbers to five digits; beyond that, names no longer sort in order.
 MAX_TASKS = 100_000
-SMALLEST_TASK_BYTES = 512 * 1024
+# Compressed, as estimates are; in memory this is about the megabyte that Spark itself aims for.
+SMALLEST_TASK_BYTES = 128 * 1024
 LARGEST_TASK_BYTES = 256 * 1024 * 1024
 # Spark makes no scan task smaller than this.
-_SPREAD_BYTES_PER_CORE = 4 * 1024 * 1024
+_SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
 # What the optimizer assumes for a source that does not report its size.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -49,15 +52,31 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a few small files among the cores before costly per-row work.
+    """Share rows among the cores before costly per-row work, if their scan would leave most idle.
 
-    Larger inputs already scan in parallel and are returned as they are.
+    That happens to a few small files and to Parquet files with few row groups. Other inputs
+    already scan in parallel and are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * estimated_bytes(rows) >= cores * _SPREAD_BYTES_PER_CORE:
+    if rows.isStreaming:
+        return rows
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    tasks = min(spark.sparkContext.defaultParallelism, task_count(rows))
+    if 2 * max(len(files), 1) > tasks:
         return rows
-    tasks = min(cores, task_count(rows))
-    return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
+    scans = sum(_scan_tasks(spark, uri) for uri in files)
+    return rows if 2 * scans > tasks else rows.repartition(tasks)
+
+
+def _scan_tasks(spark: SparkSession, uri: str) -> int:
+    """The most tasks that can share the reading of a file."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    splits = 1 + file.getLength() // _SMALLEST_SCAN_BYTES
+    if splits == 1 or not uri.endswith(".parquet"):
+        return splits
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return min(splits, reader.getRowGroups().size())
 
 
 def _optimized_plan(rows: DataFrame) -> JavaObject:

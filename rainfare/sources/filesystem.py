@@ -50,14 +50,6 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a place that is still free."""
-    require_new(spark, target)
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
 class OwnedFolder:
     """A folder that this process has just created, and therefore may remove."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.sources import filesystem
-from rainfare.sources.named_files import in_global_order, part_name, write_named_files
+from rainfare.sources.named_files import in_global_order, write_named_files
 from rainfare.sources.task_io import FixedWidthSource, RawBytes
 
 _COLUMN_TYPES = {
@@ -34,6 +34,11 @@ class Layout:
     key_length: int = 10
     value_length: int = 90
 
+    @property
+    def width(self) -> int:
+        """The length of a whole record."""
+        return self.key_length + self.value_length
+
 
 STANDARD = Layout()
 
@@ -44,6 +49,7 @@ def read_records(
     *extra_columns: str,
     layout: Layout = STANDARD,
     split_bytes: int | None = None,
+    share: float = 1.0,
 ) -> DataFrame:
     """Read ``rec_key`` and ``rec_value`` from a file, or a folder whose files follow by name.
 
@@ -53,13 +59,17 @@ def read_records(
     * ``file_name`` and ``file_no``, the file's place from 0;
     * ``record_no`` and ``row_no``, the record's place from 1 in its file and in the folder;
     * ``previous_key``, the key of the record before it in the folder, null for the first.
+
+    A ``share`` below 1 gives a random sample, which costs only the reading of the sampled records.
     """
+    if share < 1 and "previous_key" in extra_columns:
+        raise ValueError("the records of a sample have no previous_key")
     if spark not in _registered:
         spark.dataSource.register(FixedWidthSource)
         _registered.add(spark)
     if split_bytes is None:
         per_core = filesystem.size_in_bytes(spark, path) // spark.sparkContext.defaultParallelism
-        split_bytes = min(per_core + _MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES)
+        split_bytes = min(per_core + _MIN_SPLIT_BYTES, int(_MAX_SPLIT_BYTES / share))
     columns = ("rec_key", "rec_value", *extra_columns)
     return (
         spark.read.format(FixedWidthSource.name())
@@ -67,6 +77,7 @@ def read_records(
         .option("keyLength", layout.key_length)
         .option("valueLength", layout.value_length)
         .option("splitBytes", split_bytes)
+        .option("share", share)
         .load(filesystem.to_uri(spark, path))
     )
 
@@ -76,9 +87,8 @@ def write_records(records: DataFrame, folder: str, layout: Layout = STANDARD) ->
 
     The files are those named by ``file_name`` if there is such a column, else one per partition.
     """
-    if "file_name" not in records.columns:
-        records = records.withColumn("file_name", part_name(F.spark_partition_id()))
-    write_named_files(records.select("file_name", _record_bytes(layout)), folder, RawBytes)
+    name = ["file_name"] if "file_name" in records.columns else []
+    write_named_files(records.select(*name, _record_bytes(layout)), folder, RawBytes)
 
 
 def restore_record_files(shards: DataFrame, folder: str, layout: Layout = STANDARD) -> None:

@@ -12,13 +12,8 @@ from rainfare.sources import filesystem
 from rainfare.sources.task_io import FileFormat, PieceWriter
 
 
-def part_name(number: Column) -> Column:
-    """A file name that sorts as its number does."""
-    return F.concat(F.lit("part-"), F.lpad(number.cast("string"), 7, "0"))
-
-
 def part_number(name: Column) -> Column:
-    """The number in a :func:`part_name`."""
+    """The number in the name of a part file."""
     return F.substring_index(name, "-", -1).cast("int")
 
 
@@ -26,7 +21,9 @@ def write_named_files(rows: DataFrame, folder: str, file_format: FileFormat) ->
     """Write each row into the file named by its ``file_name``, inside the new ``folder``.
 
     Within a partition a file's rows must be adjacent and in order; across partitions they follow
-    the partitions' order. Every task writes its rows as pieces. A piece that is a whole file is
+    the partitions' order. Without that column, each partition becomes a numbered part file.
+
+    Every task writes its rows as pieces, at most one per file. A piece that is a whole file is
     moved into place, and the pieces of a larger file are first copied end to end. So no task
     sorts or holds more than its share, and only pieces of tasks that succeeded are used.
     """

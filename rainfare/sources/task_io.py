@@ -34,6 +34,11 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def part_name(number: int) -> str:
+    """A file name that sorts as its number does."""
+    return f"part-{number:07d}"
+
+
 class RawBytes:
     """A file format: the values of one binary column, back to back."""
 
@@ -92,7 +97,7 @@ class PieceWriter:
         """Write each run of rows with one ``file_name`` as a piece, and describe the pieces."""
         system, staging = open_folder(self.staging)
         task, written = TaskContext.get().partitionId(), []
-        for name, runs in groupby(_runs_by_file(batches), key=lambda run: run[0]):
+        for name, runs in groupby(_runs_by_file(batches, part_name(task)), key=lambda run: run[0]):
             if not name or "/" in name or name.startswith(_HIDDEN):
                 raise ValueError(f"{name!r} is not the name of a plain, visible file")
             piece = self._write(system, staging, (batch for _, batch in runs))
@@ -124,8 +129,13 @@ class PieceWriter:
                 yield from self.file_format.read(source)
 
 
-def _runs_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _runs_by_file(
+    batches: Iterable[pa.RecordBatch], default_name: str
+) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
+        if "file_name" not in batch.column_names:
+            yield default_name, batch
+            continue
         runs = pc.run_end_encode(batch["file_name"])
         content, ends = batch.drop_columns("file_name"), runs.run_ends.to_pylist()
         for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
@@ -143,6 +153,10 @@ class RecordRange:
     previous: tuple[str, int] | None
 
 
+_Fetched = tuple[np.ndarray, bytes]
+"""The indexes of some records in their file, and their bytes."""
+
+
 class FixedWidthSource(DataSource):
     """Reads a file or flat folder of fixed-length records; see ``fixed_width.read_records``."""
 
@@ -152,18 +166,23 @@ class FixedWidthSource(DataSource):
 
     def reader(self, schema: StructType) -> FixedWidthReader:
         lengths = (int(self.options[name]) for name in ("keyLength", "valueLength", "splitBytes"))
-        return FixedWidthReader(self.options["path"], schema.fieldNames(), *lengths)
+        share = float(self.options["share"])
+        return FixedWidthReader(self.options["path"], schema.fieldNames(), *lengths, share)
 
 
 @dataclass
 class FixedWidthReader(DataSourceReader):
-    """Gives each task about ``split_bytes`` of whole records and hands them over as Arrow."""
+    """Gives each task about ``split_bytes`` of whole records and hands them over as Arrow.
+
+    If ``share`` is below 1, it seeks to that share of the records, at random, and skips the rest.
+    """
 
     uri: str
     columns: list[str]
     key_length: int
     value_length: int
     split_bytes: int
+    share: float
 
     @property
     def width(self) -> int:
@@ -186,17 +205,28 @@ class FixedWidthReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         system, _ = open_folder(self.uri)
-        per_batch = max(1, _BUFFER_BYTES // self.width)
+        fetch = self._fetch_all if self.share >= 1 else self._fetch_sample
         for part in partition.value:
             last_key = self._key_before(system, part)
             with system.open_input_file(part.path) as source:
-                for start in part.records[::per_batch]:
-                    count = min(per_batch, part.records.stop - start)
-                    data = source.read_at(count * self.width, start * self.width)
-                    records = np.frombuffer(data, np.uint8).reshape(count, self.width)
-                    yield self._batch(part, start, records, last_key)
+                for indexes, data in fetch(source, part):
+                    records = np.frombuffer(data, np.uint8).reshape(len(indexes), self.width)
+                    yield self._batch(part, indexes + 1, records, last_key)
                     last_key = records[-1, : self.key_length].tobytes()
 
+    def _fetch_all(self, source: pa.NativeFile, part: RecordRange) -> Iterator[_Fetched]:
+        per_batch = max(1, _BUFFER_BYTES // self.width)
+        for start in part.records[::per_batch]:
+            indexes = np.arange(start, min(start + per_batch, part.records.stop))
+            yield indexes, source.read_at(len(indexes) * self.width, start * self.width)
+
+    def _fetch_sample(self, source: pa.NativeFile, part: RecordRange) -> Iterator[_Fetched]:
+        random, count = np.random.default_rng([part.file_no, part.records.start]), len(part.records)
+        if drawn := random.binomial(count, self.share):
+            indexes = part.records.start + np.sort(random.choice(count, drawn, replace=False))
+            offsets = (indexes * self.width).tolist()
+            yield indexes, b"".join(source.read_at(self.width, offset) for offset in offsets)
+
     def _record_counts(self) -> Iterator[tuple[str, int]]:
         system, path = open_folder(self.uri)
         files = [system.get_file_info(path)]
@@ -216,10 +246,9 @@ class FixedWidthReader(DataSourceReader):
             return source.read_at(self.key_length, record * self.width)
 
     def _batch(
-        self, part: RecordRange, start: int, records: np.ndarray, last_key: bytes | None
+        self, part: RecordRange, places: np.ndarray, records: np.ndarray, last_key: bytes | None
     ) -> pa.RecordBatch:
         keys = _binary_array(records[:, : self.key_length])
-        places = np.arange(start + 1, start + 1 + len(records), dtype=np.int64)
         available = {
             "rec_key": lambda: keys,
             "rec_value": lambda: _binary_array(records[:, self.key_length :]),

@@ -37,14 +37,13 @@ def input_order(lines: DataFrame) -> tuple[str, ...]:
 
 def line_columns() -> list[Column]:
     """``file_name`` and ``line_text`` of a batch or streaming text source."""
-    return [_file_name("_metadata.file_path"), F.col("value").alias("line_text")]
+    return [_file_name(F.col("_metadata.file_name")), F.col("value").alias("line_text")]
 
 
-def _file_name(uri: str) -> Column:
-    name = F.substring_index(uri, "/", -1)
+def _file_name(encoded: Column) -> Column:
     # Spark percent-encodes the name but leaves plus signs, which url_decode takes for spaces.
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
 
 
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +66,7 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(
             "n",
             "first_seq",
-            _file_name("file_path"),
+            _file_name(F.substring_index("file_path", "/", -1)),
             shift(Window.partitionBy("file_path").orderBy("block_start")).alias("in_file"),
             shift(Window.orderBy(*block)).alias("overall"),
         )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from rainfare.session import defaulted
-from rainfare.sizing import task_count
+from rainfare.sizing import spread, task_count
 from rainfare.sources import filesystem
 from rainfare.sources.text_files import line_columns
 
@@ -89,7 +89,7 @@ def replay_folder(
 def replay(rows: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Deliver rows to the new folder ``inbox`` and stream them from there in ``batches``."""
     per_file = max(1, math.ceil(rows.count() / (batches * task_count(rows))))
-    rows.write.option("maxRecordsPerFile", per_file).parquet(inbox)
+    spread(rows).write.option("maxRecordsPerFile", per_file).parquet(inbox)
     return replay_folder(rows.sparkSession, inbox, rows.schema, batches)
 
 

@@ -113,7 +113,7 @@ def test_readings_may_follow_their_trips(spark, run, tmp_path):
     run("load-enriched", tmp_path, "monday", "--trips", f"{data_dir}/trips.parquet")
     run("load-enriched", tmp_path, "tuesday", "--readings", f"{data_dir}/rain_readings.parquet")
     expected = f"SELECT trip_id, reading_id, rain_x10 FROM ({STREAM_JOIN_TRIPS_READINGS})"
-    assert_matches_sql(EnrichedTrips(spark, str(tmp_path)).trips.read(), expected, data_dir)
+    assert_matches_sql(EnrichedTrips(spark, str(tmp_path)).read(), expected, data_dir)
 
 
 def test_following_an_archive(spark, run, tmp_path):

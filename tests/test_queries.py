@@ -30,7 +30,8 @@ def checks(request, spark, awkward_archive, empty_archive):
         assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
         assert_matches_sql(result, stated_sql(query), data_dir)
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    tests = request.session.items
+    cases = [test.callspec.params for test in tests if test.module is request.module]
     selected = [case["name"] for case in cases if case["checks"] == request.param]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(AT_ONCE) as pool:
         if as_if_large:

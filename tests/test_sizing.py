@@ -1,5 +1,9 @@
 """How many tasks the work is divided into."""
 
+from random import Random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rainfare.sizing import MAX_TASKS, estimated_bytes, spread, task_count, tasks_for
@@ -26,3 +30,13 @@ def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark, many_tasks):
     small, large = load_table(spark, archive("sf0.001"), "task_log"), spark.range(10**12)
     assert spread(small).rdd.getNumPartitions() == min(8, spark.sparkContext.defaultParallelism)
     assert spread(large) is large
+
+
+@pytest.mark.parametrize(("group_rows", "shuffled"), [(30_000, True), (1000, False)])
+def test_a_large_file_is_shuffled_only_if_its_row_groups_are_few(
+    spark, tmp_path, group_rows, shuffled
+):
+    path, noise = f"{tmp_path}/a b.parquet", Random(1)
+    pq.write_table(pa.table({"x": [noise.randbytes(700) for _ in range(30_000)]}), path, group_rows)
+    rows = spark.read.parquet(path)
+    assert (spread(rows) is not rows) == (shuffled and spark.sparkContext.defaultParallelism > 1)

@@ -106,4 +106,5 @@ def test_megabytes_of_junk_are_parsed_whole(spark):
 
 def test_a_line_may_hold_any_number_of_attributes(spark):
     line = "Job " + " ".join(f'N{number % 7}="{number}"' for number in range(200_000))
-    assert rows_of(parsing.event_lines(log_of(spark, [line]), ["Job"], n="N2"), "n") == [("199999",)]
+    parsed = parsing.event_lines(log_of(spark, [line]), ["Job"], last="N2")
+    assert rows_of(parsed, "last") == [("199999",)]
