@@ -210,6 +210,12 @@ def follow(spark: SparkSession, job: str, data_dir: str, folder: str, *, every:
     JOBS[job].following(spark, data_dir, folder).start(every).awaitTermination()
 
 
+@command
+def snapshot(spark: SparkSession, job: str, data_dir: str, folder: str, output: str) -> None:
+    """Write the present result of a followed job as a plain Parquet table."""
+    JOBS[job].following(spark, data_dir, folder).result().write.parquet(output)
+
+
 @command
 def query(spark: SparkSession, query_name: str, data_dir: str, output: str = "") -> None:
     """Run a named query on the archive; write the result as Parquet, or show its first rows."""

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import UTC, epoch_minute, to_wall_clock
+from rainfare.operators.ranges import sample_splits
 from rainfare.operators.rows import last_per_key
-from rainfare.sizing import estimated_bytes, fits_broadcast, task_count
+from rainfare.sizing import estimated_bytes, fits_broadcast, likely_bytes, task_count
 from rainfare.sources.scratch import measured
 
-_MIN_SALTS = 8
+# Copies of a lookup are cheap while they add no more than this share to the shuffle.
+_CHEAP_COPIES = 0.125
+_SHARES_PER_TASK = 4
+# A stream can be neither measured nor sampled beforehand.
+_MAX_STREAM_SALTS = 8
 
 
 def lookup_join(
@@ -26,7 +32,8 @@ def lookup_join(
 
     The lookup is broadcast only if it is within the session's broadcast threshold, by estimate
     or else by its measured size; the facts then stay where they are. A larger lookup is joined
-    on a salted key, which divides the facts of a hot key among tasks.
+    on a salted key, which divides the facts of a hot key among tasks. If copying all of it for
+    each salt would be costly, only the keys that are frequent in a sample of the facts are salted.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``where`` is a further
     condition on the pair. Apart from ``keys``, the two sides must not share column names.
@@ -35,14 +42,24 @@ def lookup_join(
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
 
-    # Beyond the minimum, copy the lookup only while that adds little to the shuffle.
-    salts = _MIN_SALTS
-    if not facts.isStreaming:
-        affordable = estimated_bytes(facts) // (_MIN_SALTS * max(1, estimated_bytes(lookup)))
-        salts = max(salts, min(affordable, task_count(facts)))
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
+    salts, is_salted = task_count(facts), F.lit(True)
+    if facts.isStreaming:
+        salts = min(salts, _MAX_STREAM_SALTS)
+    elif salts * estimated_bytes(lookup) > _CHEAP_COPIES * (likely_bytes(facts) or 0):
+        is_salted = _is_frequent(facts, keys, _SHARES_PER_TASK * salts)
+    salt = F.when(is_salted, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_salted, salts - 1).otherwise(0))
+    copies = lookup.withColumn("_salt", F.explode(every_salt))
+    joined = _join(facts.withColumn("_salt", salt), copies, [*keys, "_salt"], how, where)
+    return joined.drop("_salt")
+
+
+def _is_frequent(facts: DataFrame, keys: Sequence[str], shares: int) -> Column:
+    """A test for the keys that, by a sample, fill more than one of so many equal ``shares``."""
+    # Equal keys must hash alike on both sides of a join, even if their types differ.
+    digest = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    splits = sample_splits(facts.select(digest.alias("digest")), ["digest"], shares)
+    return digest.isin([value for (value,), count in Counter(splits).items() if count > 1])
 
 
 def _join(

@@ -58,7 +58,9 @@ def _align_with_groups(
     for group, numbered in groupby(enumerate(marks, start=1), key=lambda item: item[1][0]):
         own = dict(numbered)
         inside = [mark for number, mark in own.items() if number % _MARKS_PER_TASK == 0]
-        begins_file = any(number % (_MARKS_PER_TASK * tasks_per_file) == 0 for number in own)
+        is_due = any(number % (_MARKS_PER_TASK * tasks_per_file) == 0 for number in own)
+        # Perhaps nothing comes before the first mark's group, and no file may be left empty.
+        begins_file = is_due and 1 not in own
         if begins_file:
             start = (group, *[None] * (len(inside[0]) - 1))
             inside = [start, *inside] if len(own) > 1 else [start]

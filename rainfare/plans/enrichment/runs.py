@@ -21,7 +21,7 @@ from rainfare.operators.rows import last_per_key, tagged_union
 from rainfare.operators.sorting import partition_by_splits
 from rainfare.plans.enrichment.matching import gauge_minutes, with_rain_x10
 from rainfare.plans.feeds.quarantine import TRIP_TAG, WEATHER_TAG
-from rainfare.plans.feeds.trips import check_trip_lines
+from rainfare.plans.feeds.trips import check_trip_lines, known_pickup
 from rainfare.plans.feeds.weather import MONTH_FIRST, check_weather_lines
 from rainfare.session import concurrently
 from rainfare.sizing import estimated_bytes, tasks_for
@@ -31,7 +31,8 @@ from rainfare.sources.text_files import INPUT_ORDER, scan_lines, scan_numbered_l
 
 # An enriched line is the trip line, a tab, a comma and the value.
 SEPARATOR = "\t,"
-_REJECTS = "_rejects"
+# The underscore hides the rejects from readers of the run.
+_REJECTS = "_rejects/lines"
 _REJECT_COLUMNS = ("source", "file_name", "reason", "line_text")
 _TYPICAL_LINE_BYTES = 170
 
@@ -121,7 +122,7 @@ def _write_run(
 def read_rejects(spark: SparkSession, run: str) -> DataFrame:
     """The lines that a run could not read, each with its feed, file and reason."""
     schema = ", ".join(f"{name} string" for name in _REJECT_COLUMNS)
-    return spark.read.schema(schema).json(f"{run}/{_REJECTS}/*.json")
+    return spark.read.schema(schema).json(f"{run}/{_REJECTS}")
 
 
 def read_run(spark: SparkSession, run: str, numbered: bool = True) -> DataFrame:
@@ -130,9 +131,12 @@ def read_run(spark: SparkSession, run: str, numbered: bool = True) -> DataFrame:
     value = F.substring_index("line_text", SEPARATOR, -1)
     trip_bytes = F.octet_length("line_text") - F.octet_length(value) - len(SEPARATOR)
     trip = F.substring(F.col("line_text").cast("binary"), 1, trip_bytes).cast("string")
-    split = lines.withColumns({"line_text": trip, "rain_x10": value.cast("double")})
-    place = ["row_no"] if numbered else []
-    return check_trip_lines(split).select(*place, "trip_line", "pickup_datetime", "rain_x10")
+    return lines.withColumn("trip_line", trip).select(
+        *(["row_no"] if numbered else []),
+        "trip_line",
+        known_pickup("trip_line").alias("pickup_datetime"),
+        value.cast("double").alias("rain_x10"),
+    )
 
 
 def compare_runs(spark: SparkSession, first: str, second: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.text import parse_decimal, parse_integer, parse_timestamp, trim
@@ -53,3 +53,9 @@ def type_trip_lines(lines: DataFrame) -> DataFrame:
         if name != "pickup_datetime"
     }
     return split.withColumns(fields).select(*lines.columns, *TRIP_FIELDS, "reason")
+
+
+def known_pickup(trip_line: str) -> Column:
+    """The pickup of a trimmed line that has already been found readable."""
+    head = F.substring_index(trip_line, ",", _FIELDS_BEFORE_PICKUP + 1)
+    return F.substring_index(head, ",", -1).cast("timestamp_ntz")

@@ -16,6 +16,7 @@ DATE_ORDERS = (MONTH_FIRST, DAY_FIRST)
 # The zones that a gauge may name, and how many hours each is behind UTC.
 _HOURS_BEHIND_UTC = {"GMT": 0, "UTC": 0, "EST": 5, "EDT": 4}
 _TIME = rf"\A\d\d?-\d\d?-(?!0000)\d{{4}} \d\d?:\d\d (?:{'|'.join(_HOURS_BEHIND_UTC)})\z"
+_LAST_COMMAS = r"(?<!,),++\z"
 
 
 def check_weather_lines(lines: DataFrame, date_order: str = MONTH_FIRST) -> DataFrame:
@@ -63,10 +64,9 @@ def audit_date_order(lines: DataFrame) -> DataFrame:
 def _split(lines: DataFrame) -> DataFrame:
     """Add a line's ``_fields`` and, if the first is shaped like a time, its parts as ``_time``."""
     unquoted = F.replace("line_text", F.lit('"'))
+    split = lines.withColumn("_fields", F.split(F.regexp_replace(unquoted, _LAST_COMMAS, ""), ","))
     time = F.get("_fields", 0)
-    return lines.withColumn("_fields", F.split(F.rtrim(unquoted, F.lit(",")), ",")).withColumn(
-        "_time", F.when(time.rlike(_TIME), F.split(time, "[- :]"))
-    )
+    return split.withColumn("_time", F.when(time.rlike(_TIME), F.split(time, "[- :]")))
 
 
 def _utc_time(date_order: str) -> Column:

@@ -23,6 +23,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return _size(_optimized_plan(rows))
 
 
+def likely_bytes(rows: DataFrame) -> int | None:
+    """The estimate, but no more than is scanned: Spark takes a join for the product of its sides.
+
+    Streams and sources that do not report their size give ``None``.
+    """
+    if rows.isStreaming:
+        return None
+    plan = _optimized_plan(rows)
+    inputs = plan.collectLeaves()
+    scanned = sum(_size(inputs.apply(place)) for place in range(inputs.size()))
+    return min(scanned, _size(plan)) if scanned < _UNKNOWN_BYTES else None
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -41,14 +54,9 @@ def tasks_for(spark: SparkSession, size: int) -> int:
 
 
 def task_count(rows: DataFrame) -> int:
-    """:func:`tasks_for` the size of ``rows``, taking a join to be no larger than its inputs."""
-    if not rows.isStreaming:
-        plan = _optimized_plan(rows)
-        inputs = plan.collectLeaves()
-        scanned = sum(_size(inputs.apply(place)) for place in range(inputs.size()))
-        if scanned < _UNKNOWN_BYTES:
-            return tasks_for(rows.sparkSession, min(scanned, _size(plan)))
-    return shuffle_partitions(rows.sparkSession)
+    """:func:`tasks_for` the likely size of ``rows``; the session's count if that is unknown."""
+    spark, size = rows.sparkSession, likely_bytes(rows)
+    return shuffle_partitions(spark) if size is None else tasks_for(spark, size)
 
 
 def spread(rows: DataFrame) -> DataFrame:

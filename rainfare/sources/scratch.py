@@ -6,6 +6,9 @@ What is kept here does not live on any executor, so losing one loses none of it.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,8 @@ from rainfare.sources.filesystem import OwnedFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -29,12 +34,29 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application ends, as lazy results may read it."""
-    folder = temporary_folder(spark)
-    folder.remove_on_exit()
+    """A new, empty folder that lazy results may read.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    """
+    folder, scope = temporary_folder(spark), _scope.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the work folders that this thread makes in the block, as a long session must.
+
+    DataFrames built inside the block must not be used after it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def temporary_folder(spark: SparkSession) -> OwnedFolder:
     """A new, empty folder for a ``with`` block, removed when the block ends."""
     return OwnedFolder(spark, shared_root(spark), "rainfare")

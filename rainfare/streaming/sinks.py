@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from rainfare.operators.rows import cached
 from rainfare.operators.upsert import KeyedTable
+from rainfare.sources.scratch import scratch_scope
 from rainfare.streaming.runtime import StreamJob
 
 
@@ -30,7 +31,7 @@ def apply_batches(
     """
 
     def apply_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with scratch_scope(), cached(batch):
             apply(batch, _change_name(number))
 
     return StreamJob(rows.sparkSession, folder, rows.writeStream.foreachBatch(apply_cached), result)

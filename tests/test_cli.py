@@ -7,7 +7,6 @@ import pytest
 from rainfare.cli import main
 from rainfare.plans.enrichment.revisions import EnrichedTrips
 from rainfare.sources.database import scratch_database
-from rainfare.streaming.jobs import JOBS
 from rainfare.streaming.sql import STREAM_JOIN_TRIPS_READINGS
 from tests.support import archive, assert_matches_sql, rows_of, table, visible_files
 
@@ -121,7 +120,8 @@ def test_following_an_archive(spark, run, tmp_path):
         documents = table(spark, "documents", [(1, text, "en")])
         documents.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
         run("follow", "word-counts", tmp_path, tmp_path / "job")
-    counts = JOBS["word-counts"].following(spark, str(tmp_path), f"{tmp_path}/job").result()
+    run("snapshot", "word-counts", tmp_path, tmp_path / "job", tmp_path / "counts")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
     assert rows_of(counts) == [("en", "no", 1), ("en", "rain", 3)]
 
 

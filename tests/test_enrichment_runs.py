@@ -74,6 +74,14 @@ def test_the_wall_clock_in_utc_matches_like_the_instant(spark, feeds, tmp_path):
     assert wet_trips(runs.enrich_by_wall_clock(feeds, root, "America/New_York")) == {"local": "0.5"}
 
 
+def test_text_keys_put_the_twelfth_before_the_fifth(spark, feeds, tmp_path):
+    lines = {day: f"M,H,V,1,N,2013-01-{day:02} 18:00:00" for day in (1, 5, 6, 7, 12)}
+    (tmp_path / "days.csv").write_text("\n".join(lines.values()))
+    days = runs.Feeds.scan(spark, f"{tmp_path}/days.csv", f"{tmp_path}/rain.csv")
+    run = runs.enrich_by_wall_clock(days, f"{tmp_path}/runs")
+    assert output_lines(run) == [f"{lines[day]}\t,0.0" for day in (1, 12, 5, 6, 7)]
+
+
 def test_a_day_first_feed_is_read_strictly(spark, feeds, tmp_path):
     day_first = runs.Feeds.scan(spark, f"{tmp_path}/trips.csv", f"{tmp_path}/rain.csv", "dmy")
     run = runs.enrich_by_instant(day_first, f"{tmp_path}/runs")

@@ -73,11 +73,15 @@ class TestLookupJoin:
         assert "Broadcast" not in physical_plan(joined)
         assert_same_rows(rows_of(joined), self.expected(how))
 
-    def test_a_large_lookup_divides_the_facts_of_a_hot_key(self, spark, no_broadcast):
-        facts = spark.range(0, 8000, 1, 8).withColumn("key", F.col("id") * 0)
+    @pytest.mark.parametrize("size", [5, 8000])
+    def test_a_large_lookup_divides_a_hot_key(self, spark, no_broadcast, many_tasks, size):
+        facts = spark.range(0, 8000, 1, 8).withColumn("key", F.expr("if(id % 4 = 0, id, 1)"))
+        lookup = spark.range(size, numPartitions=1).selectExpr("int(id) AS key", "true AS found")
         with overridden(spark, UNMERGED_TASKS):
-            joined = lookup_join(facts, spark.range(5).toDF("key"), ["key"])
+            joined = lookup_join(facts, lookup, ["key"])
             assert largest_partition(joined) <= 3000
+            expected = [(n, (n if n % 4 == 0 else 1) < size or None) for n in range(8000)]
+            assert rows_of(joined, "id", "found") == expected
 
 
 class TestRanges:
@@ -169,6 +173,12 @@ def test_sorting_shares_a_hot_group_among_tasks_but_not_among_files(spark, many_
     assert largest_partition(arranged) <= len(rows) / 4
 
 
+def test_files_count_from_zero_even_if_the_first_group_is_hot(spark, many_tasks):
+    rows = table(spark, SKEWED, [row for row in skewed_rows() if row[0] >= "hot"])
+    names = rows_of(sort_into_files(rows, "key", ["id"], 8).select("file_name").distinct())
+    assert names == [(f"part-000000{number}",) for number in range(len(names))]
+
+
 class TestIntervals:
     SCHEMA = "key string, id bigint, start bigint, end bigint"
     ROWS = [(key, n, n % 37 - 9, n % 37 - 9 + length) for key, n, length in skewed_rows(120)]

@@ -113,6 +113,14 @@ class TestScratch:
         with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
             scratch.shared_root(cluster)
 
+    def test_a_scope_removes_only_the_folders_made_inside_it(self, spark):
+        before = scratch.work_folder(spark)
+        with scratch.scratch_scope():
+            inside = scratch.work_folder(spark)
+        after = scratch.work_folder(spark)
+        left = [path for path in (before, inside, after) if filesystem.exists(spark, path)]
+        assert left == [before, after]
+
     def test_a_temporary_folder_takes_only_itself_away(self, spark):
         neighbour = scratch.work_folder(spark)
         with scratch.temporary_folder(spark) as folder:
