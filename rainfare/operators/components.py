@@ -48,12 +48,15 @@ def _simplify(edges: DataFrame) -> DataFrame:
 def _lowest_in_sight(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``component`` into which it merges in this pass."""
 
+    # Defined here so that it travels with the tasks, which then need not import this package.
     def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
             sides = [batch[[end, f"{end}_ticket"]] for end in _ENDS for batch in held]
             ends = pd.concat(side.set_axis(["node", "ticket"], axis=1) for side in sides)
             nodes = ends.drop_duplicates("node").sort_values("ticket", ignore_index=True)
             pairs = pd.Index(nodes["node"]).get_indexer(ends["node"]).reshape(2, -1)
+            # Nodes are numbered by ticket. Hook each edge's higher root to its lower until none
+            # joins two roots, flattening the trees in between.
             root = np.arange(len(nodes))
             while pairs.size:
                 np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))

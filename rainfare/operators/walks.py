@@ -54,6 +54,7 @@ def walk_rank(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
         followed = np.array([arrivals.get(node, 0.0) for node in ids.tolist()])
         return followed + (1 - followed.sum()) / len(ids)
 
+    # Stored, so that the long list of places is not part of every step's plan.
     placed = materialize(edges.select(F.get(places, "source").alias("place"), "target", "weight"))
     with cached(placed.repartition(task_count(placed), "target")) as by_target:
         scores = _fixed_point(step, np.full(len(ids), 1 / len(ids)), tolerance * (1 - follow))

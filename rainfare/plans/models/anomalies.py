@@ -61,20 +61,20 @@ def score_trips(trips: DataFrame, readings: DataFrame) -> DataFrame:
         for name in _REASONS
     }
     compared = lookup_join(measured, _norms(measured), _PEERS).withColumns(deviations)
-    worst = F.greatest(*map(_finding, _REASONS))
+    compared = compared.withColumn("worst", F.greatest(*map(F.abs, deviations)))
     floor = F.when(F.isnotnull("fault"), FAULT_SCORE).otherwise(0.0)
+    finding = F.when(F.col("worst") >= UNUSUAL, F.coalesce(*map(_reason_if_worst, _REASONS)))
     return compared.select(
         "trip_id",
         *deviations,
-        F.greatest(worst["size"], floor).alias("score"),
-        F.coalesce("fault", F.when(worst["size"] >= UNUSUAL, worst["reason"])).alias("reason"),
+        F.greatest("worst", floor).alias("score"),
+        F.coalesce("fault", finding).alias("reason"),
     )
 
 
-def _finding(measure: str) -> Column:
+def _reason_if_worst(measure: str) -> Column:
     deviation, (low, high) = F.col(f"{measure}_z"), _REASONS[measure]
-    reason = F.when(deviation < 0, low).otherwise(high)
-    return F.struct(F.abs(deviation).alias("size"), reason.alias("reason"))
+    return F.when(deviation == F.col("worst"), high).when(-deviation == F.col("worst"), low)
 
 
 def _norms(measured: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ def wet_and_dry_pickups(trips: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(F.count_if("wet").alias("wet_trips"), F.count_if(~F.col("wet")).alias("dry_trips"))
     )
     counts = ("wet_trips", "dry_trips")
+    # This window sees one row per cell, so never more than 40,401.
     shares = [F.try_divide(name, F.sum(name).over(Window.partitionBy())) for name in counts]
     return cells.select(
         *cell_coordinates("cell", "cell"), *counts, F.try_divide(*shares).alias("wet_index")

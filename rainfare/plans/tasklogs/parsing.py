@@ -104,7 +104,7 @@ def logged_times(log: DataFrame) -> DataFrame:
 def task_counters(log: DataFrame) -> DataFrame:
     """Per job, ``task_type``, ``task_id`` and ``counter_name``, the last well-formed ``value``."""
     attributes = {"task_type": "TASK_TYPE", "task_id": "TASKID", "counters": "COUNTERS"}
-    reports = event_lines(mentioning(log, "COUNTERS"), ["Task"], **attributes).dropna()
+    reports = event_lines(_mentioning(log, "COUNTERS"), ["Task"], **attributes).dropna()
     pairs = F.posexplode(F.regexp_extract_all("counters", F.lit(_COUNTER), 1))
     split = reports.select("*", pairs.alias("place", "pair"))
     split = split.withColumn("pair", F.split("pair", ":", 2))
@@ -118,7 +118,14 @@ def task_counters(log: DataFrame) -> DataFrame:
     )
 
 
-def mentioning(log: DataFrame, *texts: str) -> DataFrame:
+def counter_values(log: DataFrame, name: str, task_type: str) -> DataFrame:
+    """The last ``value`` of one counter for each task of one type that reports it."""
+    wanted = (F.col("task_type") == task_type) & (F.col("counter_name") == name)
+    counters = task_counters(_mentioning(log, task_type, name))
+    return counters.filter(wanted).select("job_id", "task_id", "value")
+
+
+def _mentioning(log: DataFrame, *texts: str) -> DataFrame:
     """The lines that contain all ``texts``: a cheap way to spare the others from being parsed."""
     for text in texts:
         log = log.filter(F.col("line_text").contains(text))

@@ -13,9 +13,9 @@ from rainfare.plans.tasklogs.parsing import (
     REDUCE,
     STAGES,
     attempt_lines,
+    counter_values,
     event_lines,
     logged_seconds,
-    mentioning,
     task_counters,
 )
 from rainfare.sources.scratch import materialize
@@ -85,13 +85,16 @@ def time_breakdown(log: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("kind") == kind, F.col("finish_s")))
 
     first_start, last_shuffle = F.min("start_s"), F.max("shuffle_s")
-    by_job = lifecycles(log).groupBy("job_id")
-    jobs = by_job.agg(
-        first_start.alias("start_s"),
-        F.max("finish_s").alias("end_s"),
-        (last_finish(MAP) - first_start).alias("map_s"),
-        (last_shuffle - last_finish(MAP)).alias("shuffle_tail_s"),
-        (last_finish(REDUCE) - last_shuffle).alias("reduce_tail_s"),
+    jobs = (
+        lifecycles(log)
+        .groupBy("job_id")
+        .agg(
+            first_start.alias("start_s"),
+            F.max("finish_s").alias("end_s"),
+            (last_finish(MAP) - first_start).alias("map_s"),
+            (last_shuffle - last_finish(MAP)).alias("shuffle_tail_s"),
+            (last_finish(REDUCE) - last_shuffle).alias("reduce_tail_s"),
+        )
     )
     return jobs.join(submissions(log), "job_id", "left").select(
         "job_id",
@@ -105,9 +108,8 @@ def time_breakdown(log: DataFrame) -> DataFrame:
 
 def reduce_outputs(log: DataFrame) -> DataFrame:
     """The ``output_bytes`` that each reduce task last reported."""
-    wanted = (F.col("task_type") == "REDUCE") & (F.col("counter_name") == OUTPUT_BYTES_COUNTER)
-    sizes = task_counters(mentioning(log, "REDUCE", OUTPUT_BYTES_COUNTER)).filter(wanted)
-    return sizes.select("job_id", "task_id", F.col("value").alias("output_bytes"))
+    sizes = counter_values(log, OUTPUT_BYTES_COUNTER, "REDUCE")
+    return sizes.withColumnRenamed("value", "output_bytes")
 
 
 def reduce_summary(log: DataFrame) -> DataFrame:

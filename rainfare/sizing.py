@@ -12,6 +12,8 @@ MAX_TASKS = 100_000
 # Compressed, as estimates are; in memory this is about the megabyte that Spark itself aims for.
 SMALLEST_TASK_BYTES = 128 * 1024
 LARGEST_TASK_BYTES = 256 * 1024 * 1024
+# More tasks than cores pay off only if each is this many times the smallest size.
+_WAITING_TASK_FACTOR = 64
 # Spark makes no scan task smaller than this.
 _SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
 # What the optimizer assumes for a source that does not report its size.
@@ -49,7 +51,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def tasks_for(spark: SparkSession, size: int) -> int:
     """The session's shuffle partition count, unless ``size`` bytes make its tasks tiny or huge."""
-    fewest, most = 1 + size // LARGEST_TASK_BYTES, 1 + size // SMALLEST_TASK_BYTES
+    cores, smallest = spark.sparkContext.defaultParallelism, 1 + size // SMALLEST_TASK_BYTES
+    most = max(min(smallest, cores), smallest // _WAITING_TASK_FACTOR)
+    fewest = 1 + size // LARGEST_TASK_BYTES
     return min(max(shuffle_partitions(spark), fewest), most, MAX_TASKS)
 
 

@@ -20,8 +20,10 @@ ROW_ID = "row_id"
 """The surrogate key that written tables get, so that they can be read back in parallel."""
 
 _WRITE_ATTEMPTS = 3
-# Derby reports that it has dropped a database by raising an error with this state.
-_DERBY_DROPPED = "08006"
+# Derby's writers are three times faster taking turns at a table than contending for its last page.
+_DERBY_SETTINGS = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
+# Derby reports that it has shut down or dropped a database by raising an error with this state.
+_DERBY_CLOSED = "08006"
 
 
 @dataclass(frozen=True)
@@ -60,20 +62,21 @@ class Database:
     def temporary_table(self, label: str) -> Iterator[str]:
         """A new table name for the ``with`` block. The table is dropped when the block ends."""
         table = f"{label}_{uuid.uuid4().hex[:12]}"
-        self._execute(f"CREATE TABLE {table} (unused INTEGER)")
+        self.execute(f"CREATE TABLE {table} (unused INTEGER)")
         try:
             yield table
         finally:
-            self._execute(f"DROP TABLE {table}")
+            self.execute(f"DROP TABLE {table}")
+
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def _totals(self, table: str, aggregates: str) -> tuple:
         query = f"(SELECT {aggregates} FROM {table}) totals"
         return tuple(self.spark.read.jdbc(self.url, query).first())
 
-    def _execute(self, statement: str) -> None:
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
-            connection.createStatement().executeUpdate(statement)
-
     def _quoted(self, column: str) -> str:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
         return dialects.get(self.url).quoteIdentifier(column)
@@ -93,16 +96,28 @@ def scratch_database(spark: SparkSession) -> Iterator[Database]:
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SCRATCH_URL} to a database that every executor can reach")
 
-    jvm = spark._jvm
-    properties = jvm.java.lang.System.getProperties()
-    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:rainfare{uuid.uuid4().hex}"
-    jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    url = _create_derby(spark)
     try:
         yield Database(spark, url)
     finally:
-        try:
-            jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() != _DERBY_DROPPED:
-                raise
+        _close_derby(spark, f"{url};drop=true")
+
+
+def _create_derby(spark: SparkSession) -> str:
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:rainfare{uuid.uuid4().hex}"
+    created = Database(spark, f"{url};create=true")
+    for name, value in _DERBY_SETTINGS.items():
+        created.execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')")
+    # The settings apply once the next connection has started the database again.
+    _close_derby(spark, f"{url};shutdown=true")
+    return url
+
+
+def _close_derby(spark: SparkSession, url: str) -> None:
+    try:
+        spark._jvm.java.sql.DriverManager.getConnection(url)
+    except Py4JJavaError as error:
+        if error.java_exception.getSQLState() != _DERBY_CLOSED:
+            raise

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from rainfare.operators.rows import cached
 from rainfare.operators.upsert import KeyedTable
 from rainfare.sources.scratch import scratch_scope
 from rainfare.streaming.runtime import StreamJob
@@ -27,14 +26,15 @@ def apply_batches(
 ) -> StreamJob:
     """Call ``apply`` with each batch of a stateless stream and a name for the batch's upserts.
 
-    A repeated batch has the same name, so the upserts that it had finished are skipped.
+    A repeated batch has the same name, so the upserts that it had finished are skipped. The batch
+    is not cached, because reading a few columns of its files again costs less.
     """
 
-    def apply_cached(batch: DataFrame, number: int) -> None:
-        with scratch_scope(), cached(batch):
+    def apply_named(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
             apply(batch, _change_name(number))
 
-    return StreamJob(rows.sparkSession, folder, rows.writeStream.foreachBatch(apply_cached), result)
+    return StreamJob(rows.sparkSession, folder, rows.writeStream.foreachBatch(apply_named), result)
 
 
 def upsert_to_table(rows: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:

@@ -16,7 +16,8 @@ def spark() -> SparkSession:
     return build_session(
         "rainfare tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with clock changes, to show that no result depends on the session's zone.

@@ -81,6 +81,22 @@ def test_predicted_durations_beat_the_median(spark, name):
     assert np.abs(actual - predicted).mean() <= 0.6 * np.abs(actual - median).mean()
 
 
+def test_rush_hour_and_rain_are_learnt_despite_odd_rows(spark):
+    random, trips, readings = Random(9), [], [(-1, None, 5.0)]
+    for number in range(1440):
+        time, wet = at("2024-01-01") + datetime.timedelta(hours=number), random.random() < 0.3
+        miles = random.uniform(1, 9)
+        secs = int(200 * miles * (2 if time.hour == 17 else 1) * (1.5 if wet else 1))
+        readings.append((number, time, 0.5 if wet else None))
+        trips.append({"pickup_datetime": time, "trip_distance": miles, "trip_time_in_secs": secs})
+    odd = [{}, trips[0] | {"trip_distance": 0.0}, trips[1] | {"trip_time_in_secs": -7}, trips[2]]
+    rain = table(spark, "rain_readings", readings)
+    model = durations.fit_duration_model(table(spark, "trips", trips[:1200] + odd), rain)
+    held_out = durations.predict_durations(model, table(spark, "trips", trips[1200:]), rain)
+    actual, predicted = zip(*rows_of(held_out, "trip_time_in_secs", "predicted_secs"))
+    assert len(actual) == 240 and predicted == pytest.approx(actual, rel=0.02)
+
+
 @pytest.mark.parametrize("examples", [0, 1, 3, 1000])
 def test_any_training_trip_gives_positive_predictions_without_the_answer(spark, examples):
     trips, readings = load_trips_and_readings(spark, archive("sf0.001"))
@@ -103,6 +119,17 @@ def test_the_forecast_holds_up_against_the_mean(spark, name, limit):
     assert np.linalg.norm(actual - predicted) <= limit * np.linalg.norm(actual - mean)
 
 
+def test_the_daily_rhythm_is_forecast_despite_a_reset_clock(spark):
+    days = [at("2023-10-01") + datetime.timedelta(days=number) for number in range(183)]
+    pickups = [day.replace(hour=hour) for day in days for hour in [8] * 10 + [17] * 20]
+    pickups += [None, *[at("2024-01-01")] * 3000]
+    trips = table(spark, "trips", [{"pickup_datetime": time} for time in pickups])
+    dates = (queries.TRAIN_FROM, queries.HOLD_OUT_FROM, queries.HOLD_OUT_UNTIL)
+    hours = forecast.forecast_demand(trips, table(spark, "rain_readings", []), *dates)
+    actual, predicted = zip(*rows_of(hours, "actual_trips", "predicted_trips"))
+    assert sum(actual) == 31 * 30 and predicted == pytest.approx(actual, abs=0.5)
+
+
 def test_the_forecast_ignores_the_pickups_it_predicts(spark):
     trips, readings = load_trips_and_readings(spark, archive("sf0.001"))
     dates = (queries.TRAIN_FROM, queries.HOLD_OUT_FROM, queries.HOLD_OUT_UNTIL)

@@ -59,17 +59,19 @@ def test_walk_refuses_more_nodes_than_it_can_send_to_tasks(spark):
         walk_rank(table(spark, WEIGHTED_EDGES, [(0, MAX_RANKED_NODES, 1)]))
 
 
-def test_cell_ranks_are_the_stationary_ones(spark):
+@pytest.mark.parametrize("name", ["sf0.001", "awkward"])
+def test_cell_ranks_are_the_stationary_ones(spark, awkward_archive, name):
+    data_dir = awkward_archive if name == "awkward" else archive(name)
     _, places = run_sql(
         """SELECT pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude FROM trips
            WHERE pickup_longitude BETWEEN -75 AND -73 AND pickup_latitude BETWEEN 40 AND 42
              AND dropoff_longitude BETWEEN -75 AND -73 AND dropoff_latitude BETWEEN 40 AND 42""",
-        archive("sf0.001"),
+        data_dir,
     )
     cells = np.floor(np.array(places) * 100).tolist()
     ranks = exact_ranks([((x1, y1), (x2, y2), 1) for x1, y1, x2, y2 in cells])
     expected = [(*cell, *figures) for cell, *figures in ranks]
-    assert_ranks_close(rows_of(cell_flow_rank(spark, archive("sf0.001"))), expected)
+    assert_ranks_close(rows_of(cell_flow_rank(spark, data_dir)), expected)
 
 
 def test_ties_go_to_the_lower_centre_and_an_unused_one_stays(spark):
@@ -78,11 +80,13 @@ def test_ties_go_to_the_lower_centre_and_an_unused_one_stays(spark):
     assert rows_of(clusters) == [(0, 0.5, 0.0, 2), (1, 2.0, 0.0, 1), (2, 1e-7, 9.0, 0)]
 
 
-def test_hotspots_follow_ten_plain_iterations(spark):
+@pytest.mark.parametrize("name", ["sf0.01", "awkward"])
+def test_hotspots_follow_ten_plain_iterations(spark, awkward_archive, name):
+    data_dir = awkward_archive if name == "awkward" else archive(name)
     _, places = run_sql(
         """SELECT pickup_longitude, pickup_latitude FROM trips
            WHERE pickup_longitude BETWEEN -75 AND -73 AND pickup_latitude BETWEEN 40 AND 42""",
-        archive("sf0.01"),
+        data_dir,
     )
     points = np.array(places)
     corners = np.floor(points * 100)
@@ -93,7 +97,7 @@ def test_hotspots_follow_ten_plain_iterations(spark):
         nearest = np.linalg.norm((points[:, None] - centres) * [0.76, 1], axis=2).argmin(axis=1)
         centres = np.array([points[nearest == number].mean(axis=0) for number in range(8)])
     expected = [(number, *centres[number], (nearest == number).sum()) for number in range(8)]
-    assert_same_rows(rows_of(pickup_hotspots(spark, archive("sf0.01"))), expected)
+    assert_same_rows(rows_of(pickup_hotspots(spark, data_dir)), expected)
 
 
 @pytest.mark.parametrize("query", [pickup_hotspots, cell_flow_rank])
