@@ -73,7 +73,7 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
     tasks = min(spark.sparkContext.defaultParallelism, task_count(rows))
-    if 2 * max(len(files), 1) > tasks:
+    if not 0 < 2 * len(files) <= tasks:
         return rows
     scans = sum(_scan_tasks(spark, uri) for uri in files)
     return rows if 2 * scans > tasks else rows.repartition(tasks)
