@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.operators.joins import lookup_join
+from rainfare.sizing import likely_bytes
 from rainfare.sources.scratch import materialize
 
 _ENDS = ("source", "target")
 # With Spark's default of 10,000 rows per Arrow batch, a task holds a million edges at once.
 _BATCHES_AT_ONCE = 100
+_BYTES_AT_ONCE = 16 * 1024 * 1024
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,6 +69,9 @@ def _lowest_in_sight(edges: DataFrame, seed: int) -> DataFrame:
             lowest = nodes.take(root).reset_index(drop=True)
             yield nodes.assign(ticket=lowest["ticket"], holder=lowest["node"])
 
+    # Many small tasks would each see little, so they are merged until they are full.
+    if (size := likely_bytes(edges)) is not None:
+        edges = edges.coalesce(1 + size // _BYTES_AT_ONCE)
     ticketed = edges.withColumns({f"{end}_ticket": F.xxhash64(F.lit(seed), end) for end in _ENDS})
     kind = edges.schema["source"].dataType.simpleString()
     seen = ticketed.mapInPandas(merge_locally, f"node {kind}, ticket bigint, holder {kind}")
