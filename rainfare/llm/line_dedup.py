@@ -59,7 +59,9 @@ def remove_repeated_runs(
         .groupBy(key)
         .agg(F.array_sort(F.collect_set("line")).alias(numbers))
     )
-    rows = docs.withColumn(key, document_key()).join(stored(removed), key, "left")
+    # The deletions grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
+    deletions = stored(removed).hint("shuffle_hash")
+    rows = docs.withColumn(key, document_key()).join(deletions, key, "left")
     is_cut = F.col(numbers).isNotNull()
     rows = with_computed(rows, **{lines: F.when(is_cut, F.split("text", "\n"))})
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
