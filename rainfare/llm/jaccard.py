@@ -7,7 +7,10 @@ if their sets' intersection is at least ``similarity`` of their union.
 1. Every shingle's document frequency is counted over the whole corpus (see ``blocks``).
 2. Each set is indexed under the signatures of its prefix (see ``signatures``). Equal sets are
    indexed once, and a set with too many shingles of its own not at all.
-3. Sets that share a signature and are within each other's reach are compared in full.
+3. The most typical set under a signature is its *hub*, and the sets under a hub's signatures are
+   its *neighbours*. Neighbourhoods are cut into tiles of bounded size.
+4. In a tile, sets that share a signature and are within each other's reach are compared in full.
+   Candidate pairs never become rows; only links do.
 
 A null or blank text has an empty set and links with nothing. Every input row counts as a document,
 so rows that repeat an id are judged by their own texts and wholly repeated rows are copies of each
@@ -21,7 +24,8 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import groupby, islice, pairwise
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rainfare.llm.arrays import bounds_of, lists, packed, structs, sums
+from rainfare.llm.arrays import bounds_of, lists, packed, ranges, structs, sums
 from rainfare.llm.blocks import (
     REPLIES,
     Blocks,
@@ -54,10 +58,8 @@ SIMILARITY = 0.8
 
 # Shingles are counted by shard and 32 more bits. A clash only makes one look more frequent.
 _COUNTED_AS = np.uint32
-# The sets under one signature are paired in tiles of so many a side,
-_TILE_SETS = 1024
-# and compared in tiles of so many shingles a side.
-_TILE_SHINGLES = 1 << 20
+# A side of a tile holds about so many sets, or fewer if they would have over so many shingles.
+_TILE_SETS, _TILE_SHINGLES = 128, 1 << 20
 _LINKS_PER_BATCH = 10_000
 # A node's number holds its oddness, its block and its place there, from these bits up.
 _ODDNESS_SHIFT, _BLOCK_SHIFT = 55, 27
@@ -94,7 +96,8 @@ def similar_pairs(
     of near copies, which :func:`similarity_classes` avoids.
     """
     index = _Index.of(docs, shingle_words, similarity)
-    links = index.verified(_pairs_across(index.postings().withColumn("label", F.col("node"))))
+    everyone = index.neighbours().withColumns({"label": F.col("node"), "seeks": F.lit(True)})
+    links = index.links(everyone, spanning=False).distinct()
     names = index.distinct.select("node", "digest", F.col("first.document.doc_id").alias("set_id"))
     for end in ("source", "target"):
         links = links.join(names.select("node", "set_id").toDF(end, f"{end}_id"), end)
@@ -141,8 +144,18 @@ class _Index:
         )
         return cls(sets, stored(distinct), threshold)
 
-    def postings(self) -> DataFrame:
-        return self.distinct.select("node", "size", F.inline("prefix"))
+    def neighbours(self) -> DataFrame:
+        """Each ``hub`` with every ``node`` around it, itself included, and their signatures."""
+        postings = self.distinct.select("node", "size", F.inline("prefix"))
+        hubs = postings.groupBy("signature").agg(
+            F.min("node").alias("hub"), F.min("size").alias("smallest"), F.count("*").alias("sets")
+        )
+        return stored(
+            postings.join(stored(hubs.filter("sets > 1")), "signature")
+            .filter("reach >= smallest")
+            .groupBy("hub", "node", "size")
+            .agg(F.collect_list(F.struct("signature", "reach")).alias("prefix"))
+        )
 
     def classes(self) -> DataFrame:
         labelled = _labelled(self.distinct.drop("shingles", "prefix"), self._components())
@@ -162,48 +175,59 @@ class _Index:
     def _components(self) -> DataFrame:
         """The components of all links, found without comparing sets that are already connected.
 
-        Each signature's sets are first compared with its most typical one, which connects a group
-        of near copies in linear work. What remains are the pairs across the groups so formed.
+        Neighbours are first compared with their hub, which connects a group of near copies in
+        linear work. Then only those outside a neighbourhood's largest group look for partners.
         """
-        postings = self.postings()
-        hubs = postings.groupBy("signature").agg(
-            F.count("*").alias("sets"),
-            F.sum("size").alias("weight"),
-            F.min("size").alias("smallest"),
-            *(F.min_by(name, "node").alias(f"other_{name}") for name in ("node", "size", "reach")),
+        neighbours, is_hub = self.neighbours(), F.col("node") == F.col("hub")
+        stars = stored(self.links(neighbours.withColumns({"label": F.col("node"), "seeks": is_hub})))
+        groups = connected_components(stars)
+
+        others = stored(_labelled(neighbours.filter(~is_hub), groups))
+        mixed = (
+            others.groupBy("hub", "label")
+            .count()
+            .groupBy("hub")
+            .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("labels"))
+            .filter("labels > 1")
         )
-        spokes = postings.join(stored(hubs.filter("sets > 1")), "signature")
-        spokes = stored(spokes.filter("node != other_node AND reach >= smallest"))
-        links = stored(self.verified(spokes))
-        groups = connected_components(links)
+        unsettled = others.join(stored(mixed), "hub").withColumn("seeks", F.expr("label != largest"))
+        bridges = stored(self.links(unsettled))
+        return groups if bridges.isEmpty() else connected_components(stars.union(bridges))
 
-        others = spokes.filter("sets > 2").select(*postings.columns)
-        bridges = stored(self.verified(_pairs_across(stored(_labelled(others, groups)))))
-        return groups if bridges.isEmpty() else connected_components(links.union(bridges))
+    def links(self, neighbours: DataFrame, spanning: bool = True) -> DataFrame:
+        """The ``source``, ``target`` and ``similarity`` of links from each node that ``seeks``.
 
-    def verified(self, candidates: DataFrame) -> DataFrame:
-        """The ``source``, ``target`` and ``similarity`` of the candidates that link.
-
-        A pair is compared once, in a tile of its lowest signature. A set travels once to each tile
-        that needs it, however many partners it has there.
+        A neighbourhood is a grid of tiles, with its seekers divided among the rows and all its
+        nodes among the columns. If ``spanning``, a tile skips nodes that their ``label`` or its own
+        earlier links already connect.
         """
-        sides = F.ceil(F.col("weight") / _TILE_SHINGLES)
-        tile = F.xxhash64("signature", _share("node", sides), _share("other_node", sides))
-        pairs = (
-            candidates.filter("size <= other_reach AND other_size <= reach")
-            .groupBy(F.least("node", "other_node"), F.greatest("node", "other_node"))
-            .agg(F.min_by(tile, "signature"))
-            .toDF("low", "high", "tile")
+
+        def sides(where: Column) -> Column:
+            shingles = F.sum(F.when(where, F.col("size")))
+            return F.ceil(F.greatest(F.count_if(where) / _TILE_SETS, shingles / _TILE_SHINGLES))
+
+        grids = neighbours.groupBy("hub").agg(
+            sides(F.col("seeks")).alias("rows"), sides(F.lit(True)).alias("columns")
         )
-        needs = (
-            pairs.select("tile", "high", F.explode(F.array("low", "high")).alias("node"))
-            .groupBy("tile", "node")
-            .agg(F.collect_list(F.nullif("high", "node")).alias("partners"))
+        rows, columns, cell = F.col("rows"), F.col("columns"), F.col("cell")
+        row, column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
+        down = F.sequence(column, rows * columns - 1, columns)
+        across = F.sequence(row * columns, (row + 1) * columns - 1)
+        cells = F.when(F.col("seeks"), F.array_union(down, across)).otherwise(down)
+        members = (
+            neighbours.join(stored(grids.filter("rows > 0")), "hub")
+            .join(self.distinct.select("node", "shingles"), "node")
+            .withColumn("cell", F.explode(cells))
+            .select(
+                F.xxhash64("hub", cell).alias("tile"),
+                *("node", "label", "seeks", "prefix.signature", "prefix.reach", "shingles"),
+                (F.col("seeks") & (F.floor(cell / columns) == row)).alias("seeks_here"),
+                (cell % columns == column).alias("is_sought_here"),
+            )
         )
-        tiles = needs.join(self.distinct.select("node", "shingles"), "node").repartition("tile")
-        compare = partial(_compare_tiles, threshold=self.threshold)
-        schema = "source long, target long, similarity double"
-        return tiles.sortWithinPartitions("tile").mapInArrow(compare, schema)
+        compare = partial(_compare_tiles, threshold=self.threshold, spanning=spanning)
+        tiles = members.repartition("tile").sortWithinPartitions("tile", "node")
+        return tiles.mapInArrow(compare, "source long, target long, similarity double")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -211,39 +235,6 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
-def _share(node: str, shares: Column) -> Column:
-    return F.pmod(F.xxhash64(node), shares)
-
-
-def _pairs_across(postings: DataFrame) -> DataFrame:
-    """Pair the postings of a signature whose labels differ.
-
-    Only postings outside the signature's largest label look for partners, so that label's members
-    never meet each other. Long lists are cut both ways, into tiles that go to different tasks.
-    """
-    by_label = postings.groupBy("signature", "label").agg(
-        F.count("*").alias("sets"), F.sum("size").alias("weight")
-    )
-    mixed = by_label.groupBy("signature").agg(
-        F.max_by("label", "sets").alias("largest"),
-        F.sum("weight").alias("weight"),
-        F.ceil((F.sum("sets") - F.max("sets")) / _TILE_SETS).alias("rows"),
-        F.ceil(F.sum("sets") / _TILE_SETS).alias("columns"),
-    )
-    listed = postings.join(stored(mixed.filter("rows > 0")), "signature")
-
-    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
-        copies = F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every)
-        return rows.select("*", _share("node", F.col(f"{own}s")).alias(own), copies)
-
-    tile = ["signature", "row", "column"]
-    seekers = dealt(listed.filter("label != largest"), "row", "column")
-    partners = dealt(listed, "column", "row").select(
-        *tile, *(F.col(name).alias(f"other_{name}") for name in ("node", "size", "reach", "label"))
-    )
-    return seekers.join(partners, tile).filter("other_label = largest OR other_label > label")
-
-
 def _shingle_counts(block: pa.Table, width: int, shards: int) -> Columns:
     shingles, counts = np.unique(shingle_sets(block["text"], width)[0], return_counts=True)
     return requests_for(block, shingles, counts, shards, _COUNTED_AS)
@@ -287,27 +278,60 @@ def _oddness(levels: np.ndarray) -> int:
     return min(-(-1024 * odd // len(levels)), 255)
 
 
+class _Member(NamedTuple):
+    """A set in a tile."""
+
+    tile: int
+    node: int
+    label: int
+    seeks: bool
+    signature: np.ndarray
+    reach: np.ndarray
+    shingles: bytes
+    seeks_here: bool
+    is_sought_here: bool
+
+
 def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, spanning: bool
 ) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
+    def members() -> Iterator[_Member]:
         for batch in batches:
-            columns = batch.select(["tile", "node", "partners", "shingles"]).columns
-            yield from zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
-
-    def links() -> Iterator[dict]:
-        for _, tile in groupby(rows(), itemgetter(0)):
-            members = list(tile)
-            sets = {node: np.frombuffer(shingles, np.uint64) for _, node, _, shingles in members}
-            for _, node, partners, _ in members:
-                for partner in partners:
-                    own, other = sets[node], sets[partner]
-                    nearest = own.take(own.searchsorted(other), mode="clip")
-                    common = int(np.count_nonzero(nearest == other))
-                    union = len(own) + len(other) - common
-                    if common * threshold.denominator >= union * threshold.numerator:
-                        yield {"source": node, "target": partner, "similarity": common / union}
-
-    found = links()
-    while batch := list(islice(found, _LINKS_PER_BATCH)):
+            columns = (batch[name].to_numpy(zero_copy_only=False) for name in _Member._fields)
+            yield from map(_Member, *columns)
+
+    tiles = (list(tile) for _, tile in groupby(members(), attrgetter("tile")))
+    links = (link for tile in tiles for link in _links_in(tile, threshold, spanning))
+    while batch := list(islice(links, _LINKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(batch)
+
+
+def _links_in(tile: list[_Member], threshold: Fraction, spanning: bool) -> Iterator[dict]:
+    """Probe an index of the tile's signatures with each seeker's, and verify the candidates."""
+    sets = [np.frombuffer(member.shingles, np.uint64) for member in tile]
+    _, nodes, labels, seeks, signatures, reaches, _, _, is_sought = zip(*tile)
+    nodes, labels, seeks, is_sought = map(np.array, (nodes, labels, seeks, is_sought))
+    sizes = np.array([len(own) for own in sets])
+    holders = np.repeat(np.arange(len(tile)), [len(own) for own in signatures])
+    signatures, reaches = np.concatenate(signatures), np.concatenate(reaches)
+    order = np.argsort(signatures)
+    signatures, reaches, holders = signatures[order], reaches[order], holders[order]
+
+    for place, (member, own) in enumerate(zip(tile, sets)):
+        if not member.seeks_here:
+            continue
+        starts, stops = (signatures.searchsorted(member.signature, end) for end in ("left", "right"))
+        found = ranges(starts, stops - starts)
+        fits = sizes[holders[found]] <= np.repeat(member.reach, stops - starts)
+        others = np.unique(holders[found][fits & (len(own) <= reaches[found])])
+        # Of two seekers, only the lower looks at the other.
+        for other in others[is_sought[others] & (~seeks[others] | (nodes[others] > member.node))]:
+            if labels[other] == labels[place]:
+                continue
+            nearest = own.take(own.searchsorted(sets[other]), mode="clip")
+            common = int(np.count_nonzero(nearest == sets[other]))
+            union = len(own) + len(sets[other]) - common
+            if common * threshold.denominator >= union * threshold.numerator:
+                yield {"source": member.node, "target": nodes[other], "similarity": common / union}
+                if spanning:
+                    labels[labels == labels[other]] = labels[place]
