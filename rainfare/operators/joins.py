@@ -17,8 +17,6 @@ from rainfare.sources.scratch import measured
 # Copies of a lookup are cheap while they add no more than this share to the shuffle.
 _CHEAP_COPIES = 0.125
 _SHARES_PER_TASK = 4
-# A stream can be neither measured nor sampled beforehand.
-_MAX_STREAM_SALTS = 8
 
 
 def lookup_join(
@@ -44,7 +42,8 @@ def lookup_join(
 
     salts, is_salted = task_count(facts), F.lit(True)
     if facts.isStreaming:
-        salts = min(salts, _MAX_STREAM_SALTS)
+        # A stream cannot be sampled beforehand, so any key may use all of the cluster's cores.
+        salts = min(salts, facts.sparkSession.sparkContext.defaultParallelism)
     elif salts * estimated_bytes(lookup) > _CHEAP_COPIES * (likely_bytes(facts) or 0):
         is_salted = _is_frequent(facts, keys, _SHARES_PER_TASK * salts)
     salt = F.when(is_salted, F.spark_partition_id() % salts).otherwise(0)

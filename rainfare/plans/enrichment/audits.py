@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import epoch_minute, from_epoch_minute, minute_ms, text_key
 from rainfare.operators.joins import join_on_minute
 from rainfare.operators.rows import tagged_union
 from rainfare.plans.enrichment.matching import reading_minutes
-from rainfare.plans.enrichment.pickups import trips_per_minute
+from rainfare.plans.enrichment.pickups import minute_crowding, trips_per_minute
 from rainfare.plans.feeds.quarantine import TRIP_TAG, WEATHER_TAG
 
 
@@ -74,14 +74,9 @@ def match_coverage(trips: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def crowded_minutes(trips: DataFrame, factor: float = 10) -> DataFrame:
-    """The minutes with over ``factor`` times the median pickups of their day's minutes with any.
+    """The minutes with over ``factor`` times the usual pickups of their day's other minutes.
 
     These are the join's hot keys, and their trips mostly get the rain of the wrong time.
     """
-    minute_at, n_trips = from_epoch_minute("minute"), F.col("n_trips")
-    usual = F.median(n_trips).over(Window.partitionBy(minute_at.cast("date")))
-    return (
-        trips_per_minute(trips)
-        .select(minute_at.alias("minute_at"), n_trips, usual.alias("usual_trips"))
-        .filter(n_trips > factor * F.col("usual_trips"))
-    )
+    crowded = minute_crowding(trips, factor).filter("is_crowded")
+    return crowded.select(from_epoch_minute("minute").alias("minute_at"), "n_trips", "usual_trips")

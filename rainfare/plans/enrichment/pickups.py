@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import epoch_hour, epoch_minute
+from rainfare.operators.joins import lookup_join
+
+_DAY_MINUTES = 24 * 60
 
 
 def trips_per_minute(trips: DataFrame) -> DataFrame:
@@ -13,6 +16,26 @@ def trips_per_minute(trips: DataFrame) -> DataFrame:
     return count_pickups(trips, epoch_minute("pickup_datetime").alias("minute"))
 
 
+def minute_crowding(trips: DataFrame, factor: float = 10) -> DataFrame:
+    """Each ``minute`` with its ``n_trips``, its ``usual_trips`` and whether it ``is_crowded``.
+
+    The usual number is the mean of the day's other minutes, empty ones included, and at least 1.
+    A minute with over ``factor`` times that is crowded, as when the clocks of meters are reset.
+    """
+    n_trips, day = F.col("n_trips"), Window.partitionBy(F.floor(F.col("minute") / _DAY_MINUTES))
+    usual = F.greatest((F.sum(n_trips).over(day) - n_trips) / (_DAY_MINUTES - 1), F.lit(1.0))
+    minutes = trips_per_minute(trips).withColumn("usual_trips", usual)
+    return minutes.withColumn("is_crowded", n_trips > factor * F.col("usual_trips"))
+
+
+def with_reset_clock(trips: DataFrame) -> DataFrame:
+    """Add ``reset_clock``: whether the pickup lies in a crowded minute at midnight."""
+    crowded = minute_crowding(trips).filter(f"is_crowded AND minute % {_DAY_MINUTES} = 0")
+    keyed = trips.withColumn("minute", epoch_minute("pickup_datetime"))
+    marked = lookup_join(keyed, crowded.select("minute", "is_crowded"), ["minute"])
+    return marked.withColumn("reset_clock", F.isnotnull("is_crowded")).drop("minute", "is_crowded")
+
+
 def trips_per_hour(trips: DataFrame) -> DataFrame:
     """``n_trips`` for each ``hour`` with a pickup."""
     return count_pickups(trips, epoch_hour("pickup_datetime").alias("hour"))

@@ -14,6 +14,7 @@ from rainfare.operators.upsert import KeyedTable
 from rainfare.plans.enrichment.matching import rain_x10, reading_minutes, with_rain_x10
 from rainfare.sources.scratch import measured
 
+_IDS_PER_RANGE = 1 << 28
 _READING = "minute bigint, reading_id bigint, rain double"
 _TRIP = (
     "trip_id bigint, minute bigint, reading_id bigint, first_rain_x10 double, rain_x10 double, "
@@ -35,8 +36,9 @@ class EnrichedTrips:
     def load(
         self, name: str, trips: DataFrame | None = None, readings: DataFrame | None = None
     ) -> None:
-        """Add trips not loaded before, and revise the stored ones whose reading a new one beats.
+        """Add new trips, and revise the stored ones whose reading a new one beats.
 
+        A ``trip_id`` that an earlier load brought is not added again.
         After a stop, call it again with the same arguments; finished steps are skipped.
         """
         changes = []
@@ -56,7 +58,11 @@ class EnrichedTrips:
 
     def _first_versions(self, trips: DataFrame) -> DataFrame:
         timed = trips.select("trip_id", "pickup_datetime").dropna()
-        enriched = with_rain_x10(timed, self.readings.read()).drop("pickup_datetime")
+        # Ids rise with time, so the filter skips nearly all files of earlier loads.
+        in_range = near_any(timed.select("trip_id"), _IDS_PER_RANGE, "trip_id", "trip_id")
+        known = self.trips.versions().filter(in_range).select("trip_id")
+        fresh = timed.join(known, "trip_id", "left_anti")
+        enriched = with_rain_x10(fresh, self.readings.read()).drop("pickup_datetime")
         first = {"first_rain_x10": F.col("rain_x10"), "is_revision": F.lit(False)}
         return enriched.withColumns(first)
 

@@ -24,10 +24,10 @@ from rainfare.plans.feeds.quarantine import TRIP_TAG, WEATHER_TAG
 from rainfare.plans.feeds.trips import check_trip_lines, known_pickup
 from rainfare.plans.feeds.weather import MONTH_FIRST, check_weather_lines
 from rainfare.session import concurrently
-from rainfare.sizing import estimated_bytes, tasks_for
+from rainfare.sizing import MAX_PART_FILES, estimated_bytes, task_count, tasks_for
 from rainfare.sources import filesystem
 from rainfare.sources.scratch import materialize
-from rainfare.sources.text_files import INPUT_ORDER, scan_lines, scan_numbered_lines
+from rainfare.sources.text_files import INPUT_ORDER, read_text, scan_lines, scan_numbered_lines
 
 # An enriched line is the trip line, a tab, a comma and the value.
 SEPARATOR = "\t,"
@@ -56,8 +56,8 @@ class Feeds:
     ) -> Feeds:
         """Read both inputs, each a text file, a folder or a glob."""
         gauge_lines = check_weather_lines(scan_lines(spark, weather), date_order)
-        size = estimated_bytes(spark.read.text(trips))
-        tasks = tasks_for(spark, size)
+        size = estimated_bytes(read_text(spark, trips))
+        tasks = min(tasks_for(spark, size), MAX_PART_FILES)
         share = tasks * SAMPLE_ROWS_PER_RANGE * _TYPICAL_LINE_BYTES / max(size, 1)
         trip_lines = check_trip_lines(scan_lines(spark, trips))
         excerpt = trip_lines.filter(F.isnotnull("reason") | (F.rand(SAMPLE_SEED) < share))
@@ -95,24 +95,33 @@ def enrich_last_per_minute(feeds: Feeds, root: str, run_id: str | None = None) -
     """Write only the last delivered trip of each UTC minute, in minute order."""
     minute = epoch_minute("pickup_datetime")
     trips = feeds.readable_trips().withColumn("minute", minute)
-    enriched = with_rain_x10(last_per_key(trips, ["minute"], INPUT_ORDER), feeds.rain_by_minute())
-    return _write_run(feeds, enriched, minute, root, run_id)
+    lasts = last_per_key(trips, ["minute"], INPUT_ORDER)
+    # There is at most a line a minute, so the output is divided by its own size.
+    kept = materialize(lasts.select("trip_line", "pickup_datetime", "line_seq"))
+    return _write_run(feeds, with_rain_x10(kept, feeds.rain_by_minute()), minute, root, run_id, kept)
 
 
 def _write_run(
-    feeds: Feeds, enriched: DataFrame, key: Column, root: str, run_id: str | None
+    feeds: Feeds,
+    enriched: DataFrame,
+    key: Column,
+    root: str,
+    run_id: str | None,
+    kept: DataFrame | None = None,
 ) -> str:
+    """Write the enriched trips, which are all those of ``feeds`` or else the ``kept`` ones."""
     spark, folder = enriched.sparkSession, f"{root}/{run_id or time.time_ns() // 1_000_000}"
-    filesystem.require_new(spark, folder)
+    filesystem.claim(spark, folder)
+    sample = accepted(feeds.excerpt) if kept is None else kept
+    tasks = feeds.tasks if kept is None else task_count(kept)
     # The tie lets a crowded minute, or a flood of copies of one line, span several tasks.
     keys = {"key": key, "tie": F.hash("line_seq")}
-    splits = sample_splits(accepted(feeds.excerpt).withColumns(keys), list(keys), feeds.tasks)
+    splits = sample_splits(sample.withColumns(keys), list(keys), tasks)
     line = F.concat_ws(SEPARATOR, "trip_line", "rain_x10").alias("line")
     ranges = partition_by_splits(enriched.withColumns(keys).select(*keys, line), list(keys), splits)
     in_order = ranges.sortWithinPartitions("key").select("line")
     concurrently(
         spark,
-        # The folder is new, but the other write may be the one to create it.
         partial(in_order.write.mode("append").text, folder),
         partial(feeds.rejects().write.json, f"{folder}/{_REJECTS}"),
     )

@@ -121,7 +121,8 @@ WHERE pickup_datetime IS NOT NULL GROUP BY 1
 """
 
 CROWDED_PICKUP_MINUTES = """
-SELECT *, median(n_trips::DOUBLE) OVER (PARTITION BY minute_at::DATE) AS usual_trips
+SELECT *, greatest((sum(n_trips) OVER (PARTITION BY minute_at::DATE) - n_trips) / 1439, 1.0::DOUBLE)
+          AS usual_trips
 FROM (SELECT date_trunc('minute', pickup_datetime) AS minute_at, count(*) AS n_trips
       FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1)
 QUALIFY n_trips > 10 * usual_trips

@@ -8,7 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark pads part file numbers to five digits; beyond that, names no longer sort in order.
-MAX_TASKS = 100_000
+MAX_PART_FILES = 100_000
 # Compressed, as estimates are; in memory this is about the megabyte that Spark itself aims for.
 SMALLEST_TASK_BYTES = 128 * 1024
 LARGEST_TASK_BYTES = 256 * 1024 * 1024
@@ -46,7 +46,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session asks for after a shuffle."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def tasks_for(spark: SparkSession, size: int) -> int:
@@ -54,7 +54,7 @@ def tasks_for(spark: SparkSession, size: int) -> int:
     cores, smallest = spark.sparkContext.defaultParallelism, 1 + size // SMALLEST_TASK_BYTES
     most = max(min(smallest, cores), smallest // _WAITING_TASK_FACTOR)
     fewest = 1 + size // LARGEST_TASK_BYTES
-    return min(max(shuffle_partitions(spark), fewest), most, MAX_TASKS)
+    return min(max(shuffle_partitions(spark), fewest), most)
 
 
 def task_count(rows: DataFrame) -> int:

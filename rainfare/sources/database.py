@@ -16,6 +16,9 @@ from rainfare.session import runs_in_one_process
 SCRATCH_URL = "spark.rainfare.scratchDatabaseUrl"
 """The setting that names a database in which jobs may create working tables."""
 
+CONNECTIONS = "spark.rainfare.databaseConnections"
+"""The setting that limits a job's simultaneous connections; by default one per core."""
+
 ROW_ID = "row_id"
 """The surrogate key that written tables get, so that they can be read back in parallel."""
 
@@ -28,11 +31,15 @@ _DERBY_CLOSED = "08006"
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database and the most connections that a job may open to it at once."""
+    """A JDBC database."""
 
     spark: SparkSession
     url: str = field(repr=False)
-    connections: int = 8
+
+    @property
+    def connections(self) -> int:
+        """The most connections that a job may open at once."""
+        return int(self.spark.conf.get(CONNECTIONS, str(self.spark.sparkContext.defaultParallelism)))
 
     def read(self, table: str, split_by: str = ROW_ID) -> DataFrame:
         """Read a table in parallel, by ranges of the whole-numbered column ``split_by``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,18 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Create a new folder. Of two jobs that try at the same moment, one fails."""
+    require_new(spark, folder)
+    system, marker = _resolve(spark, f"{folder}/_CLAIMED")
+    system.mkdirs(marker.getParent())
+    if system.getScheme() == "file":
+        # On a mounted folder, Hadoop checks and creates in two steps.
+        Path(marker.toUri().getPath()).touch(exist_ok=False)
+    else:
+        system.create(marker, False).close()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if the folder is missing."""
     system, location = _resolve(spark, folder)

@@ -33,6 +33,7 @@ SCHEMAS = {
     "trips": f"trip_id bigint, {_TRIP_COLUMNS}, loaded_on date",
     "rain_readings": "reading_id bigint, observed_at timestamp_ntz, rain double, loaded_on date",
     "task_log": "line_id bigint, job_id bigint, line_text string",
+    "backup_log": "line_id bigint, job_id bigint, line_text string",
     "sort_records": "rec_key binary, rec_value binary",
     "sorted_shards": "record_id bigint, file_name string, rec_key binary, rec_value binary",
     "page_hits": "url string, referrer string, hit_at timestamp_ntz",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -34,6 +35,27 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def starts_with_mark(uri: str) -> bool:
+    """Whether a file begins with U+FEFF; taken to be false on a file system unknown to Arrow."""
+    try:
+        system, path = open_folder(uri)
+    except pa.ArrowInvalid:
+        return False
+    with system.open_input_stream(path) as source:
+        return source.read(len(BOM_UTF8)) == BOM_UTF8
+
+
+def lost_marks(uris: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each line, given by its file, is the first of a file that begins with U+FEFF."""
+    previous = None
+    for batch in uris:
+        runs, is_lost = pc.run_end_encode(batch), np.zeros(len(batch), bool)
+        for uri, start in zip(runs.values.to_pylist(), [0, *runs.run_ends.to_pylist()]):
+            is_lost[start] = uri not in (None, previous) and starts_with_mark(uri)
+            previous = uri
+        yield pa.array(is_lost)
+
+
 def part_name(number: int) -> str:
     """A file name that sorts as its number does."""
     return f"part-{number:07d}"
@@ -158,7 +180,7 @@ _Fetched = tuple[np.ndarray, bytes]
 
 
 class FixedWidthSource(DataSource):
-    """Reads a file or flat folder of fixed-length records; see ``fixed_width.read_records``."""
+    """Reads a file or folder of fixed-length records; see ``fixed_width.read_records``."""
 
     @classmethod
     def name(cls) -> str:
@@ -231,8 +253,13 @@ class FixedWidthReader(DataSourceReader):
         system, path = open_folder(self.uri)
         files = [system.get_file_info(path)]
         if not files[0].is_file:
-            listed = system.get_file_info(fs.FileSelector(path))
-            files = [f for f in listed if f.is_file and not f.base_name.startswith(_HIDDEN)]
+            listed = system.get_file_info(fs.FileSelector(path, recursive=True))
+            files = [
+                file
+                for file in listed
+                if file.is_file
+                and not any(name.startswith(_HIDDEN) for name in file.path[len(path) :].split("/"))
+            ]
         for file in sorted(files, key=lambda file: file.path):
             if file.size % self.width:
                 raise ValueError(f"{file.path} does not hold whole {self.width}-byte records")
@@ -249,11 +276,12 @@ class FixedWidthReader(DataSourceReader):
         self, part: RecordRange, places: np.ndarray, records: np.ndarray, last_key: bytes | None
     ) -> pa.RecordBatch:
         keys = _binary_array(records[:, : self.key_length])
+        below = part.path[len(open_folder(self.uri)[1]) :].lstrip("/")
         available = {
             "rec_key": lambda: keys,
             "rec_value": lambda: _binary_array(records[:, self.key_length :]),
             "previous_key": lambda: pa.concat_arrays([pa.array([last_key], keys.type), keys[:-1]]),
-            "file_name": lambda: pa.repeat(part.path.rpartition("/")[2], len(records)),
+            "file_name": lambda: pa.repeat(below or part.path.rpartition("/")[2], len(records)),
             "file_no": lambda: np.full(len(records), part.file_no, np.int32),
             "record_no": lambda: places,
             "row_no": lambda: places + part.rows_in_earlier_files,

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rainfare.operators.rows import small_table
+from rainfare.sizing import MAX_PART_FILES, task_count
+from rainfare.sources import filesystem
 from rainfare.sources.named_files import in_global_order, write_named_files
 from rainfare.sources.scratch import materialize, measured
-from rainfare.sources.task_io import RawBytes
+from rainfare.sources.task_io import RawBytes, lost_marks, starts_with_mark
 
 INPUT_ORDER = ("file_path", "block_start", "line_seq")
 """The columns of :func:`scan_lines` that sort lines by file and then by place in the file."""
 
 # From this bit up, a monotonically increasing id holds the number of its task.
 _TASK_SHIFT = 33
+# Looking into so few files takes less time than starting tasks for it.
+_FEW_FILES = 32
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless text as ``file_name``, ``line_text`` and the ``INPUT_ORDER`` columns.
 
-    Blank lines are kept. The order columns compare rightly within one evaluation of the plan,
-    but their values depend on how files are divided; see :func:`scan_numbered_lines`.
+    Subfolders are read too, and lines are verbatim, blank ones included. The order columns compare
+    rightly within one evaluation of the plan, but their values depend on how files are divided;
+    see :func:`scan_numbered_lines`.
     """
-    return spark.read.text(path).select(
-        *line_columns(),
+    lines = read_text(spark, path)
+    return lines.select(
+        *line_columns(_has_marks(lines)),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_seq"),
@@ -35,9 +44,44 @@ def input_order(lines: DataFrame) -> tuple[str, ...]:
     return ("line_id",) if "line_id" in lines.columns else INPUT_ORDER
 
 
-def line_columns() -> list[Column]:
-    """``file_name`` and ``line_text`` of a batch or streaming text source."""
-    return [_file_name(F.col("_metadata.file_name")), F.col("value").alias("line_text")]
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's own reading of the text files in and below ``path``."""
+    return spark.read.text(path, recursiveFileLookup=True)
+
+
+def line_columns(restore_marks: bool = True) -> list[Column]:
+    """``file_name`` and ``line_text`` of a batch or streaming text source.
+
+    Spark drops a U+FEFF at the start of a file. To put it back, tasks look at their files' first
+    bytes; the lines themselves do not pass through Python.
+    """
+    text = F.col("value")
+    if restore_marks:
+        opened = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path"))
+        is_lost = F.arrow_udf(lost_marks, "boolean").asNondeterministic()(opened)
+        text = F.when(is_lost, F.concat(F.lit("\ufeff"), text)).otherwise(text)
+    return [_file_name(F.col("_metadata.file_name")), text.alias("line_text")]
+
+
+def _has_marks(lines: DataFrame) -> bool:
+    spark, files = lines.sparkSession, lines.inputFiles()
+    if len(files) <= _FEW_FILES:
+        return any(map(starts_with_mark, files))
+    listed = small_table(spark, "uri string", uri=files).repartition(len(files) // _FEW_FILES)
+    return listed.select(F.bool_or(F.arrow_udf(lost_marks, "boolean")("uri"))).first()[0]
+
+
+def escaped_name(name: Column | str) -> Column:
+    """Any name as that of a visible file, which no reader takes for compressed or unfinished."""
+    unsafe_dots = r"^\.|\.(?!(?:csv|log|txt)$)"
+    encoded = F.regexp_replace(F.url_encode(name), unsafe_dots, "%2E")
+    encoded = F.regexp_replace(F.regexp_replace(encoded, "^_", "%5F"), r"\*", "%2A")
+    return F.coalesce(F.nullif(encoded, F.lit("")), F.lit("%"))
+
+
+def unescaped_name(name: str) -> Column:
+    """Undo :func:`escaped_name`."""
+    return F.when(F.col(name) != "%", F.url_decode(name)).otherwise("")
 
 
 def _file_name(encoded: Column) -> Column:
@@ -49,10 +93,13 @@ def _file_name(encoded: Column) -> Column:
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text as ``file_name``, ``line_no``, ``line_text`` and ``row_no``.
 
-    ``line_no`` counts from 1 in each file, and ``row_no`` through all files by name. Lines are
-    numbered inside the block that a task reads, then shifted by the lines of earlier blocks. The
-    windows see one row per block, and the lines are not sorted.
+    ``file_name`` includes any subfolders. ``line_no`` counts from 1 in each file, and ``row_no``
+    through all files by name. Lines are numbered inside the block that a task reads, then shifted
+    by the lines of earlier blocks. The windows see one row per block, and the lines are not sorted.
     """
+    authority, literal = r"^[^:]+:(?://[^/]*)?", re.split(r"[^/]*[*?\[{]", path)[0]
+    depth = re.sub(authority, "", filesystem.to_uri(spark, literal or ".")).rstrip("/").count("/")
+    relative = F.regexp_replace("file_path", f"{authority}/(?:[^/]+/){{0,{depth}}}", "")
     # A second scan might divide the files differently, if the cluster changed size in between.
     lines = materialize(scan_lines(spark, path).drop("file_name"))
     block = ["file_path", "block_start"]
@@ -66,7 +113,7 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(
             "n",
             "first_seq",
-            _file_name(F.substring_index("file_path", "/", -1)),
+            _file_name(relative),
             shift(Window.partitionBy("file_path").orderBy("block_start")).alias("in_file"),
             shift(Window.orderBy(*block)).alias("overall"),
         )
@@ -88,11 +135,14 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     write_named_files(lines.select("file_name", content), folder, RawBytes)
 
 
-def write_line_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines back to their ``file_name``, in ``line_id`` order."""
+def write_line_files(lines: DataFrame, folder: str, escape: bool = False) -> None:
+    """Write archived lines back to their ``file_name``, escaped if asked, in ``line_id`` order."""
+    if escape:
+        lines = lines.withColumn("file_name", escaped_name("file_name"))
     write_lines(in_global_order(lines, ["file_name", "line_id"]), folder)
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
     """Write archived lines as evenly sized part files that, by name, are in ``line_id`` order."""
-    in_global_order(lines, ["line_id"]).select("line_text").write.text(folder)
+    tasks = min(task_count(lines), MAX_PART_FILES)
+    in_global_order(lines, ["line_id"], tasks).select("line_text").write.text(folder)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rainfare.sizing import MAX_TASKS, estimated_bytes, spread, task_count, tasks_for
+from rainfare.sizing import estimated_bytes, spread, task_count, tasks_for
 from rainfare.sources.tables import load_table
 from tests.support import archive
 
@@ -14,7 +14,7 @@ GIB = 1024**3
 
 
 @pytest.mark.parametrize(
-    ("size", "tasks"), [(0, 1), (GIB, 8), (100 * GIB, 401), (100_000 * GIB, MAX_TASKS)]
+    ("size", "tasks"), [(0, 1), (GIB, 8), (100 * GIB, 401), (100_000 * GIB, 400_001)]
 )
 def test_tasks_are_neither_tiny_nor_huge(spark, size, tasks):
     assert tasks_for(spark, size) == tasks
