@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.geo import straight_miles
+from rainfare.functions.geo import in_service_area, straight_miles
 from rainfare.functions.trips import (
     clock_disagrees,
     has_plausible_distance,
     has_plausible_duration,
 )
 from rainfare.operators.joins import lookup_join
+from rainfare.plans.enrichment.pickups import with_reset_clock
 from rainfare.plans.rain.series import with_wet
 from rainfare.sources.scratch import materialize
 
 UNUSUAL = 3.5
 """The score from which a trip is given a reason."""
 FAULT_SCORE = 10.0
-"""The least score of a trip whose record cannot be right."""
+"""The least score of a trip whose record is incomplete or cannot be right."""
 
 # For each measure, what an unusually low and an unusually high value mean.
 _REASONS = {
@@ -27,7 +28,8 @@ _REASONS = {
     "route": ("shorter_than_route", "detour"),
 }
 _PEERS = ["hour_of_day", "wet"]
-_MIN_PEERS = 30
+# The norms of a group are drawn towards those of all trips as if by so many more peers.
+_PRIOR_PEERS = 5
 # Logarithms are counted in steps of 1%, which keeps their histograms small.
 _STEP = 0.01
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -40,21 +42,29 @@ _SLACK_MILES = 0.25
 def score_trips(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """Give every trip three deviations from its peers, a ``score`` and maybe a ``reason``.
 
-    Peers are the trips of the same hour of day and weather, or all trips if those are few.
+    Peers are the trips of the same hour of day and weather; the fewer, the more all trips count.
     ``duration_z`` compares seconds per mile, ``distance_z`` miles, and ``route_z`` the miles
     driven per mile of straight line. They count standard deviations of logarithms, estimated
     from quartiles so that outliers cannot hide each other, and are null if fields are lacking.
     """
     miles, secs = F.col("trip_distance"), F.col("trip_time_in_secs")
     impossible = ~has_plausible_distance() | ~has_plausible_duration()
-    measured = with_wet(trips, readings).select(
+    needed = [miles, secs, straight_miles(), "pickup_datetime", "dropoff_datetime"]
+    fault = (
+        F.when(impossible, "faulty_meter")
+        .when(F.col("reset_clock"), "reset_clock")
+        .when(clock_disagrees(), "faulty_clock")
+        .when(~in_service_area("pickup") | ~in_service_area("dropoff"), "faulty_position")
+        .when(F.array_contains(F.array(*map(F.isnull, needed)), True), "missing_fields")
+    )
+    measured = with_wet(with_reset_clock(trips), readings).select(
         "trip_id",
         F.coalesce(F.hour("pickup_datetime"), F.lit(-1)).alias("hour_of_day"),
         "wet",
         (F.log(secs) - F.log(miles)).alias("duration"),
         F.log(miles).alias("distance"),
         (F.log(miles + _SLACK_MILES) - F.log(straight_miles() + _SLACK_MILES)).alias("route"),
-        F.when(impossible, "faulty_meter").when(clock_disagrees(), "faulty_clock").alias("fault"),
+        fault.alias("fault"),
     )
     deviations = {
         f"{name}_z": (F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_spread")
@@ -86,14 +96,18 @@ def _norms(measured: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("n"))
-    enough = F.sum(F.when(F.isnotnull("value"), F.col("n"))) >= _MIN_PEERS
-    own = histogram.groupBy(*_PEERS, "measure").agg(F.when(enough, quartiles).alias("own"))
+    peers = F.sum(F.when(F.isnotnull("value"), F.col("n")).otherwise(0))
+    own = histogram.groupBy(*_PEERS, "measure").agg(quartiles.alias("own"), peers.alias("peers"))
     overall = histogram.groupBy("measure").agg(quartiles.alias("overall"))
-    chosen = F.coalesce("own", "overall")
-    spread = F.greatest((chosen[2] - chosen[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
+    trust = F.col("peers") / (F.col("peers") + _PRIOR_PEERS)
+    low, middle, high = (
+        trust * F.coalesce("own", "overall")[place] + (1 - trust) * F.col("overall")[place]
+        for place in range(3)
+    )
+    spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
     return (
         own.join(overall, "measure")
         .groupBy(*_PEERS)
         .pivot("measure", list(_REASONS))
-        .agg(F.max(chosen[1]).alias("centre"), F.max(spread).alias("spread"))
+        .agg(F.max(middle).alias("centre"), F.max(spread).alias("spread"))
     )

@@ -16,8 +16,6 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 _AIRPORT_RATE_CODE = 2
-# Beyond this amount a reading is more likely a gauge fault than a downpour.
-_HEAVIEST_RAIN = 2.0
 # Just enough to keep the fit unique when a feature never varies, as in a dry season.
 _RIDGE = 1e-4
 
@@ -80,7 +78,7 @@ def predict_durations(model: LinearFit, trips: DataFrame, readings: DataFrame) -
 def _features() -> dict[str, Column]:
     """Terms from the distance and from what is known at the time of the pickup."""
     miles = F.col("trip_distance")
-    rain = F.least(F.greatest("latest.rain", F.lit(0.0)), F.lit(_HEAVIEST_RAIN))
+    rain = F.greatest("latest.rain", F.lit(0.0))
     return {
         "log_miles": F.log(miles),
         "log_miles_plus_one": F.log1p(miles),

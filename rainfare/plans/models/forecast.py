@@ -7,12 +7,10 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.times import from_epoch_hour
-from rainfare.plans.enrichment.pickups import trips_per_hour
+from rainfare.functions.times import epoch_hour, from_epoch_hour
+from rainfare.plans.enrichment.pickups import count_pickups, with_reset_clock
 from rainfare.plans.rain.series import hourly_rain, rain_band
 
-# Meters with a reset clock pile their pickups into one hour, so training levels off such spikes.
-_SPIKE_QUANTILE = 0.999
 # Each factor is drawn towards 1 as if this many more hours had gone exactly as expected.
 _PRIOR_HOURS = 20
 
@@ -29,14 +27,22 @@ def forecast_demand(
     A prediction is the mean demand times one factor each for the hour of day, the rain band, the
     weekday and the hour of the week. Each factor in turn is the ratio of seen to expected demand
     among the training hours that share it. The trips are only counted; the fit runs over one row
-    per hour between the given dates.
+    per hour between the given dates. Pickups from reset clocks are not learnt from, as their true
+    hours are unknown, but real peaks count in full.
     """
     first, split, end = map(_first_hour, (train_from, forecast_from, forecast_until))
     calendar = trips.sparkSession.range(first, end).toDF("hour")
+    hour, is_timed = epoch_hour("pickup_datetime").alias("hour"), ~F.col("reset_clock")
+    counts = (
+        count_pickups(with_reset_clock(trips), hour, "reset_clock")
+        .groupBy("hour")
+        .agg(F.sum("n_trips"), F.sum(F.when(is_timed, F.col("n_trips"))))
+        .toDF("hour", "n_trips", "n_timed")
+    )
     hours = (
-        calendar.join(trips_per_hour(trips), "hour", "left")
+        calendar.join(counts, "hour", "left")
         .join(hourly_rain(readings), "hour", "left")
-        .fillna(0, ["n_trips", "rain"])
+        .fillna(0, ["n_trips", "n_timed", "rain"])
         .withColumn("hour_start", from_epoch_hour("hour"))
     )
 
@@ -44,8 +50,7 @@ def forecast_demand(
         return F.when(F.col("hour") < split, value)
 
     demand, overall = F.col("n_trips"), Window.partitionBy()
-    ceiling = F.percentile(in_training(demand), _SPIKE_QUANTILE).over(overall)
-    hours = hours.withColumn("seen", in_training(F.least(demand, ceiling)))
+    hours = hours.withColumn("seen", in_training(F.col("n_timed")))
     mean = F.coalesce(F.avg("seen").over(overall), F.lit(0.0))
     hours = hours.withColumns({"expected": mean, "prior": mean * _PRIOR_HOURS})
 
