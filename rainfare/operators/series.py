@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rainfare.operators.intervals import cut_into_blocks
 from rainfare.operators.joins import lookup_join
 from rainfare.operators.ordered import OrderedRows
-from rainfare.sources.scratch import materialize
+from rainfare.sources.scratch import materialize, measured
 
 _BIN_MINUTES = 60
 # A pyramid's top blocks hold 2 ** 20 minutes, about two years.
@@ -80,10 +80,38 @@ def summarize_between(
     """Aggregate the series over the minutes ``[start, end)`` of each span, which is not empty.
 
     ``totals`` maps columns of the series to ``F.sum``, ``F.min`` or ``F.max``; a span without
-    rows gets nulls. The series is aggregated once into a pyramid of aligned blocks of 1, 2, 4...
-    minutes, and a span is tiled with at most two blocks per level. Its cost thus grows with the
-    logarithm of its length and not with the rows it covers.
+    rows gets nulls. A span that ends in the bin where it starts, or in the next, looks up those
+    two bins' rows as one array and is not shuffled. For longer ones the series is aggregated into
+    a pyramid of aligned blocks of 1, 2, 4... minutes, of which a span takes at most two per level.
     """
+    series, block = measured(series), F.floor(F.col("minute") / _BIN_MINUTES)
+    nearby = (
+        series.withColumn("block", F.explode(F.array(block - 1, block)))
+        .groupBy("block")
+        .agg(F.array_sort(F.collect_list(F.struct("minute", *totals))).alias("nearby"))
+    )
+    binned = spans.withColumn("block", F.floor(F.col("start") / _BIN_MINUTES))
+    is_short = F.col("end") <= (F.col("block") + 2) * _BIN_MINUTES
+    inside = F.filter("nearby", lambda row: row["minute"].between(F.col("start"), F.col("end") - 1))
+    found = lookup_join(binned.filter(is_short), nearby, ["block"]).withColumn("nearby", inside)
+    long = _from_pyramid(binned.filter(~is_short), identity, series, totals)
+
+    def folded(name: str, total: Callable[[str], Column]) -> Column:
+        values, kind = F.array_compact(F.col("nearby")[name]), long.schema[name].dataType
+        summed = F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
+        added = F.when(F.size(values) > 0, summed)
+        by_total = {F.sum: added, F.min: F.array_min(values), F.max: F.array_max(values)}
+        return by_total[total].alias(name)
+
+    return long.union(found.select(identity, *map(folded, totals, totals.values())))
+
+
+def _from_pyramid(
+    spans: DataFrame,
+    identity: str,
+    series: DataFrame,
+    totals: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
     aggregates = [total(name).alias(name) for name, total in totals.items()]
     pyramid = (
         series.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))

@@ -16,6 +16,7 @@ READING_INTERVAL = 60
 """The most minutes between two readings of a working gauge."""
 
 _BLOCK_MINUTES = 720
+_DRY_MINUTES = 60
 _QUARTER_MINUTES = 15
 _QUARTERS_PER_DAY = 96
 
@@ -69,7 +70,8 @@ def onset_response(
 
     There is a row for each of ``before`` quarters up to the one in which spells begin and for
     ``after`` quarters from it on. A quarter's usual number is the mean of that quarter of the
-    week. Days without any pickup are taken to be missing and count on neither side.
+    week. Days without any pickup are taken to be missing and count on neither side. Spells that
+    begin ``after_dry_hour``, over an hour after the last wet reading, are kept apart from the rest.
     """
     quarter = F.col("quarter")
     pickup_quarter = F.floor(epoch_minute("pickup_datetime") / _QUARTER_MINUTES).alias("quarter")
@@ -86,11 +88,14 @@ def onset_response(
     )
     offsets = F.explode(F.sequence(F.lit(-before), F.lit(after - 1))).alias("offset")
     onset = F.floor(F.col("start") / _QUARTER_MINUTES)
+    spells = materialize(wet_spells(readings).withColumn("minute", F.col("start")))
+    is_fresh = F.coalesce(F.col("start") - F.col("last_wet") > _DRY_MINUTES, F.lit(True))
     return (
-        wet_spells(readings)
-        .select("start", offsets)
+        OrderedRows.by_minute(spells)
+        .with_neighbours(before={"last_wet": F.col("end") - 1})
+        .select("start", is_fresh.alias("after_dry_hour"), offsets)
         .join(demand, onset + F.col("offset") == quarter)
-        .groupBy((F.col("offset") * _QUARTER_MINUTES).alias("offset_minutes"))
+        .groupBy("after_dry_hour", (F.col("offset") * _QUARTER_MINUTES).alias("offset_minutes"))
         .agg(
             F.count("*").alias("n_spells"),
             F.sum("n_trips").alias("n_trips"),

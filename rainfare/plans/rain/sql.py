@@ -91,12 +91,14 @@ demand AS (
     FROM quarters LEFT JOIN trips ON began = time_bucket(INTERVAL 15 MINUTE, pickup_datetime)
     GROUP BY began),
 around AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, first_minute) AS onset,
+    SELECT time_bucket(INTERVAL 15 MINUTE, first_minute) AS onset, after_dry_hour,
            unnest(range(-60, 120, 15))::INT AS offset_minutes
-    FROM ({RAIN_EPISODES}))
-SELECT offset_minutes, count(*) AS n_spells, sum(seen)::BIGINT AS n_trips,
+    FROM (SELECT *, coalesce(first_minute > lag(last_minute) OVER (ORDER BY first_minute)
+                                            + INTERVAL 1 HOUR, true) AS after_dry_hour
+          FROM ({RAIN_EPISODES})))
+SELECT after_dry_hour, offset_minutes, count(*) AS n_spells, sum(seen)::BIGINT AS n_trips,
        sum(usual) AS usual_trips, n_trips / nullif(usual_trips, 0) AS lift
-FROM around JOIN demand ON began = onset + to_minutes(offset_minutes) GROUP BY 1
+FROM around JOIN demand ON began = onset + to_minutes(offset_minutes) GROUP BY 1, 2
 """
 
 HOURLY_DEMAND_AND_RAIN = f"""
