@@ -11,9 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainfare.operators.joins import lookup_join
+from rainfare.operators.pruning import near_any
 from rainfare.operators.rows import empty_table, last_per_key
 from rainfare.sizing import fits_broadcast
 from rainfare.sources import filesystem
+from rainfare.sources.scratch import materialize
 
 _VERSION = "_version"
 _COMMITTED = "_COMMITTED"
@@ -174,3 +177,32 @@ class KeyedTable:
 
     def _is_committed(self, folder: _Folder) -> bool:
         return filesystem.exists(self.spark, f"{folder.path}/{_COMMITTED}")
+
+
+class DailyTable(KeyedTable):
+    """A table with an ``order`` that is merged on writing, so that reading shuffles no rows.
+
+    Its column ``day`` must follow from the keys. An upsert stores a new version of each day that
+    it touches, whole, and a reader takes every day from its newest version.
+    """
+
+    def upsert(self, rows: DataFrame, name: str) -> DataFrame:
+        """Merge ``rows`` into their days as the change ``name``, and return those days."""
+        if not self.has_change(name):
+            days = materialize(rows.select("day").distinct())
+            nearby = self.read(lambda stored: stored.filter(near_any(days, 1, "day", "day")))
+            touched = lookup_join(nearby, days, ["day"], "left_semi")
+            merged = super()._current(touched.unionByName(rows.select(touched.columns)))
+            # Files that hold few days can be skipped by later upserts.
+            rows = merged.hint("rebalance", "day").sortWithinPartitions("day")
+        return super().upsert(rows, name)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("day").agg(F.max(_VERSION).alias(_VERSION))
+        return lookup_join(rows, materialize(newest), ["day", _VERSION], "left_semi")
+
+    def _may_repeat_keys(self, folders: Sequence[_Folder]) -> bool:
+        return len(folders) > 1
+
+    def _is_mostly_settled(self, live: Sequence[_Folder]) -> bool:
+        return False

@@ -24,8 +24,10 @@ from rainfare.operators.sessions import slot, with_session_start
 from rainfare.plans.rain.series import with_wet
 from rainfare.sources.scratch import materialize
 
+SHIFT_GAP = 4 * HOUR
 
-def shifts(trips: DataFrame, readings: DataFrame, gap: int = 4 * HOUR) -> DataFrame:
+
+def shifts(trips: DataFrame, readings: DataFrame, gap: int = SHIFT_GAP) -> DataFrame:
     """Group each driver's trips into shifts, which end when no pickup follows for ``gap`` seconds.
 
     Trips are first reduced to stints, a driver's work in one cab and one slot of time.
@@ -60,41 +62,45 @@ def shifts(trips: DataFrame, readings: DataFrame, gap: int = 4 * HOUR) -> DataFr
 
 def idle_times(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """For each trip, its cab's previous trip and the seconds since that one's drop-off."""
-    paired = with_wet(_with_previous_trip(trips, "trip_id"), readings)
+    paired = with_wet(_with_previous_trip(trips, "medallion", "trip_id"), readings)
     previous_id = F.col("previous.trip_id").alias("previous_trip_id")
     return paired.select("trip_id", previous_id, "idle_secs", "wet")
 
 
-def fare_searches(trips: DataFrame, readings: DataFrame, longest: int = HOUR) -> DataFrame:
+def fare_searches(trips: DataFrame, readings: DataFrame, gap: int = SHIFT_GAP) -> DataFrame:
     """Per hour of day and weather, how long and how far cabs go empty to find their next fare.
 
-    A search lies between two trips of one cab with the same person at the wheel, lasts at most
-    ``longest`` seconds and stays in the service area. Its miles are as the crow flies.
+    A search lies between two trips of one person in one cab and one shift, that is, with pickups
+    at most ``gap`` seconds apart. Where the first trip has no drop-off, or one after the next
+    pickup, the search is ``untimed``. Miles are as the crow flies, where both positions are known.
     """
-    dropoff = ("dropoff_longitude", "dropoff_latitude")
-    paired = _with_previous_trip(trips, "hack_license", *dropoff)
-    same_person = F.col("hack_license") == F.col("previous.hack_license")
+    dropoff, idle = ("dropoff_longitude", "dropoff_latitude"), F.col("idle_secs")
+    seat = F.concat(F.length("medallion"), F.lit(":"), "medallion", "hack_license")
+    paired = _with_previous_trip(trips.withColumn("seat", seat), "seat", "pickup_datetime", *dropoff)
+    apart = epoch_seconds("pickup_datetime") - epoch_seconds("previous.pickup_datetime")
     searches = (
-        paired.filter(same_person & F.col("idle_secs").between(0, longest))
+        paired.filter(apart <= gap)
         .withColumns({name: F.col(f"previous.{name}") for name in dropoff})
-        .select("pickup_datetime", "idle_secs", straight_miles().alias("miles"))
-        .dropna(subset="miles")
+        .select("pickup_datetime", F.when(idle >= 0, idle), F.when(idle >= 0, straight_miles()))
+        .toDF("pickup_datetime", "idle_secs", "miles")
     )
     return (
         with_wet(searches, readings)
         .groupBy(F.hour("pickup_datetime").alias("hour_of_day"), "wet")
         .agg(
-            F.count("*").alias("n_searches"),
-            F.avg("idle_secs").alias("mean_secs"),
+            F.count(idle).alias("n_searches"),
+            F.count_if(idle > HOUR).alias("n_over_an_hour"),
+            F.count_if(idle.isNull()).alias("n_untimed"),
+            F.avg(idle).alias("mean_secs"),
             F.avg("miles").alias("mean_miles"),
         )
     )
 
 
-def _with_previous_trip(trips: DataFrame, *fields: str) -> DataFrame:
-    """Add ``fields`` of the cab's ``previous`` trip and the ``idle_secs`` since its drop-off."""
-    known = trips.dropna(subset=["medallion", "pickup_datetime"])
-    in_order = OrderedRows.by_sampling(known, "medallion", ["pickup_datetime", "trip_id"])
+def _with_previous_trip(trips: DataFrame, group: str, *fields: str) -> DataFrame:
+    """Add ``fields`` of the group's ``previous`` trip and the ``idle_secs`` since its drop-off."""
+    known = trips.dropna(subset=[group, "pickup_datetime"])
+    in_order = OrderedRows.by_sampling(known, group, ["pickup_datetime", "trip_id"])
     paired = in_order.with_neighbours(before={"previous": F.struct("dropoff_datetime", *fields)})
     idle = epoch_seconds("pickup_datetime") - epoch_seconds("previous.dropoff_datetime")
     return paired.withColumn("idle_secs", idle)

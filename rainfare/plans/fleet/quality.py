@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.geo import in_service_area
+from rainfare.functions.times import DAY, epoch_seconds
 from rainfare.functions.trips import (
     clock_disagrees,
     has_plausible_distance,
     has_plausible_passengers,
 )
-from rainfare.operators.upsert import KeyedTable
-from rainfare.plans.enrichment.pickups import count_pickups
+from rainfare.operators.upsert import DailyTable, KeyedTable
+from rainfare.plans.enrichment.pickups import with_reset_clock
 from rainfare.session import concurrently
 from rainfare.sources.tables import SCHEMAS, TRIP_FIELDS
 
@@ -49,27 +50,48 @@ def _fails(check: Column) -> Column:
 def delays_by_vendor(trips: DataFrame) -> DataFrame:
     """Count each meter maker's trips by the days from pickup to delivery.
 
-    ``share_delivered`` is the part of its trips that had arrived after so many days, which tells
-    how long a day's figures keep changing.
+    A ``delivery`` is ``resent`` if a lower id has the trip's identity, a ``clock_fault`` if the
+    pickup is after it or from a reset clock, and otherwise ``first``. ``share_delivered`` is the
+    part of such deliveries that had arrived after so many days; for first deliveries it tells how
+    long a day's figures keep changing.
     """
     delay = F.datediff("loaded_on", F.col("pickup_datetime").cast("date")).alias("delay_days")
-    vendor = Window.partitionBy("vendor_id")
-    share = F.sum("n_trips").over(vendor.orderBy("delay_days")) / F.sum("n_trips").over(vendor)
-    return count_pickups(trips, "vendor_id", delay).withColumn("share_delivered", share)
+    # Copies are counted first, so the window sees one row per maker and day of delivery.
+    lots = (
+        with_reset_clock(trips.dropna(subset="pickup_datetime"))
+        .groupBy(*IDENTITY, "vendor_id", delay, "reset_clock")
+        .agg(F.count("*").alias("n"), F.min("trip_id").alias("lowest"))
+    )
+    is_first = F.col("lowest") == F.min("lowest").over(Window.partitionBy(*IDENTITY))
+    is_unknown = F.isnull("medallion") | F.isnull("hack_license")
+    firsts = F.when(is_unknown, F.col("n")).otherwise(is_first.cast("long"))
+    kind = F.when(F.col("reset_clock") | (F.col("delay_days") < 0), "clock_fault").otherwise("first")
+    kinds = F.create_map(kind, F.col("firsts"), F.lit("resent"), F.col("n") - F.col("firsts"))
+    alike = Window.partitionBy("vendor_id", "delivery")
+    share = F.sum("n_trips").over(alike.orderBy("delay_days")) / F.sum("n_trips").over(alike)
+    return (
+        lots.withColumn("firsts", firsts)
+        .select("vendor_id", "delay_days", F.explode(kinds).alias("delivery", "n"))
+        .filter("n > 0")
+        .groupBy("vendor_id", "delivery", "delay_days")
+        .agg(F.sum("n").alias("n_trips"))
+        .withColumn("share_delivered", share)
+    )
 
 
 class CurrentTrips:
     """A stored table in which a trip sent again replaces its earlier version.
 
     The highest ``trip_id`` wins whichever load brought it, so loads may come in any order and
-    may be repeated. Rows that lack part of their identity are kept in ``set_aside``.
+    may be repeated. Rows that lack part of their identity are kept in ``set_aside``. A load
+    rewrites only the pickup days that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.current = KeyedTable(
+        self.current = DailyTable(
             spark,
             f"{path}/current",
-            f"{SCHEMAS['trips']}, first_trip_id bigint",
+            f"{SCHEMAS['trips']}, first_trip_id bigint, day bigint",
             # Led by the time, the keys are quick to sort even where one cab dominates.
             keys=IDENTITY[::-1],
             order="trip_id",
@@ -80,7 +102,9 @@ class CurrentTrips:
     def load(self, trips: DataFrame, name: str) -> None:
         """Take in the load ``name``. After a stop, call it again with the same arguments."""
         incomplete = F.array_contains(F.array(*map(F.isnull, IDENTITY)), True)
-        identified = trips.dropna(subset=IDENTITY).withColumn("first_trip_id", F.col("trip_id"))
+        day = F.floor(epoch_seconds("pickup_datetime") / DAY)
+        added = {"first_trip_id": F.col("trip_id"), "day": day}
+        identified = trips.dropna(subset=IDENTITY).withColumns(added)
         concurrently(
             trips.sparkSession,
             partial(self.current.upsert, identified, name),

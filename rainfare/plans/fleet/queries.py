@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.plans.fleet import activity, by_cab, quality, size
+from rainfare.plans.fleet import activity, by_cab, pooling, quality, repairs, size
 from rainfare.sizing import task_count
 from rainfare.sources.scratch import work_folder, write_and_reread
 from rainfare.sources.tables import load_table, load_trips_and_readings
@@ -25,6 +25,11 @@ def trip_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delays_by_vendor(load_table(spark, data_dir, "trips"))
 
 
+def repair_trip_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend swapped positions, broken times and missing distances, and set the rest aside."""
+    return repairs.repair_archive(load_table(spark, data_dir, "trips"), work_folder(spark))
+
+
 def upsert_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trips in two deliveries into a table that keeps each trip's latest version."""
     trips = load_table(spark, data_dir, "trips")
@@ -58,6 +63,11 @@ def fare_search_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.fare_searches(*load_trips_and_readings(spark, data_dir))
 
 
+def poolable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every trip, the one nearest in time that went nearly the same way, wet or dry."""
+    return pooling.pooling_partners(*load_trips_and_readings(spark, data_dir))
+
+
 def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that one cab seems to drive at once: repeats, bad clocks or shared medallions."""
     return activity.overlaps(load_table(spark, data_dir, "trips"))
