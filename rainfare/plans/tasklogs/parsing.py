@@ -29,7 +29,7 @@ STAGES = {
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """A log table from text files, one per job. The file's name serves as ``job_id``."""
+    """A log table from text files, one per job. Its path below ``path`` serves as ``job_id``."""
     lines = scan_numbered_lines(spark, path)
     return lines.select("line_no", "file_name", "line_text").toDF("line_id", "job_id", "line_text")
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rainfare.plans.tasklogs import hosts, parsing, reports, tasks, timelines
+from rainfare.plans.tasklogs import backups, hosts, parsing, reports, tasks, timelines
 from rainfare.sizing import spread
-from rainfare.sources.scratch import work_folder
+from rainfare.sources.scratch import temporary_folder, work_folder
 from rainfare.sources.tables import load_table
+from rainfare.sources.text_files import scan_numbered_lines
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,20 @@ def phase_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_timeline_reports(_log(spark, data_dir), f"{work_folder(spark)}/timelines")
 
 
+def job_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every job's whole report, reduce summary and then timeline, and read its lines back."""
+    with temporary_folder(spark) as folder:
+        reports.write_history_reports(_log(spark, data_dir), f"{folder}/reports")
+        lines = scan_numbered_lines(spark, f"{folder}/reports")
+    job_id = F.regexp_extract("file_name", r"job-(.*)\.txt", 1).cast("long").alias("job_id")
+    return lines.select(job_id, "line_no", "line_text")
+
+
+def backup_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, how often a backup attempt beat the original, and what the backups cost."""
+    return backups.twin_outcomes(spread(load_table(spark, data_dir, "backup_log")))
+
+
 def task_phase_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second that each task spent in each phase, to join with per-second measurements."""
     return timelines.phase_seconds(task_lifecycle(spark, data_dir))

@@ -2,50 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.operators.intervals import expand_intervals
 from rainfare.plans.tasklogs.tasks import lifecycles, reduce_summary
-from rainfare.plans.tasklogs.timelines import COUNT_COLUMNS, phase_counts
+from rainfare.plans.tasklogs.timelines import COUNT_COLUMNS, phase_stretches
 from rainfare.sizing import shuffle_partitions
 from rainfare.sources.named_files import in_global_order
-from rainfare.sources.text_files import write_lines
+from rainfare.sources.scratch import materialize
+from rainfare.sources.text_files import escaped_name, write_lines
 
-# Each report's headings and the columns shown under them.
+# The reduce report's headings and the columns shown under them.
 _REDUCE_REPORT = {
     "Name": "task_id",
     "reduce-output-bytes": "output_bytes",
     "shuffle-finish": "shuffle_finish",
     "reduce-finish": "reduce_finish",
 }
-_TIMELINE_REPORT = {"time": "time_s", **COUNT_COLUMNS}
+_REDUCE_HEADER, _TIMELINE_HEADER = " ".join(_REDUCE_REPORT), " ".join(["time", *COUNT_COLUMNS])
 _MISSING = "-"
 
 
 def write_reduce_reports(log: DataFrame, folder: str) -> DataFrame:
     """Write each job's reduce tasks in the order of their ids, and return the rows."""
-    rows = reduce_summary(log)
-    _write_reports(rows, _REDUCE_REPORT, folder, place=F.col("row_no") - 1)
+    rows = materialize(reduce_summary(log))
+    _write_reports(log, folder, _REDUCE_HEADER, _reduce_entries(rows))
     return rows
 
 
 def write_timeline_reports(log: DataFrame, folder: str) -> DataFrame:
     """Write each job's phase counts second by second, and return the rows."""
-    rows = phase_counts(lifecycles(log))
-    _write_reports(rows, _TIMELINE_REPORT, folder, place=F.col("time_s"))
-    return rows
+    stretches = materialize(phase_stretches(lifecycles(log)))
+    _write_reports(log, folder, _TIMELINE_HEADER, _timeline_entries(stretches))
+    return expand_intervals(stretches, "time_s").select("job_id", "time_s", *COUNT_COLUMNS.values())
+
+
+def write_history_reports(log: DataFrame, folder: str) -> None:
+    """Write both reports of each job into one file, with an empty line between them."""
+    tasks = materialize(lifecycles(log))
+    reduces = _reduce_entries(materialize(reduce_summary(log, tasks)))
+    timeline = _timeline_entries(materialize(phase_stretches(tasks)))
+    _write_reports(log, folder, _REDUCE_HEADER, reduces, f"\n{_TIMELINE_HEADER}", timeline)
+
+
+def _cells(*names: str) -> Column:
+    shown = (F.coalesce(F.col(name).cast("string"), F.lit(_MISSING)) for name in names)
+    return F.concat_ws(" ", *shown).alias("cells")
+
 
+def _reduce_entries(rows: DataFrame) -> DataFrame:
+    return rows.select("job_id", F.col("row_no").alias("start"), _cells(*_REDUCE_REPORT.values()))
 
-def _write_reports(rows: DataFrame, layout: Mapping[str, str], folder: str, place: Column) -> None:
-    """Write rows that ``place`` numbers from 0 in each job."""
-    header = F.when(F.col("place") == 0, " ".join(layout))
-    cells = [F.coalesce(F.col(name).cast("string"), F.lit(_MISSING)) for name in layout.values()]
-    # A timeline has far more rows than the optimizer expects, so its estimate is of no use.
-    tasks = shuffle_partitions(rows.sparkSession)
-    lines = in_global_order(rows.withColumn("place", place), ["job_id", "place"], tasks).select(
-        F.concat(F.lit("job-"), "job_id", F.lit(".txt")).alias("file_name"),
-        F.concat_ws("\n", header, F.concat_ws(" ", *cells)).alias("line_text"),
+
+def _timeline_entries(stretches: DataFrame) -> DataFrame:
+    return stretches.select("job_id", "start", "end", _cells(*COUNT_COLUMNS.values()))
+
+
+def _write_reports(log: DataFrame, folder: str, *sections: str | DataFrame) -> None:
+    """Write the sections in turn: a text for every job of the log, or entries by their ``start``.
+
+    An entry with an ``end`` stands for one numbered line per second. It is expanded only after
+    the sort, which therefore moves far fewer rows than the files have lines.
+    """
+    jobs = log.select("job_id").distinct().withColumn("end", F.lit(None).cast("long"))
+    parts = [jobs.withColumn("cells", F.lit(own)) if isinstance(own, str) else own for own in sections]
+    entries = reduce(
+        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
+        (part.withColumn("section", F.lit(place)) for place, part in enumerate(parts)),
+    )
+    # The files are far larger than the entries, so the optimizer's estimate is of no use.
+    tasks = shuffle_partitions(log.sparkSession)
+    name = escaped_name(F.concat(F.lit("job-"), "job_id", F.lit(".txt")))
+    lines = (
+        in_global_order(entries.withColumn("file_name", name), ["job_id", "section", "start"], tasks)
+        .withColumn("time", F.explode_outer(F.sequence("start", F.col("end") - 1)))
+        .withColumn("line_text", F.concat_ws(" ", "time", "cells"))
     )
     write_lines(lines, folder)

@@ -114,6 +114,47 @@ LEFT JOIN ({TASK_PHASE_SECONDS}) USING (job_id, epoch_s)
 GROUP BY 1, 2
 """
 
+JOB_HISTORY_REPORT = f"""
+WITH lines(job_id, section, place, line_text) AS (
+    SELECT DISTINCT job_id, unnest([1, 3, 4]), 0, unnest([
+        'Name reduce-output-bytes shuffle-finish reduce-finish', '',
+        'time maps shuffle merge reduce']) FROM task_log
+    UNION ALL SELECT job_id, 2, row_no, concat_ws(' ', task_id, output_bytes,
+        coalesce(shuffle_finish::VARCHAR, '-'), coalesce(reduce_finish::VARCHAR, '-'))
+    FROM ({REDUCE_TASK_SUMMARY})
+    UNION ALL SELECT job_id, 5, time_s, concat_ws(' ', time_s, maps, shuffling, merging, reducing)
+    FROM ({PHASE_TIMELINE}))
+SELECT job_id, row_number() OVER (PARTITION BY job_id ORDER BY section, place) AS line_no, line_text
+FROM lines
+"""
+
+BACKUP_ATTEMPT_OUTCOMES = f"""
+WITH attempts AS (
+    SELECT job_id, kind, task_id, attrs['TASK_ATTEMPT_ID'] AS id,
+           arg_max(time_s, line_id) FILTER (field = 'start') AS began,
+           arg_max(time_s, line_id) FILTER (field = 'finish') AS ended,
+           (arg_max(attrs, line_id) FILTER (field = 'finish'))['TASK_STATUS']
+               IS NOT DISTINCT FROM 'SUCCESS' AS succeeded
+    FROM ({LOGGED_TIMES.replace("task_log", "backup_log")})
+    WHERE map_contains(attrs, 'TASK_ATTEMPT_ID') GROUP BY 1, 2, 3, 4 HAVING began IS NOT NULL),
+raced AS (
+    SELECT a.job_id, greatest(a.ended - a.began, 0) AS cost, b.id IS NOT NULL AS twin,
+           twin AND a.succeeded AND NOT (b.succeeded AND b.ended <= a.ended) AS won,
+           twin AND NOT won AND b.succeeded AS lost
+    FROM attempts a LEFT JOIN attempts b
+      ON a.job_id = b.job_id AND a.kind = b.kind AND a.task_id = b.task_id
+     AND (b.began < a.began OR b.began = a.began AND b.id < a.id)
+     AND (b.ended IS NULL OR b.ended > a.began)
+    QUALIFY row_number() OVER (
+        PARTITION BY a.job_id, a.kind, a.task_id, a.id ORDER BY b.began, b.id) = 1)
+SELECT job_id, count(*) AS n_attempts, count(*) FILTER (twin) AS n_twins,
+       count(*) FILTER (won) AS n_won, count(*) FILTER (lost) AS n_lost,
+       n_won / nullif(n_twins, 0) AS win_rate, sum(cost)::BIGINT AS total_s,
+       sum(if(twin, cost, 0))::BIGINT AS twin_s,
+       sum(if(twin AND NOT won, cost, 0))::BIGINT AS wasted_s
+FROM raced GROUP BY 1
+"""
+
 WASTE_TIMELINE = f"""
 WITH submitted AS (SELECT job_id, arg_max({_seconds("SUBMIT_TIME")}, line_id) AS submit_s
                    FROM ({PARSED_LINES}) WHERE event = 'Job' GROUP BY 1)

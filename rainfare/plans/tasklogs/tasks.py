@@ -26,14 +26,14 @@ STRAGGLER_FACTOR = 2
 _EXACT_SUM = "decimal(38,0)"
 
 
-def _at_last(time: str, value: Column | str) -> Column:
+def at_last(time: str, value: Column | str) -> Column:
     """Aggregate: ``value`` on the last line that logs ``time``."""
     return F.max_by(value, F.when(F.isnotnull(time), F.col("line_id")))
 
 
 def lifecycles(log: DataFrame) -> DataFrame:
     """One row per task, with the last logged second of each stage. Retries overwrite."""
-    times = [_at_last(f"{stage}_s", f"{stage}_s").alias(f"{stage}_s") for stage in STAGES]
+    times = [at_last(f"{stage}_s", f"{stage}_s").alias(f"{stage}_s") for stage in STAGES]
     return attempt_lines(log).groupBy("job_id", "kind", "task_id").agg(*times)
 
 
@@ -45,13 +45,13 @@ def attempts(log: DataFrame) -> DataFrame:
         .dropna(subset="attempt_id")
         .groupBy("job_id", "attempt_id")
         .agg(
-            _at_last("start_s", "start_s").alias("start_s"),
-            _at_last("finish_s", "finish_s").alias("finish_s"),
-            _at_last("finish_s", "kind").alias("kind"),
-            _at_last("finish_s", "host").alias("host"),
-            _at_last("finish_s", status.eqNullSafe("SUCCESS")).alias("succeeded"),
-            _at_last("finish_s", status.eqNullSafe("FAILED")).alias("failed"),
-            _at_last("finish_s", status.eqNullSafe("KILLED")).alias("killed"),
+            at_last("start_s", "start_s").alias("start_s"),
+            at_last("finish_s", "finish_s").alias("finish_s"),
+            at_last("finish_s", "kind").alias("kind"),
+            at_last("finish_s", "host").alias("host"),
+            at_last("finish_s", status.eqNullSafe("SUCCESS")).alias("succeeded"),
+            at_last("finish_s", status.eqNullSafe("FAILED")).alias("failed"),
+            at_last("finish_s", status.eqNullSafe("KILLED")).alias("killed"),
         )
     )
 
@@ -60,7 +60,7 @@ def submissions(log: DataFrame) -> DataFrame:
     """Each job's last logged submission time as ``submit_s``."""
     lines = event_lines(log, ["Job"], submit="SUBMIT_TIME")
     timed = lines.withColumn("submit_s", logged_seconds("submit"))
-    return timed.groupBy("job_id").agg(_at_last("submit_s", "submit_s").alias("submit_s"))
+    return timed.groupBy("job_id").agg(at_last("submit_s", "submit_s").alias("submit_s"))
 
 
 def job_bounds(tasks: DataFrame) -> DataFrame:
@@ -112,12 +112,13 @@ def reduce_outputs(log: DataFrame) -> DataFrame:
     return sizes.withColumnRenamed("value", "output_bytes")
 
 
-def reduce_summary(log: DataFrame) -> DataFrame:
+def reduce_summary(log: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
     """Each reduce task's output, and how long after its job's start its shuffle and work ended.
 
-    ``row_no`` is the task's place in its job, by id.
+    ``row_no`` is the task's place in its job, by id. ``tasks`` are the log's stored lifecycles.
     """
-    tasks = materialize(lifecycles(log))
+    if tasks is None:
+        tasks = materialize(lifecycles(log))
     job_starts = job_bounds(tasks).select("job_id", F.col("start_s").alias("job_start"))
     reduces = tasks.filter(F.col("kind") == REDUCE).join(reduce_outputs(log), ["job_id", "task_id"])
     timed = materialize(lookup_join(reduces, job_starts, ["job_id"]))

@@ -41,8 +41,11 @@ def phase_seconds(tasks: DataFrame) -> DataFrame:
     return expand_intervals(phase_intervals(tasks), "epoch_s")
 
 
-def phase_counts(tasks: DataFrame) -> DataFrame:
-    """For every second of each job, idle ones included, the number of tasks in each phase."""
+def phase_stretches(tasks: DataFrame) -> DataFrame:
+    """The tasks in each phase, for stretches of at most an hour that cover each job's time.
+
+    ``start`` and ``end`` count seconds from the start of the job.
+    """
     tasks = materialize(tasks)
     counts = {name: (F.col("phase") == phase).cast("int") for phase, name in COUNT_COLUMNS.items()}
     # A job's own span is counted as one more interval. It fills the idle seconds, marks those
@@ -55,11 +58,15 @@ def phase_counts(tasks: DataFrame) -> DataFrame:
         F.col("start_s").alias("job_start"),
     )
     weights = [*counts, "in_job", "job_start"]
-    phases = phase_intervals(tasks).withColumns(counts)
+    # A bad clock can stretch a phase over aeons, so it is clipped before it is cut into hours.
+    limits = spans.select("job_id", "start", "end").dropna().toDF("job_id", "first", "last")
+    clipped = {"start": F.greatest("start", "first"), "end": F.least("end", "last")}
+    phases = lookup_join(phase_intervals(tasks), limits, ["job_id"], "inner")
+    phases = phases.withColumns(counts | clipped)
     intervals = phases.unionByName(spans, allowMissingColumns=True).fillna(0, weights)
     stretches = count_active(intervals, ["job_id"], weights, HOUR).filter(F.col("in_job") > 0)
-    time_s = (F.col("epoch_s") - F.col("job_start")).alias("time_s")
-    return expand_intervals(materialize(stretches), "epoch_s").select("job_id", time_s, *counts)
+    times = [(F.col(name) - F.col("job_start")).alias(name) for name in ("start", "end")]
+    return stretches.select("job_id", *times, *counts)
 
 
 def waste_counts(log: DataFrame) -> DataFrame:
