@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -44,7 +46,38 @@ def sort_into_files(
     keys = [group, *order]
     tasks_per_file = math.ceil((tasks or task_count(rows)) / files)
     marks = sample_splits(rows, keys, files * tasks_per_file * _MARKS_PER_TASK, draw=draw)
-    splits, file_of_task = _align_with_groups(marks, tasks_per_file)
+    return _sorted_by_task(rows, keys, *_align_with_groups(marks, tasks_per_file))
+
+
+def sort_at_cuts(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    cuts: Sequence,
+    *,
+    tasks: int | None = None,
+    draw: Draw | None = None,
+) -> DataFrame:
+    """Like :func:`sort_into_files`, but a row's file is the number of ``cuts`` up to its group.
+
+    No key may be null. A file that the cuts make larger than a task's share is still sorted by
+    several tasks; all others are written by one, in one piece.
+    """
+    keys, own_marks = [group, *order], defaultdict(list)
+    for mark in sample_splits(rows, keys, (tasks or task_count(rows)) * _MARKS_PER_TASK, draw=draw):
+        own_marks[bisect_right(cuts, mark[0])].append(mark)
+    splits, file_of_task = [], [0]
+    for file in range(len(cuts) + 1):
+        own = [(cuts[file - 1], *[None] * len(order))] if file else []
+        own += own_marks[file][_MARKS_PER_TASK : -1 : _MARKS_PER_TASK]
+        splits += own
+        file_of_task += [file] * len(own)
+    return _sorted_by_task(rows, keys, splits, file_of_task)
+
+
+def _sorted_by_task(
+    rows: DataFrame, keys: Sequence[str], splits: Sequence[Split], file_of_task: Sequence[int]
+) -> DataFrame:
     names = array_literal([part_name(number) for number in file_of_task], "array<string>")
     in_order = partition_by_splits(rows, keys, splits).sortWithinPartitions(*keys)
     return in_order.withColumn("file_name", F.get(names, F.spark_partition_id()))

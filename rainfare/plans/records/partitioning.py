@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions.text import to_hex
@@ -20,6 +21,20 @@ def with_bucket(records: DataFrame, splits: Sequence[Split]) -> DataFrame:
     return with_range(records, ["rec_key"], splits, "bucket")
 
 
+def write_split_list(spark: SparkSession, splits: Sequence[Split], folder: str) -> None:
+    """Store split keys in one file, as a line of hexadecimal digits each."""
+    lines = pa.array([key.hex() for key, in splits], pa.string())
+    small_table(spark, "value string", value=lines).coalesce(1).write.text(folder)
+
+
+def read_split_list(spark: SparkSession, path: str) -> list[bytes]:
+    """The keys of a stored split list, which must not decrease."""
+    keys = [bytes.fromhex(line) for line, in spark.read.text(path).collect()]
+    if keys != sorted(keys):
+        raise ValueError(f"the split keys in {path} are not in order")
+    return keys
+
+
 def write_even_buckets(records: DataFrame, buckets: int, folder: str) -> DataFrame:
     """Write each record under its evenly spaced bucket; return every bucket's fill and extent."""
     spark = records.sparkSession
@@ -52,7 +67,7 @@ def write_sampled_splits(records: DataFrame, buckets: int, folder: str) -> DataF
         bucket=range(len(lower_keys)),
         lower_key_hex=lower_keys,
     )
-    bounds.select("lower_key_hex").dropna().coalesce(1).write.text(folder)
+    write_split_list(records.sparkSession, splits, folder)
     filled = with_bucket(records, splits).groupBy("bucket").agg(F.count("*").alias("n_records"))
     return bounds.join(filled, "bucket", "left").fillna(0, "n_records")
 

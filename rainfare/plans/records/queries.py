@@ -10,7 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rainfare.functions.text import to_hex
-from rainfare.operators.rows import small_table
+from rainfare.operators.rows import small_table, tagged_union
 from rainfare.plans.records import generation, partitioning, sorting, validation
 from rainfare.sizing import task_count
 from rainfare.sources.fixed_width import read_records, restore_record_files, write_records
@@ -63,6 +63,22 @@ def total_order_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("row_no", *_hex_columns(), "file_no")
 
 
+def sort_by_split_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the record files by a stored list of even split keys, and again by one of sampled keys."""
+    records, folder = load_table(spark, data_dir, "sort_records"), work_folder(spark)
+    files = {}
+    with temporary_folder(spark) as inbox:
+        source = _exported(records, inbox)
+        for method in sorting.SPLIT_METHODS:
+            split_list, target = f"{folder}/{method}-splits", f"{folder}/{method}"
+            splits = sorting.choose_splits(spark, source, BUCKETS, method)
+            partitioning.write_split_list(spark, splits, split_list)
+            sorting.sort_by_splits(spark, source, target, split_list)
+            files[method] = sorting.describe_split_files(spark, target, split_list)
+    described = tagged_union(files, "method")
+    return described.limit(0) if records.isEmpty() else described
+
+
 def sort_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the record files and prove from the written output that it is ordered and complete."""
     records = load_table(spark, data_dir, "sort_records")

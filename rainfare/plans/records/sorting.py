@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rainfare.operators.sorting import sort_into_files
+from rainfare.functions.text import to_hex
+from rainfare.operators.ranges import Draw, Split, even_splits, sample_splits
+from rainfare.operators.rows import small_table
+from rainfare.operators.sorting import sort_at_cuts, sort_into_files
+from rainfare.plans.records.partitioning import SAMPLED_KEYS, read_split_list
 from rainfare.plans.records.validation import checksum, summarize_folder
 from rainfare.sizing import tasks_for
 from rainfare.sources import filesystem
 from rainfare.sources.fixed_width import STANDARD, Layout, read_records, write_records
+from rainfare.sources.task_io import part_name
+
+SPLIT_METHODS = ("even", "sampled")
 
 _log = logging.getLogger(__name__)
 
@@ -44,18 +53,67 @@ def sort_folder(
 
     Equal keys share a file. ``target`` must not exist, so the input can never be overwritten.
     """
+    _sort(spark, source, target, partial(sort_into_files, files=files), layout)
+
+
+def choose_splits(
+    spark: SparkSession, source: str, files: int, method: str, layout: Layout = STANDARD
+) -> list[Split]:
+    """Keys that cut ``files`` files: ``even`` ones, without reading records, or ``sampled``."""
+    if method == "even":
+        return even_splits(files, layout.key_length)
+    records, draw = _records(spark, source, layout)
+    return sample_splits(records, ["rec_key"], files, sample_rows=SAMPLED_KEYS, draw=draw)
+
+
+def sort_by_splits(
+    spark: SparkSession, source: str, target: str, split_list: str, layout: Layout = STANDARD
+) -> None:
+    """Sort into one file per range of a stored split list, empty ranges included.
+
+    Folders that are sorted by the same list can be merged or joined file by file.
+    """
+    cuts = read_split_list(spark, split_list)
+    _sort(spark, source, target, partial(sort_at_cuts, cuts=cuts), layout)
+    names = set(map(part_name, range(len(cuts) + 1)))
+    for name in names.difference(filesystem.child_names(spark, target)):
+        filesystem.touch(spark, f"{target}/{name}")
+
+
+def describe_split_files(spark: SparkSession, folder: str, split_list: str) -> DataFrame:
+    """Each file of :func:`sort_by_splits` as read back, with a checksum that depends on order."""
+    lower_keys = [None, *(key.hex() for key in read_split_list(spark, split_list))]
+    columns = {"file_no": range(len(lower_keys)), "lower_key_hex": lower_keys}
+    weighted = F.col("record_no").cast("decimal(19,0)") * F.crc32(F.concat("rec_key", "rec_value"))
+    contents = (
+        read_records(spark, folder, "file_no", "record_no")
+        .groupBy("file_no")
+        .agg(
+            F.count("*").alias("n_records"),
+            to_hex(F.min_by("rec_key", "record_no")).alias("first_key_hex"),
+            to_hex(F.max_by("rec_key", "record_no")).alias("last_key_hex"),
+            F.sum(weighted).alias("order_checksum"),
+        )
+    )
+    files = small_table(spark, "file_no int, lower_key_hex string", **columns)
+    return files.join(contents, "file_no", "left").fillna(0, ["n_records", "order_checksum"])
+
+
+def _records(spark: SparkSession, source: str, layout: Layout) -> tuple[DataFrame, Draw]:
+    """The records of a folder with their ``row_no``, and a way to sample them by seeking."""
+    total = filesystem.size_in_bytes(spark, source) // layout.width
+    read = partial(read_records, spark, source, "row_no", layout=layout)
+    return read(), lambda count: read(share=count / max(count, total))
+
+
+def _sort(
+    spark: SparkSession, source: str, target: str, arrange: Callable[..., DataFrame], layout: Layout
+) -> None:
     filesystem.require_new(spark, target)
-    size = filesystem.size_in_bytes(spark, source)
+    records, draw = _records(spark, source, layout)
+    tasks = tasks_for(spark, filesystem.size_in_bytes(spark, source))
     # The place in the input tells identical records apart, so a flood of them can be divided.
-    read = partial(read_records, spark, source, "row_no", layout=layout)
-    in_order = sort_into_files(
-        read(),
-        "rec_key",
-        ["rec_value", "row_no"],
-        files,
-        tasks=tasks_for(spark, size),
-        draw=lambda count: read(share=count / max(count, size // layout.width)),
-    )
+    in_order = arrange(records, "rec_key", ["rec_value", "row_no"], tasks=tasks, draw=draw)
     write_records(in_order, target, layout)
 
 
