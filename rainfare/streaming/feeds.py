@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from rainfare.plans.feeds.weather import check_weather_lines
 from rainfare.sources.scratch import materialize
 from rainfare.sources.tables import SCHEMAS
 from rainfare.streaming.runtime import StreamJob
-from rainfare.streaming.sinks import append_to_folder, apply_batches
+from rainfare.streaming.sinks import append_to_folder, apply_batches, upsert_to_table
 
 
 def enrich_lines(
@@ -51,19 +48,16 @@ def enrich_lines(
 def distinct_lines(trip_lines: DataFrame, folder: str) -> StreamJob:
     """Append each readable trip line the first time that its trimmed text arrives.
 
-    Every line ever seen must be remembered, so the state holds SHA-256 digests instead of texts.
+    A stream's ``dropDuplicates`` would send a flood of copies to one task. An aggregation reduces
+    them in each task first: a line is new while the first and last batch that had it are the same.
     """
-
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A stream's dropDuplicates does not pre-aggregate, so a flood would all go to one task.
-        for batch in batches:
-            yield pa.record_batch([batch.column(0).unique()], schema=batch.schema)
-
     texts = trip_lines.select(trim(F.col("line_text")).alias("line_text"))
-    checked = check_trip_lines(texts.mapInArrow(without_local_copies, texts.schema))
-    lines = accepted(checked).select("trip_line", "pickup_datetime")
-    digested = lines.withColumn("digest", F.unhex(F.sha2("trip_line", 256)))
-    return append_to_folder(digested.dropDuplicates(["digest"]).drop("digest"), folder)
+    lines = accepted(check_trip_lines(texts)).withColumn("batch", F.current_timestamp())
+    seen = lines.groupBy("trip_line", "pickup_datetime").agg(
+        (F.min("batch") == F.max("batch")).alias("is_new")
+    )
+    firsts = seen.filter("is_new").drop("is_new")
+    return upsert_to_table(firsts, folder, ["trip_line"], each_key_once=True)
 
 
 def latest_readings(weather_lines: DataFrame, folder: str) -> StreamJob:

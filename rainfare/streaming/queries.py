@@ -12,7 +12,7 @@ from rainfare.session import overridden
 from rainfare.sizing import task_count
 from rainfare.sources.scratch import temporary_folder, work_folder
 from rainfare.sources.tables import SCHEMAS, load_table, table_path
-from rainfare.sources.text_files import write_line_files
+from rainfare.sources.text_files import unescaped_name, write_line_files
 from rainfare.streaming import counts, feeds, trips
 from rainfare.streaming.runtime import REPLAY_BATCHES, line_stream, replay, replay_folder
 
@@ -42,10 +42,11 @@ def incremental_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = {"backlog": F.col("file_name") < newest, "newest": F.col("file_name") == newest}
     with temporary_folder(spark) as inbox:
         for name, belongs in deliveries.items():
-            write_line_files(lines.filter(belongs), f"{inbox}/{name}")
+            write_line_files(lines.filter(belongs), f"{inbox}/{name}", escape=True)
             job = feeds.enrich_lines(line_stream(spark, inbox), weather, table, by_date=True)
             enriched = job.catch_up()
-    return enriched.select("file_name", "trip_line", "pickup_date", "rain_x10")
+    file_name = unescaped_name("file_name").alias("file_name")
+    return enriched.select(file_name, "trip_line", "pickup_date", "rain_x10")
 
 
 def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:

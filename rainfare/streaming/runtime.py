@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rainfare.session import defaulted
-from rainfare.sizing import spread, task_count
+from rainfare.session import defaulted, overridden
+from rainfare.sizing import LARGEST_TASK_BYTES, shuffle_partitions, spread, task_count
 from rainfare.sources import filesystem
 from rainfare.sources.text_files import line_columns
 
 REPLAY_BATCHES = 3
+BATCH_BYTES = "spark.rainfare.maxBatchBytes"
+"""The setting that limits a batch's input; by default four full tasks for every core."""
 
 _STREAMING = "spark.sql.streaming"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
@@ -39,13 +41,15 @@ _ANY_AGE = "36500d"
 class StreamJob:
     """A streaming query whose progress and output are kept under ``folder``.
 
-    Building the same job on the same folder again resumes it where it stopped.
+    Building the same job on the same folder again resumes it where it stopped. A job whose state
+    has few keys, however large its input, says so by its most ``state_partitions``.
     """
 
     spark: SparkSession
     folder: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def viewed_as(self, view: Callable[[DataFrame], DataFrame]) -> StreamJob:
         """The same job, its result being ``view`` of what it stores."""
@@ -56,7 +60,11 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         mounted = filesystem.to_uri(self.spark, self.folder).startswith("file:")
-        with defaulted(self.spark, _STATE_ON_DISK | (_MOUNTED_CHECKPOINTS if mounted else {})):
+        sizing = {}
+        if self.state_partitions and self.state_partitions < shuffle_partitions(self.spark):
+            sizing["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        storage = _STATE_ON_DISK | (_MOUNTED_CHECKPOINTS if mounted else {})
+        with defaulted(self.spark, storage), overridden(self.spark, sizing):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -80,9 +88,10 @@ def line_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = N
 def replay_folder(
     spark: SparkSession, folder: str, schema: StructType | str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream a Parquet table from where it lies, its files shared among ``batches``."""
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    options = {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": max(1, math.ceil(files / batches))}
+    """Stream a Parquet table from where it lies, in about ``batches`` or more if it is large."""
+    share = filesystem.size_in_bytes(spark, folder) / (batches - 0.5)
+    size = max(1, min(int(share), _batch_bytes(spark)))
+    options = {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": size}
     return spark.readStream.options(**options).schema(schema).parquet(folder)
 
 
@@ -95,4 +104,11 @@ def replay(rows: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> DataFr
 
 def _inbox_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _batch_bytes(spark))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    default = 4 * LARGEST_TASK_BYTES * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES, str(default)))

@@ -37,8 +37,13 @@ def apply_batches(
     return StreamJob(rows.sparkSession, folder, rows.writeStream.foreachBatch(apply_named), result)
 
 
-def upsert_to_table(rows: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
-    """Keep a streaming aggregation in the table ``<folder>/table``, writing only changed rows."""
+def upsert_to_table(
+    rows: DataFrame, folder: str, keys: Sequence[str], each_key_once: bool = False
+) -> StreamJob:
+    """Keep a streaming aggregation in the table ``<folder>/table``, writing only changed rows.
+
+    If the stream gives ``each_key_once``, the table only grows and is read without a shuffle.
+    """
     table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema.toDDL(), keys)
 
     def store(changed: DataFrame, number: int) -> None:
@@ -49,7 +54,8 @@ def upsert_to_table(rows: DataFrame, folder: str, keys: Sequence[str]) -> Stream
             table.upsert(changed, _change_name(number))
 
     writer = rows.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(rows.sparkSession, folder, writer, table.read)
+    result = table.versions if each_key_once else table.read
+    return StreamJob(rows.sparkSession, folder, writer, result)
 
 
 def _change_name(batch_number: int) -> str:

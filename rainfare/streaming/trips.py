@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from rainfare.plans.rain.series import rain_series
 from rainfare.streaming.runtime import StreamJob
 from rainfare.streaming.sinks import apply_batches, upsert_to_table
 
+# A year has about 35,000 windows, whatever the number of trips.
+_WINDOW_STATE_PARTITIONS = 4
+
 
 def join_with_readings(trips: DataFrame, readings: DataFrame, folder: str) -> StreamJob:
     """Keep every trip matched to its minute's best reading, whichever of the two arrives first.
@@ -67,6 +71,7 @@ def sliding_demand(
     peak = F.max("rain").alias("max_rain")
     rain = by_window(rain_series(readings), from_epoch_minute("minute"), peak)
     job = upsert_to_table(demand, folder, ["window_start"])
+    job = replace(job, state_partitions=_WINDOW_STATE_PARTITIONS)
     return job.viewed_as(lambda stored: lookup_join(stored, rain, ["window_start"]))
 
 
@@ -74,7 +79,7 @@ def cab_sessions(trips: DataFrame, folder: str, gap: int = HOUR) -> StreamJob:
     """Keep each cab's spells in service: runs of pickups at most ``gap`` seconds apart.
 
     A batch's trips are reduced to one span per cab and slot, then merged with the stored sessions
-    near them in time. A session that is swallowed by another is overwritten with one of no trips.
+    of those cabs and days. A session that another swallows is overwritten with one of no trips.
     """
     schema = "medallion string, first bigint, last bigint, n_trips bigint"
     table = KeyedTable(trips.sparkSession, f"{folder}/table", schema, ["medallion", "first"])
@@ -82,7 +87,12 @@ def cab_sessions(trips: DataFrame, folder: str, gap: int = HOUR) -> StreamJob:
 
     def within_reach(pickups: DataFrame, sessions: DataFrame) -> DataFrame:
         # A session only ever grows, so if one of its versions is in reach, the later ones are.
-        return sessions.filter(near_any(pickups.select("second"), DAY, "first", "last", gap))
+        nearby = sessions.filter(near_any(pickups.select("second"), DAY, "first", "last", gap))
+        days = F.collect_set(F.floor(F.col("second") / DAY)).alias("days")
+        first, last = F.floor((F.col("first") - gap) / DAY), F.floor((F.col("last") + gap) / DAY)
+        is_touched = F.exists("days", lambda day: day.between(first, last))
+        cabs = pickups.groupBy("medallion").agg(days)
+        return lookup_join(nearby, cabs, ["medallion"], "left_semi", where=is_touched)
 
     def apply(pickups: DataFrame, name: str) -> None:
         spans = pickups.groupBy("medallion", slot(F.col("second"), gap).alias("slot")).agg(
