@@ -26,13 +26,14 @@ from rainfare.plans.feeds.trips import type_trip_lines
 from rainfare.plans.feeds.weather import DATE_ORDERS, MONTH_FIRST, check_weather_lines
 from rainfare.plans.fleet.by_cab import write_trips_by_cab
 from rainfare.plans.fleet.quality import CurrentTrips
-from rainfare.plans.records import generation, sorting, validation
+from rainfare.plans.fleet.repairs import repair_archive
+from rainfare.plans.records import generation, partitioning, sorting, validation
 from rainfare.plans.tasklogs import parsing, reports
 from rainfare.session import build_session
 from rainfare.sources.database import ROW_ID, Database
 from rainfare.sources.fixed_width import read_records, write_records
 from rainfare.sources.tables import read_table
-from rainfare.sources.text_files import scan_lines, scan_numbered_lines
+from rainfare.sources.text_files import read_text, scan_lines, scan_numbered_lines
 from rainfare.streaming.feeds import enrich_lines
 from rainfare.streaming.jobs import JOBS
 from rainfare.streaming.runtime import line_stream
@@ -40,7 +41,12 @@ from rainfare.streaming.runtime import line_stream
 Command = Callable[..., int | None]
 
 _COMMANDS: list[Command] = []
-_CHOICES = {"date_order": DATE_ORDERS, "job": list(JOBS), "query_name": sorted(named_queries())}
+_CHOICES = {
+    "date_order": DATE_ORDERS,
+    "job": list(JOBS),
+    "method": sorting.SPLIT_METHODS,
+    "query_name": sorted(named_queries()),
+}
 
 
 def command(function: Command) -> Command:
@@ -136,6 +142,13 @@ def load_enriched(
     )
 
 
+@command
+def repair_trips(spark: SparkSession, trips: str, output: str) -> None:
+    """Mend Parquet trips into a table fit for analysis, and set aside those beyond repair."""
+    repaired = repair_archive(read_table(spark, trips, "trips"), output)
+    _print(dict(sorted(repaired.groupBy("status").count().collect())))
+
+
 @command
 def sort_trips(spark: SparkSession, trips: str, output: str, files: int) -> None:
     """Rewrite Parquet trips with each cab's rows together and in pickup order."""
@@ -150,16 +163,22 @@ def task_reports(spark: SparkSession, logs: str, output: str) -> None:
     reports.write_timeline_reports(log, f"{output}/timelines")
 
 
+@command
+def history_reports(spark: SparkSession, logs: str, output: str) -> None:
+    """From history log files, write each job's reduce summary and timeline into one file."""
+    reports.write_history_reports(parsing.read_log_files(spark, logs), output)
+
+
 @command
 def word_count(spark: SparkSession, texts: str, output: str) -> None:
     """Count the words of text files into a Parquet table."""
-    words.count_words(spark.read.text(texts).toDF("text")).write.parquet(output)
+    words.count_words(read_text(spark, texts).toDF("text")).write.parquet(output)
 
 
 @command
 def word_stats(spark: SparkSession, texts: str) -> None:
     """Print the mean, median and deviation of word length in text files."""
-    _print(words.length_stats(spark.read.text(texts).toDF("text")).first().asDict())
+    _print(words.length_stats(read_text(spark, texts).toDF("text")).first().asDict())
 
 
 @command
@@ -184,6 +203,21 @@ def sort(spark: SparkSession, records: str, output: str, files: int) -> None:
     sorting.sort_folder(spark, records, output, files)
 
 
+@command
+def make_splits(
+    spark: SparkSession, records: str, output: str, files: int, *, method: str = "sampled"
+) -> None:
+    """Store the keys that cut records into so many files, sampled or evenly spaced."""
+    splits = sorting.choose_splits(spark, records, files, method)
+    partitioning.write_split_list(spark, splits, output)
+
+
+@command
+def sort_by_splits(spark: SparkSession, records: str, output: str, splits: str) -> None:
+    """Sort record files into one file for each range of a stored split list."""
+    sorting.sort_by_splits(spark, records, output, splits)
+
+
 @command
 def checksum(spark: SparkSession, records: str) -> None:
     """Print the count and order-independent checksum of record files."""

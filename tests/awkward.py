@@ -64,6 +64,7 @@ def tables(seed: int, start: datetime.datetime | None = None) -> dict[str, list[
         "page_hits": _with_copies(random, [_hit(random, start) for _ in range(400)]),
         "documents": _numbered(random, [_document(random) for _ in range(40)]),
         "events": [_event(random) for _ in range(150)],
+        "backup_log": _numbered(random, [_log_line(random) for _ in range(900)]),
     }
 
 

@@ -30,10 +30,13 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def archive(name: str) -> str:
     """The folder of one of the shared test archives."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -84,15 +87,16 @@ def stated_sql(query: Query) -> str | None:
     return getattr(module, query.__name__.upper(), None)
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for ``sql`` over an archive."""
+def run_sql(sql: str, data_dir: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns, with their types in Spark's terms, and the rows that DuckDB gives for ``sql``."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         cursor = connection.execute(sql)
-        return [column[0] for column in cursor.description], cursor.fetchall()
+        kinds = {name: str(kind).lower() for name, kind, *_ in cursor.description}
+        return {name: _SPARK_TYPES.get(kind, kind) for name, kind in kinds.items()}, cursor.fetchall()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -111,7 +115,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
-    assert [name for name in frame.columns if name in columns] == columns
+    assert [field for field in frame.dtypes if field[0] in columns] == list(columns.items())
     assert_same_rows(rows_of(frame, *columns), expected)
 
 
