@@ -48,7 +48,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's ``ids``, their ``n_tokens``, and whether they decode to it: ``round_trips``."""
+    """Add each text's ``ids``, ``n_tokens`` and ``round_trips``: whether they decode to it."""
     vocabulary = installed_vocabulary("byte_bpe_multi_50k.tiktoken")
     encoded = bpe.encode_texts(spread(docs), vocabulary, offsets=False, decode=True)
     checks = {

@@ -153,4 +153,5 @@ def _hit_spans(words: Words, starts: np.ndarray, stops: np.ndarray) -> dict:
     lengths, by_text = stops - starts, np.searchsorted(starts, words.bounds)
     firsts = starts - words.bounds[owners]
     spans = structs(start=edges[0], end=edges[1], first_word=firsts, n_words=lengths)
-    return {"n_words": words.counts, "n_hit": sums(lengths, by_text), "spans": lists(spans, by_text)}
+    hits = sums(lengths, by_text)
+    return {"n_words": words.counts, "n_hit": hits, "spans": lists(spans, by_text)}

@@ -68,7 +68,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per ``host`` and ``token`` of its template.
 
     A token has a ``place`` in the class ``class_id``, which is on ``n_pages`` and lies within the
-    class ``parent_id``. ``slot_chars`` is the mean variable prose in the slot that it opens, if any.
+    class ``parent_id``. ``slot_chars`` is the mean variable prose in any slot that it opens.
     """
     outlines = with_derived(
         pages.select(_host().alias("host"), F.xxhash64("url", "html").alias("page"), "html"),

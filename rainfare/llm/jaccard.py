@@ -179,7 +179,8 @@ class _Index:
         linear work. Then only those outside a neighbourhood's largest group look for partners.
         """
         neighbours, is_hub = self.neighbours(), F.col("node") == F.col("hub")
-        stars = stored(self.links(neighbours.withColumns({"label": F.col("node"), "seeks": is_hub})))
+        around_hubs = neighbours.withColumns({"label": F.col("node"), "seeks": is_hub})
+        stars = stored(self.links(around_hubs))
         groups = connected_components(stars)
 
         others = stored(_labelled(neighbours.filter(~is_hub), groups))
@@ -190,8 +191,8 @@ class _Index:
             .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("labels"))
             .filter("labels > 1")
         )
-        unsettled = others.join(stored(mixed), "hub").withColumn("seeks", F.expr("label != largest"))
-        bridges = stored(self.links(unsettled))
+        unsettled = others.join(stored(mixed), "hub")
+        bridges = stored(self.links(unsettled.withColumn("seeks", F.expr("label != largest"))))
         return groups if bridges.isEmpty() else connected_components(stars.union(bridges))
 
     def links(self, neighbours: DataFrame, spanning: bool = True) -> DataFrame:
@@ -320,7 +321,8 @@ def _links_in(tile: list[_Member], threshold: Fraction, spanning: bool) -> Itera
     for place, (member, own) in enumerate(zip(tile, sets)):
         if not member.seeks_here:
             continue
-        starts, stops = (signatures.searchsorted(member.signature, end) for end in ("left", "right"))
+        starts = signatures.searchsorted(member.signature, "left")
+        stops = signatures.searchsorted(member.signature, "right")
         found = ranges(starts, stops - starts)
         fits = sizes[holders[found]] <= np.repeat(member.reach, stops - starts)
         others = np.unique(holders[found][fits & (len(own) <= reaches[found])])

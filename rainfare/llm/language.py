@@ -188,7 +188,8 @@ def best_paths(
 
 
 def _spans(words: Words, firsts: np.ndarray, lasts: np.ndarray, names: pa.Array) -> pa.Array:
-    starts, ends = words.texts.character_offsets(np.stack([words.starts[firsts], words.ends[lasts]]))
+    edges = np.stack([words.starts[firsts], words.ends[lasts]])
+    starts, ends = words.texts.character_offsets(edges)
     return structs(start=starts, end=ends, lang=names)
 
 
@@ -208,7 +209,8 @@ class _Spelling:
             for first, last in blocks:
                 script_of[first : last + 1] = script
         cells = (owners_of(self.bounds) * _SCRIPTS + script_of[points])[self._is_letter]
-        self.scripts = np.bincount(cells, minlength=len(vocabulary) * _SCRIPTS).reshape(-1, _SCRIPTS)
+        counts = np.bincount(cells, minlength=len(vocabulary) * _SCRIPTS)
+        self.scripts = counts.reshape(-1, _SCRIPTS)
 
     def whole_words(self) -> np.ndarray:
         """The feature that each word is as a whole."""

@@ -176,7 +176,7 @@ class Page:
     def _add_text(self, raw: str) -> None:
         if "&#" in raw:
             # Python refuses to convert numbers of thousands of digits.
-            raw = _PADDED_NUMBER.sub("", _OVERLONG_NUMBER.sub("�", raw))
+            raw = _PADDED_NUMBER.sub("", _OVERLONG_NUMBER.sub("\ufffd", raw))
         self._parts.append(text := unescape(raw))
         self._linked += len(text) * self._in_link
         self._after_break = self._after_break and not text.strip()

@@ -37,7 +37,8 @@ class Network:
         network = cls._trained(inputs, labels, seed)
         if len(np.unique(labels)) < 2:
             return network
-        folds, unseen = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS, np.zeros(len(labels))
+        folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
+        unseen = np.zeros(len(labels))
         for fold in range(_FOLDS):
             without = cls._trained(inputs[folds != fold], labels[folds != fold], seed)
             unseen[folds == fold] = without.logits(inputs[folds == fold])

@@ -62,7 +62,7 @@ class QualityModel:
         return cls(vectors, Network.fit(inputs, sample["label"].to_numpy()))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``score``, the chance that a text is good, and ``predicted``, 1 from ``threshold`` on.
+        """Add ``score``, the chance that a text is good, and ``predicted``, 1 from ``threshold``.
 
         Only the text counts. Null and blank texts pool to zeros and all get one score. Other
         columns pass through unless they are named like these two.

@@ -106,7 +106,8 @@ def rule_ledger(docs: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -
     """Add the ``MEASURES`` of each text and ``failure_bits``, the ``RULES`` that it fails."""
     schema = ", ".join(f"{name} long" for name in MEASURES)
     measured = with_derived(docs, partial(_measure, blocked_words=list(blocked_words)), schema)
-    bits = [F.shiftleft(F.expr(fails).cast("long"), bit) for bit, fails in enumerate(RULES.values())]
+    failures = (F.expr(rule).cast("long") for rule in RULES.values())
+    bits = [F.shiftleft(fails, bit) for bit, fails in enumerate(failures)]
     return measured.withColumn("failure_bits", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two words",
-    "ÉCOLE Straße no-break 東京 🚕🌧️ \x00 end",
+    "ÉCOLE Straße\u00a0no-break 東京 🚕🌧️ \x00 end",
     "line\r\nline\n\n\nline\n",
     "x" * 30_000,
     "again and " * 8_000,

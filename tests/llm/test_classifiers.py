@@ -29,7 +29,7 @@ def speech(draw, language, words):
 
 
 def test_words_with_like_neighbours_get_like_vectors(spark):
-    texts = [f"{a} {b} {c}" for a, b, c in product(["one", "my"], ["cab", "taxi"], ["left", "came"])]
+    texts = [" ".join(own) for own in product(["one", "my"], ["cab", "taxi"], ["left", "came"])]
     docs = documents(spark, [*texts, "heavy rain fell", None])
     vectors = WordVectors.learn(docs)
     cab, taxi, rain = vectors.pooled(pa.array(["cab", "taxi", "rain"]))[:, :DIMENSIONS]
@@ -75,7 +75,8 @@ def test_without_both_labels_every_score_is_their_smoothed_share(labels, share):
 
 def test_viterbi_finds_the_best_of_all_labellings():
     draw = np.random.default_rng(14)
-    scores, bounds = -draw.integers(6, size=(3, 20)).astype("f4"), bounds_of(draw.integers(7, size=60))
+    scores = -draw.integers(6, size=(3, 20)).astype("f4")
+    bounds = bounds_of(draw.integers(7, size=60))
     codes = draw.integers(20, size=bounds[-1])
     found = best_paths(scores, codes, bounds, 2.5)
     for start, stop in pairwise(bounds):
@@ -96,7 +97,8 @@ def test_spans_follow_the_languages_of_a_mixed_text(spark):
     mixed = "🚕 1. " + ", 2 ".join(text for _, text in parts) + "!"
     with_name = f"{speech(draw, 'it', 9)} Verschung {speech(draw, 'it', 9)}"
     texts = [mixed, with_name, "щыэ", "12 + ٣ — 🚕", *ODD_TEXTS]
-    rows = by_id(model.identify(documents(spark, texts).selectExpr("*", "'xx' AS lang", "0 AS spans")))
+    docs = documents(spark, texts).selectExpr("*", "'xx' AS lang", "0 AS spans")
+    rows = by_id(model.identify(docs))
     assert [(at["lang"], mixed[at["start"] : at["end"]]) for at in rows[0]["spans"]] == parts
     assert [row["lang_pred"] for row in rows[:7]] == ["de", "it", "ru", *["und"] * 4]
     assert 0.6 < rows[0]["score"] < 0.9 < rows[1]["score"] and len(rows[1]["spans"]) == 1

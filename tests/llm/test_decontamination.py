@@ -47,7 +47,8 @@ def test_spans_point_into_the_original_text(spark):
     # A made-up test item.
     rows = [("geo-7", "Which city lies on the Sumida?", "東京, of course")]
     items = table(spark, "item_id string, question string, answer string", rows)
-    text = "🌧️ Quiz: WHICH city -- lies on\nthe «Sumida»? which city lies on the sumida… No. 東京 of course!"
+    text = "🌧️ Quiz: WHICH city -- lies on\nthe «Sumida»? "
+    text += "which city lies on the sumida… No. 東京 of course!"
     found = find_contamination(documents(spark, [text]), items, ["question", "answer"], 5)
     assert "Exchange" not in physical_plan(found)
     (row,) = by_id(found)

@@ -32,7 +32,8 @@ def article_of(html):
 
 
 def made_up_page(draw, host):
-    blocks = [prose(draw, 5), *(prose(draw, draw.randint(8, 60)) for _ in range(draw.randint(2, 8)))]
+    blocks = [prose(draw, 5)]
+    blocks += [prose(draw, draw.randint(8, 60)) for _ in range(draw.randint(2, 8))]
     if draw.random() < 0.3:
         blocks.append("A line that many articles quote.")
     comment = '<div class="kc"><div class="au">{}</div><p>{}</p></div>'
@@ -56,7 +57,7 @@ def made_up_page(draw, host):
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<P>a\n\t b<p>c<B>d</B> e<br>f<br> <br>g", "a b\n\ncd e f\n\ng"),
         ("<p>&lt;b&gt; &amp;amp; &#x6771;&#233; &copy &am", "<b> &amp; 東é © &am"),
-        (f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};", "A �"),
+        (f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
         ('<p title="a>b">x<script>"</p>"</script><!-- <p>no -->y</div>', "xy"),
         ("<p>x</p><p hidden>no</p><style>p{}", "x"),
         ("<nav>menu</nav><article></article><footer>fine print</footer>", ""),
@@ -76,7 +77,7 @@ def test_broken_markup_takes_linear_time(unit):
 
 
 def test_classes_must_be_ordered_and_nested():
-    members = {token: (ord(own[0]), own.index(chr(token)), 2) for own in ("()", "[]") for token in own.encode()}
+    members = {own[place]: (own[0], place, 2) for own in (b"()", b"[]") for place in (0, 1)}
     assert check_nesting(b"([x][])", members) == (set(), {ord("("): 0, ord("["): ord("(")})
     assert check_nesting(b"([)]", members)[0] == {ord("[")}
     assert check_nesting(b")([]", members)[0] == {ord("(")}
@@ -87,7 +88,8 @@ def test_templates_leave_exactly_the_articles(spark, no_broadcast):
     made = [(host, *made_up_page(draw, host)) for host in SITES for _ in range(25)]
     rows = [(f"https://{host.title()}:80/{draw.random()}", html, text) for host, html, text in made]
     rows += [("http://copies.test/", *made[0][1:])] * 4
-    rows += [(None, *made[1][1:]), ("not a url", "<p>alone", "alone"), ("http://coded.test", None, "")]
+    rows += [(None, *made[1][1:]), ("not a url", "<p>alone", "alone")]
+    rows += [("http://coded.test", None, "")]
     numbered = [(page_id, url, html) for page_id, (url, html, _) in enumerate(rows)]
     pages = table(spark, "page_id bigint, url string, html string", numbered).coalesce(2)
     found = by_id(extract_main_text(pages.selectExpr("*", "0 AS text", "1 AS _host")), "page_id")

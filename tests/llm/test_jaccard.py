@@ -103,7 +103,8 @@ def test_pairs_are_all_links_between_different_sets(spark, small_blocks):
 
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     nine, ten, other = "a b c d e f g h i", "A b c d e f g h i j", "a b c d e f g h x y"
-    rows = [(5, ten), (5, ten), (7, nine), (None, nine), (5, other), (None, "z"), (8, None), (9, "")]
+    rows = [(5, ten), (5, ten), (7, nine), (None, nine), (5, other)]
+    rows += [(None, "z"), (8, None), (9, "")]
     docs = identified(spark, rows).selectExpr("*", "1 AS _key", "2 AS block", "3 AS `a.b`")
     kept = jaccard.drop_near_duplicates(docs, shingle_words=1, similarity=0.9)
     assert kept.columns == docs.columns

@@ -32,12 +32,14 @@ def test_exactly_the_later_runs_go(spark, no_broadcast, min_lines, min_words):
     common = [prose(draw, words) for words in (1, 2, 3, 8, 20, 29, 30, 55)] + ["", " \r"]
     texts = list(ODD_TEXTS)
     for _ in range(60):
-        lines = [draw.choice([*common, prose(draw, 4)]) for _ in range(draw.choice([2, 6, 15, 150]))]
+        length = draw.choice([2, 6, 15, 150])
+        lines = [draw.choice([*common, prose(draw, 4)]) for _ in range(length)]
         texts.append("\n".join(line + draw.choice(["", "", " "]) for line in lines))
     found = by_id(remove_repeated_runs(documents(spark, texts), min_lines, min_words))
-    for row, text, removed in zip(found, texts, later_lines(texts, min_lines, min_words), strict=True):
+    expected = later_lines(texts, min_lines, min_words)
+    for row, text, removed in zip(found, texts, expected, strict=True):
         assert row["removed_lines"] == removed
-        kept = [line for number, line in enumerate((text or "").split("\n")) if number not in removed]
+        kept = [line for at, line in enumerate((text or "").split("\n")) if at not in removed]
         assert row["text"] == (text and "\n".join(kept))
 
 

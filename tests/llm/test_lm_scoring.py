@@ -79,7 +79,8 @@ def test_scores_follow_the_definitions(spark, monkeypatch, depth):
 def test_unseen_prose_costs_fewer_bits_than_its_shuffled_letters(spark):
     draw = random.Random(10)
     fluent = prose(draw, 200, 300)
-    texts = [fluent, "".join(draw.sample(fluent, len(fluent))), prose(draw, 30_000, 300), *ODD_TEXTS]
+    shuffled = "".join(draw.sample(fluent, len(fluent)))
+    texts = [fluent, shuffled, prose(draw, 30_000, 300), *ODD_TEXTS]
     rows = by_id(score_texts(documents(spark, texts), F.col("doc_id") < 2))
     assert rows[0]["bits_per_byte"] < 1.6 and rows[1]["bits_per_byte"] > 5
 

@@ -12,8 +12,8 @@ from tests.support import arrow_table, rows_of
 
 def write_corpus(folder, texts, items):
     rows = [(at, text, "xx", None, len(text or "")) for at, text in enumerate(texts)]
-    pq.write_table(arrow_table(SCHEMAS["documents"], rows), folder / "documents.parquet")
-    pq.write_table(arrow_table(SCHEMAS["benchmark"], enumerate(items)), folder / "benchmark.parquet")
+    for name, content in {"documents": rows, "benchmark": enumerate(items)}.items():
+        pq.write_table(arrow_table(SCHEMAS[name], content), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -45,7 +45,7 @@ def base_measures(text):
 
 
 def test_measures_match_a_plain_count(spark):
-    pieces = ["a ", "a ", "A ", "é#", "<>", "\n", "\n", "\t", " "]
+    pieces = ["a ", "a ", "A ", "é#", "<>", "\n", "\n", "\t", "\u2003"]
     texts = ODD_TEXTS + ["".join(DRAW.choices(pieces, k=DRAW.randrange(60))) for _ in range(300)]
     for row, text in zip(by_id(rules.rule_ledger(documents(spark, texts))), texts, strict=True):
         assert base_measures(text).items() <= row.items()
@@ -55,7 +55,8 @@ def test_each_rule_has_its_own_bit_and_limits_are_not_failures(spark):
     at_limits = [" ".join(WORDS[:10]), " ".join(WORDS[:45] + WORDS[:5])]
     ledger = rules.rule_ledger(documents(spark, [*FAILING.values(), *at_limits]))
     assert list(FAILING) == list(rules.RULES)
-    assert [row["failure_bits"] for row in by_id(ledger)] == [1 << bit for bit in range(11)] + [0, 0]
+    own_bits = [1 << bit for bit in range(len(FAILING))]
+    assert [row["failure_bits"] for row in by_id(ledger)] == [*own_bits, 0, 0]
 
 
 def test_policies_and_ablations_need_only_the_bits(spark):

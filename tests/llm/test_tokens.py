@@ -25,7 +25,7 @@ RANKS, PLAIN = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
 # The split pattern that goes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = [
-    *"   \n\n\t\r\x1c\x85  　᠎'.,!<|>1٣éß東🚕́aaeS",
+    *"   \n\n\t\r\x1c\x85\u00a0\u2003\u3000\u180e'.,!<|>1٣éß東🚕\u0301aaeS",
     *("'s", "'ll", "the", "ing", "<|endoftext|>", "2024"),
 ]
 
@@ -74,7 +74,7 @@ def test_decoding_joins_split_characters_and_marks_cut_ones(spark, multilingual)
     assert len(ids) > 1
     rows = list(enumerate([ids, ids[:-1], None, [], [None, *ids]]))
     decoded = decode_ids(spark.createDataFrame(rows, "doc_id int, ids array<int>"), multilingual)
-    assert [row["decoded_text"] for row in by_id(decoded)] == ["𓀀", "�", "", "", "𓀀"]
+    assert [row["decoded_text"] for row in by_id(decoded)] == ["𓀀", "\ufffd", "", "", "𓀀"]
     with pytest.raises(ValueError, match="not in the vocabulary"):
         Codec(multilingual.definition).decode(np.array([60_000]), np.array([0, 1]))
 
