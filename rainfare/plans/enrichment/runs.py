@@ -98,7 +98,8 @@ def enrich_last_per_minute(feeds: Feeds, root: str, run_id: str | None = None) -
     lasts = last_per_key(trips, ["minute"], INPUT_ORDER)
     # There is at most a line a minute, so the output is divided by its own size.
     kept = materialize(lasts.select("trip_line", "pickup_datetime", "line_seq"))
-    return _write_run(feeds, with_rain_x10(kept, feeds.rain_by_minute()), minute, root, run_id, kept)
+    enriched = with_rain_x10(kept, feeds.rain_by_minute())
+    return _write_run(feeds, enriched, minute, root, run_id, kept)
 
 
 def _write_run(

@@ -76,7 +76,8 @@ def fare_searches(trips: DataFrame, readings: DataFrame, gap: int = SHIFT_GAP) -
     """
     dropoff, idle = ("dropoff_longitude", "dropoff_latitude"), F.col("idle_secs")
     seat = F.concat(F.length("medallion"), F.lit(":"), "medallion", "hack_license")
-    paired = _with_previous_trip(trips.withColumn("seat", seat), "seat", "pickup_datetime", *dropoff)
+    seated = trips.withColumn("seat", seat)
+    paired = _with_previous_trip(seated, "seat", "pickup_datetime", *dropoff)
     apart = epoch_seconds("pickup_datetime") - epoch_seconds("previous.pickup_datetime")
     searches = (
         paired.filter(apart <= gap)

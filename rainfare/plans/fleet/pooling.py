@@ -40,7 +40,8 @@ def pooling_partners(
     without a licence, a pickup time or both positions in the service area are left out.
     """
     known = trips.dropna(subset=["hack_license", "pickup_datetime"])
-    placed = with_wet(known.filter(in_service_area("pickup") & in_service_area("dropoff")), readings)
+    is_in_area = in_service_area("pickup") & in_service_area("dropoff")
+    placed = with_wet(known.filter(is_in_area), readings)
     second = epoch_seconds("pickup_datetime").alias("second")
     waiting = materialize(placed.select("trip_id", "wet", "hack_license", second, *_AXES))
     # Of a trip's repeats, only the lowest id can be chosen.

@@ -65,7 +65,8 @@ def delays_by_vendor(trips: DataFrame) -> DataFrame:
     is_first = F.col("lowest") == F.min("lowest").over(Window.partitionBy(*IDENTITY))
     is_unknown = F.isnull("medallion") | F.isnull("hack_license")
     firsts = F.when(is_unknown, F.col("n")).otherwise(is_first.cast("long"))
-    kind = F.when(F.col("reset_clock") | (F.col("delay_days") < 0), "clock_fault").otherwise("first")
+    is_mistimed = F.col("reset_clock") | (F.col("delay_days") < 0)
+    kind = F.when(is_mistimed, "clock_fault").otherwise("first")
     kinds = F.create_map(kind, F.col("firsts"), F.lit("resent"), F.col("n") - F.col("firsts"))
     alike = Window.partitionBy("vendor_id", "delivery")
     share = F.sum("n_trips").over(alike.orderBy("delay_days")) / F.sum("n_trips").over(alike)

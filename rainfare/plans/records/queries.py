@@ -64,7 +64,7 @@ def total_order_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_split_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the record files by a stored list of even split keys, and again by one of sampled keys."""
+    """Sort the record files by a stored list of even split keys, and by one of sampled keys."""
     records, folder = load_table(spark, data_dir, "sort_records"), work_folder(spark)
     files = {}
     with temporary_folder(spark) as inbox:

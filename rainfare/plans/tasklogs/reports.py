@@ -68,7 +68,10 @@ def _write_reports(log: DataFrame, folder: str, *sections: str | DataFrame) -> N
     the sort, which therefore moves far fewer rows than the files have lines.
     """
     jobs = log.select("job_id").distinct().withColumn("end", F.lit(None).cast("long"))
-    parts = [jobs.withColumn("cells", F.lit(own)) if isinstance(own, str) else own for own in sections]
+    parts = [
+        jobs.withColumn("cells", F.lit(section)) if isinstance(section, str) else section
+        for section in sections
+    ]
     entries = reduce(
         lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
         (part.withColumn("section", F.lit(place)) for place, part in enumerate(parts)),
@@ -76,8 +79,9 @@ def _write_reports(log: DataFrame, folder: str, *sections: str | DataFrame) -> N
     # The files are far larger than the entries, so the optimizer's estimate is of no use.
     tasks = shuffle_partitions(log.sparkSession)
     name = escaped_name(F.concat(F.lit("job-"), "job_id", F.lit(".txt")))
+    named = entries.withColumn("file_name", name)
     lines = (
-        in_global_order(entries.withColumn("file_name", name), ["job_id", "section", "start"], tasks)
+        in_global_order(named, ["job_id", "section", "start"], tasks)
         .withColumn("time", F.explode_outer(F.sequence("start", F.col("end") - 1)))
         .withColumn("line_text", F.concat_ws(" ", "time", "cells"))
     )

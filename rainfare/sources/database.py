@@ -39,7 +39,8 @@ class Database:
     @property
     def connections(self) -> int:
         """The most connections that a job may open at once."""
-        return int(self.spark.conf.get(CONNECTIONS, str(self.spark.sparkContext.defaultParallelism)))
+        cores = self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get(CONNECTIONS, str(cores)))
 
     def read(self, table: str, split_by: str = ROW_ID) -> DataFrame:
         """Read a table in parallel, by ranges of the whole-numbered column ``split_by``."""

@@ -88,7 +88,7 @@ def stated_sql(query: Query) -> str | None:
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[dict[str, str], list[tuple]]:
-    """The columns, with their types in Spark's terms, and the rows that DuckDB gives for ``sql``."""
+    """The columns, with their types as Spark names them, and the rows that DuckDB gives."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
@@ -96,7 +96,8 @@ def run_sql(sql: str, data_dir: str) -> tuple[dict[str, str], list[tuple]]:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         cursor = connection.execute(sql)
         kinds = {name: str(kind).lower() for name, kind, *_ in cursor.description}
-        return {name: _SPARK_TYPES.get(kind, kind) for name, kind in kinds.items()}, cursor.fetchall()
+        columns = {name: _SPARK_TYPES.get(kind, kind) for name, kind in kinds.items()}
+        return columns, cursor.fetchall()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -104,7 +104,10 @@ def test_trip_tables(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/by_cab")) == rows_of(spark.read.parquet(trips))
     run("upsert-trips", trips, tmp_path / "table", "first")
     assert [path.name for path in visible_files(tmp_path / "table")] == ["current", "set_aside"]
-    assert len(run("compact-trips", tmp_path / "table")["obsolete_folders"]) == 1
+    # A load is merged as it is written, so there is nothing to compact until a second one.
+    assert run("compact-trips", tmp_path / "table")["obsolete_folders"] == []
+    run("upsert-trips", trips, tmp_path / "table", "again")
+    assert len(run("compact-trips", tmp_path / "table")["obsolete_folders"]) == 2
 
 
 def test_readings_may_follow_their_trips(spark, run, tmp_path):

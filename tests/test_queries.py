@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rainfare.catalog import named_queries
 from tests.support import archive, assert_matches_sql, physical_plan, stated_sql
@@ -13,6 +14,17 @@ AT_ONCE = 6
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def checking_writer(writer, rows, create=DataFrameWriter.__init__):
+    """Look at the plan of everything that a query writes on the way to its result."""
+    assert_scalable(rows)
+    create(writer, rows)
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def checks(request, spark, awkward_archive, empty_archive):
     """The running comparisons for one archive, by query.
@@ -27,13 +39,14 @@ def checks(request, spark, awkward_archive, empty_archive):
         if as_if_large:
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         result = query(session, data_dir)
-        assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+        assert_scalable(result)
         assert_matches_sql(result, stated_sql(query), data_dir)
 
     tests = request.session.items
     cases = [test.callspec.params for test in tests if test.module is request.module]
     selected = [case["name"] for case in cases if case["checks"] == request.param]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(AT_ONCE) as pool:
+        patch.setattr(DataFrameWriter, "__init__", checking_writer)
         if as_if_large:
             patch.setattr("rainfare.sizing.SMALLEST_TASK_BYTES", 1)
         yield {name: pool.submit(check, QUERIES[name]) for name in selected}

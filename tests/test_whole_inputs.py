@@ -39,8 +39,8 @@ def test_records_in_subfolders_are_validated(spark, tmp_path):
 def test_only_inputs_with_a_mark_pay_for_restoring_it(spark, tmp_path):
     folder = write_files(tmp_path, {f"{number}.txt": "x\n" for number in range(40)})
     assert "Python" not in physical_plan(scan_lines(spark, folder))
-    write_files(tmp_path, {"a b.txt": "﻿y\nz\n"})
-    assert rows_of(scan_lines(spark, folder), "line_text")[40:] == [("z",), ("﻿y",)]
+    write_files(tmp_path, {"a b.txt": "\ufeffy\nz\n"})
+    assert rows_of(scan_lines(spark, folder), "line_text")[40:] == [("z",), ("\ufeffy",)]
 
 
 def test_only_one_of_many_simultaneous_runs_claims_a_folder(spark, tmp_path):

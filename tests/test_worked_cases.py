@@ -109,8 +109,8 @@ def test_a_lone_reset_minute_is_crowded_and_faulty_meters_get_reasons(run):
 
 def test_resends_and_clock_faults_are_not_delays(run):
     late = after(7 * 24 * 60).date()
-    first, from_the_future = trip(after(5)), trip(after(24 * 60 + 5))
-    rows = trips(first, first | {"loaded_on": late}, trip(after(9), loaded_on=late), from_the_future)
+    first, premature = trip(after(5)), trip(after(24 * 60 + 5))
+    rows = trips(first, first | {"loaded_on": late}, trip(after(9), loaded_on=late), premature)
     assert run("trip_delivery_delays", trips=rows) == [
         ("V", "clock_fault", -1, 1, 1.0),
         ("V", "first", 0, 1, 0.5),
@@ -224,7 +224,7 @@ def test_a_split_list_cuts_files_at_its_keys(run, many_tasks):
 
 def test_any_file_name_and_a_leading_mark_survive(run):
     names = ["_late.csv", "trips 10:00.csv", "a.csv.gz", "a.csv._COPYING_", "x/*%+", ".", ""]
-    line = "﻿M,H,V,1,N,2024-01-08 00:00:00"
+    line = "\ufeffM,H,V,1,N,2024-01-08 00:00:00"
     lines = [(number, name, line) for number, name in enumerate(names * 2)]
     expected = sorted((name, place, line) for name in names for place in (1, 2))
     assert run("scan_text_lines", trip_lines=lines) == expected
@@ -233,9 +233,9 @@ def test_any_file_name_and_a_leading_mark_survive(run):
 
 
 def test_marked_lines_are_verbatim_wherever_files_are_cut(run, many_tasks):
-    line = "﻿M,H,V,1,N,2024-01-08 00:00:00"
+    line = "\ufeffM,H,V,1,N,2024-01-08 00:00:00"
     tables = {
         "trip_lines": [(number, "trips.csv", line) for number in range(40)],
-        "weather_lines": [(1, "rain.csv", "﻿1-8-2024 0:00 GMT,2")],
+        "weather_lines": [(1, "rain.csv", "\ufeff1-8-2024 0:00 GMT,2")],
     }
     assert run("enrich_trips_by_instant", "trip_line", "rain_x10", **tables) == [(line, 0.0)] * 40
