@@ -239,3 +239,16 @@ def test_marked_lines_are_verbatim_wherever_files_are_cut(run, many_tasks):
         "weather_lines": [(1, "rain.csv", "\ufeff1-8-2024 0:00 GMT,2")],
     }
     assert run("enrich_trips_by_instant", "trip_line", "rain_x10", **tables) == [(line, 0.0)] * 40
+
+
+def test_no_records_give_no_files_by_either_split_list(run):
+    assert run("sort_by_split_list") == []
+
+
+def test_the_last_view_of_a_minute_is_its_reading_even_if_empty(run):
+    views = [(1, after(0, 50), 1.0), (2, after(), 2.0), (3, after(1), 3.0), (4, after(1), None)]
+    others = [(5, after(0, 59.9)), (6, after(1, 30)), (7, after(2))]
+    events = [(number, time, "view", value) for number, time, value in views]
+    events += [(number, time, "click", None) for number, time in others]
+    found = run("join_events_on_minute", events=events)
+    assert [(row[0], row[-1]) for row in found] == [(5, 20.0), (6, 0.0), (7, 0.0)]
