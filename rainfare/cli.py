@@ -151,7 +151,7 @@ def repair_trips(spark: SparkSession, trips: str, output: str) -> None:
 
 @command
 def sort_trips(spark: SparkSession, trips: str, output: str, files: int) -> None:
-    """Rewrite Parquet trips with each cab's rows together and in pickup order."""
+    """Write Parquet trips as text, with each cab's rows together and in pickup order."""
     write_trips_by_cab(read_table(spark, trips, "trips"), output, files)
 
 

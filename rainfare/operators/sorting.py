@@ -8,8 +8,9 @@ from collections import defaultdict
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rainfare.functions.literals import array_literal
 from rainfare.operators.ranges import Draw, Split, sample_splits, with_range
@@ -34,19 +35,21 @@ def sort_into_files(
     *,
     tasks: int | None = None,
     draw: Draw | None = None,
+    place: str | None = None,
 ) -> DataFrame:
     """Sort by ``group`` and ``order`` and add ``file_name``, ready for ``write_named_files``.
 
     The files, taken by name, are in sorted order, and a group never spans two. There are fewer
     than ``files`` if a group fills several files' share. Tasks do not follow files: a hot group
     is sorted by as many tasks as its size calls for, provided ``order`` tells its rows apart.
+    If ``place`` names a column, it numbers each group's rows from 1, at no further shuffle.
     """
     if files < 1:
         raise ValueError(f"a sort needs at least one file, not {files}")
     keys = [group, *order]
     tasks_per_file = math.ceil((tasks or task_count(rows)) / files)
     marks = sample_splits(rows, keys, files * tasks_per_file * _MARKS_PER_TASK, draw=draw)
-    return _sorted_by_task(rows, keys, *_align_with_groups(marks, tasks_per_file))
+    return _sorted_by_task(rows, keys, *_align_with_groups(marks, tasks_per_file), place)
 
 
 def sort_at_cuts(
@@ -76,13 +79,43 @@ def sort_at_cuts(
 
 
 def _sorted_by_task(
-    rows: DataFrame, keys: Sequence[str], splits: Sequence[Split], file_of_task: Sequence[int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    splits: Sequence[Split],
+    file_of_task: Sequence[int],
+    place: str | None = None,
 ) -> DataFrame:
     names = array_literal([part_name(number) for number in file_of_task], "array<string>")
-    in_order = partition_by_splits(rows, keys, splits).sortWithinPartitions(*keys)
+    if place:
+        in_order = _sorted_and_numbered(rows, keys, splits, place)
+    else:
+        in_order = partition_by_splits(rows, keys, splits).sortWithinPartitions(*keys)
     return in_order.withColumn("file_name", F.get(names, F.spark_partition_id()))
 
 
+def _sorted_and_numbered(
+    rows: DataFrame, keys: Sequence[str], splits: Sequence[Split], place: str
+) -> DataFrame:
+    """Each task numbers its own rows; in a group that a split cuts, it goes on from those before.
+
+    These are counted beforehand, by a scan of the keys that fetches one number per task.
+    """
+    (group, *order), task = keys, F.col(_TASK)
+    ranged, cut = with_range(rows, keys, splits, _TASK), [split[0] for split in splits]
+    cut_groups = array_literal(cut, ArrayType(rows.schema[group].dataType))
+    tails = ranged.groupBy(task).agg(F.count_if(F.get(cut_groups, task).eqNullSafe(F.col(group))))
+    tail_rows, so_far, earlier = dict(tails.collect() if splits else []), defaultdict(int), [0]
+    for number, value in enumerate(cut):
+        so_far[value] += tail_rows.get(number, 0)
+        earlier.append(so_far[value])
+
+    goes_on = F.get(cut_groups, task - 1).eqNullSafe(F.col(group))
+    shift = F.when(goes_on, F.get(array_literal(earlier, "array<long>"), task)).otherwise(0)
+    in_task = F.row_number().over(Window.partitionBy(task, group).orderBy(*order))
+    numbered = ranged.repartitionById(len(splits) + 1, task).withColumn(place, in_task + shift)
+    return numbered.sortWithinPartitions(task, *keys).drop(_TASK)
+
+
 def _align_with_groups(
     marks: Sequence[Split], tasks_per_file: int
 ) -> tuple[list[Split], list[int]]:

@@ -1,36 +1,53 @@
-"""Trip files arranged for readers that follow one cab at a time."""
+r"""Trip files arranged for readers that follow one cab at a time.
+
+A line holds the columns of the trip table and then the trip's place in its cab, separated by
+commas. Strings are percent-encoded and a null is ``\N``. Unlike Parquet, such text can be encoded
+by many tasks and joined byte by byte, which the file of a very busy medallion needs.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.operators.joins import lookup_join
 from rainfare.operators.sorting import sort_into_files
-from rainfare.sources.named_files import part_number, write_named_files
+from rainfare.sources.named_files import part_number
 from rainfare.sources.tables import SCHEMAS
-from rainfare.sources.task_io import Parquet
+from rainfare.sources.text_files import write_lines
+
+_PLACE = "place_in_group"
+_FIELDS = dict(map(str.split, SCHEMAS["trips"].split(", "))) | {_PLACE: "bigint"}
+_NULL = r"\N"
 
 
 def write_trips_by_cab(trips: DataFrame, folder: str, files: int) -> None:
-    """Write Parquet files in which each cab's trips are unbroken and in pickup order.
+    """Write files in which each cab's trips are unbroken, in pickup order and numbered.
 
     Trips without a medallion form one group, and those without a pickup come first in theirs.
     """
-    in_order = sort_into_files(trips, "medallion", ["pickup_datetime", "trip_id"], files)
-    write_named_files(in_order, folder, Parquet)
+    order = ["pickup_datetime", "trip_id"]
+    in_order = sort_into_files(trips, "medallion", order, files, place=_PLACE)
+    line = F.concat_ws(",", *(_encoded(F.col(name), kind) for name, kind in _FIELDS.items()))
+    write_lines(in_order.withColumn("line_text", line), folder)
 
 
 def read_trips_by_cab(spark: SparkSession, folder: str) -> DataFrame:
     """The trips as written, each with its ``place_in_group`` from 1 and ``file_no`` from 0."""
-    written = spark.read.schema(SCHEMAS["trips"]).parquet(folder)
-    placed = written.select(
-        "*",
-        # Wrapped in a struct, a null medallion joins like any other.
-        F.struct("medallion").alias("cab"),
-        F.col("_metadata.row_index").alias("index"),
+    lines = spark.read.text(folder).select(
+        F.split("value", ",").alias("fields"),
         part_number(F.col("_metadata.file_name")).alias("file_no"),
     )
-    starts = placed.groupBy("cab").agg(F.min("index").alias("start"))
-    place = (F.col("index") - F.col("start") + 1).alias("place_in_group")
-    return lookup_join(placed, starts, ["cab"]).select(*written.columns, place, "file_no")
+    columns = (
+        _decoded(F.col("fields")[index], kind).alias(name)
+        for index, (name, kind) in enumerate(_FIELDS.items())
+    )
+    return lines.select(*columns, "file_no")
+
+
+def _encoded(value: Column, kind: str) -> Column:
+    text = F.url_encode(value) if kind == "string" else value.cast("string")
+    return F.coalesce(text, F.lit(_NULL))
+
+
+def _decoded(text: Column, kind: str) -> Column:
+    return F.when(text != _NULL, F.url_decode(text) if kind == "string" else text.cast(kind))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rainfare.sources import filesystem
 from rainfare.sources.named_files import in_global_order, write_named_files
-from rainfare.sources.task_io import FixedWidthSource, RawBytes
+from rainfare.sources.task_io import FixedWidthSource
 
 _COLUMN_TYPES = {
     "rec_key": "binary",
@@ -88,7 +88,7 @@ def write_records(records: DataFrame, folder: str, layout: Layout = STANDARD) ->
     The files are those named by ``file_name`` if there is such a column, else one per partition.
     """
     name = ["file_name"] if "file_name" in records.columns else []
-    write_named_files(records.select(*name, _record_bytes(layout)), folder, RawBytes)
+    write_named_files(records.select(*name, _record_bytes(layout)), folder)
 
 
 def restore_record_files(shards: DataFrame, folder: str, layout: Layout = STANDARD) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainfare.sizing import task_count
 from rainfare.sources import filesystem
-from rainfare.sources.task_io import FileFormat, PieceWriter
+from rainfare.sources.task_io import PieceWriter
 
 
 def part_number(name: Column) -> Column:
@@ -17,8 +17,8 @@ def part_number(name: Column) -> Column:
     return F.substring_index(name, "-", -1).cast("int")
 
 
-def write_named_files(rows: DataFrame, folder: str, file_format: FileFormat) -> None:
-    """Write each row into the file named by its ``file_name``, inside the new ``folder``.
+def write_named_files(rows: DataFrame, folder: str) -> None:
+    """Write each row's one binary value to the file that ``file_name`` names, in a new ``folder``.
 
     Within a partition a file's rows must be adjacent and in order; across partitions they follow
     the partitions' order. Without that column, each partition becomes a numbered part file.
@@ -31,7 +31,7 @@ def write_named_files(rows: DataFrame, folder: str, file_format: FileFormat) ->
     filesystem.require_new(spark, folder)
     with filesystem.OwnedFolder(spark, folder, "_pieces") as staging:
         places = (filesystem.to_uri(spark, path) for path in (staging, folder))
-        writer = PieceWriter(*places, file_format)
+        writer = PieceWriter(*places)
         files = (
             rows.mapInArrow(writer.write_pieces, "file_name string, task long, piece string")
             .repartition(task_count(rows), "file_name")

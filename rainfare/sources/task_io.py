@@ -16,7 +16,6 @@ from itertools import chain, groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -26,7 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _HIDDEN = ("_", ".")
 _BUFFER_BYTES = 8 * 1024 * 1024
-_ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -61,48 +59,6 @@ def part_name(number: int) -> str:
     return f"part-{number:07d}"
 
 
-class RawBytes:
-    """A file format: the values of one binary column, back to back."""
-
-    @staticmethod
-    def write(batches: Iterable[pa.RecordBatch], output: pa.NativeFile) -> None:
-        for batch in batches:
-            values = batch.column(0).cast(pa.large_binary())
-            _, offsets, data = values.buffers()
-            bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-            output.write(data[bounds[0] : bounds[-1]])
-
-    @staticmethod
-    def read(source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        while chunk := source.read(_BUFFER_BYTES):
-            yield pa.record_batch({"bytes": [chunk]})
-
-
-class Parquet:
-    """A file format: all columns as Parquet."""
-
-    @staticmethod
-    def write(batches: Iterable[pa.RecordBatch], output: pa.NativeFile) -> None:
-        batches = iter(batches)
-        first = next(batches)
-        with pq.ParquetWriter(output, first.schema) as writer:
-            row_group, size = [], 0
-            for batch in chain([first], batches):
-                if size >= _ROW_GROUP_BYTES:
-                    writer.write_table(pa.Table.from_batches(row_group))
-                    row_group, size = [], 0
-                row_group.append(batch)
-                size += batch.nbytes
-            writer.write_table(pa.Table.from_batches(row_group))
-
-    @staticmethod
-    def read(source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-        return pq.ParquetFile(source).iter_batches()
-
-
-FileFormat = type[RawBytes] | type[Parquet]
-
-
 @dataclass(frozen=True)
 class PieceWriter:
     """Builds files in ``target`` from pieces in ``staging``, both given as URIs.
@@ -113,7 +69,6 @@ class PieceWriter:
 
     staging: str
     target: str
-    file_format: FileFormat
 
     def write_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write each run of rows with one ``file_name`` as a piece, and describe the pieces."""
@@ -122,7 +77,7 @@ class PieceWriter:
         for name, runs in groupby(_runs_by_file(batches, part_name(task)), key=lambda run: run[0]):
             if not name or "/" in name or name.startswith(_HIDDEN):
                 raise ValueError(f"{name!r} is not the name of a plain, visible file")
-            piece = self._write(system, staging, (batch for _, batch in runs))
+            piece = self._write(system, staging, (_content(batch) for _, batch in runs))
             written.append({"file_name": name, "task": task, "piece": piece})
         if written:
             yield pa.RecordBatch.from_pylist(written)
@@ -139,16 +94,26 @@ class PieceWriter:
             system.move(pieces[0], path)
         return iter(())
 
-    def _write(self, system: fs.FileSystem, folder: str, batches: Iterable[pa.RecordBatch]) -> str:
+    def _write(self, system: fs.FileSystem, folder: str, chunks: Iterable[pa.Buffer]) -> str:
         piece = f"{folder}/{uuid.uuid4().hex}"
         with system.open_output_stream(piece) as output:
-            self.file_format.write(batches, output)
+            for chunk in chunks:
+                output.write(chunk)
         return piece
 
-    def _read(self, system: fs.FileSystem, pieces: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    def _read(self, system: fs.FileSystem, pieces: Sequence[str]) -> Iterator[pa.Buffer]:
         for piece in pieces:
-            with system.open_input_file(piece) as source:
-                yield from self.file_format.read(source)
+            with system.open_input_stream(piece) as source:
+                while chunk := source.read_buffer(_BUFFER_BYTES):
+                    yield chunk
+
+
+def _content(batch: pa.RecordBatch) -> pa.Buffer:
+    """The values of the batch's one binary column, back to back."""
+    values = batch.column(0).cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return data[bounds[0] : bounds[-1]]
 
 
 def _runs_by_file(

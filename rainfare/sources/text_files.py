@@ -12,7 +12,7 @@ from rainfare.sizing import MAX_PART_FILES, task_count
 from rainfare.sources import filesystem
 from rainfare.sources.named_files import in_global_order, write_named_files
 from rainfare.sources.scratch import materialize, measured
-from rainfare.sources.task_io import RawBytes, lost_marks, starts_with_mark
+from rainfare.sources.task_io import lost_marks, starts_with_mark
 
 INPUT_ORDER = ("file_path", "block_start", "line_seq")
 """The columns of :func:`scan_lines` that sort lines by file and then by place in the file."""
@@ -132,7 +132,7 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write each ``line_text``, in their present order, to its ``file_name`` in a new folder."""
     content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
-    write_named_files(lines.select("file_name", content), folder, RawBytes)
+    write_named_files(lines.select("file_name", content), folder)
 
 
 def write_line_files(lines: DataFrame, folder: str, escape: bool = False) -> None:

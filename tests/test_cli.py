@@ -6,6 +6,7 @@ import pytest
 
 from rainfare.cli import main
 from rainfare.plans.enrichment.revisions import EnrichedTrips
+from rainfare.plans.fleet.by_cab import read_trips_by_cab
 from rainfare.sources.database import scratch_database
 from rainfare.streaming.sql import STREAM_JOIN_TRIPS_READINGS
 from tests.support import archive, assert_matches_sql, rows_of, table, visible_files
@@ -101,7 +102,8 @@ def test_task_reports_from_a_map_only_log(run, tmp_path):
 def test_trip_tables(spark, run, tmp_path):
     trips = f"{archive('sf0.001')}/trips.parquet"
     run("sort-trips", trips, tmp_path / "by_cab", 3)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/by_cab")) == rows_of(spark.read.parquet(trips))
+    given, written = spark.read.parquet(trips), read_trips_by_cab(spark, f"{tmp_path}/by_cab")
+    assert rows_of(written, *given.columns) == rows_of(given)
     run("upsert-trips", trips, tmp_path / "table", "first")
     assert [path.name for path in visible_files(tmp_path / "table")] == ["current", "set_aside"]
     # A load is merged as it is written, so there is nothing to compact until a second one.

@@ -12,7 +12,7 @@ from rainfare.plans.counts import pages
 from rainfare.session import overridden
 from rainfare.sources import database, filesystem, scratch
 from rainfare.sources.fixed_width import Layout, read_records, write_records
-from rainfare.sources.task_io import PieceWriter, RawBytes
+from rainfare.sources.task_io import PieceWriter
 from rainfare.sources.text_files import (
     INPUT_ORDER,
     scan_lines,
@@ -59,7 +59,7 @@ def test_finishing_files_twice_changes_nothing(tmp_path):
     pieces = [[f"{staging}/a"], [f"{staging}/c", f"{staging}/b"]]
     files = pa.record_batch({"file_name": ["one", "two"], "pieces": pieces})
     for _ in range(2):
-        list(PieceWriter(staging.as_uri(), target.as_uri(), RawBytes).finish_files(iter([files])))
+        list(PieceWriter(staging.as_uri(), target.as_uri()).finish_files(iter([files])))
         assert [path.read_text() for path in visible_files(target)] == ["a", "cb"]
 
 
