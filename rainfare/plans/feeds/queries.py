@@ -10,16 +10,16 @@ from rainfare.plans.feeds.quarantine import check_both_feeds, trip_files
 from rainfare.plans.feeds.trips import type_trip_lines
 from rainfare.plans.feeds.weather import audit_date_order, check_weather_lines
 from rainfare.sizing import spread
-from rainfare.sources.scratch import temporary_folder, work_folder
+from rainfare.sources.scratch import work_folder
 from rainfare.sources.tables import TRIP_FIELDS, load_table
 from rainfare.sources.text_files import scan_numbered_lines, unescaped_name, write_line_files
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the delivered trip files and read them as lines, each with its file and place."""
-    with temporary_folder(spark) as folder:
-        write_line_files(load_table(spark, data_dir, "trip_lines"), f"{folder}/trips", escape=True)
-        lines = scan_numbered_lines(spark, f"{folder}/trips").drop("row_no")
+    folder = f"{work_folder(spark)}/trips"
+    write_line_files(load_table(spark, data_dir, "trip_lines"), folder, escape=True)
+    lines = scan_numbered_lines(spark, folder).drop("row_no")
     return lines.withColumn("file_name", unescaped_name("file_name"))
 
 

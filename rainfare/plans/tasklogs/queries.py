@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainfare.plans.tasklogs import backups, hosts, parsing, reports, tasks, timelines
 from rainfare.sizing import spread
-from rainfare.sources.scratch import temporary_folder, work_folder
+from rainfare.sources.scratch import work_folder
 from rainfare.sources.tables import load_table
 from rainfare.sources.text_files import scan_numbered_lines
 
@@ -53,9 +53,9 @@ def phase_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every job's whole report, reduce summary and then timeline, and read its lines back."""
-    with temporary_folder(spark) as folder:
-        reports.write_history_reports(_log(spark, data_dir), f"{folder}/reports")
-        lines = scan_numbered_lines(spark, f"{folder}/reports")
+    folder = f"{work_folder(spark)}/reports"
+    reports.write_history_reports(_log(spark, data_dir), folder)
+    lines = scan_numbered_lines(spark, folder)
     job_id = F.regexp_extract("file_name", r"job-(.*)\.txt", 1).cast("long").alias("job_id")
     return lines.select(job_id, "line_no", "line_text")
 

@@ -54,6 +54,15 @@ def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
         yield
 
 
+def frozen_copy(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session that keeps the present settings for good, with ``defaults`` for those unset."""
+    copy = spark.newSession()
+    own = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+    for key, value in (own | _unset(spark, defaults)).items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps side by side, so that one's last tasks do not leave cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

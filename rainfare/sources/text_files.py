@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rainfare.operators.rows import small_table
+from rainfare.session import frozen_copy
 from rainfare.sizing import MAX_PART_FILES, task_count
 from rainfare.sources import filesystem
 from rainfare.sources.named_files import in_global_order, write_named_files
-from rainfare.sources.scratch import materialize, measured
+from rainfare.sources.scratch import measured
 from rainfare.sources.task_io import lost_marks, starts_with_mark
 
 INPUT_ORDER = ("file_path", "block_start", "line_seq")
@@ -95,13 +96,13 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_name`` includes any subfolders. ``line_no`` counts from 1 in each file, and ``row_no``
     through all files by name. Lines are numbered inside the block that a task reads, then shifted
-    by the lines of earlier blocks. The windows see one row per block, and the lines are not sorted.
+    by the lines of earlier blocks. A first scan counts those, so the windows see one row per block,
+    and the lines are neither sorted nor copied. The files must last as long as the result is used.
     """
     authority, literal = r"^[^:]+:(?://[^/]*)?", re.split(r"[^/]*[*?\[{]", path)[0]
     depth = re.sub(authority, "", filesystem.to_uri(spark, literal or ".")).rstrip("/").count("/")
     relative = F.regexp_replace("file_path", f"{authority}/(?:[^/]+/){{0,{depth}}}", "")
-    # A second scan might divide the files differently, if the cluster changed size in between.
-    lines = materialize(scan_lines(spark, path).drop("file_name"))
+    lines = _repeatable_scan(spark, path).drop("file_name")
     block = ["file_path", "block_start"]
 
     def shift(window: WindowSpec) -> Column:
@@ -129,6 +130,19 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _repeatable_scan(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`scan_lines`, with the same blocks in the same tasks at every evaluation.
+
+    Spark divides files by the settings of the session that opened them and, unless those name a
+    task count, by the cores that the cluster has at that moment.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    tasks = spark.conf.get("spark.sql.leafNodeDefaultParallelism", cores)
+    lines = scan_lines(frozen_copy(spark, {"spark.sql.files.minPartitionNum": tasks}), path)
+    # The optimizer drops the empty side, which is only there to give the result to ``spark``.
+    return spark.range(0).limit(0).drop("id").unionByName(lines, allowMissingColumns=True)
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write each ``line_text``, in their present order, to its ``file_name`` in a new folder."""
     content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")

@@ -35,6 +35,18 @@ class TestText:
         ordered.sort(key=lambda row: [row[column] for column in INPUT_ORDER])
         assert [row.line_text for row in ordered] == [text for _, _, text in places]
 
+    def test_numbering_copies_nothing_and_outlasts_a_resize(self, spark, no_broadcast, tmp_path):
+        (tmp_path / "lines").write_text("".join(f"{number}\n" for number in range(1, 2_001)))
+        with overridden(spark, {"spark.sql.files.openCostInBytes": "1"}):
+            numbered = scan_numbered_lines(spark, str(tmp_path))
+        assert numbered.sparkSession is spark
+        assert (tmp_path / "lines").as_uri() in numbered.inputFiles()
+        expected = [(number, str(number)) for number in range(1, 2_001)]
+        for setting in ("leafNodeDefaultParallelism", "files.maxPartitionBytes"):
+            with overridden(spark, {f"spark.sql.{setting}": "100"}):
+                assert rows_of(numbered, "line_no", "line_text") == expected
+        assert rows_of(numbered.filter("line_text = '1500'"), "row_no") == [(1500,)]
+
     def test_a_file_written_by_many_tasks_is_whole(self, spark, many_tasks, tmp_path):
         lines = [(-number, "large", f"é{number}") for number in range(500)] + [(1, "small", "")]
         write_line_files(table(spark, "trip_lines", lines), f"{tmp_path}/out put")
