@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from rainfare.catalog import named_queries
 from rainfare.session import build_session, overridden
 from tests import awkward
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +50,17 @@ def many_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("rainfare.sizing.SMALLEST_TASK_BYTES", 1)
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """The sorted rows, or some columns of them, of a named query on the tables given as rows."""
+
+    def result(name: str, *columns: str, **tables: list) -> list[tuple]:
+        data_dir = awkward.write_archive(tmp_path, tables)
+        return rows_of(named_queries()[name](spark, data_dir), *columns)
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def awkward_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_archive(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1))

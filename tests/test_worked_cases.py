@@ -1,63 +1,17 @@
 """Named queries on a few made-up rows at the limits of their rules, with results worked by hand."""
 
-import datetime
 import zlib
 from random import Random
 
-import pytest
-
 from rainfare.catalog import named_queries
 from rainfare.plans.fleet import sql as fleet_sql
 from tests.awkward import write_archive
+from tests.cases import ROUTE, after, attempt, log, readings, trip, trips
 from tests.support import assert_matches_sql, at, rows_of
 
-MONDAY = at("2024-01-08")
-ROUTE = {
-    "pickup_longitude": -74.0,
-    "pickup_latitude": 40.75,
-    "dropoff_longitude": -74.0,
-    "dropoff_latitude": 40.765625,
-}
 REDUCE_HEADER = "Name reduce-output-bytes shuffle-finish reduce-finish"
 
 
-def after(minutes=0, seconds=0):
-    return MONDAY + datetime.timedelta(minutes=minutes, seconds=seconds)
-
-
-def trip(pickup, secs=600, **fields):
-    usual = {"medallion": "M", "hack_license": "H", "vendor_id": "V", "passenger_count": 1}
-    dropoff = pickup and pickup + datetime.timedelta(seconds=secs)
-    times = {"pickup_datetime": pickup, "dropoff_datetime": dropoff, "trip_time_in_secs": secs}
-    return usual | ROUTE | times | {"trip_distance": 1.5, "loaded_on": MONDAY.date()} | fields
-
-
-def trips(*rows):
-    return [{"trip_id": number} | row for number, row in enumerate(rows)]
-
-
-def readings(*amounts):
-    return [(number, after(minute), rain) for number, (minute, rain) in enumerate(amounts)]
-
-
-def log(*lines, job=1):
-    return [(1000 * job + number, job, line) for number, line in enumerate(lines)]
-
-
-def attempt(task, name, start, finish=None, status="SUCCESS"):
-    head = f'MapAttempt TASKID="{task}" TASK_ATTEMPT_ID="{name}"'
-    ending = [f'{head} FINISH_TIME="{finish}999" TASK_STATUS="{status}"'] if finish else []
-    return [f'{head} START_TIME="{start}000"', *ending]
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    def result(name, *columns, **tables):
-        return rows_of(named_queries()[name](spark, write_archive(tmp_path, tables)), *columns)
-
-    return result
-
-
 def test_a_shift_survives_exactly_four_hours(run):
     rows = trips(trip(after()), trip(after(240), medallion="N"), trip(after(480, 1)), trip(None))
     assert run("driver_shifts", trips=rows, rain_readings=readings((59, 0.1))) == [
