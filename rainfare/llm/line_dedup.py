@@ -79,7 +79,9 @@ def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
         raise ValueError("a run needs at least one line and one word")
     winnow = partial(_winnowed_pages, min_lines=min_lines, min_words=min_words)
     paged = with_derived(docs.select(document_key().alias("document"), "text"), winnow, _PAGES)
-    matches = stored(_extended_matches(stored(paged.select("document", F.inline("pages")))))
+    # Copies of a whole row have the same pages, which the joins would pair with each other.
+    pages = stored(paged.select("document", F.inline("pages")).distinct())
+    matches = stored(_extended_matches(pages))
 
     def is_covered(window: Column) -> Column:
         return (window["start"] >= F.col("start")) & (window["stop"] <= F.col("stop"))
