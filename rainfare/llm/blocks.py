@@ -26,13 +26,16 @@ BLOCK_BYTES = 8 * 1024 * 1024
 REQUESTS = "shard long, block long, keys binary, counts binary"
 REPLIES = "shard long, block long, values binary"
 
+_LOTS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class Blocks:
     """Documents as ``block``, ``document`` and ``text``, in ``count`` blocks of about equal size.
 
     A document's block follows from its id and text, so a repeated task sees the same blocks, and
-    copies under different ids are spread over all of them.
+    copies under different ids are spread over all of them. So are the copies of a whole row, if
+    there are more than a block holds.
     """
 
     rows: DataFrame
@@ -42,8 +45,13 @@ class Blocks:
     def of(cls, docs: DataFrame, *extra: Column) -> Blocks:
         """Deal out ``docs``, keeping the ``extra`` columns. Their size is measured by a scan."""
         rows = docs.select(document_key().alias("document"), valid_text().alias("text"), *extra)
-        size = rows.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-        count = max(tasks_for(docs.sparkSession, size), 1 + size // BLOCK_BYTES)
+        equal_rows = rows.groupBy(F.xxhash64("document")).agg(
+            F.sum(_row_bytes()).alias("together"), F.min(_row_bytes()).alias("each")
+        )
+        size, repeats = equal_rows.agg(F.sum("together"), F.max(F.expr("together - each"))).first()
+        count = max(tasks_for(docs.sparkSession, size or 0), 1 + (size or 0) // BLOCK_BYTES)
+        if (repeats or 0) > BLOCK_BYTES:
+            return cls(_dealt_in_lots(rows, count), count)
         return cls(rows.withColumn("block", F.pmod(F.xxhash64("document"), F.lit(count))), count)
 
     def ask(self, requests: Callable[[pa.Table], Columns], schema: str = REQUESTS) -> DataFrame:
@@ -57,6 +65,29 @@ class Blocks:
         return per_cogroup(self.rows, replies, "block", use, schema)
 
 
+def _row_bytes() -> Column:
+    return F.octet_length("text").cast("long") + ROW_BYTES
+
+
+def _dealt_in_lots(rows: DataFrame, blocks: int) -> DataFrame:
+    """Add ``block``, dividing the copies of each row into small lots that go their own ways.
+
+    Nothing tells equal rows apart, so they are counted, and made again once in their blocks.
+    """
+    copies, lot_bytes = F.col("copies"), BLOCK_BYTES / _LOTS_PER_BLOCK
+    share = F.expr("copies div lots + int(lot < copies % lots)").cast("int")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("lots", F.least(copies, F.ceil(copies * _row_bytes() / lot_bytes)))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .withColumn("block", F.pmod(F.hash("document") + F.col("lot"), F.lit(blocks)))
+        .repartition("block")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), share)))
+        .select(*rows.columns, "block")
+    )
+
+
 def per_group(
     rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
