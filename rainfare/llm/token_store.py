@@ -55,13 +55,7 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
         raise ValueError(f"{end_id} cannot be a token id")
     spark = docs.sparkSession
     filesystem.require_new(spark, folder)
-    rows = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    ranged = (
-        rows.withColumn("text_hash", F.xxhash64("text"))
-        .repartitionByRange(task_count(docs), *order)
-        .sortWithinPartitions(*order)
-    )
+    ranged = _in_shard_order(docs)
     codec = per_worker(spark, partial(Codec, vocabulary.definition))
     with filesystem.OwnedFolder(spark, folder, "_attempts") as staging:
         places = (filesystem.to_uri(spark, path) for path in (staging, folder))
@@ -71,6 +65,19 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
         shards.withColumn("start", before).write.parquet(f"{folder}/manifest")
 
 
+def _in_shard_order(docs: DataFrame) -> DataFrame:
+    """Sort into even ranges, even if the copies of one row would fill several."""
+    rows = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    rows, shards = rows.withColumn("text_hash", F.xxhash64("text")), task_count(docs)
+    order = [F.asc_nulls_last("doc_id"), "text_hash"]
+    is_crowded = F.max("count") > F.ceil(F.sum("count") / shards)
+    if rows.groupBy("doc_id").count().agg(is_crowded).first()[0]:
+        # Sorted first, a repeated task numbers its rows alike, in whatever order they reach it.
+        rows = rows.sortWithinPartitions(*order).withColumn("tie", F.monotonically_increasing_id())
+        order.append("tie")
+    return rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``shard`` with its ``n_docs``, ``n_tokens``, ``index_bytes`` and ``start``."""
     return spark.read.schema(f"{_SHARDS}, start long").parquet(f"{folder}/manifest")
