@@ -1,22 +1,14 @@
-"""The command line. Each command is a function below, and its parameters are its arguments.
-
-The exit status is 0 on success, 2 for wrong arguments and 1 if a job fails or a check finds
-faults. The last line printed is the elapsed time in whole seconds.
-"""
+"""The command line of the trip, log and record jobs. Each command is a function below."""
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import json
-import time
-from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from typing import get_type_hints
 
 from pyspark.sql import SparkSession
 
 from rainfare.catalog import named_queries
+from rainfare.commands import CommandLine
 from rainfare.functions.times import UTC
 from rainfare.operators.rejects import write_split
 from rainfare.plans.counts import pages, words
@@ -38,21 +30,14 @@ from rainfare.streaming.feeds import enrich_lines
 from rainfare.streaming.jobs import JOBS
 from rainfare.streaming.runtime import line_stream
 
-Command = Callable[..., int | None]
-
-_COMMANDS: list[Command] = []
 _CHOICES = {
     "date_order": DATE_ORDERS,
     "job": list(JOBS),
     "method": sorting.SPLIT_METHODS,
     "query_name": sorted(named_queries()),
 }
-
-
-def command(function: Command) -> Command:
-    """Offer a function on the command line. Keyword-only parameters become options."""
-    _COMMANDS.append(function)
-    return function
+_COMMAND_LINE = CommandLine("rainfare", _CHOICES)
+command, main = _COMMAND_LINE.command, _COMMAND_LINE.main
 
 
 @command
@@ -260,44 +245,6 @@ def query(spark: SparkSession, query_name: str, data_dir: str, output: str = "")
         result.show()
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    values = vars(_parser().parse_args(arguments))
-    chosen = values.pop("command")
-    started = time.monotonic()
-    status = chosen(build_session(f"rainfare {chosen.__name__}"), **values)
-    print(int(time.monotonic() - started))
-    return status or 0
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rainfare")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for function in _COMMANDS:
-        name, summary = function.__name__.replace("_", "-"), function.__doc__
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=function)
-        _, *parameters = inspect.signature(function).parameters.values()
-        for parameter in parameters:
-            _add_argument(subparser, parameter, get_type_hints(function)[parameter.name])
-    return parser
-
-
-def _add_argument(
-    parser: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type
-) -> None:
-    name, default = parameter.name, parameter.default
-    details = {"type": kind, "choices": _CHOICES.get(name)}
-    if parameter.kind is parameter.KEYWORD_ONLY:
-        option = f"--{name.replace('_', '-')}"
-        hint = f"default: {default}" if default else None
-        parser.add_argument(option, default=default, help=hint, **details)
-    elif default is parameter.empty:
-        parser.add_argument(name, metavar=name, **details)
-    else:
-        parser.add_argument(name, nargs="?", default=default, **details)
-
-
 def _describe_run(spark: SparkSession, run: str) -> None:
     counts = runs.read_rejects(spark, run).groupBy("source", "reason").count().collect()
     _print({"run": run, "rejects": {f"{source} {why}": n for source, why, n in sorted(counts)}})
