@@ -2,8 +2,11 @@
 
 Both sides are normalised alike: A to Z become lower case, and words are the runs of ASCII letters,
 digits and all characters beyond ASCII. A *window* is ``window_words`` consecutive words of a test
-item's question or answer, or all of them if it has fewer. The automaton holds every window, so one
-scan of a document finds all their occurrences, which are then mapped back to the original text.
+item's question or answer, or all of them if it has fewer.
+
+The automaton holds each test text once, cut into *anchors* of half a window, so that every window
+contains a whole anchor. One scan of a document finds the anchors; the windows around each are then
+compared exactly, and their occurrences are mapped back to the original text.
 
 A null text has no words. Each document is judged by its text alone, so ids may be null or repeated,
 and other columns pass through unless they are named like one that is added. Items without words
@@ -13,10 +16,9 @@ is not listed.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import chain, pairwise
+from functools import partial, reduce
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,15 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.llm.arrays import lists, structs, sums
-from rainfare.llm.tasks import Columns, per_worker, stored, valid_text, with_derived
+from rainfare.llm.arrays import lists, ranges, structs, sums
+from rainfare.llm.tasks import Columns, per_worker, stored, unused_name, valid_text, with_derived
 from rainfare.llm.texts import Texts, Words, byte_class
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in so many is hit.
 WORDS_PER_HIT = 20
-# An automaton takes about 600 times the bytes of its texts.
-AUTOMATON_TEXT_BYTES = 1 << 20
+# An automaton and its windows take about 80 times the bytes of their texts.
+AUTOMATON_TEXT_BYTES = 8 << 20
 
 _WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _FINDINGS = """
@@ -54,21 +56,19 @@ def find_contamination(
     A word is hit if it lies in an occurrence of a window. ``spans`` are the unbroken stretches of
     hit words, in code points of the original text, and ``item_ids`` are sorted as strings.
 
-    The corpus is not shuffled. Test sets beyond ``automaton_text_bytes`` are divided into parts of
-    about that size, and each part takes a scan of its own that adds to the earlier findings.
+    The corpus is scanned once and not shuffled. Test sets beyond ``automaton_text_bytes`` are
+    divided into parts of about that size, each with a scan of its own. Only the hits of these scans
+    are stored, and joined to the corpus for the last one.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    earlier: list[Column] = []
-    for part in _parts(items, fields, automaton_text_bytes):
-        matcher = per_worker(docs.sparkSession, partial(_Matcher, part, window_words))
-        docs = with_derived(
-            stored(docs) if earlier else docs,
-            lambda *columns, matcher=matcher: matcher().findings(*columns),
-            _FINDINGS,
-            [valid_text(), *earlier],
-        )
-        earlier = [F.col("spans"), F.col("item_ids")]
+    *others, last = _parts(items, fields, automaton_text_bytes)
+    earlier = []
+    if others:
+        key, *earlier = (unused_name(docs, name) for name in ("_digest", "_spans", "_item_ids"))
+        found = _hits_by_text(docs.select("text"), others, window_words).toDF(key, *earlier)
+        docs = docs.withColumn(key, _text_digest()).join(found, key, "left").drop(key)
+    docs = _scanned(docs, last, window_words, earlier).drop(*earlier)
     hits = F.col("n_hit")
     return docs.withColumn("contaminated", (hits > 0) & (WORDS_PER_HIT * hits >= F.col("n_words")))
 
@@ -81,63 +81,138 @@ def drop_contaminated(
     return findings.filter(~F.col("contaminated")).select("row.*")
 
 
-def _parts(items: DataFrame, fields: Sequence[str], size: int) -> Iterator[pa.Table]:
-    """Fetch the items' texts in parts of about ``size`` bytes; there is always one."""
+def _parts(items: DataFrame, fields: Sequence[str], size: int) -> list[DataFrame]:
+    """The items' texts in parts of about ``size`` bytes; there is always one."""
     texts = F.explode(F.array(*map(valid_text, fields))).alias("text")
     rows = items.select(F.col("item_id").cast("string"), texts).distinct()
     count = 1 + (rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // size
-    for part in range(count):
-        yield rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
+    home = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [rows.filter(home == part) for part in range(count)]
+
+
+def _scanned(
+    docs: DataFrame, part: DataFrame, window_words: int, earlier: Sequence[str] = ()
+) -> DataFrame:
+    """Add what one automaton finds, merged with the spans and items in the ``earlier`` columns."""
+    matcher = per_worker(docs.sparkSession, partial(_Matcher, part.toArrow(), window_words))
+    inputs = [valid_text(), *map(F.col, earlier)]
+    return with_derived(docs, lambda *columns: matcher().findings(*columns), _FINDINGS, inputs)
+
+
+def _hits_by_text(texts: DataFrame, parts: Sequence[DataFrame], window_words: int) -> DataFrame:
+    """The ``digest``, ``spans`` and ``item_ids`` of each distinct text that any part hits."""
+    names = ("spans", "item_ids")
 
+    def hits(part: DataFrame) -> DataFrame:
+        found = _scanned(texts, part, window_words).filter("n_hit > 0")
+        return stored(found.select(_text_digest().alias("digest"), *names).distinct())
 
-def _normalised(column: pa.Array | pa.ChunkedArray) -> tuple[Words, str, np.ndarray]:
-    """The words, all of them between single spaces, and where the space before each word is."""
-    words = Texts.of(column, lower=True).words(_WORD_BYTES)
-    spaced, places = words.spaced()
-    # In Latin-1 every byte is a character, so places in the string are places in the bytes.
-    return words, " " + spaced.tobytes().decode("latin-1"), places
+    merged = (F.flatten(F.collect_list(name)).alias(name) for name in names)
+    return stored(reduce(DataFrame.union, map(hits, parts)).groupBy("digest").agg(*merged))
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(valid_text(), 256))
+
+
+class _Normalised:
+    """The ``words`` of some texts, and all of them between single spaces as one ``text``.
+
+    ``places`` says where the space before each word is.
+    """
+
+    def __init__(self, column: pa.Array | pa.ChunkedArray) -> None:
+        self.words = Texts.of(column, lower=True).words(_WORD_BYTES)
+        spaced, self.places = self.words.spaced()
+        # In Latin-1 every byte is a character, so places in the string are places in the bytes.
+        self.text = " " + spaced.tobytes().decode("latin-1")
+
+    def phrases(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[str]:
+        """Ranges of words with a space on either side, so that only whole words match them."""
+        spans = zip(self.places[starts], self.places[stops] + 1)
+        return (self.text[start:stop] for start, stop in spans)
+
+    def owners(self, starts: np.ndarray) -> np.ndarray:
+        """The number of the text that each of these words is in."""
+        return np.searchsorted(self.words.bounds, starts, "right") - 1
+
+    def runs(self, widths: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and stops of the runs of each text's width, from every ``step``-th word."""
+        counts = np.where(widths > 0, (self.words.counts - widths) // step + 1, 0)
+        offsets = step * ranges(np.zeros_like(counts), counts)
+        starts = np.repeat(self.words.bounds[:-1], counts) + offsets
+        return starts, starts + np.repeat(widths, counts)
 
 
 class _Matcher:
-    """An automaton of windows with a space on either side, so that only whole words match."""
+    """The automaton of some test items, their windows, and the items that have each window."""
 
     def __init__(self, items: pa.Table, window_words: int) -> None:
-        words, text, places = _normalised(items["text"])
-        holders: dict[str, set[str | None]] = defaultdict(set)
-        for item_id, (start, stop) in zip(items["item_id"].to_pylist(), pairwise(words.bounds)):
-            if width := min(window_words, stop - start):
-                for first in range(start, stop - width + 1):
-                    holders[text[places[first] : places[first + width] + 1]].add(item_id)
-        self.item_ids = [ids - {None} for ids in holders.values()]
-        self.widths = np.array([window.count(" ") - 1 for window in holders], np.int64)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(holders):
-            self.automaton.add_word(window, number)
-        self.automaton.make_automaton()
+        self._window_words, self._anchor_words = window_words, (window_words + 1) // 2
+        self._item_ids = items["item_id"].to_pylist()
+        tests = _Normalised(items["text"])
+        lengths = tests.words.counts
+
+        self._windows: dict[str, int] = {}
+        starts, stops = tests.runs(np.minimum(lengths, window_words), 1)
+        windows = tests.phrases(starts, stops)
+        numbers = (self._windows.setdefault(window, len(self._windows)) for window in windows)
+        numbers, self._holders = _distinct(np.fromiter(numbers, np.int64), tests.owners(starts))
+        self._holder_bounds = np.searchsorted(numbers, np.arange(len(self._windows) + 1))
+
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        widths = np.where(lengths < window_words, lengths, self._anchor_words)
+        for anchor in tests.phrases(*tests.runs(widths, self._anchor_words)):
+            self._automaton.add_word(anchor, anchor.count(" ") - 1)
+        self._automaton.make_automaton()
 
     def findings(
         self, texts: pa.Array, spans: pa.Array | None = None, item_ids: pa.Array | None = None
     ) -> Columns:
         """What the automaton finds in ``texts``, merged with any earlier findings."""
-        words, text, places = _normalised(texts)
-        matches = self.automaton.iter(text) if self.item_ids else ()
-        ends, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        stops = np.searchsorted(places, ends)
-        starts = stops - self.widths[windows]
-        owners = np.searchsorted(words.bounds, starts, "right") - 1
-        in_one_text = stops <= words.bounds[owners + 1]
-        starts, stops = starts[in_one_text], stops[in_one_text]
-
-        found = [set() for _ in range(len(texts))]
+        docs = _Normalised(texts)
+        starts, stops, windows = self._occurrences(docs)
+        found = self._items_by_text(docs.owners(starts), windows, len(texts))
         if spans is not None:
-            firsts = words.bounds[spans.value_parent_indices().to_numpy()]
+            firsts = docs.words.bounds[spans.value_parent_indices().to_numpy()]
             firsts = firsts + spans.flatten().field("first_word").to_numpy()
             starts = np.append(starts, firsts)
             stops = np.append(stops, firsts + spans.flatten().field("n_words").to_numpy())
-            found = [set(ids) for ids in item_ids.to_pylist()]
-        for pair in np.unique((owners << 32 | windows)[in_one_text]).tolist():
-            found[pair >> 32] |= self.item_ids[pair & 0xFFFFFFFF]
-        return _hit_spans(words, starts, stops) | {"item_ids": [sorted(ids) for ids in found]}
+            found = [ids.union(more or ()) for ids, more in zip(found, item_ids.to_pylist())]
+        listed = [sorted(ids - {None}) for ids in found]
+        return _hit_spans(docs.words, starts, stops) | {"item_ids": listed}
+
+    def _occurrences(self, docs: _Normalised) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, stop and number of every window that occurs within one of the texts."""
+        matches = self._automaton.iter(docs.text) if self._windows else ()
+        ends, widths = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        starts = np.searchsorted(docs.places, ends) - widths
+
+        # A match is a short item in full, or an anchor at any place in a window, or both.
+        leads = np.arange(self._window_words - self._anchor_words + 1)
+        around = np.unique(starts[widths == self._anchor_words, None] - leads)
+        around = around[around >= 0]
+        stops = np.append(starts + widths, around + self._window_words)
+        starts = np.append(starts, around)
+        in_one_text = stops <= docs.words.bounds[docs.owners(starts) + 1]
+        starts, stops = starts[in_one_text], stops[in_one_text]
+
+        numbers = (self._windows.get(phrase, -1) for phrase in docs.phrases(starts, stops))
+        numbers = np.fromiter(numbers, np.int64)
+        return starts[numbers >= 0], stops[numbers >= 0], numbers[numbers >= 0]
+
+    def _items_by_text(self, owners: np.ndarray, windows: np.ndarray, texts: int) -> list[set]:
+        found = [set() for _ in range(texts)]
+        owners, windows = _distinct(owners, windows)
+        bounds = self._holder_bounds[windows], self._holder_bounds[windows + 1]
+        for owner, start, stop in zip(owners, *bounds):
+            found[owner].update(self._item_ids[row] for row in self._holders[start:stop])
+        return found
+
+
+def _distinct(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of numbers, in ascending order."""
+    return np.divmod(np.unique(major << 32 | minor), 1 << 32)
 
 
 def _hit_spans(words: Words, starts: np.ndarray, stops: np.ndarray) -> dict:

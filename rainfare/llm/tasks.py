@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import TypeVar
@@ -9,6 +10,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +24,7 @@ Made = TypeVar("Made")
 Columns = Mapping[str, ArrayLike | pa.Array]
 
 _STRIPE_CELLS = 2048
-_STEP_SETTINGS = {
+STEP_SETTINGS = {
     # Divide a hot join key among tasks even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once the table is written, nothing reads the shuffle files that led to it.
@@ -66,18 +68,21 @@ def table_of(columns: Columns, schema: pa.Schema) -> pa.Table:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute a step once, into a table in the shared folder, and free its shuffle files."""
-    with defaulted(rows.sparkSession, _STEP_SETTINGS):
+    with defaulted(rows.sparkSession, STEP_SETTINGS):
         return materialize(rows)
 
 
 def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
-    """A function for tasks that calls ``make`` once in each Python worker and keeps the result."""
-    shelf = spark.sparkContext.broadcast([])
+    """A function for tasks that calls ``make`` once in each Python worker and keeps the result.
+
+    ``make`` and the data that it holds reach a worker once, rather than with every task.
+    """
+    shelf = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(make)})
 
     def get() -> Made:
-        if not shelf.value:
-            shelf.value.append(make())
-        return shelf.value[0]
+        if "made" not in shelf.value:
+            shelf.value["made"] = pickle.loads(shelf.value["recipe"])()
+        return shelf.value["made"]
 
     return get
 

@@ -3,9 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from rainfare.llm.decontamination import drop_contaminated, find_contamination
+from rainfare.llm.decontamination import _Matcher, drop_contaminated, find_contamination
+from rainfare.llm.tasks import stored
 from tests.llm.support import ODD_TEXTS, by_id, documents, identified, prose
 from tests.support import physical_plan, rows_of, table
 
@@ -66,3 +68,38 @@ def test_one_hit_in_twenty_words_contaminates(spark):
     docs = identified(spark, rows).selectExpr("*", "'mine' AS contaminated")
     assert rows_of(drop_contaminated(docs, items)) == [(*row, "mine") for row in rows[:3]]
     assert drop_contaminated(docs, items.limit(0)).count() == 4
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 4, 8, 13])
+def test_anchors_lead_to_every_window_and_to_nothing_shorter(width):
+    draw = random.Random(width)
+    items = [(str(size), prose(draw, size, draw.choice([3, 500]))) for size in range(30)]
+    texts = []
+    for _, item in items:
+        words = item.split()
+        for size in (width - 1, width):
+            texts += [" ".join(words[at : at + size]) for at in range(len(words))]
+        texts.append(f"{prose(draw, 20, 3)} {item} {item}")
+    matcher = _Matcher(pa.table(list(map(list, zip(*items))), ["item_id", "text"]), width)
+    found = matcher.findings(pa.array(texts))
+    for text, n_hit, ids in zip(texts, found["n_hit"], found["item_ids"], strict=True):
+        _, hit, expected = findings(text, items, width)
+        assert (n_hit, ids) == (len(hit), expected)
+
+
+def test_a_divided_test_set_stores_hits_and_never_the_corpus(spark, no_broadcast, monkeypatch):
+    written = []
+
+    def recording(rows):
+        written.append(stored(rows))
+        return written[-1]
+
+    monkeypatch.setattr("rainfare.llm.decontamination.stored", recording)
+    items = table(spark, "item_id bigint, text string", enumerate("abcdef"))
+    docs = identified(spark, [(1, "a b c d e f")] * 50 + [(2, None)])
+    docs = docs.selectExpr("*", "7 AS _digest", "8 AS _spans", "9 AS spans")
+    found = find_contamination(docs, items, automaton_text_bytes=8)
+    assert rows_of(found, "n_hit", "_digest", "_spans") == [(0, 7, 8)] + [(6, 7, 8)] * 50
+    assert [(rows.columns, rows.count()) for rows in written] == [
+        (["digest", "spans", "item_ids"], 1)
+    ] * 2
