@@ -32,16 +32,21 @@ _RAW_TEXT_TAGS = ("script", "style", "textarea")
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _CLOSES |= {"td": {"td", "th"}, "th": {"td", "th"}} | dict.fromkeys(HEADINGS, HEADINGS)
-# Words in a class, id or ARIA role that mark what surrounds an article.
+# Words in a class, id or ARIA role that mark an advert, and those that mark anything else that
+# surrounds an article.
+_ADVERT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts promo sponsor sponsored".split()
+)
 _CHROME_WORDS = frozenset(
     """
-    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget
+    alert banner breadcrumb breadcrumbs byline comment comments complementary consent contentinfo
+    cookie cookies copyright dialog disclaimer discussion footer gdpr header login masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup recommended related replies
+    reply search share sharing sidebar signup social subscribe toolbar widget
     """.split()
 )
+# Inline elements that may wrap an advert or hidden text.
+_WRAPPER_TAGS = frozenset("a b em font i ins label small span strong sup".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
@@ -49,6 +54,7 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_DESCRIBING = re.compile(r"class|hidden|id|role|style", re.I)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
 _OVERLONG_NUMBER = re.compile(r"&#0*+[0-9]{8,}+;?")
@@ -95,7 +101,8 @@ class Page:
     """The ``elements``, ``blocks`` and ``tokens`` of a page, each in page order.
 
     Element 0 is the page itself. Missing end tags are implied and stray ones ignored. A line break
-    is white space, and two in a row end a block.
+    is white space, and two in a row end a block. An inline element that is hidden or marked as an
+    advert is an *insert*: its text is skipped up to its end tag, or to the end of the block.
     """
 
     def __init__(self, html: str) -> None:
@@ -105,6 +112,7 @@ class Page:
         self._open, self._open_tags, self._siblings = [0], Counter(), Counter()
         self._parts: list[str] = []
         self._linked, self._in_link, self._after_break = 0, False, False
+        self._insert_tag, self._insert_depth = "", 0
 
         place, unclosed = 0, set()
         while match := _MARKUP.search(html, place):
@@ -116,7 +124,7 @@ class Page:
                 self._end(tag)
             elif tag not in _UNSHOWN:
                 self._start(tag, attributes)
-            elif tag not in unclosed and not attributes.endswith("/"):
+            elif tag not in unclosed and not _closes_itself(attributes):
                 if end := _UNSHOWN[tag].search(html, place):
                     place = end.end()
                 elif tag in _RAW_TEXT_TAGS:
@@ -136,6 +144,10 @@ class Page:
             while (innermost := self.elements[self._open[-1]].tag) == "p" or innermost in closed:
                 self._close()
             self._open_element(tag, attributes)
+        elif self._insert_depth:
+            self._insert_depth += tag == self._insert_tag
+        elif tag in _WRAPPER_TAGS and _opens_insert(attributes):
+            self._insert_tag, self._insert_depth = tag, 1
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "hr" or tag == "br" and self._after_break:
@@ -151,11 +163,13 @@ class Page:
             tag = innermost if tag in HEADINGS and innermost in HEADINGS else tag
             while self._open_tags[tag] and self._close() != tag:
                 pass
+        elif self._insert_depth:
+            self._insert_depth -= tag == self._insert_tag
         elif tag == "a":
             self._in_link = False
 
     def _open_element(self, tag: str, attributes: str) -> None:
-        label, is_chrome = _described(attributes) if attributes else ("", False)
+        label, is_chrome, _ = _described(attributes) if attributes else ("", False, False)
         parent, name = self._open[-1], f"{tag}.{label}"
         if tag in _PLAIN_TAGS and not label:
             self._siblings[parent, tag] += 1
@@ -174,6 +188,8 @@ class Page:
         return element.tag
 
     def _add_text(self, raw: str) -> None:
+        if self._insert_depth:
+            return
         if "&#" in raw:
             # Python refuses to convert numbers of thousands of digits.
             raw = _PADDED_NUMBER.sub("", _OVERLONG_NUMBER.sub("\ufffd", raw))
@@ -186,18 +202,32 @@ class Page:
             token = token_of(text, self.elements[self._open[-1]].role) | 1
             self.blocks.append(Block(self._open[-1], text, self._linked, token))
             self.tokens.append(token)
-        self._parts, self._linked, self._after_break = [], 0, False
+        self._parts, self._linked, self._after_break, self._insert_depth = [], 0, False, 0
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not part of an unquoted value, as in href=/."""
+    if not attributes.endswith("/"):
+        return False
+    last = attributes.rsplit(None, 1)[-1]
+    return "=" not in last or last[-2] in "\"'"
+
+
+def _opens_insert(attributes: str) -> bool:
+    may_open = _DESCRIBING.search(attributes) and not _closes_itself(attributes)
+    return bool(may_open) and _described(attributes)[2]
 
 
-def _described(attributes: str) -> tuple[str, bool]:
-    """An element's first class or id without digits, and whether it is marked as chrome."""
+def _described(attributes: str) -> tuple[str, bool, bool]:
+    """An element's first class or id without digits, and whether it is chrome, and an insert."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [[word.lower() for word in _LABEL_WORD.findall(name)] for name in names]
-    is_chrome = (
-        any(word in _CHROME_WORDS for name in words for word in name)
+    is_insert = (
+        any(word in _ADVERT_WORDS for name in words for word in name)
         or "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
-    return "-".join(words[0]) if words else "", is_chrome
+    is_chrome = is_insert or any(word in _CHROME_WORDS for name in words for word in name)
+    return "-".join(words[0]) if words else "", is_chrome, is_insert

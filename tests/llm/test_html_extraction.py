@@ -113,3 +113,18 @@ def test_a_template_nests_the_repeated_class_in_the_fixed_one(spark):
         (div, 1, end),
     ]
     assert [row.slot_chars for row in template if row.token == div] == [7.0]
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<p>a <span class="inlineAd">buy <span>it</span> <a href=/>now</a></span> b', "a b"),
+        ('<p>a<i hidden>x</i><b style="display: none">y<br><br>z</b>b', "ab"),
+        ('<p>a <a class="sponsored" href=/>never closed<p>b', "a\n\nb"),
+        ('<p>a <span class="ad"/> <img class="ad"> b', "a b"),
+        ("<p>a <script src=/js/>track()</script> b", "a b"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+    ],
+)
+def test_inline_adverts_and_hidden_text_are_skipped(html, text):
+    assert article_of(html) == text
