@@ -99,6 +99,7 @@ PROSE_POLICY = Policy(
     ),
 )
 CIVIL_PROSE_POLICY = Policy(3, (*PROSE_POLICY.fatal, "abusive"), PROSE_POLICY.warnings)
+POLICIES = {policy.version: policy for policy in (BASE_POLICY, PROSE_POLICY, CIVIL_PROSE_POLICY)}
 CURRENT_POLICY = CIVIL_PROSE_POLICY
 
 
