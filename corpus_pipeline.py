@@ -3,15 +3,22 @@
 A stage takes the session, the documents that the stage before it kept and the corpus folder. All
 but the last return the columns that they were given. Null and blank texts fail the first stage;
 the operators' own modules say what becomes of null ids, repeated rows and other odd input.
+
+``spark-submit corpus_pipeline.py build CORPUS FOLDER`` runs them as a job that can be resumed.
 """
 
 from __future__ import annotations
 
+import json
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainfare.commands import CommandLine
 from rainfare.llm import bpe, decontamination, jaccard, line_dedup, rules
 from rainfare.llm.corpus import installed_vocabulary, load_corpus_table
+from rainfare.llm.resuming import run_stages
 from rainfare.llm.tasks import stored, valid_text
 from rainfare.sizing import spread
 
@@ -73,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, corpus: str, folder: str) -> None:
+    """Keep every stage's table in the folder, resuming a stopped run, and report what each kept."""
+    for outcome in run_stages(spark, STAGES, corpus, folder):
+        print(json.dumps(outcome._asdict()), flush=True)
+
+
+if __name__ == "__main__":
+    command_line = CommandLine("corpus_pipeline.py")
+    command_line.command(build)
+    sys.exit(command_line.main())
