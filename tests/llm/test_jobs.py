@@ -44,6 +44,27 @@ def test_one_command_reads_what_another_wrote(spark, tmp_path, capsys):
     assert "|too_few_words|1|0|1|2|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.parametrize(
+    "command, column, expected",
+    [
+        ("identify-languages {docs} {out}", "lang_pred", ["xx", "xx", "und"]),
+        ("score-fluency {docs} {out} --held-out doc_id=1", "held_out", [False, True, False]),
+        ("dedup-lines {docs} {out} --min-lines 1", "text", ["one\ntwo", "three", None]),
+        ("dedup-documents {docs} {out} --shingle-words 1 --similarity 0.6", "doc_id", [0, 2]),
+        ("encode {docs} {vocabulary} {out}", "token_ends", [[3, 4, 7], [3, 4, 7, 8, 13], []]),
+    ],
+)
+def test_options_reach_the_operators(spark, tmp_path, command, column, expected):
+    folder = write_corpus(tmp_path, ["one\ntwo", "one\ntwo\nthree", None], [])
+    paths = {
+        "docs": f"{folder}/documents.parquet",
+        "out": f"{folder}/out",
+        "vocabulary": f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json",
+    }
+    assert main([word.format(**paths) for word in command.split()]) == 0
+    assert pq.read_table(paths["out"]).sort_by("doc_id")[column].to_pylist() == expected
+
+
 def test_an_unknown_policy_is_refused():
     with pytest.raises(SystemExit, match="2"):
         main(["ablate", "ledger", "--policy", "99"])
