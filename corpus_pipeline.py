@@ -34,7 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` is brought up to date where a text has changed.
     """
     rows = spread(docs).select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
-    cleaned = line_dedup.remove_repeated_runs(rows.withColumn("doc_id", F.col("row.doc_id")))
+    cleaned = line_dedup.remove_boilerplate(rows.withColumn("doc_id", F.col("row.doc_id")))
     is_cut, row = F.size("removed_lines") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars"))

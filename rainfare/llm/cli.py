@@ -66,10 +66,11 @@ def dedup_lines(
     *,
     min_lines: int = line_dedup.MIN_LINES,
     min_words: int = line_dedup.MIN_WORDS,
+    min_documents: int = line_dedup.MIN_DOCUMENTS,
 ) -> None:
     """Cut the runs of lines that came earlier in the corpus."""
     docs = _read(spark, documents)
-    line_dedup.remove_repeated_runs(docs, min_lines, min_words).write.parquet(output)
+    line_dedup.remove_repeated_runs(docs, min_lines, min_words, min_documents).write.parquet(output)
 
 
 @command

@@ -11,6 +11,8 @@ in the same document or in one with a smaller id. The first occurrence of every
    match is extended both ways for as long as the lines agree.
 3. A common line can be the fingerprint of unrelated runs. Windows that their match does not
    cover are therefore joined once more, on all of their lines, which makes the result exact.
+4. A line too short to be a run counts as one if ``min_documents`` documents have it. No window
+   need have chosen it, so the short lines are counted by their own hashes.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ from rainfare.llm.tasks import Columns, document_key, stored, unused_name, with_
 from rainfare.llm.texts import Lines, Texts
 from rainfare.operators.rows import with_computed
 
-MIN_LINES = 3
-MIN_WORDS = 50
+MIN_LINES = 2
+MIN_WORDS = 8
+# Two documents may share a short line by chance.
+MIN_DOCUMENTS = 3
 
 # Line hashes are kept in overlapping pages, so a match costs the same in a text of any length.
 _PAGE_LINES = 64
@@ -37,15 +41,23 @@ _PAGES = """pages array<struct<
     page: int,
     hashes: array<long>,
     extents: array<struct<first: int, last: int>>,
-    windows: array<struct<at: int, start: int, stop: int>>
+    windows: array<struct<at: int, start: int, stop: int>>,
+    short_lines: array<int>
 >>"""
 
 
+def remove_boilerplate(docs: DataFrame) -> DataFrame:
+    """Cut every repeated line but a lone short one that under ``MIN_DOCUMENTS`` documents have."""
+    return remove_repeated_runs(docs, MIN_LINES, MIN_WORDS, MIN_DOCUMENTS)
+
+
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, min_documents: int | None = None
 ) -> DataFrame:
     """Return ``docs`` with the later runs cut from ``text``, and their ``removed_lines``.
 
+    The defaults cut only long passages; :func:`remove_boilerplate` is for cleaning a corpus.
+
     ``removed_lines`` numbers the lines of the original from 0. A deleted line takes the blank
     lines after it along, and a document that only repeats others is left with no words. Null and
     untouched texts come back as they were. Rows with one id are ordered by a hash of their text and
@@ -54,7 +66,7 @@ def remove_repeated_runs(
     """
     key, numbers, lines = (unused_name(docs, name) for name in ("_key", "_numbers", "_lines"))
     removed = (
-        _repeated_runs(docs, min_lines, min_words)
+        _repeated_runs(docs, min_lines, min_words, min_documents)
         .select(F.col("document").alias(key), F.explode(F.sequence("first", "last")).alias("line"))
         .groupBy(key)
         .agg(F.array_sort(F.collect_set("line")).alias(numbers))
@@ -73,10 +85,14 @@ def remove_repeated_runs(
     return rows.withColumns(results).drop(key, numbers, lines)
 
 
-def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _repeated_runs(
+    docs: DataFrame, min_lines: int, min_words: int, min_documents: int | None
+) -> DataFrame:
     """The ``first`` and ``last`` lines of each ``document``'s later runs, which may overlap."""
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run needs at least one line and one word")
+    if min_documents is not None and min_documents < 1:
+        raise ValueError("a common line needs at least one document")
     winnow = partial(_winnowed_pages, min_lines=min_lines, min_words=min_words)
     paged = with_derived(docs.select(document_key().alias("document"), "text"), winnow, _PAGES)
     # Copies of a whole row have the same pages, which the joins would pair with each other.
@@ -96,7 +112,25 @@ def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
     earliest = windows.groupBy("lines").agg(F.min("run").alias("earliest"), F.count("*").alias("n"))
     later = windows.join(stored(earliest.filter("n > 1")), "lines").filter("run != earliest")
     extended = matches.filter(F.exists("windows", is_covered)).select(_as_run().alias("run"))
-    return extended.union(later.select("run")).select("run.*").distinct()
+    runs = extended.union(later.select("run"))
+    if min_documents is not None:
+        runs = runs.union(_common_lines(pages, min_documents))
+    return runs.select("run.*").distinct()
+
+
+def _common_lines(pages: DataFrame, min_documents: int) -> DataFrame:
+    """Each later occurrence, as a ``run``, of the short lines that enough documents have."""
+    lines = (
+        pages.select("document", "hashes", "extents", F.explode("short_lines").alias("start"))
+        .withColumn("stop", F.col("start") + 1)
+        .select(_as_run().alias("run"), F.get("hashes", "start").alias("line"))
+    )
+    common = (
+        lines.groupBy("line")
+        .agg(F.min("run").alias("earliest"), F.count_distinct("run.document").alias("documents"))
+        .filter(F.col("documents") >= min_documents)
+    )
+    return lines.join(stored(common), "line").filter("run != earliest").select("run")
 
 
 def _as_run() -> Column:
@@ -170,11 +204,15 @@ def _winnowed_pages(texts: pa.Array, min_lines: int, min_words: int) -> Columns:
     window_bounds = np.append(np.searchsorted(at, firsts), len(at))
     shift = np.repeat(origins, np.diff(window_bounds))
     windows = structs(at=at - shift, start=starts - shift, stop=stops - shift)
+
+    short = np.flatnonzero(np.diff(lines.word_bounds) < min_words)
+    short_bounds = np.append(np.searchsorted(short, firsts), len(short))
     pages = structs(
         page=(firsts - floors[firsts]) // _PAGE_LINES,
         hashes=lists(hashes.view(np.int64)[shown], by_page),
         extents=lists(structs(first=lines.numbers[shown], last=following[shown] - 1), by_page),
         windows=lists(windows, window_bounds),
+        short_lines=lists(short - np.repeat(origins, np.diff(short_bounds)), short_bounds),
     )
     return {"pages": lists(pages, np.searchsorted(firsts, lines.bounds))}
 

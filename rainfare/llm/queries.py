@@ -24,7 +24,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the runs of lines that came earlier, and which lines those were."""
-    cleaned = line_dedup.remove_repeated_runs(_documents(spark, data_dir))
+    cleaned = line_dedup.remove_boilerplate(_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "removed_lines")
 
 

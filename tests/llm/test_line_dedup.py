@@ -1,11 +1,15 @@
 """Line deduplication against a search of all runs."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from rainfare.llm.line_dedup import remove_repeated_runs
+import corpus_pipeline
+from rainfare.llm.line_dedup import remove_boilerplate, remove_repeated_runs
+from rainfare.llm.queries import deduplicated_lines
 from tests.llm.support import ODD_TEXTS, by_id, documents, identified, prose, words_of
+from tests.llm.test_pipeline import write_corpus
 from tests.support import rows_of
 
 
@@ -64,3 +68,34 @@ def test_thresholds_odd_ids_and_clashing_columns(spark):
         (4, f"{fewer}\nmine", 7),
         (5, "echo", 7),
     ]
+
+
+def test_the_query_and_the_stage_cut_short_boilerplate(spark, tmp_path):
+    eight, seven = prose(random.Random(3), 8), prose(random.Random(4), 7)
+    cases = [
+        (f"{eight}\na\nb\n{seven}\nfooter",) * 2,
+        (f"one\n{eight}", "one"),
+        ("a\nb\ntwo", "two"),
+        (f"{seven}\nthree\nfooter", f"{seven}\nthree"),
+        (" footer\n\nfour", "four"),
+    ]
+    texts, expected = zip(*cases)
+    folder = write_corpus(tmp_path, texts, [])
+    staged = corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts), folder)
+    for cleaned in (deduplicated_lines(spark, folder), staged):
+        assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_exactly_the_later_runs_and_common_lines_go(spark, no_broadcast):
+    draw = random.Random(5)
+    pool = [prose(draw, draw.randint(1, 10)) for _ in range(900)]
+    texts = ["\n".join(draw.choices(pool, k=draw.choice([1, 5, 64, 65, 150]))) for _ in range(40)]
+    texts.append("refrain\na\nrefrain\nb\nrefrain")
+    shared = Counter(line for text in texts for line in set(text.split("\n")))
+    found, seen = by_id(remove_boilerplate(documents(spark, texts))), set()
+    for row, text, removed in zip(found, texts, later_lines(texts, 2, 8), strict=True):
+        for number, line in enumerate(text.split("\n")):
+            if line in seen and shared[line] >= 3:
+                removed.append(number)
+            seen.add(line)
+        assert row["removed_lines"] == sorted(set(removed))
