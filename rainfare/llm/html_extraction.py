@@ -7,7 +7,7 @@
    them, or else they coincide by chance.
 3. A class is valid if its tokens come in one order and its occurrences nest within the others', on
    nearly every page. The valid classes, nested, are the template.
-4. What the template does not print fills its slots, of which one is the article (see ``slots``).
+4. What the template does not print fills its slots, of which some are the article (see ``slots``).
 
 A token must be on a fixed share of its host's pages, so a template is at most ten times as long as
 the mean page, however many pages there are.

@@ -17,6 +17,8 @@ _HEADLINE_WEIGHT, _MARKED_WEIGHT = 50, 1000
 _INSERT_SHARE = 0.1
 # From this share of link text on, a list is a menu.
 _MENU_SHARE = 0.8
+# From so many characters on, text is a paragraph even without the markup of one.
+_PARAGRAPH_CHARS = 100
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class Layout:
             self._marked.append(index if tag in _MAIN_TAGS else self._marked[parent])
 
     def article(self, template: Template) -> list[Block]:
-        """The blocks of the main slot, with its headline, less chrome and fixed text."""
+        """The main slot, its headline and the prose beside it, less chrome and fixed text."""
         shown = [block for block in self._blocks if self._is_shown(block)]
         variable = [block for block in shown if block.token not in template.texts]
         # Where a host's pages are copies of one article, that article looks like fixed text.
@@ -69,9 +71,78 @@ class Layout:
         region = self._marked[main] or main
         dropped = self._inserts(region, main, template)
         inside = range(region, self._elements[region].stop)
-        blocks = [b for b in variable if b.element in inside and b.element not in dropped]
+        kept, outer = set(inside) - dropped, region
+        if not self._marked[main]:
+            outer = self._outermost(main)
+            kept |= self._other_parts(outer, main, variable, headline, template)
+        blocks = [block for block in variable if block.element in kept]
         is_above = headline and headline.element < region and not self._headline(blocks)
-        return [headline, *blocks] if is_above and self._adjoins(headline, region) else blocks
+        is_own = is_above and any(self._adjoins(headline, slot) for slot in (region, outer))
+        return [headline, *blocks] if is_own else blocks
+
+    def _outermost(self, index: int) -> int:
+        """The outermost element that has no text but this one's."""
+        while index and self._counts[self._elements[index].parent] == self._counts[index]:
+            index = self._elements[index].parent
+        return index
+
+    def _other_parts(
+        self, own: int, main: int, variable: list[Block], headline: Block | None, template: Template
+    ) -> set[int]:
+        """The elements to keep from the siblings of ``own`` that carry the article on.
+
+        Such a sibling does not end above the headline, and has paragraphs of which most are not
+        in comments or teasers. Headings between these siblings are kept too.
+        """
+        if not own:
+            return set()
+        parent = self._elements[own].parent
+        part_of = {parent: parent}
+        for index in range(parent + 1, self._elements[parent].stop):
+            above = self._elements[index].parent
+            part_of[index] = index if above == parent else part_of[above]
+        menus, inserts = (self._inserts(parent, main, known) for known in (Template(), template))
+        blocks = [
+            b for b in variable if part_of.get(b.element, own) != own and b.element not in menus
+        ]
+        entries, balance = self._entries(parent, blocks), Counter()
+        for block in filter(self._is_paragraph, blocks):
+            sign = -1 if block.element in entries else 1
+            balance[part_of[block.element]] += sign * block.prose
+        start = min(headline.element, own) if headline else 0
+        parts = {p for p, prose in balance.items() if prose > 0 and self._elements[p].stop > start}
+        last = max(parts | {own})
+
+        def is_kept(block: Block) -> bool:
+            part = part_of[block.element]
+            if part in parts:
+                return block.element not in inserts or self._is_paragraph(block)
+            return start < part < last and self._counts[part] == 1 and self._is_heading(block)
+
+        return {block.element for block in blocks if is_kept(block)}
+
+    def _entries(self, region: int, blocks: list[Block]) -> set[int]:
+        """The elements in repeated or small containers that open with a name, a date or a link."""
+        openers, entries = {region: None}, set()
+        for block in blocks:
+            index = block.element
+            while index not in openers:
+                openers[index], index = block, self._elements[index].parent
+        for index in sorted(openers.keys() - {region}):
+            parent, opener = self._elements[index].parent, openers[index]
+            is_item = self.slot[index] != index or parent != region and self._counts[index] <= 3
+            is_signed = not self._is_paragraph(opener) and not self._is_heading(opener)
+            if parent in entries or is_item and is_signed:
+                entries.add(index)
+        return entries
+
+    def _is_paragraph(self, block: Block) -> bool:
+        tag = self._elements[block.element].tag
+        is_running = tag in PROSE_TAGS or block.prose >= _PARAGRAPH_CHARS
+        return is_running and tag not in HEADINGS and block.prose > block.linked
+
+    def _is_heading(self, block: Block) -> bool:
+        return self._elements[block.element].tag in HEADINGS and block.prose > block.linked
 
     def _totals(self, values: list[int]) -> list[int]:
         """A value of each block, summed over every element's whole content."""

@@ -128,3 +128,40 @@ def test_a_template_nests_the_repeated_class_in_the_fixed_one(spark):
 )
 def test_inline_adverts_and_hidden_text_are_skipped(html, text):
     assert article_of(html) == text
+
+
+SPLIT_ARTICLES = [
+    "<div>{h1}<div class=lead><p>{lead}</div><div class=body>{body}</div>{other}</div>",
+    "<div><div class=lead>{h1}<p>{lead}</div>{other}<div class=body>{body}</div></div>",
+    "<div>{h1}<div class=lead><p>{lead}</div><div class=body><div class=x>{body}</div></div></div>",
+]
+
+
+def split_page(draw, layout, paragraphs):
+    blocks = [prose(draw, 5), *(prose(draw, 20) for _ in range(1 + paragraphs))]
+    comment = f"<div class=kc><div class=au>{prose(draw, 1)}</div><p>{prose(draw, 9)}</div>"
+    other = f"""<div class=sidebar><p>{prose(draw, 20)}</div>
+        <div class=uj>{comment * draw.randint(1, 3)}</div>
+        <div class=zk><p>More{f"<p><a href=/>{prose(draw, 6)}</a>" * 3}</div>"""
+    body = "".join(f"<p>{block}" for block in blocks[2:])
+    html = layout.format(h1=f"<h1>{blocks[0]}</h1>", lead=blocks[1], body=body, other=other)
+    return html, "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("paragraphs", [2, 30])
+@pytest.mark.parametrize("layout", SPLIT_ARTICLES)
+def test_lead_and_body_are_both_kept(layout, paragraphs):
+    html, text = split_page(random.Random(19), layout, paragraphs)
+    assert article_of(html) == text
+
+
+def test_a_template_does_not_make_a_short_lead_an_insert(spark):
+    draw = random.Random(20)
+    rows = [
+        (f"http://split{site}.test/{number}", *split_page(draw, layout, 30))
+        for site, layout in enumerate(SPLIT_ARTICLES)
+        for number in range(6)
+    ]
+    pages = table(spark, "url string, html string, article string", rows).coalesce(2)
+    found = by_id(extract_main_text(pages), "url")
+    assert [row["text"] for row in found] == [text for *_, text in rows]
