@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions.times import UTC, epoch_minute, from_epoch_minute, text_key
-from rainfare.operators.ranges import SAMPLE_ROWS_PER_RANGE, SAMPLE_SEED, sample_splits
 from rainfare.operators.rejects import accepted, rejected
 from rainfare.operators.rows import last_per_key, tagged_union
-from rainfare.operators.sorting import partition_by_splits
 from rainfare.plans.enrichment.matching import gauge_minutes, with_rain_x10
 from rainfare.plans.feeds.quarantine import TRIP_TAG, WEATHER_TAG
 from rainfare.plans.feeds.trips import check_trip_lines, known_pickup
@@ -34,20 +32,18 @@ SEPARATOR = "\t,"
 # The underscore hides the rejects from readers of the run.
 _REJECTS = "_rejects/lines"
 _REJECT_COLUMNS = ("source", "file_name", "reason", "line_text")
-_TYPICAL_LINE_BYTES = 170
 
 
 @dataclass(frozen=True)
 class Feeds:
     """The checked lines of both inputs, ready for any number of runs.
 
-    ``excerpt`` holds all unreadable trip lines and a sample of the others, by which a run's
-    output is divided among ``tasks``. One scan finds both, and each run needs just one more.
+    ``unreadable_trips`` are found once for all runs. A run's output is divided among ``tasks``.
     """
 
     trips: DataFrame
     weather: DataFrame
-    excerpt: DataFrame
+    unreadable_trips: DataFrame
     tasks: int
 
     @classmethod
@@ -58,10 +54,9 @@ class Feeds:
         gauge_lines = check_weather_lines(scan_lines(spark, weather), date_order)
         size = estimated_bytes(read_text(spark, trips))
         tasks = min(tasks_for(spark, size), MAX_PART_FILES)
-        share = tasks * SAMPLE_ROWS_PER_RANGE * _TYPICAL_LINE_BYTES / max(size, 1)
         trip_lines = check_trip_lines(scan_lines(spark, trips))
-        excerpt = trip_lines.filter(F.isnotnull("reason") | (F.rand(SAMPLE_SEED) < share))
-        return cls(trip_lines, gauge_lines, materialize(excerpt.drop("trip_line")), tasks)
+        unreadable = trip_lines.filter(F.isnotnull("reason"))
+        return cls(trip_lines, gauge_lines, materialize(unreadable.drop("trip_line")), tasks)
 
     def readable_trips(self) -> DataFrame:
         """``trip_line``, ``pickup_datetime`` and the place in the input."""
@@ -73,7 +68,7 @@ class Feeds:
 
     def rejects(self) -> DataFrame:
         """The unreadable lines of both inputs."""
-        lines = tagged_union({TRIP_TAG: self.excerpt, WEATHER_TAG: self.weather})
+        lines = tagged_union({TRIP_TAG: self.unreadable_trips, WEATHER_TAG: self.weather})
         return rejected(lines).select(*_REJECT_COLUMNS)
 
 
@@ -113,13 +108,11 @@ def _write_run(
     """Write the enriched trips, which are all those of ``feeds`` or else the ``kept`` ones."""
     spark, folder = enriched.sparkSession, f"{root}/{run_id or time.time_ns() // 1_000_000}"
     filesystem.claim(spark, folder)
-    sample = accepted(feeds.excerpt) if kept is None else kept
     tasks = feeds.tasks if kept is None else task_count(kept)
     # The tie lets a crowded minute, or a flood of copies of one line, span several tasks.
     keys = {"key": key, "tie": F.hash("line_seq")}
-    splits = sample_splits(sample.withColumns(keys), list(keys), tasks)
     line = F.concat_ws(SEPARATOR, "trip_line", "rain_x10").alias("line")
-    ranges = partition_by_splits(enriched.withColumns(keys).select(*keys, line), list(keys), splits)
+    ranges = enriched.withColumns(keys).select(*keys, line).repartitionByRange(tasks, *keys)
     in_order = ranges.sortWithinPartitions("key").select("line")
     concurrently(
         spark,

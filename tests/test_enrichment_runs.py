@@ -1,12 +1,14 @@
 """Enrichment from files to files. The lines are made up, some of them corrupted on purpose."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rainfare.plans.enrichment import runs
 from rainfare.plans.enrichment.queries import enrich_trips_by_instant, enrich_trips_by_wall_clock
-from tests.support import rows_of, visible_files
+from tests.support import physical_plan, rows_of, visible_files
 
 WEATHER = [
     '1-1-2013 15:11 GMT,"0,03"',
@@ -111,6 +113,13 @@ def test_runs_over_different_trips_cannot_be_compared(spark, feeds, tmp_path):
         runs.compare_runs(spark, full, thinned).collect()
 
 
+def test_a_run_is_divided_by_sparks_range_partitioner(feeds, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda to, _: plans.append(physical_plan(to._df)))
+    runs.enrich_by_instant(replace(feeds, tasks=3), f"{tmp_path}/runs")
+    assert "Exchange rangepartitioning(key" in plans[0]
+
+
 def test_a_crowded_minute_is_written_by_several_tasks(spark, feeds, many_tasks, tmp_path):
     crowd = "".join(f"{line('same minute')},{number}\n" for number in range(800))
     (tmp_path / "crowd.csv").write_text(crowd)
