@@ -1,9 +1,12 @@
 """Which trips could have shared a cab.
 
-This is a nearest-neighbour join in time and four coordinates. A crowd, such as the trips of reset
-clocks at an airport, has too many compatible pairs to list. But in a crowd the best partner leaves
-in the same second and has one of its lowest ids, so those few are tried first. Only the trips that
-this leaves open search further, in widening spans of time, and such trips are sparse by nature.
+This is a nearest-neighbour join in time and four coordinates. Trips are dealt to tasks by period,
+and only there copied to the grid cells around them, so the copies are never shuffled.
+
+A crowd, such as the trips of reset clocks at an airport, is too much for one task and has too many
+compatible pairs to list, so it is dealt by cell. In a crowd the best partner leaves in the same
+second and has one of its lowest ids, so those few are tried first. Only the trips that this leaves
+open search further, in widening spans of time, and such trips are sparse by nature.
 """
 
 from __future__ import annotations
@@ -15,16 +18,26 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.geo import in_service_area
 from rainfare.functions.times import epoch_seconds
+from rainfare.operators.joins import lookup_join
 from rainfare.plans.rain.series import with_wet
+from rainfare.sizing import task_count
 from rainfare.sources.scratch import materialize
 
 MAX_GAP_SECONDS = 300
 MAX_DEGREES = 0.005
 
 _AXES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
-# Cells are so many times the allowed distance wide, so that a trip looks into about five.
-_CELL_WIDTHS = 4
+_COMPARED = ("hack_license", "second", *_AXES)
+# Cells are so many times the allowed distance wide. Wide ones make fewer copies of a trip to
+# shuffle, and narrow ones fewer pairs to compare.
+_SHUFFLED_CELL_WIDTHS = 4
+_LOCAL_CELL_WIDTHS = 2
 _LEADERS = 256
+# A slot is as long as the allowed gap. With over so many trips for each leader, it is a crowd.
+_CROWD_PER_LEADER = 40
+_SLOTS_PER_PERIOD = 16
+# A task holds its trips in memory.
+_TRIPS_PER_TASK = 250_000
 
 
 def pooling_partners(
@@ -43,12 +56,79 @@ def pooling_partners(
     is_in_area = in_service_area("pickup") & in_service_area("dropoff")
     placed = with_wet(known.filter(is_in_area), readings)
     second = epoch_seconds("pickup_datetime").alias("second")
-    waiting = materialize(placed.select("trip_id", "wet", "hack_license", second, *_AXES))
+    row = F.monotonically_increasing_id().alias("row")
+    used = materialize(placed.select(row, "trip_id", "wet", "hack_license", second, *_AXES))
+    used = used.withColumn("slot", F.floor(F.col("second") / (max_gap or 1)))
+    near_crowds = materialize(_slots_near_crowds(used))
+    tasks = max(task_count(used), 1 + used.count() // _TRIPS_PER_TASK)
+    if near_crowds.isEmpty():
+        return _partners_by_period(used, used, max_gap, max_degrees, tasks)
+
+    # A trip's partner is at most one slot away, so offers reach one slot further than trips.
+    marked = lookup_join(used, near_crowds, ["slot"])
+    within = [F.coalesce(F.col("from_crowd") <= slots, F.lit(False)) for slots in range(3)]
+    calm = marked.filter(~within[1]), marked.filter(~within[0])
+    crowd = materialize(marked.filter(within[2]))
+    return _partners_by_period(*calm, max_gap, max_degrees, tasks).union(
+        _partners_in_crowds(crowd.filter(within[1]), crowd, max_gap, max_degrees)
+    )
+
+
+def _slots_near_crowds(trips: DataFrame) -> DataFrame:
+    """Each ``slot`` that is at most two away from a crowd, with that distance as ``from_crowd``."""
+    crowds = trips.groupBy("slot").count().filter(F.col("count") > _CROWD_PER_LEADER * _LEADERS)
+    return (
+        crowds.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
+        .groupBy((F.col("slot") + F.col("step")).alias("slot"))
+        .agg(F.min(F.abs("step")).alias("from_crowd"))
+    )
+
+
+def _partners_by_period(
+    trips: DataFrame, offers: DataFrame, gap: int, degrees: float, tasks: int
+) -> DataFrame:
+    """Each trip's best partner among ``offers``, which include the trips, in a single shuffle."""
+
+    def task_of(step: int) -> Column:
+        period = F.floor((F.col("slot") + step) / _SLOTS_PER_PERIOD)
+        return F.pmod(F.hash(period), F.lit(tasks))
+
+    def dealt(rows: DataFrame, task: Column) -> DataFrame:
+        # Unlike a partitioning by hash, this one is kept by a join on the task and a further key.
+        return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+    offers = dealt(offers, F.explode(F.array_distinct(F.array(task_of(-1), task_of(1)))))
+    place = F.row_number().over(Window.partitionBy("task").orderBy("trip_id"))
+    offers = offers.select("task", F.col("trip_id").alias("id"), place.alias("place"), *_COMPARED)
+    probes, offers = _on_grid(dealt(trips, task_of(0)), offers, gap, degrees, _LOCAL_CELL_WIDTHS)
+    offers = offers.select("task", "cell", F.struct("id", "place", *_COMPARED).alias("offer"))
+
+    # Every trip meets at least itself, so those without a partner keep their row.
+    gap_secs = F.when(_has_other_driver(), _apart("second"))
+    # With a number rather than a struct for a rank, the pairs are reduced without being sorted.
+    rank = F.shiftleft(gap_secs, 31) + F.col("offer.place")
+    return (
+        probes.join(offers.hint("shuffle_hash"), ["task", "cell"])
+        .filter(_is_near(gap, degrees))
+        .groupBy("task", "row", "trip_id", "wet")
+        .agg(
+            F.min_by("offer.id", rank).alias("partner_trip_id"),
+            F.min(gap_secs).cast("int").alias("gap_secs"),
+        )
+        .drop("task", "row")
+    )
+
+
+def _partners_in_crowds(
+    trips: DataFrame, offers: DataFrame, max_gap: int, degrees: float
+) -> DataFrame:
+    """Each trip's best partner among ``offers``, sought in widening spans of time."""
+    waiting = trips.select("trip_id", "wet", *_COMPARED)
     # Of a trip's repeats, only the lowest id can be chosen.
-    distinct = waiting.groupBy("hack_license", "second", *_AXES).agg(F.min("trip_id").alias("id"))
+    distinct = offers.groupBy(*_COMPARED).agg(F.min("trip_id").alias("id"))
     offers, settled = materialize(distinct), []
     for gap, leaders in ((0, _LEADERS), (max_gap // 16, None), (max_gap, None)):
-        best = _best_offers(waiting, offers, gap, max_degrees, leaders)
+        best = _best_offers(waiting, offers, gap, degrees, leaders)
         tried = materialize(waiting.join(best, "trip_id", "left"))
         settled.append(tried.filter(F.isnotnull("partner_trip_id")))
         unmatched = tried.filter(F.isnull("partner_trip_id"))
@@ -61,34 +141,51 @@ def _best_offers(
     trips: DataFrame, offers: DataFrame, gap: int, degrees: float, leaders: int | None
 ) -> DataFrame:
     """The trips whose best partner is within ``gap`` and, if given, among a cell's ``leaders``."""
-    # The margin covers the rounding of coordinates.
-    reaches = dict.fromkeys(_AXES, degrees + 1e-9) | {"second": gap}
-    widths = {name: _CELL_WIDTHS * reach or 1 for name, reach in reaches.items()}
-
-    def bin_of(name: str, shift: float = 0) -> Column:
-        return F.floor((F.col(name) + shift) / widths[name])
-
-    offers = offers.withColumns({"cell": F.xxhash64(*map(bin_of, reaches)), "is_cut": F.lit(False)})
+    probes, offers = _on_grid(trips, offers, gap, degrees, _SHUFFLED_CELL_WIDTHS)
+    offers = offers.withColumn("is_cut", F.lit(False))
     if leaders:
         # The first offer beyond the leaders stands for all the rest: it beats any higher id.
         place = F.row_number().over(Window.partitionBy("cell").orderBy("id"))
         offers = offers.withColumn("place", place).filter(F.col("place") <= leaders + 1)
         offers = offers.withColumn("is_cut", F.col("place") > leaders)
-    for name, reach in reaches.items():
-        bins = F.sequence(bin_of(name, -reach), bin_of(name, reach))
-        trips = trips.withColumn(f"{name}_bin", F.explode(bins))
-    probes = trips.withColumn("cell", F.xxhash64(*(f"{name}_bin" for name in reaches)))
 
-    apart = {name: F.abs(F.col(name) - F.col(f"offer.{name}")) for name in reaches}
-    fits = (F.col("hack_license") != F.col("offer.hack_license")) & (apart["second"] <= gap)
-    fits &= F.greatest(*(apart[name] for name in _AXES)) <= degrees
-    rank = F.struct(apart["second"].alias("gap"), "offer.id", "offer.is_cut")
+    rank = F.struct(_apart("second").alias("gap"), "offer.id", "offer.is_cut")
     return (
         probes.join(offers.select("cell", F.struct("*").alias("offer")), "cell")
-        .filter(fits | F.col("offer.is_cut"))
+        .filter((_is_near(gap, degrees) & _has_other_driver()) | F.col("offer.is_cut"))
         .groupBy("trip_id")
         .agg(F.min(rank).alias("best"))
         .filter(~F.col("best.is_cut"))
         .select("trip_id", "best.id", F.col("best.gap").cast("int"))
         .toDF("trip_id", "partner_trip_id", "gap_secs")
     )
+
+
+def _on_grid(
+    trips: DataFrame, offers: DataFrame, gap: int, degrees: float, cell_widths: int
+) -> tuple[DataFrame, DataFrame]:
+    """The trips once for every ``cell`` within their reach, and the offers with their own."""
+    # The margin covers the rounding of coordinates.
+    reaches = dict.fromkeys(_AXES, degrees + 1e-9) | {"second": gap}
+    widths = {name: cell_widths * reach or 1 for name, reach in reaches.items()}
+
+    def bin_of(name: str, shift: float = 0) -> Column:
+        return F.floor((F.col(name) + shift) / widths[name])
+
+    for name, reach in reaches.items():
+        bins = F.sequence(bin_of(name, -reach), bin_of(name, reach))
+        trips = trips.withColumn(f"{name}_bin", F.explode(bins))
+    probes = trips.withColumn("cell", F.xxhash64(*(f"{name}_bin" for name in reaches)))
+    return probes, offers.withColumn("cell", F.xxhash64(*map(bin_of, reaches)))
+
+
+def _apart(name: str) -> Column:
+    return F.abs(F.col(name) - F.col(f"offer.{name}"))
+
+
+def _is_near(gap: int, degrees: float) -> Column:
+    return (_apart("second") <= gap) & (F.greatest(*map(_apart, _AXES)) <= degrees)
+
+
+def _has_other_driver() -> Column:
+    return F.col("hack_license") != F.col("offer.hack_license")
