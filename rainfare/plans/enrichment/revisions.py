@@ -61,7 +61,8 @@ class EnrichedTrips:
         # Ids rise with time, so the filter skips nearly all files of earlier loads.
         in_range = near_any(timed.select("trip_id"), _IDS_PER_RANGE, "trip_id", "trip_id")
         known = self.trips.versions().filter(in_range).select("trip_id")
-        fresh = timed.join(known, "trip_id", "left_anti")
+        # Ids compress so well that millions of them would pass for a table to broadcast.
+        fresh = timed.join(known.hint("merge"), "trip_id", "left_anti")
         enriched = with_rain_x10(fresh, self.readings.read()).drop("pickup_datetime")
         first = {"first_rain_x10": F.col("rain_x10"), "is_revision": F.lit(False)}
         return enriched.withColumns(first)

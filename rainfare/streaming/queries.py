@@ -18,20 +18,30 @@ from rainfare.streaming.runtime import REPLAY_BATCHES, line_stream, replay, repl
 
 
 @contextmanager
-def _replayed(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Iterator[DataFrame]:
+def _streamed(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Iterator[DataFrame]:
     """An archive table, or some of its columns, as a stream for the ``with`` block.
 
     A table is copied first only if it has too few files to make several batches.
     """
     table = load_table(spark, data_dir, name).select(*columns or "*")
+    if len(table.inputFiles()) >= 2 * REPLAY_BATCHES:
+        stream = replay_folder(spark, table_path(data_dir, name), SCHEMAS[name])
+        yield stream.select(table.columns)
+    else:
+        with temporary_folder(spark) as folder:
+            yield replay(table, f"{folder}/inbox")
+
+
+@contextmanager
+def _replayed(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Iterator[DataFrame]:
+    """A job's only stream, with all shuffles in the ``with`` block sized for that table."""
+    tasks = task_count(load_table(spark, data_dir, name).select(*columns or "*"))
     # Every state partition costs files in every batch, so small inputs get few.
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(task_count(table))}):
-        if len(table.inputFiles()) >= 2 * REPLAY_BATCHES:
-            stream = replay_folder(spark, table_path(data_dir, name), SCHEMAS[name])
-            yield stream.select(table.columns)
-        else:
-            with temporary_folder(spark) as folder:
-                yield replay(table, f"{folder}/inbox")
+    with (
+        overridden(spark, {"spark.sql.shuffle.partitions": str(tasks)}),
+        _streamed(spark, data_dir, name, *columns) as stream,
+    ):
+        yield stream
 
 
 def incremental_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +82,8 @@ def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_trips_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join trips to readings by minute, revising trips whose reading is late or corrected."""
     with (
-        _replayed(spark, data_dir, "rain_readings") as readings,
-        _replayed(spark, data_dir, "trips", "trip_id", "pickup_datetime") as pickups,
+        _streamed(spark, data_dir, "rain_readings") as readings,
+        _streamed(spark, data_dir, "trips", "trip_id", "pickup_datetime") as pickups,
     ):
         return trips.join_with_readings(pickups, readings, work_folder(spark)).catch_up()
 

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from rainfare.operators.rejects import split_stored
+from rainfare.session import overridden
 from rainfare.sources.tables import SCHEMAS, load_table
 from rainfare.streaming import counts, feeds, queries, sql, trips
 from rainfare.streaming.jobs import JOBS
 from rainfare.streaming.runtime import line_stream, parquet_stream, replay
-from tests import awkward
+from tests import awkward, cases
 from tests.support import arrow_table, assert_matches_sql, at, rows_of, stopping_at_commit, table
 
 EXPECTED = {
@@ -68,6 +69,17 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_archive,
     assert_matches_sql(sessions, sql.STREAM_CAB_SESSIONS, awkward_archive)
 
 
+def test_few_readings_do_not_put_a_batch_of_trips_into_one_task(spark, tmp_path, no_broadcast):
+    pickups = cases.trips(*(cases.trip(cases.after(minute)) for minute in range(1200)))
+    for part in range(6):
+        deliver(tmp_path, "trips", pickups[part::6])
+    deliver(tmp_path, "rain_readings", cases.readings((0, 0.5)))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = queries.stream_join_trips_readings(spark, str(tmp_path))
+    assert rows_of(joined, "trip_id", "rain_x10") == [(n, 0.0 if n else 5.0) for n in range(1200)]
+    assert max(pq.read_metadata(file).num_rows for file in joined.inputFiles()) < 100
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_the_join_resumes_between_its_two_tables(spark, tmp_path, after):
     early, late = at("2024-01-01 10:00"), at("2024-01-01 11:00")

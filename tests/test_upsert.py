@@ -119,3 +119,13 @@ def test_only_a_higher_reading_revises_a_trip(spark, tmp_path):
     assert (written_by("late"), written_by("again")) == ([(1,), (2,)], [])
     values = rows_of(stored.read(), "trip_id", "first_rain_x10", "rain_x10")
     assert values == [(0, 5.0, 5.0), (1, 5.0, 0.0), (2, 0.0, 2.0), (3, 0.0, 0.0)]
+
+
+def test_no_task_holds_all_stored_trip_ids(spark, tmp_path, monkeypatch):
+    trips = table(spark, "trip_id bigint, pickup_datetime timestamp_ntz", [(1, at("2024-01-01"))])
+    stored, plans = EnrichedTrips(spark, str(tmp_path)), []
+    stored.load("first", trips)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, __: plans.append(physical_plan(rows)))
+    stored.load("second", trips)
+    (join,) = (line for line in plans[0].splitlines() if "LeftAnti" in line)
+    assert "SortMergeJoin" in join
