repair_trip_archive: settle incomplete trips once for all outputs

Symptom: Repairing an archive scanned it five times and mended the rejected trips again to report them.
Evidence: Each of the two stored tables re-ran a plan with two scans, and the medians read every column; 1.2 million trips took 7,277,909 rows read, 11 scans, 3 joins and 34.6 CPU seconds.
Fix: Trips that still lack a value meet the route medians once and go to a scratch table that both stored tables and the result share; the medians read only positions and distance.
Effect: at 1 GB of input CPU 621 -> 439 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.08 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2097 -> 1068 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 19.32 -> 12.73 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 575 -> 408 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.07 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.geo import EAST, NORTH, SOUTH, WEST, cell_id, in_service_area, position
@@ -35,50 +35,75 @@ def repair_archive(trips: DataFrame, folder: str) -> DataFrame:
     Returns every trip's values after that, with a ``status``: ``rejected`` if one is still
     missing, else ``repaired`` or ``unchanged``.
     """
-    mended = _mended(trips)
-    routes = exact_median(mended.dropna(subset=[*_ROUTE, "trip_distance"]), _ROUTE, "trip_distance")
+    recorded = trips.filter(has_plausible_distance() & _has_route())
+    routes = exact_median(_located(recorded), _ROUTE, "trip_distance")
     usual = materialize(routes.select(*_ROUTE, "median"))
-    judged, is_rejected = _judged(mended, usual), F.col("status") == "rejected"
+
+    # Only trips that would otherwise be rejected meet the medians, once for all three outputs.
+    judged, is_rejected = _judged(_mended(trips)), F.col("status") == "rejected"
+    complete, incomplete = judged.filter(~is_rejected), judged.filter(is_rejected).drop("status")
+    settled = materialize(_judged(_filled(incomplete, usual)))
+    rescued, rejected = settled.filter(~is_rejected), settled.filter(is_rejected)
+
+    stored = [*trips.columns, "status"]
     tables = {
-        "trips": judged.filter(~is_rejected).select(*trips.columns, "status"),
-        "rejected": judged.filter(is_rejected).select("delivered.*"),
+        "trips": complete.select(stored).union(rescued.select(stored)),
+        "rejected": rejected.select("delivered.*"),
     }
     writes = [partial(write_and_reread, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    usable, rejected = concurrently(trips.sparkSession, *writes)
+    usable, _ = concurrently(trips.sparkSession, *writes)
     shown = ["trip_id", *REPAIRABLE, "status"]
-    return usable.select(shown).union(_judged(_mended(rejected), usual).select(shown))
+    return usable.select(shown).union(rejected.select(shown))
 
 
-def _mended(trips: DataFrame) -> DataFrame:
-    """The repairs that need only the trip itself, beside the trip as ``delivered``."""
+def _is_swapped(end: str) -> Column:
+    longitude, latitude = position(end)
+    return latitude.between(WEST, EAST) & longitude.between(SOUTH, NORTH)
+
+
+def _has_route() -> Column:
+    """Whether both positions are good as delivered or can be put right."""
+    pickup, dropoff = (in_service_area(end) | _is_swapped(end) for end in _ENDS)
+    return pickup & dropoff
+
+
+def _located(trips: DataFrame) -> DataFrame:
+    """Repair both positions and add the route between their cells."""
     values = {}
     for end in _ENDS:
         longitude, latitude = position(end)
-        is_swapped = latitude.between(WEST, EAST) & longitude.between(SOUTH, NORTH)
-        is_good = in_service_area(end)
+        is_good, is_swapped = in_service_area(end), _is_swapped(end)
         values[f"{end}_longitude"] = F.when(is_good, longitude).when(is_swapped, latitude)
         values[f"{end}_latitude"] = F.when(is_good, latitude).when(is_swapped, longitude)
+    return trips.withColumns(values).withColumns(dict(zip(_ROUTE, map(cell_id, _ENDS))))
+
 
+def _mended(trips: DataFrame) -> DataFrame:
+    """The repairs that need only the trip itself, beside the trip as ``delivered``."""
     start, end = (epoch_seconds(f"{name}_datetime") for name in _ENDS)
     secs = F.when(F.col("trip_time_in_secs").between(1, MAX_SECONDS), F.col("trip_time_in_secs"))
     end = F.when(start.isNull() | (end - start).between(1, MAX_SECONDS), end)
-    checked = with_computed(trips, delivered=F.struct(*trips.columns), start=start, end=end)
+    checked = with_computed(trips, start=start, end=end)
     start, end = F.col("start"), F.col("end")
-    values |= {
+    values = {
+        "delivered": F.struct(*trips.columns),
         "pickup_datetime": from_epoch_seconds(F.coalesce(start, end - secs)),
         "dropoff_datetime": from_epoch_seconds(F.coalesce(end, start + secs)),
         "trip_time_in_secs": F.coalesce(secs, (end - start).cast("int")),
         "trip_distance": F.when(has_plausible_distance(), F.col("trip_distance")),
     }
-    return checked.withColumns(values).withColumns(dict(zip(_ROUTE, map(cell_id, _ENDS))))
+    return _located(checked.withColumns(values).drop("start", "end"))
+
+
+def _filled(mended: DataFrame, usual: DataFrame) -> DataFrame:
+    """Give each trip without a distance the median of its route, if there is one."""
+    joined, distance = lookup_join(mended, usual, _ROUTE), F.coalesce("trip_distance", "median")
+    return joined.withColumn("trip_distance", distance).drop(*_ROUTE, "median")
 
 
-def _judged(mended: DataFrame, usual: DataFrame) -> DataFrame:
-    """Fill in distances and add ``status``. Only the trips without a distance are joined."""
-    lacks_distance = F.isnull("trip_distance")
-    filled = lookup_join(mended.filter(lacks_distance), usual, _ROUTE)
-    filled = filled.withColumn("trip_distance", F.col("median")).drop("median")
+def _judged(mended: DataFrame) -> DataFrame:
+    """Add ``status`` to trips that have had all their repairs."""
     is_same = F.struct(*REPAIRABLE) == F.struct(*(f"delivered.{name}" for name in REPAIRABLE))
     is_incomplete = F.array_contains(F.array(*map(F.isnull, REPAIRABLE)), True)
     status = F.when(is_incomplete, "rejected").when(is_same, "unchanged").otherwise("repaired")
-    return with_computed(mended.filter(~lacks_distance).unionByName(filled), status=status)
+    return with_computed(mended, status=status)
