@@ -70,12 +70,9 @@ def enrich_last_trip_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
 def compare_enrichment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich once in UTC and once in local time, and count per day the trips that change."""
     root = work_folder(spark)
-    with _archived_feeds(spark, data_dir) as feeds:
-        utc, local = concurrently(
-            spark,
-            partial(runs.enrich_by_wall_clock, feeds, root, run_id="utc"),
-            partial(runs.enrich_by_wall_clock, feeds, root, LOCAL_ZONE, run_id="local"),
-        )
+    with _archived_feeds(spark, data_dir) as feeds, runs.sharing_one_sort(feeds) as shared:
+        utc = runs.enrich_by_wall_clock(shared, root, run_id="utc")
+        local = runs.enrich_by_wall_clock(shared, root, LOCAL_ZONE, run_id="local")
     comparison = runs.compare_runs(spark, utc, local)
     return comparison.withColumnsRenamed({"wet_first": "wet_utc", "wet_second": "wet_local"})
 

@@ -8,9 +8,12 @@ lines of both feeds as JSON. Earlier runs are never touched.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +25,9 @@ from rainfare.plans.feeds.quarantine import TRIP_TAG, WEATHER_TAG
 from rainfare.plans.feeds.trips import check_trip_lines, known_pickup
 from rainfare.plans.feeds.weather import MONTH_FIRST, check_weather_lines
 from rainfare.session import concurrently
-from rainfare.sizing import MAX_PART_FILES, estimated_bytes, task_count, tasks_for
+from rainfare.sizing import MAX_PART_FILES, estimated_bytes, fits_broadcast, task_count, tasks_for
 from rainfare.sources import filesystem
-from rainfare.sources.scratch import materialize
+from rainfare.sources.scratch import materialize, measured
 from rainfare.sources.text_files import INPUT_ORDER, read_text, scan_lines, scan_numbered_lines
 
 # An enriched line is the trip line, a tab, a comma and the value.
@@ -39,12 +42,14 @@ class Feeds:
     """The checked lines of both inputs, ready for any number of runs.
 
     ``unreadable_trips`` are found once for all runs. A run's output is divided among ``tasks``.
+    ``sorted_trips`` are there only inside :func:`sharing_one_sort`.
     """
 
     trips: DataFrame
     weather: DataFrame
     unreadable_trips: DataFrame
     tasks: int
+    sorted_trips: DataFrame | None = None
 
     @classmethod
     def scan(
@@ -72,6 +77,22 @@ class Feeds:
         return rejected(lines).select(*_REJECT_COLUMNS)
 
 
+@contextmanager
+def sharing_one_sort(feeds: Feeds) -> Iterator[Feeds]:
+    """Feeds whose wall-clock runs parse and sort the trips once, since no zone changes their order.
+
+    The first run leaves the sorted trips on the executors' disks until the block ends, so start
+    the others after it. Lost parts are computed again.
+    """
+    key = text_key("pickup_datetime")
+    lines = _in_key_order(feeds.readable_trips(), "trip_line", key, feeds.tasks)
+    trips = lines.withColumn("pickup_datetime", known_pickup("trip_line"))
+    try:
+        yield replace(feeds, sorted_trips=trips.persist(StorageLevel.DISK_ONLY))
+    finally:
+        trips.unpersist()
+
+
 def enrich_by_instant(feeds: Feeds, root: str, run_id: str | None = None) -> str:
     """Write every trip, its pickup read as UTC, in minute order. Returns the run's folder."""
     enriched = with_rain_x10(feeds.readable_trips(), feeds.rain_by_minute())
@@ -82,7 +103,13 @@ def enrich_by_wall_clock(
     feeds: Feeds, root: str, zone: str = UTC, run_id: str | None = None
 ) -> str:
     """Write every trip, its pickup read on the clocks of ``zone``, in text-key order."""
-    enriched = with_rain_x10(feeds.readable_trips(), feeds.rain_by_minute(zone))
+    rain = feeds.rain_by_minute(zone)
+    if feeds.sorted_trips is not None:
+        rain = measured(rain)
+        # Only a broadcast join leaves the sorted trips in their order.
+        if fits_broadcast(rain):
+            return _write_run(feeds, with_rain_x10(feeds.sorted_trips, rain), None, root, run_id)
+    enriched = with_rain_x10(feeds.readable_trips(), rain)
     return _write_run(feeds, enriched, text_key("pickup_datetime"), root, run_id)
 
 
@@ -97,23 +124,31 @@ def enrich_last_per_minute(feeds: Feeds, root: str, run_id: str | None = None) -
     return _write_run(feeds, enriched, minute, root, run_id, kept)
 
 
+def _in_key_order(trips: DataFrame, text: str, key: Column, tasks: int) -> DataFrame:
+    """The column ``text`` alone, sorted by ``key`` within and across ``tasks`` partitions."""
+    # The tie lets a crowded minute, or a flood of copies of one line, span several tasks.
+    keys = {"key": key, "tie": F.hash("line_seq")}
+    ranges = trips.withColumns(keys).select(*keys, text).repartitionByRange(tasks, *keys)
+    return ranges.sortWithinPartitions("key").select(text)
+
+
 def _write_run(
     feeds: Feeds,
     enriched: DataFrame,
-    key: Column,
+    key: Column | None,
     root: str,
     run_id: str | None,
     kept: DataFrame | None = None,
 ) -> str:
-    """Write the enriched trips, which are all those of ``feeds`` or else the ``kept`` ones."""
+    """Write the enriched trips, which are all those of ``feeds`` or else the ``kept`` ones.
+
+    They are sorted by ``key``; without one they must be in order already.
+    """
     spark, folder = enriched.sparkSession, f"{root}/{run_id or time.time_ns() // 1_000_000}"
     filesystem.claim(spark, folder)
     tasks = feeds.tasks if kept is None else task_count(kept)
-    # The tie lets a crowded minute, or a flood of copies of one line, span several tasks.
-    keys = {"key": key, "tie": F.hash("line_seq")}
-    line = F.concat_ws(SEPARATOR, "trip_line", "rain_x10").alias("line")
-    ranges = enriched.withColumns(keys).select(*keys, line).repartitionByRange(tasks, *keys)
-    in_order = ranges.sortWithinPartitions("key").select("line")
+    lines = enriched.withColumn("line", F.concat_ws(SEPARATOR, "trip_line", "rain_x10"))
+    in_order = lines.select("line") if key is None else _in_key_order(lines, "line", key, tasks)
     concurrently(
         spark,
         partial(in_order.write.mode("append").text, folder),

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from rainfare.plans.enrichment import runs
 from rainfare.plans.enrichment.queries import enrich_trips_by_instant, enrich_trips_by_wall_clock
-from tests.support import physical_plan, rows_of, visible_files
+from rainfare.session import overridden
+from tests.cases import after
+from tests.support import at, physical_plan, rows_of, rows_read, visible_files
 
 WEATHER = [
     '1-1-2013 15:11 GMT,"0,03"',
@@ -113,6 +115,42 @@ def test_runs_over_different_trips_cannot_be_compared(spark, feeds, tmp_path):
         runs.compare_runs(spark, full, thinned).collect()
 
 
+def test_two_compared_runs_scan_the_trips_no_more_often_than_one(spark, run, many_tasks):
+    tables = {
+        "trip_lines": [(n, "trips.csv", f"M,H,V,1,N,{after(n)}") for n in range(500)],
+        "weather_lines": [(n, "rain.csv", text) for n, text in enumerate(WEATHER)],
+    }
+    read = rows_read(spark, lambda: run("compare_enrichment_runs", **tables))
+    # Twice for the export, once for the rejects, twice for the sort and once to read each run back.
+    assert read // len(tables["trip_lines"]) == 7
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_runs_that_share_a_sort_equal_separate_runs(spark, feeds, tmp_path, threshold):
+    def text_keys(run):
+        times = (at(text.split(",")[5].strip()) for text in output_lines(run))
+        return [f"{t.year}{t.month - 1}{t.day}{t.hour}{t.minute}" for t in times]
+
+    odd = [f"\ufeff{line('local')}", "", "M,H", ",,,,,1969-12-31 23:59:59 "]
+    usual = [f"M,H,V,1,N,{after(700 * n)}" for n in range(200)]
+    (tmp_path / "odd.csv").write_text("\n".join(2 * [*odd, *map(line, PICKUPS), *usual]))
+    scanned = runs.Feeds.scan(spark, f"{tmp_path}/odd.csv", f"{tmp_path}/rain.csv")
+    root, zones = f"{tmp_path}/runs", ("UTC", "America/New_York")
+    with (
+        overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
+        runs.sharing_one_sort(replace(scanned, tasks=4)) as shared,
+    ):
+        written = {zone: runs.enrich_by_wall_clock(shared, root, zone) for zone in zones}
+    assert not shared.sorted_trips.storageLevel.useDisk
+
+    for zone, run in written.items():
+        separate = runs.enrich_by_wall_clock(scanned, root, zone)
+        assert len(visible_files(run)) == 4 and text_keys(run) == sorted(text_keys(run))
+        assert sorted(output_lines(run)) == sorted(output_lines(separate))
+        rejects = [rows_of(runs.read_rejects(spark, folder)) for folder in (run, separate)]
+        assert rejects[0] == rejects[1]
+
+
 def test_a_run_is_divided_by_sparks_range_partitioner(feeds, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(DataFrameWriter, "text", lambda to, _: plans.append(physical_plan(to._df)))
