@@ -98,13 +98,12 @@ def _sorted_and_numbered(
 ) -> DataFrame:
     """Each task numbers its own rows; in a group that a split cuts, it goes on from those before.
 
-    These are counted beforehand, by a scan of the keys that fetches one number per task.
+    These are counted beforehand, by :func:`_rows_before_cuts`.
     """
     (group, *order), task = keys, F.col(_TASK)
     ranged, cut = with_range(rows, keys, splits, _TASK), [split[0] for split in splits]
     cut_groups = array_literal(cut, ArrayType(rows.schema[group].dataType))
-    tails = ranged.groupBy(task).agg(F.count_if(F.get(cut_groups, task).eqNullSafe(F.col(group))))
-    tail_rows, so_far, earlier = dict(tails.collect() if splits else []), defaultdict(int), [0]
+    tail_rows, so_far, earlier = _rows_before_cuts(rows, keys, splits), defaultdict(int), [0]
     for number, value in enumerate(cut):
         so_far[value] += tail_rows.get(number, 0)
         earlier.append(so_far[value])
@@ -116,6 +115,26 @@ def _sorted_and_numbered(
     return numbered.sortWithinPartitions(task, *keys).drop(_TASK)
 
 
+def _rows_before_cuts(
+    rows: DataFrame, keys: Sequence[str], splits: Sequence[Split]
+) -> dict[int, int]:
+    """For each task whose last group goes on in the next, how many rows it has of that group.
+
+    Only the keys of such groups are looked up. A split with no order values stands at the start of
+    its group and cuts nothing; if all are like that, the rows are not read.
+    """
+    cut = {value for value, *order in splits if any(part is not None for part in order)}
+    if not cut:
+        return {}
+    group, kind = F.col(keys[0]), ArrayType(rows.schema[keys[0]].dataType)
+    is_cut = group.isin([array_literal([value], kind)[0] for value in cut - {None}])
+    if None in cut:
+        is_cut |= group.isNull()
+    ranged = with_range(rows.filter(is_cut), keys, splits, _TASK)
+    last_group = F.get(array_literal([split[0] for split in splits], kind), _TASK)
+    return dict(ranged.groupBy(_TASK).agg(F.count_if(group.eqNullSafe(last_group))).collect())
+
+
 def _align_with_groups(
     marks: Sequence[Split], tasks_per_file: int
 ) -> tuple[list[Split], list[int]]:

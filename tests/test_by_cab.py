@@ -4,9 +4,12 @@ import datetime
 import math
 from collections import Counter
 
+import pytest
+
 from rainfare.operators.sorting import sort_into_files
 from rainfare.plans.fleet.by_cab import read_trips_by_cab, write_trips_by_cab
-from tests.support import assert_same_rows, at, physical_plan, rows_of, table
+from tests.cases import after
+from tests.support import assert_same_rows, at, physical_plan, rows_of, rows_read, table
 
 
 def test_groups_cut_among_tasks_are_numbered_through_in_one_shuffle(spark):
@@ -27,6 +30,39 @@ def test_groups_cut_among_tasks_are_numbered_through_in_one_shuffle(spark):
     assert {cab for cab, count in spans.items() if count > 1} == {None, "hot"}
 
 
+def test_numbering_costs_no_scan_if_no_group_is_cut(spark, tmp_path):
+    spark.range(2000).selectExpr("id", "string(id % 500) AS cab").write.parquet(f"{tmp_path}/in")
+    rows = spark.read.parquet(f"{tmp_path}/in")
+
+    def sort(place):
+        return sort_into_files(rows, "cab", ["id"], 4, tasks=4, place=place).collect()
+
+    assert rows_read(spark, lambda: sort("place")) == rows_read(spark, lambda: sort(None)) > 0
+
+
+def test_only_the_cut_groups_are_counted_beforehand(spark, tmp_path, monkeypatch):
+    cab = "if(id % 4 = 0, 'hot', string(id)) AS cab"
+    spark.range(2000).selectExpr("id", cab).write.parquet(f"{tmp_path}/in")
+    rows, plans = spark.read.parquet(f"{tmp_path}/in"), []
+    monkeypatch.setattr(type(rows), "collect", lambda got: plans.append(physical_plan(got)) or [])
+    sort_into_files(rows, "cab", ["id"], 12, tasks=12, place="place")
+    assert len(plans) == 1 and "EqualTo(cab,hot)" in plans[0]
+
+
+@pytest.mark.parametrize("busy", [[], [None], [""], [None, "", "hot"]])
+def test_repeated_trips_and_missing_keys_are_numbered_without_gaps(spark, busy):
+    cabs = [None, "", *map(str, range(200)), *busy * 150]
+    given = 2 * [(n, cab, after(-n) if n % 2 else None) for n, cab in enumerate(cabs)]
+    rows = table(spark, "id bigint, cab string, pickup timestamp_ntz", given)
+    written = sort_into_files(rows, "cab", ["pickup", "id"], 12, tasks=12, place="place").collect()
+    assert [row[:3] for row in written] == rows.sort("cab", "pickup", "id").collect()
+    seen = Counter()
+    for row in written:
+        seen[row.cab] += 1
+        assert row.place == seen[row.cab]
+    assert len({(row.cab, row.file_name) for row in written}) == len(seen)
+
+
 def test_every_value_survives_and_reading_shuffles_nothing(spark, tmp_path):
     names = [None, "", r"\N", "a,b\r\nc", "%2C +", "\ufeff東京 🚕"]
     distances = [None, math.nan, math.inf, -0.0, 0.1 + 0.2, 5e-324]
